@@ -1,0 +1,61 @@
+"""Connected components by alternating large-star and small-star steps.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
+grows with the logarithm of the graph's size, not with the length of its longest chain, and the
+number of edges never grows. An edge always points from a ``child`` to a smaller ``parent``.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwright.functions.frames import as_rows, join_null_safe, record
+from tillwright.sources.scratch import materialize
+
+
+def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
+    """Add ``lowest``: the smallest parent of each edge's ``of`` end, null if that has none."""
+    lowest = edges.groupBy(F.col("child").alias(of)).agg(F.min("parent").alias("lowest"))
+    return join_null_safe(edges, lowest, [of], "left")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's children on to its smallest parent."""
+    return _with_lowest_parent(edges, of="parent").select(
+        "child", F.coalesce("lowest", "parent").alias("parent")
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Make each node's smallest parent its only one, and the parent of its other parents."""
+    moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
+    return (
+        _with_lowest_parent(edges, of="child")
+        .select(moved.alias("child"), F.col("lowest").alias("parent"))
+        .distinct()
+    )
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every child has a single edge, so that its parent is the root of its component."""
+    ends = edges.select(
+        as_rows(record(node=F.col(end), is_child=end == "child") for end in ("child", "parent"))
+    )
+    nodes = ends.groupBy("node").agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("open"))
+    return nodes.where("open").isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``node`` of a two-column edge list with its ``component``'s smallest node.
+
+    Edges have no direction. They may repeat, and those from a node to itself are ignored.
+    """
+    oriented = edges.select(
+        F.greatest(*edges.columns).alias("child"), F.least(*edges.columns).alias("parent")
+    )
+    stars = oriented.where("child > parent")
+    while True:
+        stars = materialize(_small_star(_large_star(stars)), "components")
+        if _all_stars(stars):
+            break
+    roots = stars.selectExpr("parent AS child", "parent").distinct()
+    return stars.unionByName(roots).toDF("node", "component")

@@ -1,0 +1,64 @@
+"""How sellers and delivery routes serve the customers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwright.functions.arithmetic import percent, rounded_ratio
+from tillwright.functions.frames import join_null_safe
+from tillwright.operators import sales
+from tillwright.operators.churn.features import LABEL, first_orders, order_review_scores
+from tillwright.sources.tables import Tables
+
+
+def seller_scorecard(star: Tables, reviews: DataFrame) -> DataFrame:
+    """Each seller's revenue, late orders and reviews, and how many first-time buyers came back.
+
+    An order counts once per seller. A buyer has come back whichever seller got the later order.
+    """
+    outcomes = (
+        sales.delivered_orders(star)
+        .select("order_id", (sales.days_early() < 0).alias("is_late"))
+        .join(order_review_scores(reviews), "order_id", "left")
+        .join(first_orders(star).select("order_id", LABEL), "order_id", "left")
+    )
+    seller_orders = sales.line_totals(star["fact_order_items"], "seller_id")
+    figures = {
+        "total_revenue": F.sum("revenue"),
+        "total_orders": F.count("*"),
+        "late_orders": F.count_if("is_late"),
+        "avg_review_score": F.avg("review_score"),
+        "first_order_count": F.count(LABEL),
+        "returned_customers": F.count_if(F.col(LABEL) == 0),
+    }
+    sellers = (
+        join_null_safe(seller_orders, outcomes, ["order_id"])
+        .groupBy("seller_id")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    return sales.with_seller_state(sellers, star).select("seller_id", "seller_state", *figures)
+
+
+def delivery_by_route(star: Tables) -> DataFrame:
+    """Delivery time and lateness from each seller state to each customer state.
+
+    An order counts once for every state that it ships from. Orders whose delivery time is missing
+    or negative are left out, and ``late_pct`` is among the orders that have an estimate.
+    """
+    deliveries = sales.delivered_orders(star).select(
+        "order_id",
+        "customer_id",
+        sales.delivery_days().alias("days"),
+        (sales.days_early() < 0).alias("is_late"),
+    )
+    origins = sales.with_seller_state(star["fact_order_items"], star)
+    return (
+        sales.with_customer(deliveries.where("days >= 0"), star)
+        .join(origins.select("order_id", "seller_state").distinct(), "order_id")
+        .groupBy("seller_state", "customer_state")
+        .agg(
+            F.count("*").alias("total_orders"),
+            rounded_ratio(F.sum("days"), F.count("*")).alias("avg_delivery_days"),
+            F.count_if("is_late").alias("late_orders"),
+            percent(F.count_if("is_late"), F.count("is_late")).alias("late_pct"),
+        )
+    )
