@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.frames import Combiners, roll_up
 from tillwright.functions.times import days_between
-from tillwright.sources.tables import Tables, replacing
+from tillwright.sources.tables import LazyTables, Tables, replacing
 
 PERSON = "unique_customer_id"
 
@@ -80,12 +80,12 @@ def narrowed_to(star: Tables, orders: DataFrame) -> Tables:
 
     When the batch is small, Spark drops the other rows as it scans them and shuffles none.
     """
-    return replacing(
-        star,
-        fact_orders=orders,
-        fact_order_items=star["fact_order_items"].join(orders, "order_id", "left_semi"),
-        dim_customers=star["dim_customers"].join(orders, "customer_id", "left_semi"),
-    )
+    links = {"fact_order_items": "order_id", "dim_customers": "customer_id"}
+
+    def open_table(name: str) -> DataFrame:
+        return star[name].join(orders, links[name], "left_semi") if name in links else star[name]
+
+    return replacing(LazyTables(star, open_table), fact_orders=orders)
 
 
 def delivery_days() -> Column:

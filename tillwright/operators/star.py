@@ -7,6 +7,11 @@ from tillwright.functions.times import calendar_fields
 from tillwright.operators import cleaning
 from tillwright.sources.tables import LazyTables, Tables
 
+STAR_SOURCES = (
+    "raw_customers", "raw_order_items", "raw_orders", "raw_products", "raw_sellers",
+    "raw_translations",
+)
+
 STAR_COLUMNS = {
     "dim_customers": ("customer_id", "unique_customer_id", "zip_code", "city", "state"),
     "dim_products": (

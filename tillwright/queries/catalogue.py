@@ -1,7 +1,8 @@
 """Finding the queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from tillwright.queries import (
     churn_data,
     churn_model,
     dashboard,
+    jobs,
     modelling,
     products,
     quality,
@@ -21,14 +23,21 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
     quality, modelling, revenue, retention, segments, products, dashboard, churn_data, churn_model,
+    jobs,
 )
 
-QUERIES: dict[str, Query] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(modules: Iterable[ModuleType]) -> dict[str, Query]:
+    """The public functions that the given modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(_MODULES)
 
 
 def statement_of(name: str) -> str | None:

@@ -104,6 +104,11 @@ def load_raw_tables(spark: SparkSession, folder: str, files: FileNames | None =
     )
 
 
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Open a CSV export of reviews. They stay outside the star, and only models and SQL use them."""
+    return read_csv_table(spark, path, RAW_SCHEMAS["raw_reviews"])
+
+
 def read_raw_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Open ``<table>.parquet``. The declared schema spares Spark a job to infer one."""
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")

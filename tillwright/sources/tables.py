@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwright.functions.concurrency import for_each
 
 Tables = Mapping[str, DataFrame]
 
@@ -37,6 +39,11 @@ def replacing(tables: Tables, **replacements: DataFrame) -> Tables:
     )
 
 
+def open_together(spark: SparkSession, tables: Tables, names: Iterable[str] = ()) -> Tables:
+    """Open the named tables, or all, side by side. Each CSV table needs a job to read its header."""
+    return for_each(spark, names or tables, lambda name: tables[name])
+
+
 def register_tables(tables: Tables) -> None:
     """Offer the tables to SQL under their names, replacing earlier views of those names."""
     for name, table in tables.items():

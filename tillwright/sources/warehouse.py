@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwright.functions.concurrency import for_each
 from tillwright.functions.frames import join_null_safe, union_labelled
 from tillwright.sources.files import Location, OwnFolder, Versions
 from tillwright.sources.tables import LazyTables, Tables
@@ -123,6 +124,7 @@ class Update:
     """Writes that are on disk but not yet published. Each returns the table as it will be."""
 
     def __init__(self, warehouse: Warehouse, entries: dict[str, _Entry], batch: Batch | None):
+        self.spark = warehouse.spark
         self.entries = entries
         self.written: list[OwnFolder] = []
         self._warehouse = warehouse
@@ -132,6 +134,10 @@ class Update:
         """Make ``rows`` the whole table, and forget which batches the old one held."""
         return self._extend(name, _Entry(), rows, keys=())
 
+    def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
+        """Replace several tables, writing them side by side."""
+        return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without keys, creating it if need be."""
         return self._extend(name, self.entries.get(name, _Entry()), rows, keys=())
