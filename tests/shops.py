@@ -163,7 +163,8 @@ class _MessyShop:
             return *ids, self.time(day), self.amount(), self.amount()
 
         def review() -> tuple:
-            ids, score = (some_id("r", size), some_id("o", size)), pick([None, 0, 1, 2, 4, 5, 5, 10])
+            ids = some_id("r", size), some_id("o", size)
+            score = pick([None, 0, 1, 2, 4, 5, 5, 10])
             times = self.time(day), self.time(day, range(4))
             return *ids, score, pick(_COMMENTS), pick(_COMMENTS), *times
 

@@ -25,7 +25,7 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list[tuple]:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def rows_of(result: DataFrame | Iterable[tuple], ordered: bool = False) -> list[tuple]:

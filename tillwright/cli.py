@@ -23,11 +23,17 @@ from tillwright.streaming.runner import read_feed
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
-def _file_name(text: str) -> tuple[str, str]:
-    table, separator, name = text.partition("=")
-    if not (table and separator and name):
-        raise argparse.ArgumentTypeError(f"expected TABLE=NAME, not {text!r}")
-    return table, name
+def _assignment(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not (key and separator and value):
+        raise argparse.ArgumentTypeError(f"expected a name, '=' and a value, not {text!r}")
+    return key, value
+
+
+def _repeatable(metavar: str, purpose: str) -> dict[str, object]:
+    """An option that takes a name and a value, any number of times."""
+    settings = {"action": "append", "default": [], "type": _assignment, "metavar": metavar}
+    return {**settings, "help": f"{purpose}; may be repeated"}
 
 
 _OPTIONS = {
@@ -40,20 +46,15 @@ _OPTIONS = {
     "feed": {"help": "folder of Parquet files with new raw rows"},
     "sql-dir": {"help": "folder of SQL reports with a reports.json (default: the standard four)"},
     "sql-file": {"help": "file with one Spark SQL query"},
-    "file": {
-        "action": "append",
-        "default": [],
-        "type": _file_name,
-        "metavar": "TABLE=NAME",
-        "help": "read a table from another file than TABLE.csv; may be repeated",
-    },
+    "file": _repeatable("TABLE=NAME", "read a table from another file than TABLE.csv"),
+    "conf": _repeatable("KEY=VALUE", "a Spark setting"),
     "broken-keys": {
         "choices": list(load.LOAD_POLICIES),
         "default": "report",
         "help": "what to do about rows that break a key (default: keep and report them)",
     },
     "run-id": {"help": "names this refresh; give the same id again to resume it"},
-    "until": {"choices": refresh.STAGES, "default": refresh.STAGES[-1], "help": "last stage to run"},
+    "until": {"choices": refresh.STAGES, "default": refresh.STAGES[-1], "help": "the last stage"},
     "after": {"type": date.fromisoformat, "help": "score people who first bought after this date"},
     "batch": {"help": "names this batch, so that it is merged only once"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
@@ -63,7 +64,9 @@ _OPTIONS = {
 _COMMANDS: dict[str, tuple[Command, Sequence[str], Sequence[str]]] = {}
 
 
-def _command(name: str, *required: str, optional: Sequence[str] = ()) -> Callable[[Command], Command]:
+def _command(
+    name: str, *required: str, optional: Sequence[str] = ()
+) -> Callable[[Command], Command]:
     """Register a sub-command with its options. The function's docstring is its help text."""
 
     def register(run: Command) -> Command:
@@ -121,7 +124,13 @@ def _score(spark, args):
 
 
 @_command(
-    "refresh", "raw", "warehouse", "model", "output", "run-id", optional=["until", "sql-dir", "file"]
+    "refresh",
+    "raw",
+    "warehouse",
+    "model",
+    "output",
+    "run-id",
+    optional=["until", "sql-dir", "file"],
 )
 def _refresh(spark, args):
     """Run audit, load, reports, extracts and training in order; safe to restart."""
@@ -173,6 +182,16 @@ def _merge_customers(spark, args):
     incremental.merge_customer_summary(Warehouse(spark, args.warehouse), new_sales, args.batch)
 
 
+@_command("compact", "warehouse")
+def _compact(spark, args):
+    """Rewrite tables that merges and streams have added to; list the folders no longer in use."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with warehouse.update() as update:
+        for name in warehouse.tables():
+            update.compact(name)
+    print(*warehouse.superseded_folders(), sep="\n")
+
+
 def _follow(spark, args, table: str, start: Callable, *at_rest: object) -> None:
     feed, warehouse = read_feed(spark, args.feed, table), Warehouse(spark, args.warehouse)
     start(feed, *at_rest, warehouse, interval=args.interval).awaitTermination()
@@ -224,7 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (run, required, optional) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in (*required, *optional):
+        for option in (*required, *optional, "conf"):
             command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
     return parser
 
@@ -235,7 +254,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwright").setLevel(logging.INFO)
     try:
-        result = args.run(build_session(f"tillwright {args.command}"), args)
+        result = args.run(build_session(f"tillwright {args.command}", dict(args.conf)), args)
     except load.KeyViolationError as refusal:
         raise SystemExit(str(refusal)) from refusal
     if result is not None:

@@ -43,6 +43,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def exact_mean(probability: str) -> Column:
+    """The mean of a column of probabilities, the same whatever order they are added up in."""
+    return F.avg(F.col(probability).cast("decimal(19,18)")).cast("double")
+
+
 def sum_or_zero(column: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

@@ -2,16 +2,12 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-
-def for_each(
+def for_each[Item, Result](
     spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result], threads: int = 6
 ) -> dict[Item, Result]:
     """Run ``action`` on every item, so that small jobs fill the cores that large ones leave idle.

@@ -11,7 +11,12 @@ from pyspark.sql.types import DecimalType
 Combiners = Mapping[str, Callable[[str], Column]]
 
 
-def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def quoted(column: str) -> str:
+    """A column name from a file's header, which may hold any character, as Spark reads names."""
+    return f"`{column.replace('`', '``')}`"
+
+
+def union_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """Stack frames of one shape, with each frame's name in a leading ``label`` column."""
     labelled = (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
     return reduce(lambda stacked, frame: stacked.unionByName(frame), labelled)
@@ -19,7 +24,7 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def record(**fields: object) -> Column:
     """A struct of named columns or constants."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
 def as_rows(records: Iterable[Column]) -> Column:
@@ -40,20 +45,6 @@ def roll_up(frame: DataFrame, keys: Sequence[str], combiners: Combiners) -> Data
     )
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on equally named keys, with null matching null.
-
-    It is also the join to use when ``left`` may have a hot key and ``right`` comes straight from
-    an aggregation or a join on that key. A plain join would reuse that partitioning, and adaptive
-    execution splits a skewed partition only if both sides are shuffled for the join itself.
-    """
-    aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
 def fill_gaps(
     series: DataFrame, index: str, value: str, by: Sequence[str] = (), last: Column | None = None
 ) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillwright.functions.frames import as_rows, join_null_safe, record
+from tillwright.functions.frames import as_rows, record
+from tillwright.functions.joins import join_skewed
 
 Ranks = Callable[[Column], Column]
 
@@ -60,7 +61,7 @@ def _ranges_holding(keys: DataFrame, by: Sequence[str], ranks: Ranks) -> DataFra
 
 
 def _pick(keys: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
-    inside = join_null_safe(keys, ranges, by).where(F.expr("key BETWEEN low AND high"))
+    inside = join_skewed(keys, ranges, by).where(F.expr("key BETWEEN low AND high"))
     position = F.row_number().over(Window.partitionBy(*by, "range_id").orderBy("key"))
     return (
         inside.withColumn("position", position)

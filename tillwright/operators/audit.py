@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.arithmetic import percent, sum_or_zero
-from tillwright.functions.frames import as_rows, record, union_labelled
+from tillwright.functions.frames import as_rows, literal_frame, quoted, record, union_labelled
 from tillwright.functions.times import parse_time, seconds_between
 from tillwright.operators import cleaning
 from tillwright.sources.tables import Tables
@@ -20,63 +20,74 @@ TIMELINE_FAULTS = {
 }
 
 
-def _nan_as_null(table: DataFrame) -> DataFrame:
-    floats = [name for name, data_type in table.dtypes if data_type in ("float", "double")]
-    return table.withColumns({name: F.nanvl(name, F.lit(None)) for name in floats})
-
+def _cells(table: DataFrame) -> list[str]:
+    """Each column of any table as a SQL expression in which NaN has become null."""
+    return [
+        f"nanvl({quoted(name)}, NULL)" if data_type in ("float", "double") else quoted(name)
+        for name, data_type in table.dtypes
+    ]
 
-def _copies(table: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``copies``. Nulls and NaN all equal each other."""
-    return _nan_as_null(table).groupBy(*table.columns).agg(F.count("*").alias("copies"))
 
+def null_cells(table: DataFrame) -> Column:
+    """How many cells in a row of the table are null or NaN."""
+    return F.expr(" + ".join(f"bigint({cell} IS NULL)" for cell in _cells(table)))
 
-def null_cells(columns: Iterable[str]) -> Column:
-    """How many of the given columns are null in a row."""
-    return sum(F.isnull(name).cast("long") for name in columns)
 
+def _fingerprints(table: DataFrame) -> DataFrame:
+    """Each row as its number of ``gaps`` and a 128-bit hash of its cells, in two halves.
 
-def _gap_figures(columns: list[str], copies: Column) -> list[Column]:
-    rows, nulls = sum_or_zero(copies), sum_or_zero(null_cells(columns) * copies)
-    return [
-        rows.alias("rows"),
-        F.lit(len(columns)).cast("long").alias("columns"),
-        nulls.alias("nulls"),
-        percent(nulls, rows * len(columns)).alias("null_%"),
-    ]
+    Copies are found by shuffling these instead of the rows. Among a trillion rows, the chance
+    that any two different ones share a hash is about one in 10**15.
+    """
+    # Spark's hashes skip nulls, so each cell also says whether it is one.
+    content = ", ".join(f"{cell} IS NULL, {cell}" for cell in _cells(table))
+    halves = (F.expr(f"xxhash64('{half}', {content}) AS {half}") for half in ("high", "low"))
+    return table.select(null_cells(table).alias("gaps"), *halves)
 
 
-def _surplus_copies() -> Column:
-    return sum_or_zero(F.col("copies") - 1).alias("duplicates")
+def _with_null_share(profile: DataFrame) -> DataFrame:
+    return profile.withColumn("null_%", percent("nulls", F.col("rows") * F.col("columns")))
 
 
 def null_profile(table: DataFrame) -> DataFrame:
     """One row: the table's shape, its null or NaN cells, and their percentage of all cells."""
-    return _nan_as_null(table).agg(*_gap_figures(table.columns, F.lit(1)))
+    profile = table.agg(
+        F.count("*").alias("rows"),
+        F.lit(len(table.columns)).cast("long").alias("columns"),
+        sum_or_zero(null_cells(table)).alias("nulls"),
+    )
+    return _with_null_share(profile)
 
 
 def duplicate_count(table: DataFrame) -> DataFrame:
-    """One row: how many rows repeat an earlier whole row."""
-    return _copies(table).agg(_surplus_copies())
+    """One row: how many rows repeat an earlier whole row. Nulls and NaN all equal each other."""
+    return _fingerprints(table).selectExpr("count(*) - count(DISTINCT high, low) AS duplicates")
 
 
 def duplicate_rows(table: DataFrame) -> DataFrame:
     """Each row that occurs more than once, with the number of copies beyond the first."""
-    repeated = _copies(table).where("copies > 1")
-    return repeated.select(*table.columns, (F.col("copies") - 1).alias("duplicates"))
+    rows = table.selectExpr(*_cells(table)).toDF(*table.columns)
+    surplus = F.expr("count(*) - 1 AS duplicates")
+    return rows.groupBy(*map(quoted, table.columns)).agg(surplus).where("duplicates > 0")
 
 
 def audit_tables(tables: Tables) -> DataFrame:
     """:func:`null_profile` and :func:`duplicate_count` of every table, from one scan of each."""
-    profiles = {
-        name: _copies(table).agg(*_gap_figures(table.columns, F.col("copies")), _surplus_copies())
-        for name, table in tables.items()
-    }
-    return union_labelled(profiles, "table")
+    rows = union_labelled({name: _fingerprints(table) for name, table in tables.items()}, "table")
+    counts = rows.groupBy("table").agg(
+        F.count("*").alias("rows"),
+        F.sum("gaps").alias("nulls"),
+        (F.count("*") - F.count_distinct("high", "low")).alias("duplicates"),
+    )
+    widths = [(name, len(table.columns)) for name, table in tables.items()]
+    shapes = literal_frame(rows.sparkSession, widths, "table string, columns bigint")
+    profiles = _with_null_share(shapes.join(counts, "table", "left").fillna(0))
+    return profiles.select("table", "rows", "columns", "nulls", "null_%", "duplicates")
 
 
 def table_row_counts(tables: Tables) -> DataFrame:
     """The number of rows in each table."""
-    counts = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}
+    counts = {name: table.selectExpr("count(*) AS row_count") for name, table in tables.items()}
     return union_labelled(counts, "table_name")
 
 
@@ -84,22 +95,16 @@ def column_null_profile(tables: Tables) -> DataFrame:
     """Null or NaN cells in each column of each table, to show where the gaps are."""
 
     def profile(table: DataFrame) -> DataFrame:
-        gaps = (
-            record(column_name=name, null_count=F.count_if(F.isnull(name)))
-            for name in table.columns
-        )
-        counted = _nan_as_null(table).agg(
-            F.count("*").alias("row_count"), F.array(*gaps).alias("gaps")
-        )
-        return counted.select("row_count", F.inline("gaps"))
+        null_counts = ", ".join(f"count(*) - count({cell})" for cell in _cells(table))
+        gaps = F.map_from_arrays(F.lit(table.columns), F.expr(f"array({null_counts})"))
+        return table.agg(F.count("*").alias("row_count"), gaps.alias("gaps"))
 
     profiles = {name: profile(table) for name, table in tables.items()}
-    return union_labelled(profiles, "table_name").select(
-        "table_name",
-        "column_name",
-        "row_count",
-        "null_count",
-        percent("null_count", "row_count").alias("null_pct"),
+    return (
+        union_labelled(profiles, "table_name")
+        .select("*", F.explode("gaps").alias("column_name", "null_count"))
+        .select("table_name", "column_name", "row_count", "null_count")
+        .withColumn("null_pct", percent("null_count", "row_count"))
     )
 
 
@@ -148,7 +153,7 @@ def order_timeline_anomalies(raw_orders: DataFrame) -> DataFrame:
         "no_purchase_time": F.isnull("order_purchase_timestamp"),
         "delivered_without_time": F.col("is_delivered") & F.isnull("order_delivered_customer_date"),
     }
-    checks = [record(problem=name, gap_seconds=None, found=found) for name, found in missing.items()]
+    checks = [record(problem=name, gap_seconds=None, found=missing[name]) for name in missing]
     for name, (first, second) in TIMELINE_FAULTS.items():
         gap = seconds_between(second, first)
         checks.append(record(problem=name, gap_seconds=gap, found=gap > 0))

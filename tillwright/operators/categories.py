@@ -43,7 +43,7 @@ def category_performance(star: Tables, limit: int = 20) -> DataFrame:
 
 
 def top_categories(summary: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best rows of a :func:`category_summary` by revenue, and the ``k`` best by orders."""
+    """The ``k`` best rows of a :func:`category_summary` by revenue, and those by orders."""
     candidates = summary.select(
         "*", as_rows(record(ranked_by=name, score=F.col(score)) for name, score in RANKINGS.items())
     )

@@ -17,14 +17,13 @@ REVIEW_SCORES = range(1, 6)
 
 def feature_roc_auc(features: DataFrame) -> DataFrame:
     """How well each numeric feature alone ranks churners above returners; below 0.5 is reversed."""
-    values = features.select(
-        LABEL,
-        as_rows(record(feature=name, value=F.col(name).cast("double")) for name in NUMERIC_FEATURES),
-    )
-    areas = metrics.roc_auc(values.where(F.isnotnull("value")), score="value", by=["feature"])
+    cells = (record(feature=name, value=F.col(name).cast("double")) for name in NUMERIC_FEATURES)
+    values = features.select(LABEL, as_rows(cells)).where(F.isnotnull("value"))
+    areas = metrics.roc_auc(values, score="value", by=["feature"])
     names = literal_frame(features.sparkSession, zip(NUMERIC_FEATURES), "feature string")
     counts = ["churned_rows", "returned_rows"]
-    return names.join(areas, "feature", "left").fillna(0, counts).select("feature", *counts, "roc_auc")
+    complete = names.join(areas, "feature", "left").fillna(0, counts)
+    return complete.select("feature", *counts, "roc_auc")
 
 
 def review_rule_baseline(features: DataFrame) -> DataFrame:
@@ -55,8 +54,7 @@ def logistic_odds_ratios(features: DataFrame, penalty: float = 0.005) -> DataFra
     classes occur.
     """
     spark, schema = features.sparkSession, "term string, odds_ratio double"
-    sizes = features.groupBy(LABEL).agg(F.count("*").alias("train_rows"))
-    weights = {row[LABEL]: row.weight for row in splits.balanced_class_weights(sizes, LABEL).collect()}
+    weights = {row[LABEL]: row.weight for row in splits.weighted_classes(features, LABEL)}
     if len(weights) < 2:
         return literal_frame(spark, [("intercept", None)], schema).limit(0)
 

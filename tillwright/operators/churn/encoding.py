@@ -1,7 +1,7 @@
 """Turning churn features into the vector of eight numbers that the forest takes."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +22,9 @@ def encode_categories(features: DataFrame) -> DataFrame:
 
     Codes number a feature's values from 0 in code point order; null counts as ``unknown``.
     """
-    values = (record(feature=name, value=F.coalesce(name, F.lit(UNKNOWN))) for name in TEXT_FEATURES)
     counted = (
-        features.select(as_rows(values))
+        features.select(as_rows(record(feature=name, value=F.col(name)) for name in TEXT_FEATURES))
+        .fillna(UNKNOWN)
         .groupBy("feature", "value")
         .agg(F.count("*").alias("row_count"))
     )
@@ -56,6 +56,12 @@ def fit_encoder(features: DataFrame) -> PipelineModel:
     return Pipeline(stages=[_adding(texts), indexer, _adding(inputs), assembler]).fit(features)
 
 
+def most_codes(encoder: PipelineModel) -> int:
+    """The number of codes of the text feature that has most, counting that for unseen values."""
+    (indexer,) = (stage for stage in encoder.stages if isinstance(stage, StringIndexerModel))
+    return 1 + max(map(len, indexer.labelsArray))
+
+
 def assemble_features(features: DataFrame, encoder: PipelineModel) -> DataFrame:
     """Each feature row's key, the eight numbers that the model sees for it, and its label."""
     inputs = (F.col(f"{name}_input").alias(name) for name in MODEL_FEATURES)

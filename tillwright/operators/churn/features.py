@@ -61,8 +61,8 @@ def churn_horizon_labels(star: Tables, horizon_days: int = 180) -> DataFrame:
     Everyone whose horizon ends after the data does is left unlabelled, even if they came back.
     Labelling only those would make recent buyers look more loyal than they are.
     """
-    people = retention.active_periods(star, F.col("purchase_date")).select(
-        PERSON, F.get("periods", 0).alias("first_order_date"), F.get("periods", 1).alias("return_date")
+    people = retention.active_periods(star, F.col("purchase_date")).selectExpr(
+        PERSON, "get(periods, 0) AS first_order_date", "get(periods, 1) AS return_date"
     )
     days = F.datediff("return_date", "first_order_date")
     observed = F.date_add("first_order_date", horizon_days) <= sales.latest_purchase_date(star)
@@ -83,7 +83,11 @@ def order_features(orders: DataFrame, star: Tables, reviews: DataFrame) -> DataF
     """
     lines = sales.with_seller_state(sales.with_category(star["fact_order_items"], star), star)
     baskets = sales.line_totals(lines, *TEXT_FEATURES).selectExpr(
-        "order_id", "revenue AS total_price", "freight AS total_freight", "item_count", *TEXT_FEATURES
+        "order_id",
+        "revenue AS total_price",
+        "freight AS total_freight",
+        "item_count",
+        *TEXT_FEATURES,
     )
     return (
         orders.where(sales.delivery_days() >= 0)
@@ -120,9 +124,10 @@ def churn_rate(features: DataFrame) -> DataFrame:
 def churn_by_first_experience(features: DataFrame) -> DataFrame:
     """Observed churn by the first order's review, punctuality, category and seller state."""
     margin = F.col("days_early_or_late")
+    punctuality = F.when(margin > 0, "early").when(margin == 0, "on_time").when(margin < 0, "late")
     buckets = {
         "review": F.floor("review_score").cast("string"),
-        "punctuality": F.when(margin > 0, "early").when(margin == 0, "on_time").when(margin < 0, "late"),
+        "punctuality": punctuality,
         **{name: F.col(name) for name in TEXT_FEATURES},
     }
     memberships = (

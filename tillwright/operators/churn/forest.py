@@ -15,7 +15,7 @@ from tillwright.functions.concurrency import for_each
 from tillwright.functions.frames import literal_frame
 from tillwright.functions.learning import SEED, repeatable_layout
 from tillwright.operators.churn import metrics, splits
-from tillwright.operators.churn.encoding import MODEL_FEATURES, fit_encoder
+from tillwright.operators.churn.encoding import MODEL_FEATURES, fit_encoder, most_codes
 from tillwright.operators.churn.features import LABEL, ROW_KEY
 from tillwright.operators.sales import PERSON
 
@@ -25,8 +25,8 @@ TREES = 100
 MAX_DEPTH = 6
 # Each split tries two features: the square root of eight, rounded down.
 FEATURES_PER_SPLIT = "2"
-# Enough candidate thresholds to tell every category code from its neighbours.
-MAX_BINS = 128
+# Within these bounds, trees get enough bins to tell every category code from its neighbours.
+MIN_BINS, MAX_BINS = 32, 128
 DECISION_THRESHOLD = 0.5
 
 # Weights on this grid add up without rounding error, so the trees do not depend on the order in
@@ -54,8 +54,7 @@ def train_churn_model(
     risk but are not calibrated to the observed churn rate.
     """
     encoder = encoder or fit_encoder(train)
-    sizes = train.groupBy(LABEL).agg(F.count("*").alias("train_rows"))
-    classes = splits.balanced_class_weights(sizes, LABEL).collect()
+    classes = splits.weighted_classes(train, LABEL)
     if classes:
         weights = (
             F.when(F.col(LABEL) == row[LABEL], round(row.weight / _WEIGHT_STEP) * _WEIGHT_STEP)
@@ -72,7 +71,7 @@ def train_churn_model(
         weightCol="weight",
         numTrees=TREES,
         maxDepth=max_depth,
-        maxBins=MAX_BINS,
+        maxBins=min(max(most_codes(encoder), MIN_BINS), MAX_BINS),
         featureSubsetStrategy=FEATURES_PER_SPLIT,
         bootstrap=bool(classes),
         seed=SEED,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.arithmetic import ratio_or_zero, sum_or_zero, total_of
+from tillwright.functions.arithmetic import exact_mean, ratio_or_zero, sum_or_zero, total_of
 from tillwright.functions.frames import as_rows, record
 from tillwright.functions.ranking import in_ranges, tile_numbers
 from tillwright.operators.churn.features import LABEL, ROW_KEY
@@ -133,28 +133,25 @@ def roc_auc(scored: DataFrame, score: str = SCORE, by: Sequence[str] = ()) -> Da
 
 def score_deciles(scored: DataFrame) -> DataFrame:
     """Observed churn and its lift in each tenth of stored scores, from the riskiest down."""
-    decile = tile_numbers(scored, {"decile": -F.col(SCORE)}, tie_break=ROW_KEY, tiles=10)
-    tenths = scored.withColumns(decile).groupBy("decile").agg(
+    tiles = tile_numbers(scored, {"decile": -F.col(SCORE)}, tie_break=ROW_KEY, tiles=10)
+    tenths = scored.groupBy(tiles["decile"].alias("decile")).agg(
         F.count("*").alias("row_count"),
         F.sum(LABEL).alias("churned_rows"),
-        _mean_score(),
+        exact_mean(SCORE).alias("avg_churn_probability"),
         F.avg(LABEL).alias("churn_rate"),
     )
     overall_rate = total_of("churned_rows") / total_of("row_count")
     return tenths.withColumn("lift", F.try_divide("churn_rate", overall_rate)).orderBy("decile")
 
 
-def _mean_score() -> Column:
-    """Adding the scores as decimals gives the same mean whatever order they are added in."""
-    return F.avg(F.col(SCORE).cast("decimal(19,18)")).cast("double").alias("avg_churn_probability")
-
-
 def churn_risk_by_category(scored: DataFrame) -> DataFrame:
     """The mean score and the observed churn of each first-order category, riskiest first."""
     return (
         scored.groupBy("category")
         .agg(
-            F.count("*").alias("row_count"), F.avg(LABEL).alias("observed_churn_rate"), _mean_score()
+            F.count("*").alias("row_count"),
+            F.avg(LABEL).alias("observed_churn_rate"),
+            exact_mean(SCORE).alias("avg_churn_probability"),
         )
         .orderBy(F.desc("avg_churn_probability"), "category")
     )

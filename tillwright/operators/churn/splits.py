@@ -8,7 +8,7 @@ rank, so the same data always gives the same sets, also after a lost executor.
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.arithmetic import total_of
@@ -31,11 +31,11 @@ def class_quotas(units: DataFrame, label: str, test_size: float = TEST_SIZE) ->
     share = Fraction(str(test_size))
     if not 0 < share < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
-    classes = units.groupBy(label).agg(F.count("*").alias("size")).withColumn("all", total_of("size"))
-    held_out = F.expr(f"(all * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+    classes = units.groupBy(label).agg(F.count("*").alias("size")).withColumn("n", total_of("size"))
+    held_out = F.expr(f"(n * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
     claim = held_out.cast("decimal(18,0)") * F.col("size")
     claims = classes.withColumns(
-        {"whole": F.call_function("div", claim, F.col("all")), "remainder": claim % F.col("all")}
+        {"whole": F.call_function("div", claim, F.col("n")), "remainder": claim % F.col("n")}
     )
     turn = F.row_number().over(Window.orderBy(F.desc("remainder"), label))
     test_rows = F.col("whole") + (turn <= held_out - total_of("whole")).cast("long")
@@ -88,3 +88,9 @@ def balanced_class_weights(classes: DataFrame, label: str) -> DataFrame:
     present = classes.where("train_rows > 0")
     weight = total_of("train_rows") / (total_of(F.lit(1)) * F.col("train_rows"))
     return present.select(label, "train_rows", weight.alias("weight"))
+
+
+def weighted_classes(train: DataFrame, label: str) -> list[Row]:
+    """The :func:`balanced_class_weights` of a set of training rows, collected: one per class."""
+    sizes = train.groupBy(label).agg(F.count("*").alias("train_rows"))
+    return balanced_class_weights(sizes, label).collect()

@@ -1,6 +1,6 @@
 """Customer groups learned from recency, frequency and spend."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +9,39 @@ from tillwright.functions.concurrency import for_each
 from tillwright.functions.frames import cached, record
 from tillwright.functions.learning import SEED, repeatable_layout, standard_scores
 from tillwright.operators import rfm
-from tillwright.operators.sales import PERSON
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import Tables
 
+# How finely people are pooled before k-means sees them, in cells per standard deviation.
+CELLS_PER_UNIT = 32
+
+
+def _weighted_points(people: DataFrame, point: list[Column], k: int) -> DataFrame:
+    """Everyone, pooled into one ``point`` with a ``weight`` for each cell of a fine grid.
+
+    The grid does not grow with the people, so the many passes of k-means stay cheap.
+    """
+
+    def pooled(cell: list[Column]) -> DataFrame:
+        middle = F.array(*((F.min(value) + F.max(value)) / 2 for value in point))
+        cells = people.groupBy(*cell).agg(middle.alias("point"), F.count("*").alias("weight"))
+        return materialize(cells.select("point", "weight"), "rfm-cells")
+
+    coarse = pooled([F.floor(value * CELLS_PER_UNIT) for value in point])
+    return coarse if coarse.count() >= k else pooled(point)
+
 
 def _best_centres(points: DataFrame, k: int, restarts: int) -> list[list[float]]:
     """Centres of the tightest of several k-means fits; one alone can end in a poor optimum."""
+    examples = repeatable_layout(points, ["point"], points.count()).select(
+        array_to_vector("point").alias("features"), "weight"
+    )
 
-    def fit(seed: int):
-        return KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=2e-3).fit(points)
+    def fit(seed: int) -> KMeansModel:
+        search = KMeans(k=k, weightCol="weight", seed=seed, initSteps=k, maxIter=100, tol=2e-3)
+        return search.fit(examples)
 
-    with cached(points):
+    with cached(examples):
         models = for_each(points.sparkSession, range(SEED, SEED + restarts), fit).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
@@ -39,19 +60,18 @@ def rfm_clusters(star: Tables, k: int = 4, restarts: int = 3) -> DataFrame:
     """Put everyone with a known recency in one of ``k`` groups, numbered by rising mean spend.
 
     Frequency and spend have long tails, so k-means sees their logarithms. All three measures are
-    scaled to the same spread.
+    scaled to the same spread. Each person then joins the centre nearest to their own point.
     """
     people = materialize(rfm.rfm_base(star).where(F.isnotnull("recency_days")), "rfm")
-    size = people.count()
-    if not size:
+    if people.isEmpty():
         return people.withColumn("cluster", F.lit(None).cast("int"))
 
     measures = {"r": F.col("recency_days"), "f": F.log("frequency"), "m": F.log("monetary")}
-    point = list(standard_scores(people, measures).values())
-    points = repeatable_layout(people, [PERSON], size).select(
-        array_to_vector(F.array(*point)).alias("features")
-    )
-    placed = people.withColumn("centre", _nearest(point, _best_centres(points, k, restarts)))
+    scaled = people.withColumns(standard_scores(people, measures))
+    point = [F.col(name) for name in measures]
+    centres = _best_centres(_weighted_points(scaled, point, k), k, restarts)
+
+    placed = scaled.withColumn("centre", _nearest(point, centres))
     spend = placed.groupBy("centre").agg(F.avg("monetary").alias("mean")).collect()
     by_spend = [group.centre for group in sorted(spend, key=lambda row: (row.mean, row.centre))]
     cluster = F.array_position(F.lit(by_spend), F.col("centre")).cast("int")

@@ -15,9 +15,10 @@ Nothing is capped or sampled: the size from which a set counts as large changes
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.frames import as_rows, join_null_safe, record, roll_up
-from tillwright.functions.graph import connected_components
+from tillwright.functions.frames import as_rows, record, roll_up
+from tillwright.functions.joins import join_skewed
 from tillwright.operators import sales
+from tillwright.operators.components import connected_components
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import Tables
 
@@ -28,40 +29,40 @@ _SET = ["order_id", "other_order_id"]
 
 def _fingerprint(*columns: str) -> Column:
     """A 128-bit aggregate that identifies a set of distinct values without gathering them."""
-    return record(**{half: F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in ("high", "low")})
+    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in ("high", "low")}
+    return record(**halves)
 
 
 def _holdings(star: Tables) -> DataFrame:
-    """Which order holds which product, with the order's ``basket`` size and the product's ``demand``.
+    """Each order's products, with the order's ``basket`` size and the product's ``demand``.
 
     Rows that cannot add a link are left out: single-product orders, products sold once, and
     copies of a basket beyond the second.
     """
-    held = (
-        star["fact_order_items"]
-        .where(F.isnotnull("product_id"))
-        .join(sales.delivered_orders(star), "order_id", "left_semi")
-        .select("order_id", "product_id")
-        .distinct()
-    )
+    held = star["fact_order_items"].select("order_id", "product_id").dropna().distinct()
     copy_number = F.row_number().over(Window.partitionBy("contents").orderBy("order_id"))
     baskets = (
         held.groupBy("order_id")
         .agg(F.count("*").alias("basket"), _fingerprint("product_id").alias("contents"))
         .where("basket > 1")
+        .join(sales.delivered_orders(star), "order_id")
         .withColumn("copy", copy_number)
         .where("copy <= 2")
         .select("order_id", "basket")
     )
     demand = held.groupBy("product_id").agg(F.count("*").alias("demand")).where("demand > 1")
-    return join_null_safe(join_null_safe(held, baskets, ["order_id"]), demand, ["product_id"])
+    return join_skewed(join_skewed(held, baskets, ["order_id"]), demand, ["product_id"])
 
 
 def _two_steps(holdings: DataFrame, starts: Column, size: str, end: str, via: str) -> DataFrame:
     """Paths from the ``end`` of each starting holding, through ``via``, to a less busy ``end``."""
-    others = holdings.select(via, F.col(end).alias(f"other_{end}"), F.col(size).alias("other_size"))
-    is_busier = F.expr(f"({size}, {end}) > (other_size, other_{end})")
-    return holdings.where(starts).join(others, via).where(is_busier).select(end, f"other_{end}", via)
+    others = holdings.selectExpr(via, f"{end} AS other_{end}", f"{size} AS other_size")
+    return (
+        holdings.where(starts)
+        .join(others, via)
+        .where(f"({size}, {end}) > (other_size, other_{end})")
+        .select(end, f"other_{end}", via)
+    )
 
 
 def _links_traced_from_products(holdings: DataFrame) -> DataFrame:
@@ -72,8 +73,10 @@ def _links_traced_from_products(holdings: DataFrame) -> DataFrame:
 def _sets_traced_from_orders(holdings: DataFrame) -> DataFrame:
     """The products that two orders share, with the ``size`` and ``smallest`` of each such set."""
     paths = _two_steps(holdings, F.expr("basket > demand"), "basket", "order_id", via="product_id")
-    sets = paths.groupBy(*_SET).agg(F.count("*").alias("size"), F.min("product_id").alias("smallest"))
-    return join_null_safe(paths, sets.where("size > 1"), _SET)
+    sets = paths.groupBy(*_SET).agg(
+        F.count("*").alias("size"), F.min("product_id").alias("smallest")
+    )
+    return join_skewed(paths, sets.where("size > 1"), _SET)
 
 
 def _links_within(small_sets: DataFrame) -> DataFrame:
@@ -109,12 +112,11 @@ def _count_with_large_sets(links: DataFrame, large_sets: DataFrame) -> DataFrame
         .distinct()
     )
     partners = meetings.groupBy("kind").agg((F.sum("count") - 1).alias("linked_products"))
-    inside = join_null_safe(kinds, partners, ["kind"]).drop("kind")
+    inside = join_skewed(kinds, partners, ["kind"]).drop("kind")
+    other_kinds = kinds.toDF("other_product_id", "other_kind")
     outside = (
-        join_null_safe(links, kinds, ["product_id"], "left")
-        .transform(
-            join_null_safe, kinds.toDF("other_product_id", "other_kind"), ["other_product_id"], "left"
-        )
+        join_skewed(links, kinds, ["product_id"], "left")
+        .transform(join_skewed, other_kinds, ["other_product_id"], "left")
         .join(meetings, ["kind", "other_kind"], "left_anti")
     )
     counts = inside.unionByName(_count_listed(outside))
@@ -142,4 +144,4 @@ def co_purchase_groups(star: Tables, large_set: int = LARGE_SET) -> DataFrame:
 
     members = connected_components(edges).toDF("product_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_null_safe(members, sizes, ["group_id"]).join(link_counts, "product_id")
+    return join_skewed(members, sizes, ["group_id"]).join(link_counts, "product_id")

@@ -8,14 +8,15 @@ number of edges never grows. An edge always points from a ``child`` to a smaller
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.frames import as_rows, join_null_safe, record
+from tillwright.functions.frames import as_rows, record
+from tillwright.functions.joins import join_skewed
 from tillwright.sources.scratch import materialize
 
 
 def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
     """Add ``lowest``: the smallest parent of each edge's ``of`` end, null if that has none."""
     lowest = edges.groupBy(F.col("child").alias(of)).agg(F.min("parent").alias("lowest"))
-    return join_null_safe(edges, lowest, [of], "left")
+    return join_skewed(edges, lowest, [of], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -39,22 +39,21 @@ def approx_distinct_buyers(sketches: DataFrame) -> DataFrame:
     It reads only :func:`buyer_sketches`, never the orders.
     """
     levels = F.lit(["month_state", "month", "state", "all"])
-    totals = sketches.cube("month_start", "customer_state").agg(
+    dimensions = ["month_start", "customer_state"]
+    totals = sketches.cube(*dimensions).agg(
         F.get(levels, F.grouping_id().cast("int")).alias("level"),
         F.sum("total_orders").alias("total_orders"),
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"),
     )
-    return totals.select("level", "month_start", "customer_state", "total_orders", "approx_customers")
+    return totals.select("level", *dimensions, "total_orders", "approx_customers")
 
 
 def approx_order_percentiles(star: Tables) -> DataFrame:
     """The median and tail of order value and of delivery time for each month."""
     days = sales.delivery_days()
     measures = {"order_value": F.col("revenue"), "delivery_days": F.when(days >= 0, days)}
-    values = dashboard.master_orders(star).select(
-        *year_and_month(),
-        as_rows(record(measure=name, value=value.cast("double")) for name, value in measures.items()),
-    )
+    cells = (record(measure=name, value=value.cast("double")) for name, value in measures.items())
+    values = dashboard.master_orders(star).select(*year_and_month(), as_rows(cells))
     estimates = F.percentile_approx("value", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
         values.where(F.isnotnull("value"))

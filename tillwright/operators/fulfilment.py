@@ -1,12 +1,14 @@
-"""How sellers and delivery routes serve the customers."""
+"""How well orders are fulfilled: by seller, by route and by month."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.arithmetic import percent, rounded_ratio
-from tillwright.functions.frames import join_null_safe
-from tillwright.operators import sales
+from tillwright.functions.joins import join_skewed
+from tillwright.functions.times import seconds_between
+from tillwright.operators import cleaning, sales
 from tillwright.operators.churn.features import LABEL, first_orders, order_review_scores
+from tillwright.operators.revenue import year_and_month
 from tillwright.sources.tables import Tables
 
 
@@ -31,7 +33,7 @@ def seller_scorecard(star: Tables, reviews: DataFrame) -> DataFrame:
         "returned_customers": F.count_if(F.col(LABEL) == 0),
     }
     sellers = (
-        join_null_safe(seller_orders, outcomes, ["order_id"])
+        join_skewed(seller_orders, outcomes, ["order_id"])
         .groupBy("seller_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
@@ -62,3 +64,28 @@ def delivery_by_route(star: Tables) -> DataFrame:
             percent(F.count_if("is_late"), F.count("is_late")).alias("late_pct"),
         )
     )
+
+
+def fulfilment_funnel(raw_orders: DataFrame) -> DataFrame:
+    """How many of each month's orders reach each step towards delivery, and how long a step takes.
+
+    The revenue reports see delivered orders only; this shows where the others stand. A step's
+    mean leaves out orders whose two times are missing or out of sequence.
+    """
+    purchase, approval, handover, delivery, _ = cleaning.ORDER_TIMES
+
+    def mean_hours(start: str, end: str) -> Column:
+        seconds = F.when(F.col(start) <= F.col(end), seconds_between(start, end))
+        return rounded_ratio(F.sum(seconds), F.count(seconds) * 3600)
+
+    orders = cleaning.clean_orders(raw_orders).where(F.isnotnull(purchase))
+    return orders.groupBy(*year_and_month(purchase)).agg(
+        F.count("*").alias("placed_orders"),
+        F.count(approval).alias("approved_orders"),
+        F.count(handover).alias("shipped_orders"),
+        F.count_if("is_delivered").alias("delivered_orders"),
+        percent(F.count_if("is_delivered"), F.count("*")).alias("delivered_pct"),
+        mean_hours(purchase, approval).alias("avg_hours_to_approve"),
+        mean_hours(approval, handover).alias("avg_hours_to_ship"),
+        mean_hours(handover, delivery).alias("avg_hours_in_transit"),
+    )

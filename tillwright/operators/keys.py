@@ -1,13 +1,18 @@
-"""Checks of primary and foreign keys, which Parquet does not enforce."""
+"""Checks of primary and foreign keys, which Parquet does not enforce.
 
-from collections.abc import Mapping, Sequence
+Ids are counted before they are looked up, so a check shuffles only distinct values of a key
+column, and a hot id costs no more than any other.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.arithmetic import sum_or_zero
-from tillwright.functions.frames import join_null_safe, union_labelled
+from tillwright.functions.frames import union_labelled
+from tillwright.functions.joins import join_skewed
 from tillwright.operators.star import FOREIGN_KEYS, PRIMARY_KEYS, STAR_COLUMNS
+from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import Tables
 
 # What should identify a row in the exports that have no primary key in the star.
@@ -19,12 +24,12 @@ NATURAL_KEYS = {
 
 
 def _row_count() -> Column:
-    return F.count("*").alias("row_count")
+    return F.expr("count(*) AS row_count")
 
 
 def _is_bad_key(key: Sequence[str]) -> Column:
     """Whether a key value with ``row_count`` rows is repeated or has a null part."""
-    return F.greatest(F.col("row_count") > 1, *map(F.isnull, key))
+    return F.expr(" OR ".join(["row_count > 1", *(f"{part} IS NULL" for part in key)]))
 
 
 def primary_key_violations(
@@ -36,32 +41,36 @@ def primary_key_violations(
     """
 
     def violations(table: DataFrame, key: Sequence[str]) -> DataFrame:
-        number = F.col(key[1]) if len(key) > 1 else F.lit(None)
-        bad = table.groupBy(*key).agg(_row_count()).where(_is_bad_key(key))
-        return bad.select(
-            F.col(key[0]).cast("string").alias("key"),
-            number.cast("int").alias("key_number"),
-            "row_count",
+        number = key[1] if len(key) > 1 else "NULL"
+        return (
+            table.groupBy(*key)
+            .agg(_row_count())
+            .where(_is_bad_key(key))
+            .selectExpr(f"string({key[0]}) AS key", f"int({number}) AS key_number", "row_count")
         )
 
     found = {name: violations(tables[name], key) for name, key in keys.items()}
     return union_labelled(found, "table_name")
 
 
-def foreign_key_violations(star: Tables) -> DataFrame:
-    """One row per fact, column and value that the parent table lacks. Null values pass."""
+def parents_of(fact: str, star: Tables) -> dict[str, DataFrame]:
+    """The tables that a fact refers to, by referring column."""
+    return {column: star[parent] for column, parent in FOREIGN_KEYS[fact].items()}
 
-    def orphans(fact: str, column: str, parent: str) -> DataFrame:
-        used = star[fact].where(F.isnotnull(column)).groupBy(column).agg(_row_count())
-        unknown = used.join(star[parent].select(column), column, "left_anti")
-        return unknown.withColumnRenamed(column, "key")
 
-    found = {
-        fact: union_labelled(
-            {column: orphans(fact, column, parent) for column, parent in parents.items()}, "column"
-        )
-        for fact, parents in FOREIGN_KEYS.items()
-    }
+def unknown_ids(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per referring ``column`` and ``key`` that its parent lacks. Null ids pass."""
+
+    def unknown(column: str) -> DataFrame:
+        used = rows.where(F.isnotnull(column)).groupBy(column).agg(_row_count())
+        return used.join(parents[column], column, "left_anti").withColumnRenamed(column, "key")
+
+    return union_labelled({column: unknown(column) for column in parents}, "column")
+
+
+def foreign_key_violations(star: Tables) -> DataFrame:
+    """The :func:`unknown_ids` of the star's two facts."""
+    found = {fact: unknown_ids(star[fact], parents_of(fact, star)) for fact in FOREIGN_KEYS}
     return union_labelled(found, "table_name")
 
 
@@ -70,53 +79,57 @@ def orphan_reason(column: str) -> str:
     return f"unknown_{column.removesuffix('_id')}"
 
 
-def with_orphan_reasons(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``reasons``: an array with the :func:`orphan_reason` of each id that its parent lacks.
+def with_orphan_reasons(rows: DataFrame, columns: Iterable[str], unknown: DataFrame) -> DataFrame:
+    """Add ``reasons``: the :func:`orphan_reason` of each of the columns that has an unknown id.
 
-    ``parents`` maps referring columns to their parent tables. Null ids pass.
+    ``unknown`` holds the rows' :func:`unknown_ids`. Store it first: Spark then knows its size and,
+    if there are few such ids, joins them without shuffling the rows.
     """
-    checked, reasons = rows, []
-    for column, parent in parents.items():
-        found = f"_found_{column}"
-        known = parent.select(column).distinct().withColumn(found, F.lit(True))
-        checked = join_null_safe(checked, known, [column], "left")
-        reasons.append(F.when(F.isnotnull(column) & F.isnull(found), orphan_reason(column)))
-    listed = F.array_compact(F.array(*reasons).cast("array<string>"))
-    return checked.select(*rows.columns, listed.alias("reasons"))
-
-
-def parents_of(table: str, star: Tables) -> dict[str, DataFrame]:
-    """The tables that a star table refers to, by referring column."""
-    return {column: star[parent] for column, parent in FOREIGN_KEYS.get(table, {}).items()}
-
-
-def _check_table(star: Tables, table: str) -> DataFrame:
-    key, parents = PRIMARY_KEYS.get(table, ()), parents_of(table, star)
-    reasons = {column: orphan_reason(column) for column in parents}
-    per_key = with_orphan_reasons(star[table], parents).groupBy(*key).agg(
-        _row_count(),
-        F.count_if(F.size("reasons") > 0).alias("orphans"),
-        *(F.bool_or(F.array_contains("reasons", name)).alias(name) for name in reasons.values()),
+    reasons = {column: orphan_reason(column) for column in columns}
+    flagged = rows
+    for column, reason in reasons.items():
+        ids = unknown.where(f"`column` = '{column}'").select("key", F.lit(reason))
+        flagged = join_skewed(flagged, ids.toDF(column, reason), [column], "left")
+    listed = F.array_compact(F.array(*reasons.values()).cast("array<string>"))
+    return flagged.withColumn("reasons", listed).drop(*reasons.values())
+
+
+def _check_table(name: str, rows: DataFrame, unknown: DataFrame) -> DataFrame:
+    key, references = PRIMARY_KEYS.get(name, ()), FOREIGN_KEYS.get(name, {})
+    reasons = {column: orphan_reason(column) for column in references}
+    faults = {
+        f"primary key {' and '.join(key)}": "is_bad_key",
+        **{f"foreign key {column}": reason for column, reason in reasons.items()},
+    }
+    per_key = (
+        with_orphan_reasons(rows, references, unknown)
+        .groupBy(*key)
+        .agg(
+            _row_count(),
+            F.expr("count_if(size(reasons) > 0) AS orphans"),
+            *(F.bool_or(F.array_contains("reasons", why)).alias(why) for why in reasons.values()),
+        )
+        .withColumn("is_bad_key", _is_bad_key(key) if key else F.lit(False))
     )
-    bad_key = _is_bad_key(key) if key else F.lit(False)
-    bad_key_rows = F.when(bad_key, F.col("row_count"))
-    broken = [
-        F.when(F.bool_or(bad_key), f"primary key {' and '.join(key)}"),
-        *(F.when(F.bool_or(name), f"foreign key {column}") for column, name in reasons.items()),
-    ]
+    broken = (F.when(F.bool_or(flag), fault) for fault, flag in faults.items())
     return per_key.agg(
-        sum_or_zero("row_count").alias("row_count"),
-        sum_or_zero(bad_key_rows).alias("bad_key_rows"),
-        sum_or_zero("orphans").alias("orphan_rows"),
-        sum_or_zero(F.coalesce(bad_key_rows, "orphans")).alias("violating_rows"),
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(if(is_bad_key, row_count, 0)) AS bad_key_rows"),
+        F.expr("sum(orphans) AS orphan_rows"),
+        F.expr("sum(if(is_bad_key, row_count, orphans)) AS violating_rows"),
         F.concat_ws(", ", *broken).alias("broken_keys"),
     )
 
 
 def check_keys(star: Tables) -> DataFrame:
-    """One row per star table: its rows, how many of them break a key, and which keys those are.
+    """One row per table of a stored star: its rows, how many break a key, and which keys.
 
     ``bad_key_rows`` have a null or shared primary key, ``orphan_rows`` lack a parent, and
     ``violating_rows`` have either fault. A row counts once in each.
     """
-    return union_labelled({table: _check_table(star, table) for table in STAR_COLUMNS}, "table_name")
+    unknown = materialize(foreign_key_violations(star), "unknown-ids")
+    checks = {
+        name: _check_table(name, star[name], unknown.where(f"table_name = '{name}'"))
+        for name in STAR_COLUMNS
+    }
+    return union_labelled(checks, "table_name").fillna(0)

@@ -85,7 +85,9 @@ def payment_reconciliation(star: Tables, payments: DataFrame) -> DataFrame:
         .when(paid < billed, "underpaid")
         .otherwise("overpaid")
     )
-    orders = star["fact_orders"].join(charges, "order_id", "left").join(receipts, "order_id", "left")
+    orders = (
+        star["fact_orders"].join(charges, "order_id", "left").join(receipts, "order_id", "left")
+    )
     return orders.where(paid != billed).select(
         "order_id",
         "order_status",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.arithmetic import percent, total_of
+from tillwright.functions.arithmetic import percent, rounded_ratio, sum_or_zero, total_of
 from tillwright.functions.frames import fill_gaps
 from tillwright.functions.times import month_at, month_index
 from tillwright.operators import sales
@@ -68,23 +68,55 @@ def active_periods(star: Tables, period: Column) -> DataFrame:
     return _dated_orders(star).groupBy(PERSON).agg(periods.alias("periods"))
 
 
+def _cohort_grid(cells: DataFrame, value: str) -> DataFrame:
+    """Lay out cells of ``cohort``, ``month`` and ``active_customers`` up to the latest month."""
+    sized = cells.withColumn(
+        "cohort_size", F.max("active_customers").over(Window.partitionBy("cohort"))
+    )
+    latest_month = F.max("month").over(Window.partitionBy())
+    grid = fill_gaps(sized, "month", value, by=["cohort", "cohort_size"], last=latest_month)
+    return grid.select(
+        month_at(F.col("cohort")).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("months_since"),
+        "cohort_size",
+        value,
+    )
+
+
 def cohort_retention(star: Tables) -> DataFrame:
     """For each month's new buyers, the share that orders in every month since."""
-    activity = (
+    cells = (
         active_periods(star, month_index("purchase_date"))
         .select(F.col("periods")[0].alias("cohort"), F.explode("periods").alias("month"))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"))
     )
-    latest_month = F.max("month").over(Window.partitionBy())
-    grid = fill_gaps(activity, "month", "active_customers", by=["cohort"], last=latest_month)
-    cohort_size = F.first("active_customers").over(Window.partitionBy("cohort").orderBy("month"))
-    return grid.select(
-        month_at(F.col("cohort")).alias("cohort_month"),
-        (F.col("month") - F.col("cohort")).alias("months_since"),
-        cohort_size.alias("cohort_size"),
-        "active_customers",
-    ).withColumn("retention_pct", percent("active_customers", "cohort_size"))
+    return _cohort_grid(cells, "active_customers").withColumn(
+        "retention_pct", percent("active_customers", "cohort_size")
+    )
+
+
+def cohort_revenue(star: Tables) -> DataFrame:
+    """What the cohorts of :func:`cohort_retention` spend in each month, and so far per buyer.
+
+    ``revenue_per_buyer`` is what winning a customer has brought in after so many months.
+    """
+    person_months = (
+        sales.with_customer(sales.dated_orders_with_totals(star), star)
+        .groupBy(PERSON, month_index("purchase_date").alias("month"))
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    cells = (
+        person_months.withColumn("cohort", F.min("month").over(Window.partitionBy(PERSON)))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("active_customers"), sum_or_zero("revenue").alias("revenue"))
+    )
+    so_far = F.sum("revenue").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return (
+        _cohort_grid(cells, "revenue")
+        .withColumn("cumulative_revenue", so_far)
+        .withColumn("revenue_per_buyer", rounded_ratio("cumulative_revenue", "cohort_size"))
+    )
 
 
 def _first_two_orders(star: Tables) -> DataFrame:

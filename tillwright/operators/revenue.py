@@ -22,7 +22,8 @@ def monthly_revenue(star: Tables) -> DataFrame:
     Two names are kept for the dashboards that use them: ``unique_customers`` counts accounts, not
     people, and ``avg_order_value`` is the mean price of a line, not of an order.
     """
-    months = sales.sold_orders(star, dated=True).groupBy(*year_and_month()).agg(
+    orders = sales.sold_orders(star, dated=True)
+    months = orders.groupBy(*year_and_month()).agg(
         F.count("*").alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("revenue").alias("total_revenue"),
@@ -76,10 +77,11 @@ def daily_revenue_trend(star: Tables) -> DataFrame:
     )
     revenue = F.zeroifnull("revenue")
 
-    def trailing(days: int) -> Column:
-        return F.sum(revenue).over(Window.orderBy("date").rowsBetween(1 - days, 0))
+    def trailing(length: int) -> Column:
+        return F.sum(revenue).over(Window.orderBy("date").rowsBetween(1 - length, 0))
 
-    return star["dim_date"].join(days_with_sales, "date", "left").select(
+    days = star["dim_date"].join(days_with_sales, "date", "left")
+    return days.select(
         "date",
         "is_weekend",
         F.zeroifnull("total_orders").alias("total_orders"),
@@ -95,11 +97,8 @@ def new_vs_returning_revenue(star: Tables) -> DataFrame:
 
     A first order without lines brings no revenue, but still makes the later ones repeats.
     """
-    orders = sales.delivered_orders(star, dated=True).join(
-        sales.line_totals(star["fact_order_items"]), "order_id", "left"
-    )
     person_months = (
-        sales.with_customer(orders, star)
+        sales.with_customer(sales.dated_orders_with_totals(star), star)
         .groupBy(PERSON, month_start("purchase_date").alias("month_start"))
         .agg(
             F.count("revenue").alias("orders"),

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.arithmetic import percent, rounded_ratio, total_of
@@ -105,6 +105,24 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
     )
 
 
+def revenue_concentration(star: Tables) -> DataFrame:
+    """How much of the revenue each tenth of the buyers brings, from the biggest spenders down."""
+    people = materialize(rfm_base(star).select(PERSON, "monetary"), "spending")
+    tiles = tile_numbers(people, {"decile": -F.col("monetary")}, tie_break=[PERSON], tiles=10)
+    tenths = people.groupBy(tiles["decile"].alias("decile")).agg(
+        F.count("*").alias("customer_count"),
+        F.min("monetary").alias("lowest_spend"),
+        F.sum("monetary").alias("total_revenue"),
+    )
+    in_all = total_of("total_revenue")
+    so_far = F.sum("total_revenue").over(Window.orderBy("decile"))
+    return tenths.select(
+        "*",
+        percent("total_revenue", in_all).alias("revenue_share_pct"),
+        percent(so_far, in_all).alias("cumulative_share_pct"),
+    )
+
+
 def rfm_segment_migration(star: Tables, days_back: int = 180) -> DataFrame:
     """How people moved between segments in the last ``days_back`` days; newcomers start as New."""
     dates = {"": None, "earlier_": F.date_sub(sales.latest_purchase_date(star), days_back)}

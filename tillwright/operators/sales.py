@@ -6,14 +6,20 @@ Revenue is the price of the lines of delivered orders, without freight. A *perso
 One order may hold a large share of the lines, and one account or person a large share of the
 orders. Lines are therefore totalled before they meet orders, and orders before they meet
 accounts. Each total shares its shuffle with the join that follows, so this costs no extra one.
+
+Where single rows have to meet a dimension, nothing is forced: every dimension but the calendar
+grows with the shop. Spark broadcasts one while its size is under the session's limit. Beyond that
+it shuffles both sides, and adaptive execution splits the rows of a hot product, seller or account.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.frames import Combiners, roll_up
+from tillwright.functions.joins import rows_matching
 from tillwright.functions.times import days_between
 from tillwright.sources.tables import LazyTables, Tables, replacing
 
@@ -31,6 +37,12 @@ def latest_purchase_date(star: Tables) -> Column:
     return star["fact_orders"].agg(F.max("purchase_date")).scalar()
 
 
+def days_before_latest(rows: DataFrame, days: int) -> date | None:
+    """The date so many days before the rows' latest ``purchase_date``, if they have one."""
+    (cutoff,) = rows.agg(F.date_sub(F.max("purchase_date"), days)).first()
+    return cutoff
+
+
 def line_totals(lines: DataFrame, *by: str) -> DataFrame:
     """Sums and counts of lines for each order, split further by the ``by`` columns."""
     return lines.groupBy("order_id", *by).agg(
@@ -47,6 +59,12 @@ def sold_orders(star: Tables, dated: bool = False) -> DataFrame:
     return delivered_orders(star, dated).join(line_totals(star["fact_order_items"]), "order_id")
 
 
+def dated_orders_with_totals(star: Tables) -> DataFrame:
+    """All dated, delivered orders with their :func:`line_totals`, which are null without lines."""
+    totals = line_totals(star["fact_order_items"])
+    return delivered_orders(star, dated=True).join(totals, "order_id", "left")
+
+
 def with_customer(orders: DataFrame, star: Tables) -> DataFrame:
     """Add each order's person and address. Orders without a known account drop out."""
     accounts = star["dim_customers"].withColumnsRenamed(
@@ -83,7 +101,7 @@ def narrowed_to(star: Tables, orders: DataFrame) -> Tables:
     links = {"fact_order_items": "order_id", "dim_customers": "customer_id"}
 
     def open_table(name: str) -> DataFrame:
-        return star[name].join(orders, links[name], "left_semi") if name in links else star[name]
+        return rows_matching(star[name], orders, [links[name]]) if name in links else star[name]
 
     return replacing(LazyTables(star, open_table), fact_orders=orders)
 

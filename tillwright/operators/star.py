@@ -48,9 +48,8 @@ FOREIGN_KEYS = {
 
 def _shaped(table: str, cleaned: DataFrame, **sources: str) -> DataFrame:
     """The star table's columns, taken from equally named ones unless ``sources`` says otherwise."""
-    return cleaned.select(
-        *(F.col(sources.get(name, name)).alias(name) for name in STAR_COLUMNS[table])
-    )
+    columns = STAR_COLUMNS[table]
+    return cleaned.selectExpr(*(f"{sources.get(name, name)} AS {name}" for name in columns))
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:

@@ -67,10 +67,10 @@ def run_reports(
     replaced. Returns each export's rows, columns and control total.
     """
     register_tables(read_star(Warehouse(spark, warehouse_dir)))
-    results = {
-        name: (spark.sql(_read_report_file(spark, sql_dir, entry["file"])), entry.get("control_column"))
-        for name, entry in read_manifest(spark, sql_dir).items()
-    }
+    results = {}
+    for name, entry in read_manifest(spark, sql_dir).items():
+        statement = _read_report_file(spark, sql_dir, entry["file"])
+        results[name] = spark.sql(statement), entry.get("control_column")
     return union_labelled(_export_all(spark, results, output_dir), "report")
 
 
@@ -81,7 +81,9 @@ def run_extracts(spark: SparkSession, warehouse_dir: str, output_dir: str) -> Da
     return union_labelled(_export_all(spark, results, output_dir), "extract")
 
 
-def export_sql_file(spark: SparkSession, tables: Tables, sql_file: str, output_dir: str) -> DataFrame:
+def export_sql_file(
+    spark: SparkSession, tables: Tables, sql_file: str, output_dir: str
+) -> DataFrame:
     """Run any Spark SQL file against ``tables``, export the result and return it as read back.
 
     The export is named after the file.

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from tillwright.functions.frames import Combiners, roll_up
 from tillwright.functions.times import month_start
 from tillwright.operators import dashboard, retention, revenue, sales, star
-from tillwright.plans.load import CUSTOMER_EXTRACT, MONTHLY_REPORT, read_star
+from tillwright.plans.load import (
+    CUSTOMER_EXTRACT,
+    MONTHLY_REPORT,
+    ORDER_MONTH,
+    read_star,
+    with_order_month,
+)
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import Tables, replacing
 from tillwright.sources.warehouse import Batch, Warehouse
@@ -35,7 +41,7 @@ def _with_tracking(orders: DataFrame) -> DataFrame:
 
 def tracked_orders(warehouse: Warehouse) -> DataFrame:
     """The stored order fact, with each order's winning update and its ``change`` since the load."""
-    return _with_tracking(warehouse.read("fact_orders"))
+    return _with_tracking(warehouse.read("fact_orders")).drop(ORDER_MONTH)
 
 
 def _order_changes(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
@@ -52,29 +58,25 @@ def _order_changes(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
         F.col("change").alias("stored_change"),
         F.when(F.col("is_delivered"), F.col("purchase_date")).alias("counted_on"),
     )
-    is_newer = F.isnull("stored_update.update_id") | (F.struct(*UPDATE_ORDER) > F.col("stored_update"))
+    is_first = F.isnull("stored_update.update_id")
     change = F.when(F.col("stored_change") != "inserted", "updated").otherwise("inserted")
     return (
         newest.join(before, "order_id", "left")
-        .where(is_newer)
+        .where(is_first | (F.struct(*UPDATE_ORDER) > F.col("stored_update")))
         .select(*newest.columns, change.alias("change"), "counted_on")
     )
 
 
 def _restated_months(stored: Tables, changes: DataFrame) -> DataFrame:
-    """The monthly report, redone for the months that a changed order leaves, enters or stays in."""
+    """The monthly report, redone for each month that an order leaves, enters or stays in."""
     dates = F.array("counted_on", F.when(F.col("is_delivered"), F.col("purchase_date")))
     touched = changes.select(F.explode(dates).alias("date")).select(month_start("date")).dropna()
-    months = [month for month, in touched.distinct().collect()]
+    months = [month for (month,) in touched.distinct().collect()]
 
     report = stored[MONTHLY_REPORT].withColumn("previous_revenue", F.col("total_revenue"))
     if not months:
         return report
-    # The plain range is there for Parquet, which uses it to skip older and newer files.
-    orders = stored["fact_orders"].where(
-        F.col("purchase_date").between(min(months), F.last_day(F.lit(max(months))))
-        & month_start("purchase_date").isin(months)
-    )
+    orders = stored["fact_orders"].where(F.col(ORDER_MONTH).isin(months))
     redone = revenue.monthly_revenue(sales.narrowed_to(stored, orders)).join(
         report.select("year", "month", "previous_revenue"), ["year", "month"], "left"
     )
@@ -93,7 +95,8 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
         return
     stored = warehouse.tables()
     with warehouse.update() as update:
-        orders = update.upsert("fact_orders", changes.drop("counted_on"), ["order_id"])
+        new_rows = with_order_month(changes.drop("counted_on"))
+        orders = update.upsert("fact_orders", new_rows, ["order_id"])
         if "dim_date" in stored:
             known_dates = changes.select("purchase_date").union(stored["dim_date"].select("date"))
             update.replace("dim_date", star.dim_date(known_dates))
@@ -109,11 +112,15 @@ def store_monthly_revenue(warehouse: Warehouse) -> None:
     """
     report = revenue.monthly_revenue(read_star(warehouse))
     with warehouse.update() as update:
-        update.replace(MONTHLY_REPORT, report.withColumn("previous_revenue", F.col("total_revenue")))
+        update.replace(MONTHLY_REPORT, report.selectExpr("*", "total_revenue AS previous_revenue"))
 
 
 def combined_with_stored(
-    warehouse: Warehouse, table: str, additions: DataFrame, keys: Sequence[str], combiners: Combiners
+    warehouse: Warehouse,
+    table: str,
+    additions: DataFrame,
+    keys: Sequence[str],
+    combiners: Combiners,
 ) -> DataFrame:
     """Partial aggregates, combined with the stored rows of the same keys if the table exists.
 

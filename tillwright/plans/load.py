@@ -4,17 +4,25 @@ Every load writes its tables before it checks them, so raw files are parsed once
 read only key columns. The six tables are then published together, or not at all.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.frames import cached, literal_frame
+from tillwright.functions.concurrency import for_each
+from tillwright.functions.frames import literal_frame
+from tillwright.functions.times import month_start
 from tillwright.operators import keys
 from tillwright.operators.audit import table_row_counts
 from tillwright.operators.star import FOREIGN_KEYS, STAR_COLUMNS, build_star, dim_date
 from tillwright.sources.raw import FileNames, load_raw_tables
+from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import LazyTables, Tables
 from tillwright.sources.warehouse import Update, Warehouse
 
+# The stored order fact is partitioned by this column, so work on a few months skips the others.
+ORDER_MONTH = "purchase_month"
+
 # Where a quarantining load keeps the orphans of each fact.
 QUARANTINES = {fact: f"quarantined_{fact}" for fact in FOREIGN_KEYS}
 
@@ -29,21 +37,26 @@ class KeyViolationError(ValueError):
     """A load was refused. ``checks`` is the key check of the tables that were offered."""
 
     def __init__(self, checks: DataFrame):
-        faults = (
-            f"{row.table_name} ({row.broken_keys}; {row.violating_rows} rows)"
-            for row in checks.where("violating_rows > 0").collect()
-        )
-        super().__init__(f"The load breaks keys and was refused: {', '.join(faults)}")
+        faults = "; ".join(describe_violations(checks))
+        super().__init__(f"The load breaks keys and was refused. {faults}")
         self.checks = checks
 
 
+def describe_violations(checks: DataFrame) -> list[str]:
+    """One line for each table that fails a key check, naming its broken keys."""
+    return [
+        f"{row.table_name}: {row.violating_rows} rows break {row.broken_keys}"
+        for row in checks.where("violating_rows > 0").collect()
+    ]
+
+
 def read_star(warehouse: Warehouse) -> Tables:
     """The stored star, all six tables from the same version of the warehouse."""
     return star_within(warehouse.tables())
 
 
 def star_within(stored: Tables) -> Tables:
-    """The star's tables among a warehouse's, without any columns that track merged changes."""
+    """The star's tables among a warehouse's, without the columns that only storage needs."""
 
     def open_table(name: str) -> DataFrame:
         if name not in stored:
@@ -53,10 +66,21 @@ def star_within(stored: Tables) -> Tables:
     return LazyTables(STAR_COLUMNS, open_table)
 
 
-def _stage(update: Update, star: Tables, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    """Write some of the star's tables. What was derived from the previous star is dropped."""
+def with_order_month(orders: DataFrame) -> DataFrame:
+    """Rows of the order fact as they are stored, with ``ORDER_MONTH``."""
+    return orders.withColumn(ORDER_MONTH, month_start("purchase_date"))
+
+
+def stage_tables(update: Update, star: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Write the named star tables side by side. What was derived from the old star is dropped."""
+
+    def stage(name: str) -> DataFrame:
+        if name == "fact_orders":
+            return update.replace(name, with_order_month(star[name]), partition_by=[ORDER_MONTH])
+        return update.replace(name, star[name])
+
     update.forget(*QUARANTINES.values(), MONTHLY_REPORT, CUSTOMER_EXTRACT)
-    return update.replace_all(LazyTables(names, lambda name: star[name]))
+    return for_each(update.spark, names, stage)
 
 
 def _with_calendar(update: Update, staged: Tables) -> Tables:
@@ -64,7 +88,7 @@ def _with_calendar(update: Update, staged: Tables) -> Tables:
 
 
 def _stage_whole(update: Update, star: Tables) -> Tables:
-    return _with_calendar(update, _stage(update, star, (*FOREIGN_KEYS, *_ENTITY_DIMENSIONS)))
+    return _with_calendar(update, stage_tables(update, star, (*FOREIGN_KEYS, *_ENTITY_DIMENSIONS)))
 
 
 def _require_valid_keys(spark: SparkSession, staged: Tables) -> DataFrame:
@@ -94,6 +118,15 @@ def load_strictly(star: Tables, warehouse: Warehouse) -> DataFrame:
         return _require_valid_keys(warehouse.spark, _stage_whole(update, star))
 
 
+def _split_off_orphans(rows: DataFrame, parents: Tables) -> tuple[DataFrame, DataFrame]:
+    """A fact's sound rows, and its orphans with their ``reason``."""
+    parsed = materialize(rows, "offered")
+    unknown = materialize(keys.unknown_ids(parsed, parents), "unknown-ids")
+    judged = keys.with_orphan_reasons(parsed, parents, unknown)
+    orphans = judged.where("size(reasons) > 0").withColumn("reason", F.array_join("reasons", ", "))
+    return judged.where("size(reasons) = 0").drop("reasons"), orphans.drop("reasons")
+
+
 def load_with_quarantine(star: Tables, warehouse: Warehouse) -> DataFrame:
     """Store a star without orphans, and set those aside whole, each with its ``reason``.
 
@@ -101,18 +134,19 @@ def load_with_quarantine(star: Tables, warehouse: Warehouse) -> DataFrame:
     they refuse the load. Returns the loaded and quarantined rows of each table.
     """
     with warehouse.update() as update:
-        staged = _stage(update, star, _ENTITY_DIMENSIONS)
+        staged, set_aside = stage_tables(update, star, _ENTITY_DIMENSIONS), {}
         for fact, quarantine in QUARANTINES.items():
-            with cached(keys.with_orphan_reasons(star[fact], keys.parents_of(fact, staged))) as rows:
-                orphans = rows.withColumn("reason", F.array_join("reasons", ", "))
-                update.replace(quarantine, orphans.where("size(reasons) > 0").drop("reasons"))
-                staged[fact] = update.replace(fact, rows.where("size(reasons) = 0").drop("reasons"))
+            parents = keys.parents_of(fact, staged)
+            sound, set_aside[quarantine] = _split_off_orphans(star[fact], parents)
+            staged |= stage_tables(update, {fact: sound}, [fact])
+        for_each(warehouse.spark, set_aside, lambda name: update.replace(name, set_aside[name]))
         _require_valid_keys(warehouse.spark, _with_calendar(update, staged))
 
     stored = warehouse.tables()
     loaded = table_row_counts(star_within(stored)).toDF("table_name", "loaded_rows")
-    set_aside = table_row_counts({fact: stored[name] for fact, name in QUARANTINES.items()})
-    return loaded.join(set_aside.toDF("table_name", "quarantined_rows"), "table_name", "left").fillna(0)
+    quarantines = {fact: stored[name] for fact, name in QUARANTINES.items()}
+    quarantined = table_row_counts(quarantines).toDF("table_name", "quarantined_rows")
+    return loaded.join(quarantined, "table_name", "left").fillna(0)
 
 
 LOAD_POLICIES = {

@@ -39,8 +39,8 @@ def _run_stage(spark: SparkSession, stage: str, paths: RefreshPaths) -> None:
             intake.run_audit(spark, paths.raw_dir, output, paths.files)
         case "load":
             checks = load.run_load(spark, paths.raw_dir, warehouse, files=paths.files)
-            for row in checks.where("violating_rows > 0").collect():
-                log.warning("%s: %d rows break %s", row.table_name, row.violating_rows, row.broken_keys)
+            for violation in load.describe_violations(checks):
+                log.warning(violation)
         case "reports":
             exports.run_reports(spark, warehouse, output, paths.sql_dir)
         case "extracts":
@@ -63,7 +63,9 @@ def _outputs(spark: SparkSession, stage: str, paths: RefreshPaths) -> Tables:
     return for_each(spark, names, lambda name: read_csv_table(spark, f"{paths.output_dir}/{name}"))
 
 
-def run_refresh(spark: SparkSession, paths: RefreshPaths, run_id: str, until: str = "model") -> DataFrame:
+def run_refresh(
+    spark: SparkSession, paths: RefreshPaths, run_id: str, until: str = STAGES[-1]
+) -> DataFrame:
     """Run the ``STAGES`` in order, up to ``until``, and count the rows of each stored output.
 
     A stage that fails stops the run. A finished one leaves a marker under ``run_id``, so starting

@@ -2,7 +2,9 @@
 --
 -- ntile() would sort all people in one task. This finds the nine people who close a quartile and
 -- compares everyone with them, by the method of tillwright.functions.ranking.
-WITH order_totals AS (SELECT order_id, sum(price) AS revenue FROM fact_order_items GROUP BY order_id),
+WITH order_totals AS (
+    SELECT order_id, sum(price) AS revenue FROM fact_order_items GROUP BY order_id
+),
 accounts AS (
     SELECT customer_id, max(purchase_date) AS last_date, count(*) AS orders, sum(revenue) AS revenue
     FROM fact_orders JOIN order_totals USING (order_id)
@@ -59,12 +61,8 @@ candidates AS (
     FROM orderings JOIN quartile_ends USING (measure)
     WHERE position BETWEEN 1 AND size AND sort_key BETWEEN low AND high
 ),
-compared AS (
-    SELECT
-        *,
-        (SELECT collect_list(struct(measure, sort_key)) FROM candidates WHERE nth = position) AS cuts
-    FROM people
-),
+nine_cuts AS (SELECT collect_list(struct(measure, sort_key)) FROM candidates WHERE nth = position),
+compared AS (SELECT *, (SELECT * FROM nine_cuts) AS cuts FROM people),
 scored AS (
     SELECT
         unique_customer_id,

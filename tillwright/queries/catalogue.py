@@ -10,6 +10,7 @@ from tillwright.queries import (
     churn_data,
     churn_model,
     dashboard,
+    fulfilment,
     jobs,
     modelling,
     products,
@@ -22,7 +23,16 @@ from tillwright.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    quality, modelling, revenue, retention, segments, products, dashboard, churn_data, churn_model,
+    quality,
+    modelling,
+    revenue,
+    retention,
+    segments,
+    products,
+    fulfilment,
+    dashboard,
+    churn_data,
+    churn_model,
     jobs,
 )
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.functions.frames import decimals_as_doubles
-from tillwright.operators.churn import baselines, encoding, features, splits
+from tillwright.operators.churn import baselines, encoding, features, monitoring, splits
 from tillwright.operators.churn.features import LABEL, NUMERIC_FEATURES, ROW_KEY
-from tillwright.operators.sales import PERSON
+from tillwright.operators.sales import PERSON, days_before_latest
 from tillwright.queries.inputs import open_features, open_reviews, open_star, stored_features
 from tillwright.queries.modelling import WITH_STAR
 from tillwright.queries.sql_terms import rounded
@@ -173,7 +173,8 @@ quota AS (
 ),
 classes AS (
     SELECT churned,
-           count(*) - (SELECT if(churned = 0, returned, total - returned)::BIGINT FROM quota) AS train_rows
+           count(*) - (SELECT if(churned = 0, returned, total - returned)::BIGINT FROM quota)
+               AS train_rows
     FROM features
     GROUP BY churned
 )
@@ -234,3 +235,41 @@ FROM outcomes
 def review_rule_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the rule "a poor first review means churn" does at each threshold."""
     return baselines.review_rule_baseline(open_features(spark, data_dir))
+
+
+def _band_counts(feature: str, band: str) -> str:
+    return f"""
+    SELECT '{feature}' AS feature, count(*) FILTER (purchase_date <= (FROM cutoff)) AS earlier,
+           count(*) FILTER (purchase_date > (FROM cutoff)) AS recent
+    FROM features
+    GROUP BY {band.format(feature)}
+    """
+
+
+_BANDS = {
+    **dict.fromkeys(["total_price", "total_freight", "item_count"], "len(bin(floor({})::BIGINT))"),
+    **dict.fromkeys(["delivery_days", "days_early_or_late"], "floor({} / 3)"),
+    "review_score": "floor({})",
+    **dict.fromkeys(["category", "seller_state"], "{}"),
+}
+
+CHURN_FEATURE_DRIFT_SQL = f"""
+{_WITH_FEATURES},
+cutoff AS (SELECT max(purchase_date) - 180 FROM features),
+shares AS (
+    SELECT *, (2 * earlier + 1) / sum(2 * earlier + 1) OVER (PARTITION BY feature) AS p,
+           (2 * recent + 1) / sum(2 * recent + 1) OVER (PARTITION BY feature) AS q
+    FROM ({" UNION ALL ".join(_band_counts(*pair) for pair in _BANDS.items())})
+)
+SELECT feature, sum(earlier)::BIGINT AS earlier_rows, sum(recent)::BIGINT AS recent_rows,
+       if(earlier_rows > 0 AND recent_rows > 0, round(sum((q - p) * ln(q / p)), 6), NULL)
+           AS stability_index
+FROM shares
+GROUP BY feature
+"""
+
+
+def churn_feature_drift(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """How far each feature of the last ``days``' new buyers has moved from that of earlier ones."""
+    rows = stored_features(spark, data_dir)
+    return monitoring.feature_drift(rows, days_before_latest(rows, days))

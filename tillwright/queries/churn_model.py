@@ -5,7 +5,9 @@ To get several answers from one training run, use ``tillwright.plans.churn``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.operators.churn import baselines, forest, metrics
+from tillwright.functions.frames import decimals_as_doubles
+from tillwright.operators.churn import baselines, forest, metrics, monitoring
+from tillwright.plans.churn import SCORE_COLUMNS
 from tillwright.queries.inputs import stored_features
 from tillwright.sources.scratch import materialize
 
@@ -19,6 +21,11 @@ def _held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _all_scores(spark, data_dir).where("is_test")
 
 
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row with its churn probability and predicted class."""
+    return decimals_as_doubles(_all_scores(spark, data_dir).select(*SCORE_COLUMNS))
+
+
 def churn_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's held-out precision, recall and F1 for each class, with accuracy and averages."""
     return metrics.classification_report(_held_out_scores(spark, data_dir))
@@ -39,6 +46,11 @@ def churn_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_deciles(materialize(_held_out_scores(spark, data_dir), "churn-scores"))
 
 
+def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn rate that each band of held-out scores leads one to expect, and that observed."""
+    return monitoring.calibration_table(_all_scores(spark, data_dir))
+
+
 def churn_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive the forest."""
     model, _ = forest.train_with_holdout(stored_features(spark, data_dir))

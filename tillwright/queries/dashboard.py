@@ -12,7 +12,8 @@ from tillwright.sources.raw import read_raw_parquet
 _MASTER_LINES = f"""
 {WITH_STAR},
 master_lines AS (
-    SELECT * FROM purchases JOIN fact_order_items USING (order_id) JOIN dim_date ON date = purchase_date
+    SELECT *
+    FROM purchases JOIN fact_order_items USING (order_id) JOIN dim_date ON date = purchase_date
 )
 """
 

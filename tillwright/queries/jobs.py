@@ -33,9 +33,9 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> str:
 
 
 def _warehouse_of_facts(spark: SparkSession, data_dir: str, *facts: str) -> Warehouse:
-    warehouse, star = _new_warehouse(spark), open_star(spark, data_dir)
+    warehouse = _new_warehouse(spark)
     with warehouse.update() as update:
-        update.replace_all({name: star[name] for name in facts})
+        load.stage_tables(update, open_star(spark, data_dir), facts)
     return warehouse
 
 
@@ -166,7 +166,8 @@ def user_sql_file(spark: SparkSession, data_dir: str, sql_file: str | None = Non
     tables = replacing(open_star(spark, data_dir), reviews=open_reviews(spark, data_dir))
     example = resources.files("tillwright.plans") / "sql" / "satisfaction_by_state.sql"
     with resources.as_file(example) as path:
-        return exports.export_sql_file(spark, tables, sql_file or path.as_uri(), _output_folder(spark))
+        chosen = sql_file or f"file:{path}"
+        return exports.export_sql_file(spark, tables, chosen, _output_folder(spark))
 
 
 _UPDATED_ORDERS = """
@@ -213,10 +214,11 @@ LEFT JOIN ({revenue.MONTHLY_REVENUE_SQL}) original USING (year, month)
 
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restate the stored monthly report from the change feed, redoing only the months it touches."""
+    """Restate those months of the stored monthly report that the change feed touches."""
     warehouse = _warehouse_of_facts(spark, data_dir, "fact_orders", "fact_order_items")
     incremental.store_monthly_revenue(warehouse)
-    incremental.merge_order_updates(warehouse, read_raw_parquet(spark, data_dir, "raw_order_updates"))
+    feed = read_raw_parquet(spark, data_dir, "raw_order_updates")
+    incremental.merge_order_updates(warehouse, feed)
     return decimals_as_doubles(warehouse.read(load.MONTHLY_REPORT).orderBy("year", "month"))
 
 
@@ -240,16 +242,16 @@ def customer_summary_merge(spark: SparkSession, data_dir: str, days: int = 30) -
     """Store the customer extract of the earlier history, then merge the last ``days`` into it."""
     star, warehouse, batch = open_star(spark, data_dir), _new_warehouse(spark), f"last {days} days"
     orders = star["fact_orders"]
-    (cutoff,) = orders.agg(F.date_sub(F.max("purchase_date"), days)).first()
-    is_recent = (F.col("purchase_date") > cutoff).eqNullSafe(True)
-    incremental.store_customer_summary(warehouse, replacing(star, fact_orders=orders.where(~is_recent)))
-    incremental.merge_customer_summary(warehouse, sales.narrowed_to(star, orders.where(is_recent)), batch)
+    is_recent = (F.col("purchase_date") > sales.days_before_latest(orders, days)).eqNullSafe(True)
+    history, recent = orders.where(~is_recent), orders.where(is_recent)
+    incremental.store_customer_summary(warehouse, replacing(star, fact_orders=history))
+    incremental.merge_customer_summary(warehouse, sales.narrowed_to(star, recent), batch)
     return decimals_as_doubles(incremental.tracked_customers(warehouse, batch))
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
     """Save a model of the earlier buyers, reload it and score those new in the last ``days``."""
     features, model_dir = stored_features(spark, data_dir), str(scratch_folder(spark, "model"))
-    (cutoff,) = features.agg(F.date_sub(F.max("purchase_date"), days)).first()
+    cutoff = sales.days_before_latest(features, days)
     churn.train_on_earlier_buyers(features, cutoff, model_dir)
     return churn.score_new_buyers(features, cutoff, model_dir, _output_folder(spark))

@@ -1,23 +1,22 @@
-"""Categories, products and their sellers."""
+"""Categories and products."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.functions.frames import decimals_as_doubles
-from tillwright.operators import categories, co_purchase, sellers
-from tillwright.queries.churn_data import FIRST_ORDERS_SQL, ORDER_REVIEW_SCORES_SQL
-from tillwright.queries.inputs import open_reviews, open_star
+from tillwright.operators import categories, co_purchase
+from tillwright.queries.inputs import open_star
 from tillwright.queries.modelling import WITH_STAR
 from tillwright.queries.sql_terms import rounded
 
 _CATEGORY_FIGURES = f"""
-{WITH_STAR}
+{WITH_STAR},
+listed AS (SELECT * FROM sold JOIN dim_products USING (product_id))
 SELECT category_english AS category, count(DISTINCT order_id) AS total_orders,
        count(DISTINCT customer_id) AS unique_customers, sum(price)::DOUBLE AS total_revenue,
        {rounded("sum(price)", "count(*)")} AS avg_item_price,
        {rounded("sum(freight)", "count(freight)")} AS avg_freight,
-       {rounded("100 * sum(price)", "SELECT sum(price) FROM sold JOIN dim_products USING (product_id)")}
-           AS revenue_share_pct
-FROM sold JOIN dim_products USING (product_id)
+       {rounded("100 * sum(price)", "SELECT sum(price) FROM listed")} AS revenue_share_pct
+FROM listed
 GROUP BY category_english
 """
 
@@ -84,46 +83,3 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that are repeatedly bought together, directly or through others."""
     return co_purchase.co_purchase_groups(open_star(spark, data_dir))
-
-
-SELLER_SCORECARD_SQL = f"""
-{WITH_STAR},
-served AS (SELECT seller_id, order_id, days_early, sum(price) AS amount FROM sold GROUP BY ALL)
-SELECT seller_id, state AS seller_state, sum(amount)::DOUBLE AS total_revenue,
-       count(*) AS total_orders, count(*) FILTER (days_early < 0) AS late_orders,
-       avg(review_score) AS avg_review_score, count(churned) AS first_order_count,
-       count(*) FILTER (churned = 0) AS returned_customers
-FROM served
-JOIN dim_sellers USING (seller_id)
-LEFT JOIN ({ORDER_REVIEW_SCORES_SQL}) USING (order_id)
-LEFT JOIN ({FIRST_ORDERS_SQL}) USING (order_id)
-GROUP BY seller_id, state
-"""
-
-
-def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's revenue, late deliveries, reviews and returning first-time buyers."""
-    scorecard = sellers.seller_scorecard(open_star(spark, data_dir), open_reviews(spark, data_dir))
-    return decimals_as_doubles(scorecard)
-
-
-DELIVERY_BY_ROUTE_SQL = f"""
-{WITH_STAR},
-shipments AS (
-    SELECT DISTINCT order_id, s.state AS seller_state, p.state AS customer_state, delivery_days,
-           days_early
-    FROM purchases p JOIN fact_order_items USING (order_id) JOIN dim_sellers s USING (seller_id)
-    WHERE delivery_days >= 0
-)
-SELECT seller_state, customer_state, count(*) AS total_orders,
-       {rounded("sum(delivery_days)", "count(*)")} AS avg_delivery_days,
-       count(*) FILTER (days_early < 0) AS late_orders,
-       {rounded("100 * late_orders", "count(days_early)")} AS late_pct
-FROM shipments
-GROUP BY seller_state, customer_state
-"""
-
-
-def delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery time and lateness between each seller state and customer state."""
-    return decimals_as_doubles(sellers.delivery_by_route(open_star(spark, data_dir)))

@@ -50,7 +50,7 @@ NULL_PROFILE_SQL = f"SELECT * EXCLUDE (duplicates) FROM ({AUDIT_TABLES_SQL})"
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shape and missing cells of each raw table: the part of the audit that shuffles no rows."""
+    """The shape and missing cells of each raw table: the part of the audit without a shuffle."""
     raw = load_raw_parquet(spark, data_dir)
     profiles = {name: audit.null_profile(table) for name, table in raw.items()}
     return decimals_as_doubles(union_labelled(profiles, "table"))
@@ -178,7 +178,8 @@ def _time_loss(table: str, column: str) -> str:
 
 _UNTRANSLATED = """
 (product_category_name IN (
-    SELECT product_category_name FROM raw_translations WHERE product_category_name_english IS NOT NULL
+    SELECT product_category_name FROM raw_translations
+    WHERE product_category_name_english IS NOT NULL
 )) IS NOT TRUE
 """
 
@@ -203,8 +204,9 @@ def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_TIMELINE_ANOMALIES_SQL = f"""
 WITH times AS (
-    SELECT order_id, is_delivered, order_purchase_timestamp AS purchase, order_approved_at AS approval,
-           order_delivered_carrier_date AS handover, order_delivered_customer_date AS delivery
+    SELECT order_id, is_delivered, order_purchase_timestamp AS purchase,
+           order_approved_at AS approval, order_delivered_carrier_date AS handover,
+           order_delivered_customer_date AS delivery
     FROM ({CLEAN_ORDERS_SQL})
 )
 SELECT order_id, 'no_purchase_time' AS problem, NULL::BIGINT AS gap_seconds
@@ -233,7 +235,9 @@ reports(report, needs_date, needs_customer, needs_product) AS (
 ),
 checked AS (
     SELECT price, purchase_date, c.customer_id, p.product_id
-    FROM sold LEFT JOIN raw_customers c USING (customer_id) LEFT JOIN raw_products p USING (product_id)
+    FROM sold
+    LEFT JOIN raw_customers c USING (customer_id)
+    LEFT JOIN raw_products p USING (product_id)
 ),
 placed AS (
     SELECT report, coalesce(price, 0) AS price,
@@ -266,7 +270,8 @@ ledger AS (
     SELECT order_id, NULL, coalesce(payment_value, 0) FROM raw_payments
 )
 SELECT order_id, order_status, coalesce(sum(debit), 0)::DECIMAL(18, 2) AS billed,
-       coalesce(sum(credit), 0)::DECIMAL(18, 2) AS paid, (paid - billed)::DECIMAL(18, 2) AS difference,
+       coalesce(sum(credit), 0)::DECIMAL(18, 2) AS paid,
+       (paid - billed)::DECIMAL(18, 2) AS difference,
        CASE WHEN count(credit) = 0 THEN 'no_payment' WHEN count(debit) = 0 THEN 'no_lines'
             WHEN paid < billed THEN 'underpaid' ELSE 'overpaid' END AS problem
 FROM raw_orders JOIN ledger USING (order_id)

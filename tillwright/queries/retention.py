@@ -53,6 +53,32 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(retention.cohort_retention(open_star(spark, data_dir)))
 
 
+COHORT_REVENUE_SQL = f"""
+{WITH_STAR},
+dated AS (
+    SELECT order_id, date_trunc('month', purchase_date)::DATE AS month,
+           min(month) OVER (PARTITION BY unique_customer_id) AS cohort
+    FROM purchases
+    WHERE purchase_date IS NOT NULL
+),
+spending AS (
+    SELECT cohort, date_diff('month', cohort, month) AS age, price
+    FROM dated JOIN fact_order_items USING (order_id)
+)
+SELECT cohort_month, months_since, cohort_size,
+       coalesce(sum(price) FILTER (age = months_since), 0)::DOUBLE AS revenue,
+       coalesce(sum(price), 0)::DOUBLE AS cumulative_revenue,
+       {rounded("coalesce(sum(price), 0)", "cohort_size")} AS revenue_per_buyer
+FROM ({COHORT_RETENTION_SQL}) LEFT JOIN spending ON cohort = cohort_month AND age <= months_since
+GROUP BY cohort_month, months_since, cohort_size
+"""
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's new buyers spend in every later month, and so far per buyer."""
+    return decimals_as_doubles(retention.cohort_revenue(open_star(spark, data_dir)))
+
+
 _FIRST_TWO_ORDERS = """
 first_two AS (
     SELECT order_id, purchase_date, lead(order_id) OVER history AS next_order_id,
@@ -66,7 +92,9 @@ first_two AS (
 
 REPURCHASE_CURVE_SQL = f"""
 {WITH_STAR}, {_FIRST_TWO_ORDERS},
-people AS (SELECT coalesce(next_date, (FROM today)) - purchase_date AS duration, next_date FROM first_two),
+people AS (
+    SELECT coalesce(next_date, (FROM today)) - purchase_date AS duration, next_date FROM first_two
+),
 steps AS (
     SELECT duration::INT AS days,
            (SELECT count(*) FROM people later WHERE later.duration >= people.duration) AS at_risk,
@@ -85,7 +113,9 @@ def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEXT_CATEGORY_FLOWS_SQL = f"""
 {WITH_STAR}, {_FIRST_TWO_ORDERS},
-bought AS (SELECT DISTINCT order_id, category_english FROM sold JOIN dim_products USING (product_id)),
+bought AS (
+    SELECT DISTINCT order_id, category_english FROM sold JOIN dim_products USING (product_id)
+),
 moves AS (
     SELECT f.order_id, a.category_english AS from_category, b.category_english AS to_category,
            count(DISTINCT f.order_id) OVER (PARTITION BY a.category_english) AS from_customers

@@ -29,12 +29,18 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_REVENUE_GROWTH_SQL = f"""
 {WITH_STAR},
-earned AS (SELECT date_trunc('month', purchase_date) AS start, sum(price) AS amount FROM sold GROUP BY 1),
-months AS (SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start FROM earned)
+earned AS (
+    SELECT date_trunc('month', purchase_date) AS start, sum(price) AS amount FROM sold GROUP BY 1
+),
+months AS (
+    SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start FROM earned
+)
 SELECT year(m.start)::INT AS year, month(m.start)::INT AS month,
        coalesce(this.amount, 0)::DOUBLE AS total_revenue,
-       {rounded("100 * (coalesce(this.amount, 0) - prior.amount)", "prior.amount")} AS mom_growth_pct,
-       {rounded("100 * (coalesce(this.amount, 0) - older.amount)", "older.amount")} AS yoy_growth_pct,
+       {rounded("100 * (coalesce(this.amount, 0) - prior.amount)", "prior.amount")}
+           AS mom_growth_pct,
+       {rounded("100 * (coalesce(this.amount, 0) - older.amount)", "older.amount")}
+           AS yoy_growth_pct,
        (SELECT sum(amount) FROM earned WHERE earned.start <= m.start)::DOUBLE AS cumulative_revenue
 FROM months m
 LEFT JOIN earned this ON this.start = m.start
@@ -50,7 +56,11 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_REVENUE_TREND_SQL = f"""
 {WITH_STAR},
-days AS (SELECT purchase_date AS day, count(DISTINCT order_id) AS n, sum(price) AS amount FROM sold GROUP BY 1)
+days AS (
+    SELECT purchase_date AS day, count(DISTINCT order_id) AS n, sum(price) AS amount
+    FROM sold
+    GROUP BY day
+)
 SELECT date, is_weekend,
        coalesce(sum(n) FILTER (day = date), 0)::BIGINT AS total_orders,
        coalesce(sum(amount) FILTER (day = date), 0)::DOUBLE AS revenue,

@@ -94,6 +94,27 @@ def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(rfm.rfm_segment_migration(open_star(spark, data_dir)))
 
 
+REVENUE_CONCENTRATION_SQL = f"""
+WITH people AS (
+    SELECT monetary::DECIMAL(18, 2) AS spent,
+           ntile(10) OVER (ORDER BY monetary DESC, unique_customer_id NULLS LAST)::INT AS decile
+    FROM ({RFM_BASE_SQL})
+)
+SELECT decile, count(*) AS customer_count, min(spent)::DOUBLE AS lowest_spend,
+       sum(spent)::DOUBLE AS total_revenue,
+       {rounded("100 * sum(spent)", "SELECT sum(spent) FROM people")} AS revenue_share_pct,
+       {rounded("100 * sum(sum(spent)) OVER (ORDER BY decile)", "SELECT sum(spent) FROM people")}
+           AS cumulative_share_pct
+FROM people
+GROUP BY decile
+"""
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of revenue that each tenth of the buyers brings, biggest spenders first."""
+    return decimals_as_doubles(rfm.revenue_concentration(open_star(spark, data_dir)))
+
+
 def approx_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments from estimated quartile thresholds, in which equal behaviour scores the same."""
     return decimals_as_doubles(estimates.approx_rfm_segments(open_star(spark, data_dir)))

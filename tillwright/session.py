@@ -4,17 +4,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins of facts with dimensions leave hot keys to adaptive execution, so it has to stay on.
-ADAPTIVE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that have to be made before the session starts.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SQL_DEFAULTS = {
+    # Split the hot keys of a join even at the price of a shuffle, as users' SQL may need.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids are long strings that are slow to sort: hash them where all partitions prove this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make the settings that neither the user nor the cluster has made, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizes and ``spark.checkpoint.dir`` are the cluster's."""
-    return (
-        SparkSession.builder.appName(name)
-        .config(map={**ADAPTIVE_SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    set_defaults(spark, _SQL_DEFAULTS)
+    return spark

@@ -1,9 +1,12 @@
 """Headered UTF-8 CSV in and out, without splitting or altering a record."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from tillwright.functions.frames import quoted
 from tillwright.sources.files import Location
 
 # Field texts that mean "no value", as spreadsheets and pandas write and read them.
@@ -24,6 +27,8 @@ _DIALECT = {
 
 SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
 
+REPLACED_EXPORTS = "_replaced"
+
 
 def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The column names in file order, and the line ending that follows them."""
@@ -44,13 +49,15 @@ def _worth_splitting(spark: SparkSession, path: str, split_above_bytes: int) ->
     return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    present = F.when(~text.isin(*MISSING_VALUE_TEXTS), text)
-    if isinstance(data_type, IntegralType):
+def _typed(field: StructField) -> Column:
+    """A text column as its declared type; null if it is missing or does not fit."""
+    column = quoted(field.name)
+    if isinstance(field.dataType, IntegralType):
         # Tools that keep integers with gaps as floats export 5 as "5.0".
-        as_float = F.regexp_replace(text, r"\.0*$", "")
-        return F.coalesce(text.try_cast(data_type), as_float.try_cast(data_type))
-    return present.try_cast(data_type)
+        text = f"regexp_replace({column}, '[.]0*$', '')"
+    else:
+        text = f"if({column} IN {MISSING_VALUE_TEXTS}, NULL, {column})"
+    return F.expr(f"try_cast({text} AS {field.dataType.simpleString()}) AS {column}")
 
 
 def read_csv_table(
@@ -79,22 +86,33 @@ def read_csv_table(
     reader = spark.read.schema(as_text).options(**_DIALECT, enforceSchema=False)
     if not _worth_splitting(spark, path, split_above_bytes):
         reader = reader.options(multiLine=True, lineSep=line_ending)
-    records = reader.csv(path)
-    return records.select(
-        *(_typed(records[f"`{field.name}`"], field.dataType).alias(field.name) for field in declared)
-    )
+    return reader.csv(path).select(*map(_typed, declared))
 
 
 def export_csv(frame: DataFrame, folder: str, name: str, single_file: bool = False) -> str:
     """Write ``frame`` as headered CSV parts in ``<folder>/<name>`` and return that path.
 
-    The parts' names keep the frame's sort order. Nulls are empty fields. An earlier export of the
-    same name is replaced, but a path that holds anything else raises ``FileExistsError``.
-    ``single_file`` passes all rows through one task and suits small reports only.
+    The parts' names keep the frame's sort order. Nulls are empty fields. ``single_file`` passes
+    all rows through one task and suits small reports only.
+
+    The export takes its name only when it is complete, so a failed one leaves the earlier export
+    in place. That is then kept in ``<folder>/_replaced``. A path that holds anything but an export
+    raises ``FileExistsError``.
     """
-    target = Location(frame.sparkSession, folder) / name
+    if not re.fullmatch(r"[^\W_][\w .-]*", name):
+        raise ValueError(f"An export needs a plain name that starts with a letter or digit: {name}")
+    root = Location(frame.sparkSession, folder)
+    target = root / name
     if target.is_file() or target.count("*") > target.count("{part-*.csv*,_*,.*}"):
         raise FileExistsError(f"{target} is not an earlier export, so it will not be replaced")
-    parts = frame.coalesce(1) if single_file else frame
-    parts.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(str(target))
+
+    # As text, times have the layout of the shop's own exports and can be loaded again.
+    times = [column for column, data_type in frame.dtypes if data_type == "timestamp_ntz"]
+    rows = frame.withColumns({column: F.col(quoted(column)).cast("string") for column in times})
+    parts = rows.coalesce(1) if single_file else rows
+    with root.draft() as draft:
+        parts.write.options(**_DIALECT, lineSep="\n").csv(str(draft))
+        if target.exists():
+            target.rename_to((root / REPLACED_EXPORTS).new_folder(name) / name)
+        draft.rename_to(target)
     return str(target)

@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so a path means here what it means to Spark.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -76,6 +78,15 @@ class Location:
         self._files.mkdirs(folder._path)
         return folder
 
+    @contextmanager
+    def draft(self) -> Iterator["Location"]:
+        """A free path in this folder to write to and then rename. An unfinished one is removed."""
+        folder = self.new_folder("_draft")
+        try:
+            yield folder / "draft"
+        finally:
+            folder.remove()
+
 
 class OwnFolder(Location):
     """A folder that this run created. No other kind of location can be removed."""

@@ -13,13 +13,10 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     place. Earlier versions stay for roll-backs; each is a plain MLlib ``PipelineModel``.
     """
     root = Location(spark, folder)
-    draft = root.new_folder("_draft")
-    try:
-        model.write().session(spark).save(str(draft / "model"))
+    with root.draft() as draft:
+        model.write().session(spark).save(str(draft))
         versions = Versions(root)
-        (draft / "model").rename_to(versions.at(versions.current() + 1))
-    finally:
-        draft.remove()
+        draft.rename_to(versions.at(versions.current() + 1))
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:

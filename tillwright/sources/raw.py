@@ -105,7 +105,7 @@ def load_raw_tables(spark: SparkSession, folder: str, files: FileNames | None =
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Open a CSV export of reviews. They stay outside the star, and only models and SQL use them."""
+    """Open a CSV export of reviews. They stay outside the star; only models and SQL use them."""
     return read_csv_table(spark, path, RAW_SCHEMAS["raw_reviews"])
 
 

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +27,26 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
+def _written_to(folder: OwnFolder, frame: DataFrame) -> DataFrame:
+    frame.write.mode("append").parquet(str(folder))
+    return frame.sparkSession.read.schema(frame.schema).parquet(str(folder))
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, into a scratch table, and return a scan of that table.
 
     This cuts the lineage and survives the loss of executors. Unlike an RDD checkpoint it also
     lets later passes read single columns and gives the optimizer the table's true size.
     """
+    return _written_to(scratch_folder(frame.sparkSession, label), frame)
+
+
+@contextmanager
+def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, for streams, whose application never ends."""
     spark = frame.sparkSession
-    path = str(scratch_folder(spark, label))
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = Location(spark, _shared_folder(spark)).new_folder(label)
+    try:
+        yield _written_to(folder, frame)
+    finally:
+        folder.remove()

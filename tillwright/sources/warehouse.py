@@ -4,28 +4,37 @@ Overwriting a Parquet folder leaves it unreadable if the job stops, and six fold
 overwritten at once. So every write goes to a new folder, and a small manifest, created last, says
 which folders make up each table::
 
-    <root>/tables/fact_orders-<unique>/part-*.parquet
+    <root>/tables/fact_orders-<unique>/
     <root>/manifests/version-0000000007.json
 
-Readers keep the version they opened. One writer may work at a time; a second one fails when it
-tries to publish. Published folders are never removed here: see ``superseded_folders``.
+Readers keep the version that they opened. Jobs that write different tables may run at the same
+time; of two that write the same table, the second fails when it publishes. Published folders are
+never removed here: ``superseded_folders`` lists those that are no longer needed.
 """
 
 import json
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions.concurrency import for_each
-from tillwright.functions.frames import join_null_safe, union_labelled
+from tillwright.functions.frames import union_labelled
+from tillwright.functions.joins import join_null_safe, rows_matching
 from tillwright.sources.files import Location, OwnFolder, Versions
 from tillwright.sources.tables import LazyTables, Tables
 
+# Streams of one application publish from separate threads.
+_PUBLISHING = threading.Lock()
+
+
+class WriteConflictError(RuntimeError):
+    """Another job changed a table while this one was writing it."""
+
 
 class Batch(NamedTuple):
     """Names a delivery of rows, so that it is applied once. Numbers ascend within a source."""
@@ -34,142 +43,182 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-@dataclass
-class _Entry:
-    """A table in the manifest. With ``keys``, rows in later folders replace those in earlier."""
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's entry in the manifest: the folder of its last full write, and those added since.
 
-    schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
+    With ``keys``, rows in later folders replace earlier rows of the same key. ``batches`` holds
+    the last number applied from each source.
+    """
+
+    schema: dict
+    base: str
+    increments: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
-    """A folder of named tables.
-
-    A table that appends or upserts have spread over ``max_folders`` folders is rewritten as one.
-    """
+    """A folder of named tables. More than ``max_increments`` of a table are folded into one."""
 
-    def __init__(self, spark: SparkSession, root: str, max_folders: int = 32):
+    def __init__(self, spark: SparkSession, root: str, max_increments: int = 32):
         self.spark = spark
         self.root = Location(spark, root)
-        self.max_folders = max_folders
-        self._data = self.root / "tables"
+        self.data = self.root / "tables"
+        self.max_increments = max_increments
         self._manifests = Versions(self.root / "manifests", ".json")
 
     def tables(self) -> Tables:
         """All tables as of now. Later updates do not show in the result."""
         _, entries = self._current()
-        return LazyTables(entries, lambda name: self._scan(entries[name]))
+        return LazyTables(entries, lambda name: self.scan(entries[name]))
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """One table, or its rows that agree with a row of ``matching``, a frame of key columns."""
         _, entries = self._current()
         if name not in entries:
             raise KeyError(f"The warehouse at {self.root} has no table {name}")
-        return self._scan(entries[name], matching)
+        return self.scan(entries[name], matching)
 
     def holds(self, batch: Batch) -> bool:
         """Whether the batch has been applied."""
         _, entries = self._current()
-        return any(entry.batches.get(batch.source, -1) >= batch.number for entry in entries.values())
+        applied = (entry.batches.get(batch.source, -1) for entry in entries.values())
+        return any(number >= batch.number for number in applied)
 
     @contextmanager
     def update(self, batch: Batch | None = None) -> Iterator["Update"]:
         """Collect writes and publish them together when the block ends without an error."""
-        version, entries = self._current()
-        update = Update(self, dict(entries), batch)
+        _, before = self._current()
+        update = Update(self, dict(before), batch)
         try:
             yield update
         except Exception:
             for folder in update.written:
                 folder.remove()
             raise
-        if update.entries != entries:
-            manifest = {name: asdict(entry) for name, entry in update.entries.items()}
-            self._manifests.at(version + 1).create_text(json.dumps(manifest))
+        self._publish(before, update.entries)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current table uses. They can go once no job reads or writes here."""
         _, entries = self._current()
-        in_use = {folder for entry in entries.values() for folder in entry.folders}
-        return [f"{self._data}/{name}" for name in self._data.names() if name not in in_use]
+        in_use = {name for entry in entries.values() for name in (entry.base, *entry.increments)}
+        return [f"{self.data}/{name}" for name in self.data.names() if name not in in_use]
+
+    def scan(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of a manifest entry."""
 
-    def _current(self) -> tuple[int, dict[str, _Entry]]:
+        def rows_in(*folders: str) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(table.schema))
+            rows = reader.parquet(*(f"{self.data}/{folder}" for folder in folders))
+            return rows if matching is None else rows_matching(rows, matching, matching.columns)
+
+        base = rows_in(table.base)
+        if not table.increments:
+            return base
+        added = rows_in(*table.increments)
+        if not table.keys:
+            return base.unionByName(added)
+        untouched = join_null_safe(base, added, table.keys, "left_anti")
+        return untouched.unionByName(_latest(list(map(rows_in, table.increments)), table.keys))
+
+    def _current(self) -> tuple[int, dict[str, StoredTable]]:
         version = self._manifests.current()
         manifest = json.loads(self._manifests.at(version).read_text()) if version else {}
-        return version, {name: _Entry(**entry) for name, entry in manifest.items()}
+        return version, {name: StoredTable(**entry) for name, entry in manifest.items()}
+
+    def _publish(self, before: dict[str, StoredTable], after: dict[str, StoredTable]) -> None:
+        changed = [name for name in before | after if before.get(name) != after.get(name)]
+        if not changed:
+            return
+        with _PUBLISHING:
+            version, current = self._current()
+            if contested := [name for name in changed if current.get(name) != before.get(name)]:
+                raise WriteConflictError(f"Another job has changed {', '.join(contested)}")
+            entries = current | {name: after.get(name) for name in changed}
+            manifest = {name: asdict(entry) for name, entry in entries.items() if entry}
+            self._manifests.at(version + 1).create_text(json.dumps(manifest))
 
-    def _scan(self, entry: _Entry, matching: DataFrame | None = None) -> DataFrame:
-        def rows_in(*folders: str) -> DataFrame:
-            reader = self.spark.read.schema(StructType.fromJson(entry.schema))
-            rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
-            if matching is None:
-                return rows
-            return join_null_safe(rows, matching, matching.columns, "left_semi")
-
-        base, *later = entry.folders
-        if not (entry.keys and later):
-            return rows_in(*entry.folders)
-        untouched = join_null_safe(rows_in(base), rows_in(*later), entry.keys, "left_anti")
-        if len(later) == 1:
-            return untouched.unionByName(rows_in(*later))
-        changes = union_labelled(dict(enumerate(map(rows_in, later))), "_write")
-        age = F.row_number().over(Window.partitionBy(*entry.keys).orderBy(F.desc("_write")))
-        newest = changes.withColumn("_age", age).where("_age = 1").drop("_write", "_age")
-        return untouched.unionByName(newest)
+
+def _latest(writes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """For each key, its row from the last of the writes that has one."""
+    if len(writes) == 1:
+        return writes[0]
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_write")))
+    numbered = union_labelled(dict(enumerate(writes)), "_write").withColumn("_age", age)
+    return numbered.where("_age = 1").drop("_write", "_age")
 
 
 class Update:
     """Writes that are on disk but not yet published. Each returns the table as it will be."""
 
-    def __init__(self, warehouse: Warehouse, entries: dict[str, _Entry], batch: Batch | None):
+    def __init__(self, warehouse: Warehouse, entries: dict[str, StoredTable], batch: Batch | None):
         self.spark = warehouse.spark
         self.entries = entries
         self.written: list[OwnFolder] = []
         self._warehouse = warehouse
         self._applied = dict([batch]) if batch else {}
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and forget which batches the old one held."""
-        return self._extend(name, _Entry(), rows, keys=())
-
-    def replace_all(self, tables: Tables) -> dict[str, DataFrame]:
-        """Replace several tables, writing them side by side."""
-        return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
+        entry = StoredTable(
+            schema=rows.schema.jsonValue(),
+            base=self._write(name, rows, partition_by),
+            partition_by=list(partition_by),
+            batches=self._applied,
+        )
+        return self._enter(name, entry)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without keys, creating it if need be."""
-        return self._extend(name, self.entries.get(name, _Entry()), rows, keys=())
+        return self.upsert(name, rows, keys=())
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add rows with distinct ``keys``, replacing stored rows that have the same ones.
 
         Only ``rows`` are written. They may bring new columns, which are null in the other rows.
         """
-        return self._extend(name, self.entries.get(name, _Entry()), rows, keys)
+        old = self.entries.get(name)
+        if old is None:
+            return self.replace(name, rows)
+        if old.increments and old.keys != list(keys):
+            raise ValueError(f"Table {name} has been added to on keys {old.keys}, not {list(keys)}")
+        entry = replace(
+            old,
+            schema=rows.schema.jsonValue(),
+            increments=[*old.increments, self._write(name, rows)],
+            keys=list(keys),
+            batches=old.batches | self._applied,
+        )
+        if len(entry.increments) > self._warehouse.max_increments:
+            oldest, *newer = entry.increments
+            folded = self._warehouse.scan(replace(entry, base=oldest, increments=newer))
+            entry = replace(entry, increments=[self._write(name, folded)])
+        return self._enter(name, entry)
+
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a table and its increments as one folder, so that readers need not merge them."""
+        entry = self.entries[name]
+        if entry.increments:
+            base = self._write(name, self._warehouse.scan(entry), entry.partition_by)
+            entry = replace(entry, base=base, increments=[])
+        return self._enter(name, entry)
 
     def forget(self, *names: str) -> None:
         """Take tables out of the warehouse, if it has them. Their files stay."""
         for name in names:
             self.entries.pop(name, None)
 
-    def _extend(self, name: str, old: _Entry, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if old.keys and old.keys != list(keys):
-            raise ValueError(f"Table {name} takes upserts on {', '.join(old.keys)} only")
-        entry = _Entry(
-            schema=rows.schema.jsonValue(),
-            folders=[*old.folders, self._write(name, rows)],
-            keys=list(keys),
-            batches=old.batches | self._applied,
-        )
-        if len(entry.folders) > self._warehouse.max_folders:
-            entry.folders = [self._write(name, self._warehouse._scan(entry))]
+    def _enter(self, name: str, entry: StoredTable) -> DataFrame:
         self.entries[name] = entry
-        return self._warehouse._scan(entry)
+        return self._warehouse.scan(entry)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = self._warehouse._data.new_folder(name)
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = self._warehouse.data.new_folder(name)
         self.written.append(folder)
-        rows.write.mode("append").parquet(str(folder))
+        if partition_by:
+            # Rebalancing gives each partition few files, yet shares a large one among tasks.
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(str(folder))
         return folder.name

@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.functions.arithmetic import sum_or_zero
 from tillwright.functions.frames import cached
+from tillwright.functions.joins import rows_matching
 from tillwright.operators import cleaning, keys, sales
 from tillwright.operators.revenue import year_and_month
 from tillwright.operators.star import fact_order_items
 from tillwright.plans.incremental import combined_with_stored
 from tillwright.plans.load import read_star
+from tillwright.sources.scratch import materialized
 from tillwright.sources.tables import Tables
 from tillwright.sources.warehouse import Update, Warehouse
 from tillwright.streaming.runner import start_stream
@@ -35,9 +37,11 @@ def ingest_lines(
 
     def write(batch: DataFrame, update: Update) -> None:
         parents = keys.parents_of(LINE_FACT, star or read_star(warehouse))
-        named = {column: table.join(batch, column, "left_semi") for column, table in parents.items()}
-        judged = keys.with_orphan_reasons(batch, named).withColumn("reason", reason).drop("reasons")
-        with cached(judged):
+        # Narrowing the parents first spares a small batch from shuffling them.
+        named = {column: rows_matching(parents[column], batch, [column]) for column in parents}
+        with materialized(keys.unknown_ids(batch, named), "unknown-ids") as unknown:
+            flagged = keys.with_orphan_reasons(batch, parents, unknown)
+            judged = flagged.withColumn("reason", reason).drop("reasons")
             update.append(LINE_FACT, fact_order_items(judged.where("reason IS NULL")))
             update.append(REJECTED_LINES, judged.where("reason IS NOT NULL"))
 
@@ -81,7 +85,9 @@ def track_monthly_revenue(
             .join(counted.withColumn("counted", F.lit(True)), "order_id", "left")
         )
         with cached(orders):
-            additions = orders.groupBy(*_MONTH).agg(*(f.alias(name) for name, f in figures.items()))
+            additions = orders.groupBy(*_MONTH).agg(
+                *(figure.alias(name) for name, figure in figures.items())
+            )
             months = combined_with_stored(
                 warehouse, RUNNING_REVENUE, additions, _MONTH, dict.fromkeys(figures, F.sum)
             )

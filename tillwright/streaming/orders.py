@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.functions.frames import cached
+from tillwright.functions.joins import rows_matching
 from tillwright.operators import retention, sales
 from tillwright.operators.churn import features, forest, metrics
 from tillwright.operators.sales import PERSON
@@ -24,7 +25,7 @@ ORDER_SCORES = "order_churn_scores"
 def track_order_states(
     updates: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``order_states``: each order's newest status, and how many distinct updates it has had."""
+    """Keep ``order_states``: each order's newest status and its number of distinct updates."""
     state = ["order_status", "is_delivered", "delivered_at"]
     changes = (
         fact_orders(updates, *UPDATE_ORDER)
@@ -69,14 +70,15 @@ def score_orders(
     star: Tables | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append to ``order_churn_scores`` the risk of each delivered order, as if it were a first one."""
+    """Append each delivered order's risk to ``order_churn_scores``, as if it were a first one."""
     shown = [*features.TEXT_FEATURES, PERSON, "total_price", "delivery_days", "review_score"]
 
     def write(batch: DataFrame, update: Update) -> None:
         own_star = sales.narrowed_to(star or read_star(warehouse), fact_orders(batch))
-        own_reviews = reviews.join(batch, "order_id", "left_semi")
+        own_reviews = rows_matching(reviews, batch, ["order_id"])
         purchases = sales.with_customer(sales.delivered_orders(own_star), own_star)
-        scored = forest.churn_scores(model, features.order_features(purchases, own_star, own_reviews))
+        rows = features.order_features(purchases, own_star, own_reviews)
+        scored = forest.churn_scores(model, rows)
         update.append(ORDER_SCORES, scored.select("order_id", *shown, metrics.SCORE))
 
     return start_stream(orders, warehouse, ORDER_SCORES, write, interval)

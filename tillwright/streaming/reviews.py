@@ -22,7 +22,7 @@ def audit_reviews(
     """
     answer_date = F.to_date(parse_time("review_answer_timestamp")).alias("answer_date")
     digest = F.unhex(F.sha2(F.to_json(F.struct(*reviews.columns)), 256)).alias("digest")
-    arrivals = reviews.select(answer_date, null_cells(reviews.columns).alias("nulls"), "review_score")
+    arrivals = reviews.select(answer_date, null_cells(reviews).alias("nulls"), "review_score")
     originals = first_sightings(reviews.select(answer_date, digest))
     days = arrivals.unionByName(originals, allowMissingColumns=True).groupBy("answer_date").agg(
         F.count("nulls").alias("row_count"),

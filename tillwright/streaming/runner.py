@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwright.session import set_defaults
 from tillwright.sources.raw import RAW_SCHEMAS
 from tillwright.sources.warehouse import Batch, Update, Warehouse
 
@@ -19,10 +20,15 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """Stream the Parquet files that arrive in a folder as rows of the given raw table."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    return (
+        spark.readStream.schema(RAW_SCHEMAS[table])
+        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .parquet(folder)
+    )
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -44,9 +50,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 @contextmanager
 def _default_state_settings(spark: SparkSession) -> Iterator[None]:
     """Set what the user has not, just long enough for a starting query to copy it."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+    unset = set_defaults(spark, _STATE_SETTINGS)
     try:
         yield
     finally:
