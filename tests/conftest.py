@@ -4,27 +4,21 @@ import os
 
 import pytest
 
-from tests import shops
-from tillwright.session import build_session
+from tests import shops, support
+from tillwright.operators.churn import forest
+from tillwright.queries.inputs import stored_features
+from tillwright.sources.scratch import materialize
+from tillwright.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "tillwright-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            # A zone with daylight saving shows up any result that depends on the zone.
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+def spark(tmp_path_factory):
+    return support.local_session(tmp_path_factory.mktemp("spark"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +48,20 @@ def tiny_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample_shop", "messy_shop", "empty_shop"])
 def any_shop(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def sample_features(spark, sample_shop):
+    return stored_features(spark, sample_shop)
+
+
+@pytest.fixture(scope="session")
+def messy_features(spark, messy_shop):
+    return stored_features(spark, messy_shop)
+
+
+@pytest.fixture(scope="session")
+def sample_training(sample_features):
+    """A forest trained on the sample shop, and its stored scores for all feature rows."""
+    model, scores = forest.train_with_holdout(sample_features)
+    return model, materialize(scores, "scores")

@@ -37,6 +37,13 @@ def write_parquet(tables: RawRows, folder: Path) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, table: str, rows: Sequence[tuple]) -> None:
+    """Add a Parquet file to a folder that a stream watches."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    pq.write_table(arrow_table(table, rows), folder / f"delivery-{number}.parquet")
+
+
 def write_csv(tables: RawRows, folder: Path) -> str:
     """Write the nine exported tables as CSV, with a writer that is independent of Spark."""
     folder.mkdir(parents=True, exist_ok=True)

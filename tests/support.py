@@ -1,17 +1,44 @@
-"""Comparing results, and looking at plans."""
+"""Starting a session, comparing results, and looking at plans."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.session import build_session
 from tillwright.sources.raw import RAW_COLUMNS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def local_session(folder: Path, more: dict[str, str] | None = None) -> SparkSession:
+    """A session that keeps its files in ``folder`` and is tuned for many very short queries."""
+    session = build_session(
+        "tillwright-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.memory": "6g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            # A zone with daylight saving shows up any result that depends on the zone.
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(folder / "catalogue"),
+            "spark.ui.showConsoleProgress": "false",
+            **(more or {}),
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB that sees a folder's raw tables under their names."""
     connection = duckdb.connect()
@@ -56,11 +83,38 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, ordered
     assert_same_rows(result, expected.fetchall(), ordered)
 
 
+def read_export(folder: Path | str) -> list[dict[str, str]]:
+    """The records of a CSV export in the order of its parts, read without Spark."""
+    records = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def pairwise_auc(rows: Iterable[tuple[int, float]]) -> float:
+    """The area under the ROC curve of (label, score) rows, by comparing every pair."""
+    labels, scores = np.array(list(rows), dtype=float).T
+    margins = scores[labels == 1, None] - scores[labels == 0]
+    return float((np.sign(margins).mean() + 1) / 2)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan; after ``collect`` it shows what adaptive execution made of it."""
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def partitions(spark: SparkSession, count: int):
+    """Keep this many partitions after each shuffle in a block, however few rows there are."""
+    return settings(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": count,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        },
+    )
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

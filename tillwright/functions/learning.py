@@ -6,8 +6,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.frames import record
-
 SEED = 42
 
 _MIN_PARTITIONS = 8
@@ -27,19 +25,17 @@ def repeatable_layout(rows: DataFrame, keys: Sequence[str], row_count: int) -> D
 def standard_scores(rows: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
     """Expressions that scale each value to mean 0 and population standard deviation 1 in ``rows``.
 
-    A constant value becomes 0.
+    A constant value becomes 0. The moments are cut to ten digits, because their last ones depend on
+    the order in which Spark adds the rows up.
     """
     moments = rows.agg(
         *(
-            record(
-                mean=F.avg(value), spread=F.stddev_pop(value), varies=F.min(value) < F.max(value)
-            ).alias(name)
-            for name, value in values.items()
+            F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value))
+            for value in values.values()
         )
     ).first()
-    return {
-        name: (value - moments[name].mean) / moments[name].spread
-        if moments[name].varies
-        else F.lit(0.0)
-        for name, value in values.items()
-    }
+
+    def scaled(value: Column, mean: float, spread: float, varies: bool) -> Column:
+        return (value - float(f"{mean:.10g}")) / float(f"{spread:.10g}") if varies else F.lit(0.0)
+
+    return {name: scaled(values[name], *found) for name, found in zip(values, moments)}

@@ -33,7 +33,10 @@ def _weighted_points(people: DataFrame, point: list[Column], k: int) -> DataFram
 
 def _best_centres(points: DataFrame, k: int, restarts: int) -> list[list[float]]:
     """Centres of the tightest of several k-means fits; one alone can end in a poor optimum."""
-    examples = repeatable_layout(points, ["point"], points.count()).select(
+    size = points.count()
+    if size <= k:
+        return sorted(row.point for row in points.collect())
+    examples = repeatable_layout(points, ["point"], size).select(
         array_to_vector("point").alias("features"), "weight"
     )
 

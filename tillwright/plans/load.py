@@ -17,7 +17,7 @@ from tillwright.operators.audit import table_row_counts
 from tillwright.operators.star import FOREIGN_KEYS, STAR_COLUMNS, build_star, dim_date
 from tillwright.sources.raw import FileNames, load_raw_tables
 from tillwright.sources.scratch import materialize
-from tillwright.sources.tables import LazyTables, Tables
+from tillwright.sources.tables import LazyTables, Tables, replacing
 from tillwright.sources.warehouse import Update, Warehouse
 
 # The stored order fact is partitioned by this column, so work on a few months skips the others.
@@ -83,12 +83,9 @@ def stage_tables(update: Update, star: Tables, names: Iterable[str]) -> dict[str
     return for_each(update.spark, names, stage)
 
 
-def _with_calendar(update: Update, staged: Tables) -> Tables:
-    return {**staged, "dim_date": update.replace("dim_date", dim_date(staged["fact_orders"]))}
-
-
 def _stage_whole(update: Update, star: Tables) -> Tables:
-    return _with_calendar(update, stage_tables(update, star, (*FOREIGN_KEYS, *_ENTITY_DIMENSIONS)))
+    staged = stage_tables(update, star, (*FOREIGN_KEYS, *_ENTITY_DIMENSIONS))
+    return {**staged, "dim_date": update.replace("dim_date", dim_date(staged["fact_orders"]))}
 
 
 def _require_valid_keys(spark: SparkSession, staged: Tables) -> DataFrame:
@@ -119,10 +116,9 @@ def load_strictly(star: Tables, warehouse: Warehouse) -> DataFrame:
 
 
 def _split_off_orphans(rows: DataFrame, parents: Tables) -> tuple[DataFrame, DataFrame]:
-    """A fact's sound rows, and its orphans with their ``reason``."""
-    parsed = materialize(rows, "offered")
-    unknown = materialize(keys.unknown_ids(parsed, parents), "unknown-ids")
-    judged = keys.with_orphan_reasons(parsed, parents, unknown)
+    """A stored fact's sound rows, and its orphans with their ``reason``."""
+    unknown = materialize(keys.unknown_ids(rows, parents), "unknown-ids")
+    judged = keys.with_orphan_reasons(rows, parents, unknown)
     orphans = judged.where("size(reasons) > 0").withColumn("reason", F.array_join("reasons", ", "))
     return judged.where("size(reasons) = 0").drop("reasons"), orphans.drop("reasons")
 
@@ -130,17 +126,21 @@ def _split_off_orphans(rows: DataFrame, parents: Tables) -> tuple[DataFrame, Dat
 def load_with_quarantine(star: Tables, warehouse: Warehouse) -> DataFrame:
     """Store a star without orphans, and set those aside whole, each with its ``reason``.
 
-    Lines follow a quarantined order. Null or repeated primary keys cannot be repaired by rule, so
-    they refuse the load. Returns the loaded and quarantined rows of each table.
+    Lines follow a quarantined order, and the calendar still spans it. Null or repeated primary
+    keys cannot be repaired by rule, so they refuse the load. Returns the loaded and quarantined
+    rows of each table.
     """
+    spark = warehouse.spark
+    facts = for_each(spark, FOREIGN_KEYS, lambda fact: materialize(star[fact], fact))
+    dimensions = replacing(star, dim_date=dim_date(facts["fact_orders"]))
     with warehouse.update() as update:
-        staged, set_aside = stage_tables(update, star, _ENTITY_DIMENSIONS), {}
+        staged, set_aside = stage_tables(update, dimensions, (*_ENTITY_DIMENSIONS, "dim_date")), {}
         for fact, quarantine in QUARANTINES.items():
             parents = keys.parents_of(fact, staged)
-            sound, set_aside[quarantine] = _split_off_orphans(star[fact], parents)
+            sound, set_aside[quarantine] = _split_off_orphans(facts[fact], parents)
             staged |= stage_tables(update, {fact: sound}, [fact])
-        for_each(warehouse.spark, set_aside, lambda name: update.replace(name, set_aside[name]))
-        _require_valid_keys(warehouse.spark, _with_calendar(update, staged))
+        for_each(spark, set_aside, lambda name: update.replace(name, set_aside[name]))
+        _require_valid_keys(spark, staged)
 
     stored = warehouse.tables()
     loaded = table_row_counts(star_within(stored)).toDF("table_name", "loaded_rows")

@@ -194,7 +194,7 @@ class Update:
         if len(entry.increments) > self._warehouse.max_increments:
             oldest, *newer = entry.increments
             folded = self._warehouse.scan(replace(entry, base=oldest, increments=newer))
-            entry = replace(entry, increments=[self._write(name, folded)])
+            entry = replace(entry, increments=[self._write(name, folded.hint("rebalance"))])
         return self._enter(name, entry)
 
     def compact(self, name: str) -> DataFrame:
