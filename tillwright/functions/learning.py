@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 SEED = 42
 
-_MIN_PARTITIONS = 8
-_ROWS_PER_PARTITION = 250_000
+# Rows are spread over this many partitions, unless that makes the partitions too small or large.
+_USUAL_PARTITIONS = 8
+_FEWEST_ROWS, _MOST_ROWS = 4_000, 250_000
 
 
 def repeatable_layout(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
@@ -18,7 +19,8 @@ def repeatable_layout(rows: DataFrame, keys: Sequence[str], row_count: int) -> D
     MLlib draws random numbers per partition and in row order. With this layout a seeded fit does
     not depend on how the input's files are cut, on the cluster's size, or on retried tasks.
     """
-    partitions = max(_MIN_PARTITIONS, math.ceil(row_count / _ROWS_PER_PARTITION))
+    rows_each = min(max(math.ceil(row_count / _USUAL_PARTITIONS), _FEWEST_ROWS), _MOST_ROWS)
+    partitions = math.ceil(row_count / rows_each)
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 

@@ -22,6 +22,9 @@ from tillwright.functions.joins import join_skewed
 
 Ranks = Callable[[Column], Column]
 
+# With this many ranges, the few that hold a cut point are a small part of all keys.
+_FEWEST_RANGES = 64
+
 
 def sort_key(value: Column, tie_break: Sequence[str]) -> Column:
     """A struct that sorts by ``value``, then by the ``tie_break`` columns with nulls last."""
@@ -32,20 +35,22 @@ def sort_key(value: Column, tie_break: Sequence[str]) -> Column:
     return record(**fields)
 
 
-def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+def in_ranges(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> DataFrame:
     """Add ``range_id``, which cuts the rows into task-sized runs that ascend with ``order``.
 
     The borders come from a sample, so use the result in one branch of a plan only.
     """
-    return rows.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id())
+    if at_least > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        ranged = rows.repartitionByRange(at_least, *order)
+    else:
+        ranged = rows.repartitionByRange(*order)
+    return ranged.withColumn("range_id", F.spark_partition_id())
 
 
-def _ranges_holding(keys: DataFrame, by: Sequence[str], ranks: Ranks) -> DataFrame:
+def _ranges_holding(ranged_keys: DataFrame, by: Sequence[str], ranks: Ranks) -> DataFrame:
     """Bounds of the ranges that hold a wanted rank, with the ranks' ``positions`` inside them."""
-    ranges = (
-        in_ranges(keys, *by, "key")
-        .groupBy(*by, "range_id")
-        .agg(F.count("*").alias("size"), F.min("key").alias("low"), F.max("key").alias("high"))
+    ranges = ranged_keys.groupBy(*by, "range_id").agg(
+        F.count("*").alias("size"), F.min("key").alias("low"), F.max("key").alias("high")
     )
     group = Window.partitionBy(*by)
     placed = ranges.select(
@@ -76,7 +81,7 @@ def keys_at_ranks(keys: DataFrame, by: Sequence[str], ranks: Ranks) -> DataFrame
     ``ranks`` maps a group's size to an array of ranks, counted from 1. Keys must be distinct
     within a group; :func:`sort_key` makes them so.
     """
-    return _pick(keys, _ranges_holding(keys, by, ranks), by)
+    return _pick(keys, _ranges_holding(in_ranges(keys, [*by, "key"]), by, ranks), by)
 
 
 def _key_literal(key: Row, key_type: DataType) -> Column:
@@ -88,7 +93,8 @@ def cut_points(keys: DataFrame, by: str, ranks: Ranks) -> list[tuple[object, Col
 
     Both the broadcast and the collected result hold at most one row per group and rank.
     """
-    cuts = _pick(keys, F.broadcast(_ranges_holding(keys, [by], ranks)), [by])
+    ranged = in_ranges(keys, [by, "key"], at_least=_FEWEST_RANGES)
+    cuts = _pick(keys, F.broadcast(_ranges_holding(ranged, [by], ranks)), [by])
     key_type = keys.schema["key"].dataType
     return [(group, _key_literal(key, key_type)) for group, key in cuts.collect()]
 

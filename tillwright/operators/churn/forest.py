@@ -33,6 +33,9 @@ DECISION_THRESHOLD = 0.5
 # which executors report their sums.
 _WEIGHT_STEP = 2.0**-20
 
+# Similar rows take the same paths through the trees, which is quicker if they come in a run.
+_TRAINING_ORDER = ("review_score", "item_count", "days_early_or_late", "delivery_days", *ROW_KEY)
+
 # Tells MLlib that there are two classes, even if the training rows show one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -60,7 +63,7 @@ def train_churn_model(
             F.when(F.col(LABEL) == row[LABEL], round(row.weight / _WEIGHT_STEP) * _WEIGHT_STEP)
             for row in classes
         )
-        rows = repeatable_layout(train, ROW_KEY, sum(row.train_rows for row in classes))
+        rows = repeatable_layout(train, _TRAINING_ORDER, sum(row.train_rows for row in classes))
         examples = encoder.transform(rows).withColumn("weight", F.coalesce(*weights))
     else:
         log.warning("No feature rows to learn from: the model will give every row a score of 0.5")

@@ -124,7 +124,7 @@ def roc_auc(scored: DataFrame, score: str = SCORE, by: Sequence[str] = ()) -> Da
         )
         .withColumn("half_wins", churned * F.col("returned_rows"))
     )
-    ranges = merge(in_ranges(ties, *by, score), [*by, "range_id"], order=score)
+    ranges = merge(in_ranges(ties, [*by, score]), [*by, "range_id"], order=score)
     pairs = F.col("churned_rows").cast("double") * F.col("returned_rows")
     return merge(ranges, by, order="range_id").select(
         *by, F.try_divide("half_wins", 2 * pairs).alias("roc_auc"), "churned_rows", "returned_rows"

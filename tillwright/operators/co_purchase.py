@@ -39,7 +39,8 @@ def _holdings(star: Tables) -> DataFrame:
     Rows that cannot add a link are left out: single-product orders, products sold once, and
     copies of a basket beyond the second.
     """
-    held = star["fact_order_items"].select("order_id", "product_id").dropna().distinct()
+    lines = star["fact_order_items"].where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    held = lines.select("order_id", "product_id").distinct()
     copy_number = F.row_number().over(Window.partitionBy("contents").orderBy("order_id"))
     baskets = (
         held.groupBy("order_id")

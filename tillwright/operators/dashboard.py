@@ -81,7 +81,8 @@ def zip_positions(geolocation: DataFrame) -> DataFrame:
             F.col("geolocation_lat").alias("lat"),
             F.col("geolocation_lng").alias("lng"),
         )
-        .dropna()
+        .where(F.isnotnull("zip_code"))
+        .dropna(subset=["lat", "lng"])
         .distinct()
     )
     counts = points.groupBy("zip_code").agg(F.count("*").alias("point_count"))

@@ -85,13 +85,15 @@ def with_orphan_reasons(rows: DataFrame, columns: Iterable[str], unknown: DataFr
     ``unknown`` holds the rows' :func:`unknown_ids`. Store it first: Spark then knows its size and,
     if there are few such ids, joins them without shuffling the rows.
     """
-    reasons = {column: orphan_reason(column) for column in columns}
-    flagged = rows
-    for column, reason in reasons.items():
+    flagged, reasons = rows, []
+    for column in columns:
+        reason = orphan_reason(column)
         ids = unknown.where(f"`column` = '{column}'").select("key", F.lit(reason))
-        flagged = join_skewed(flagged, ids.toDF(column, reason), [column], "left")
-    listed = F.array_compact(F.array(*reasons.values()).cast("array<string>"))
-    return flagged.withColumn("reasons", listed).drop(*reasons.values())
+        if not ids.isEmpty():
+            flagged = join_skewed(flagged, ids.toDF(column, reason), [column], "left")
+            reasons.append(reason)
+    listed = F.array_compact(F.array(*reasons).cast("array<string>"))
+    return flagged.withColumn("reasons", listed).drop(*reasons)
 
 
 def _check_table(name: str, rows: DataFrame, unknown: DataFrame) -> DataFrame:

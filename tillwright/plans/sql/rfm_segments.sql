@@ -11,26 +11,27 @@ accounts AS (
     WHERE is_delivered
     GROUP BY customer_id
 ),
--- sort_keys has one key per measure, ascending from worst to best. An unknown date comes last,
--- and ties go by the person's id, null last.
-people AS (
+measured AS (
     SELECT
-        unique_customer_id,
+        unique_customer_id AS id,
         max(last_date) AS last_date,
         sum(orders) AS frequency,
-        sum(revenue) AS monetary,
-        transform(
-            array(
-                coalesce(double(unix_date(max(last_date))), double('Infinity')),
-                double(sum(orders)),
-                double(sum(revenue))
-            ),
-            value -> struct(value, unique_customer_id IS NULL AS anonymous, unique_customer_id)
-        ) AS sort_keys
+        sum(revenue) AS monetary
     FROM accounts JOIN dim_customers USING (customer_id)
     GROUP BY unique_customer_id
 ),
-orderings AS (SELECT posexplode(sort_keys) AS (measure, sort_key) FROM people),
+-- One sort key per measure, ascending from worst to best. An unknown date comes last, and ties go
+-- by the person's id, null last.
+people AS (
+    SELECT
+        *,
+        coalesce(unix_date(last_date), double('Infinity')) AS freshness,
+        named_struct('value', freshness, 'anonymous', id IS NULL, 'id', id) AS r_key,
+        named_struct('value', double(frequency), 'anonymous', id IS NULL, 'id', id) AS f_key,
+        named_struct('value', double(monetary), 'anonymous', id IS NULL, 'id', id) AS m_key
+    FROM measured
+),
+orderings AS (SELECT posexplode(array(r_key, f_key, m_key)) AS (measure, sort_key) FROM people),
 ranges AS (
     SELECT measure, count(*) AS size, min(sort_key) AS low, max(sort_key) AS high
     FROM (
@@ -61,19 +62,22 @@ candidates AS (
     FROM orderings JOIN quartile_ends USING (measure)
     WHERE position BETWEEN 1 AND size AND sort_key BETWEEN low AND high
 ),
-nine_cuts AS (SELECT collect_list(struct(measure, sort_key)) FROM candidates WHERE nth = position),
-compared AS (SELECT *, (SELECT * FROM nine_cuts) AS cuts FROM people),
+nine_cuts AS (
+    SELECT sort_array(collect_list(struct(measure, sort_key))).sort_key AS cuts
+    FROM candidates
+    WHERE nth = position
+),
 scored AS (
     SELECT
-        unique_customer_id,
+        id AS unique_customer_id,
         bigint(datediff((SELECT max(purchase_date) FROM fact_orders), last_date)) AS recency_days,
         frequency,
         monetary,
-        1L + size(filter(cuts, cut -> cut.measure = 0 AND cut.sort_key < sort_keys[0])) AS r_score,
-        1L + size(filter(cuts, cut -> cut.measure = 1 AND cut.sort_key < sort_keys[1])) AS f_score,
-        1L + size(filter(cuts, cut -> cut.measure = 2 AND cut.sort_key < sort_keys[2])) AS m_score,
+        1L + int(r_key > cuts[0]) + int(r_key > cuts[1]) + int(r_key > cuts[2]) AS r_score,
+        1L + int(f_key > cuts[3]) + int(f_key > cuts[4]) + int(f_key > cuts[5]) AS f_score,
+        1L + int(m_key > cuts[6]) + int(m_key > cuts[7]) + int(m_key > cuts[8]) AS m_score,
         r_score + f_score + m_score AS total_rfm_score
-    FROM compared
+    FROM (SELECT *, (SELECT cuts FROM nine_cuts) AS cuts FROM people)
 )
 SELECT
     *,
