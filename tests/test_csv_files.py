@@ -92,6 +92,12 @@ def test_exports_hold_plain_dates_times_and_amounts(spark, tmp_path):
     ]
 
 
+def test_a_single_column_keeps_its_null_rows(spark, tmp_path):
+    rows = [("a",), (None,), (" ",)]
+    path = export_csv(spark.createDataFrame(rows, "text string"), tmp_path, "narrow")
+    assert_same_rows(read_csv_table(spark, path), rows)
+
+
 def test_an_empty_export_still_has_its_header(spark, tmp_path):
     table = read_csv_table(spark, export_csv(spark.range(0), tmp_path, "nothing"))
     assert (table.columns, table.count()) == (["id"], 0)

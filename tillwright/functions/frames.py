@@ -27,6 +27,12 @@ def record(**fields: object) -> Column:
     return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
+def looked_up(column: str, values: Mapping[object, object]) -> Column:
+    """What a small mapping gives for the column's value; null if it lacks that value."""
+    cases = (F.when(F.col(column) == key, value) for key, value in values.items())
+    return F.coalesce(*cases, F.lit(None))
+
+
 def as_rows(records: Iterable[Column]) -> Column:
     """A generator that turns each input row into one output row per record."""
     return F.inline(F.array(*records))

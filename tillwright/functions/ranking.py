@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType
 
 from tillwright.functions.frames import as_rows, record
 from tillwright.functions.joins import join_skewed
+from tillwright.session import shuffle_partitions
 
 Ranks = Callable[[Column], Column]
 
@@ -40,7 +41,7 @@ def in_ranges(rows: DataFrame, order: Sequence[str], at_least: int = 1) -> DataF
 
     The borders come from a sample, so use the result in one branch of a plan only.
     """
-    if at_least > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if at_least > shuffle_partitions(rows.sparkSession):
         ranged = rows.repartitionByRange(at_least, *order)
     else:
         ranged = rows.repartitionByRange(*order)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.frames import as_rows, literal_frame, record
+from tillwright.functions.frames import as_rows, literal_frame, looked_up, record
 from tillwright.functions.learning import standard_scores
 from tillwright.operators.churn import metrics, splits
 from tillwright.operators.churn.features import LABEL, NUMERIC_FEATURES
@@ -54,9 +54,9 @@ def logistic_odds_ratios(features: DataFrame, penalty: float = 0.005) -> DataFra
     classes occur.
     """
     spark, schema = features.sparkSession, "term string, odds_ratio double"
-    weights = {row[LABEL]: row.weight for row in splits.weighted_classes(features, LABEL)}
+    weights = splits.balancing_weights(splits.class_sizes(features, LABEL))
     if len(weights) < 2:
-        return literal_frame(spark, [("intercept", None)], schema).limit(0)
+        return literal_frame(spark, [], schema)
 
     scaled = standard_scores(
         features, {name: F.zeroifnull(F.col(name).cast("double")) for name in NUMERIC_FEATURES}
@@ -64,7 +64,7 @@ def logistic_odds_ratios(features: DataFrame, penalty: float = 0.005) -> DataFra
     examples = features.select(
         LABEL,
         array_to_vector(F.array(*scaled.values())).alias("features"),
-        F.when(F.col(LABEL) == 1, weights[1]).otherwise(weights[0]).alias("weight"),
+        looked_up(LABEL, weights).alias("weight"),
     )
     model = LogisticRegression(
         labelCol=LABEL, weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-9

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -12,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.arithmetic import total_of
 from tillwright.functions.concurrency import for_each
-from tillwright.functions.frames import literal_frame
+from tillwright.functions.frames import cached, literal_frame, looked_up, union_labelled
 from tillwright.functions.learning import SEED, repeatable_layout
 from tillwright.operators.churn import metrics, splits
 from tillwright.operators.churn.encoding import MODEL_FEATURES, fit_encoder, most_codes
 from tillwright.operators.churn.features import LABEL, ROW_KEY
 from tillwright.operators.sales import PERSON
+from tillwright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +40,45 @@ _TRAINING_ORDER = ("review_score", "item_count", "days_early_or_late", "delivery
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def _examples(train: DataFrame, sizes: splits.ClassSizes, encoder: PipelineModel) -> DataFrame:
+    """The label, weight and feature vector of each training row, in a repeatable order."""
+    weights = {
+        label: round(weight / _WEIGHT_STEP) * _WEIGHT_STEP
+        for label, weight in splits.balancing_weights(sizes).items()
+    }
+    rows = encoder.transform(repeatable_layout(train, _TRAINING_ORDER, sum(sizes.values())))
+    return rows.select(LABEL, looked_up(LABEL, weights).alias("weight"), "features")
+
+
 def _neutral_examples(spark: SparkSession) -> DataFrame:
     """Two examples that differ in their label only. A forest learns from them to answer 0.5."""
+    log.warning("No feature rows to learn from: the model will give every row a score of 0.5")
     blank = array_to_vector(F.array_repeat(F.lit(0.0), len(MODEL_FEATURES)))
     examples = literal_frame(spark, [(0, 1.0), (1, 1.0)], f"{LABEL} int, weight double")
     return examples.withColumn("features", blank)
 
 
+def _train_forests(
+    train: DataFrame, encoder: PipelineModel, depths: Sequence[int]
+) -> dict[int, PipelineModel]:
+    """One forest for each depth, all from one preparation of the training rows."""
+    sizes = splits.class_sizes(train, LABEL)
+    examples = _examples(train, sizes, encoder) if sizes else _neutral_examples(train.sparkSession)
+    classifier = RandomForestClassifier(
+        labelCol=LABEL,
+        weightCol="weight",
+        numTrees=TREES,
+        maxBins=min(max(most_codes(encoder), MIN_BINS), MAX_BINS),
+        featureSubsetStrategy=FEATURES_PER_SPLIT,
+        bootstrap=bool(sizes),
+        seed=SEED,
+    )
+    with cached(examples.withMetadata(LABEL, _TWO_CLASSES)) as prepared:
+        forests = {depth: classifier.setMaxDepth(depth).fit(prepared) for depth in depths}
+    # A copy lacks the training summary, which would drag the session into every scoring task.
+    return {depth: PipelineModel([*encoder.stages, forests[depth].copy()]) for depth in depths}
+
+
 def train_churn_model(
     train: DataFrame, encoder: PipelineModel | None = None, max_depth: int = MAX_DEPTH
 ) -> PipelineModel:
@@ -56,32 +88,7 @@ def train_churn_model(
     give the same forest. Because the classes weigh the same, its probabilities rank people by
     risk but are not calibrated to the observed churn rate.
     """
-    encoder = encoder or fit_encoder(train)
-    classes = splits.weighted_classes(train, LABEL)
-    if classes:
-        weights = (
-            F.when(F.col(LABEL) == row[LABEL], round(row.weight / _WEIGHT_STEP) * _WEIGHT_STEP)
-            for row in classes
-        )
-        rows = repeatable_layout(train, _TRAINING_ORDER, sum(row.train_rows for row in classes))
-        examples = encoder.transform(rows).withColumn("weight", F.coalesce(*weights))
-    else:
-        log.warning("No feature rows to learn from: the model will give every row a score of 0.5")
-        examples = _neutral_examples(train.sparkSession)
-
-    classifier = RandomForestClassifier(
-        labelCol=LABEL,
-        weightCol="weight",
-        numTrees=TREES,
-        maxDepth=max_depth,
-        maxBins=min(max(most_codes(encoder), MIN_BINS), MAX_BINS),
-        featureSubsetStrategy=FEATURES_PER_SPLIT,
-        bootstrap=bool(classes),
-        seed=SEED,
-    )
-    forest = classifier.fit(examples.withMetadata(LABEL, _TWO_CLASSES))
-    # The copy lacks the training summary, which would drag the session into every scoring task.
-    return PipelineModel([*encoder.stages, forest.copy()])
+    return _train_forests(train, encoder or fit_encoder(train), [max_depth])[max_depth]
 
 
 def churn_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -110,28 +117,40 @@ def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return literal_frame(spark, rows, "feature string, importance double, position int")
 
 
+def _out_of_fold_scores(features: DataFrame, depths: Sequence[int], folds: int) -> DataFrame:
+    """Each row's label and score at each depth, from a forest that has not seen its fold."""
+    rows, encoder = splits.with_folds(features, [PERSON], folds), fit_encoder(features)
+
+    def score(fold: int) -> DataFrame:
+        held_out = F.col("fold") == fold
+        scores = {
+            depth: churn_scores(model, rows.where(held_out)).select(LABEL, metrics.SCORE)
+            for depth, model in _train_forests(rows.where(~held_out), encoder, depths).items()
+        }
+        # Stored one by one, because every task of a union would have to load all its forests.
+        stored = {depth: materialize(scores[depth], "fold-scores") for depth in depths}
+        return union_labelled(stored, "max_depth")
+
+    return union_labelled(for_each(features.sparkSession, range(1, folds + 1), score), "fold")
+
+
 def tune_depth(features: DataFrame, depths: Sequence[int] = (3, 6, 9), folds: int = 3) -> DataFrame:
     """Cross-validate the forest's depth on a stored feature table, one row per depth and fold.
 
     Folds are made of whole people, so nobody is both trained on and tested. ``is_best`` marks the
     depth with the highest mean ROC area, the smaller one on a tie.
     """
-    spark = features.sparkSession
-    rows, encoder = splits.with_folds(features, [PERSON], folds), fit_encoder(features)
-
-    def validate(trial: tuple[int, int]) -> tuple:
-        depth, fold = trial
-        model = train_churn_model(rows.where(F.col("fold") != fold), encoder, depth)
-        area = metrics.roc_auc(churn_scores(model, rows.where(F.col("fold") == fold))).first()
-        return depth, fold, area.churned_rows + area.returned_rows, area.roc_auc
-
-    results = for_each(spark, product(depths, range(1, folds + 1)), validate, threads=folds)
-    trials = literal_frame(
-        spark, results.values(), "max_depth int, fold int, validation_rows bigint, roc_auc double"
-    ).withColumn("mean_auc", F.avg("roc_auc").over(Window.partitionBy("max_depth")))
+    trial = ["max_depth", "fold"]
+    areas = metrics.roc_auc(_out_of_fold_scores(features, depths, folds), by=trial)
+    grid = [(depth, fold) for depth in depths for fold in range(1, folds + 1)]
+    trials = (
+        literal_frame(features.sparkSession, grid, "max_depth int, fold int")
+        .join(areas, trial, "left")
+        .withColumn("validation_rows", F.expr("coalesce(churned_rows + returned_rows, 0)"))
+        .withColumn("mean_auc", F.avg("roc_auc").over(Window.partitionBy("max_depth")))
+    )
     return trials.select(
-        "max_depth",
-        "fold",
+        *trial,
         total_of("validation_rows", "max_depth").alias("feature_rows"),
         "validation_rows",
         "roc_auc",

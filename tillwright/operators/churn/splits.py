@@ -1,96 +1,120 @@
 """Held-out sets, folds and class weights.
 
 ``randomSplit`` and ``sampleBy`` hit their shares only roughly, and pick other rows when the
-partitioning changes. Here rows are shuffled by a seeded hash of their key and cut at an exact
-rank, so the same data always gives the same sets, also after a lost executor.
+partitioning changes. Here each row draws a lot, a seeded 64-bit hash of its key, and the lots are
+cut at an exact rank. The same data thus always gives the same sets, also after a lost executor.
 """
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.arithmetic import total_of
+from tillwright.functions.frames import literal_frame, looked_up
 from tillwright.functions.learning import SEED
-from tillwright.functions.ranking import cut_points, sort_key, tile_numbers
+from tillwright.functions.ranking import tile_numbers
+from tillwright.session import shuffle_partitions
 
 TEST_SIZE = 0.2
 
+ClassSizes = Mapping[Hashable, int]
 
-def _shuffled(keys: Sequence[str], seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *keys)
 
+def class_sizes(rows: DataFrame, label: str) -> ClassSizes:
+    """The number of rows in each class."""
+    return dict(rows.groupBy(label).count().collect())
 
-def class_quotas(units: DataFrame, label: str, test_size: float = TEST_SIZE) -> DataFrame:
-    """The ``train_rows`` and ``test_rows`` that a stratified split gives each class.
 
-    The held-out total is rounded up and shared out by largest remainder; the smaller label wins a
-    tie.
+def held_out_sizes(sizes: ClassSizes, test_size: float = TEST_SIZE) -> dict[Hashable, int]:
+    """How many rows of each class a stratified split holds out.
+
+    The total is rounded up and shared out by largest remainder; the smaller label wins a tie.
     """
-    share = Fraction(str(test_size))
-    if not 0 < share < 1:
+    if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
-    classes = units.groupBy(label).agg(F.count("*").alias("size")).withColumn("n", total_of("size"))
-    held_out = F.expr(f"(n * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-    claim = held_out.cast("decimal(18,0)") * F.col("size")
-    claims = classes.withColumns(
-        {"whole": F.call_function("div", claim, F.col("n")), "remainder": claim % F.col("n")}
-    )
-    turn = F.row_number().over(Window.orderBy(F.desc("remainder"), label))
-    test_rows = F.col("whole") + (turn <= held_out - total_of("whole")).cast("long")
-    return claims.select(
-        label, (F.col("size") - test_rows).alias("train_rows"), test_rows.alias("test_rows")
-    )
+    rows = sum(sizes.values())
+    total = math.ceil(rows * Fraction(str(test_size)))
+    claims = {label: Fraction(total * size, rows) for label, size in sizes.items()}
+    quotas = {label: math.floor(claim) for label, claim in claims.items()}
+    by_remainder = sorted(claims, key=lambda label: (-(claims[label] % 1), label))
+    for label in by_remainder[: total - sum(quotas.values())]:
+        quotas[label] += 1
+    return quotas
+
+
+def _lot(keys: Sequence[str], seed: int) -> Column:
+    # Spark's hashes skip nulls, so each key also says whether it is one.
+    return F.xxhash64(F.lit(seed), *map(F.isnull, keys), *keys)
 
 
-def _is_held_out(
-    units: DataFrame, label: str, keys: Sequence[str], test_size: float, seed: int
-) -> Column:
-    quotas = class_quotas(units, label, test_size).collect()
-    last_rank = F.array(*(F.when(F.col(label) == row[label], row.test_rows) for row in quotas))
-    key = sort_key(_shuffled(keys, seed), keys)
-    cuts = cut_points(
-        units.select(label, key.alias("key")), label, lambda size: last_rank.cast("array<long>")
+def _highest_held_out(lots: DataFrame, test_size: float) -> dict[Hashable, int]:
+    """For each class in a frame of (class, lot) rows, the lot that fills its quota.
+
+    Lots are spread evenly, so their leading bits cut a class into buckets of equal size, a few
+    for each shuffle partition. Counting those shows in which bucket the quota fills, and only
+    that one is sorted.
+    """
+    bits = (4 * shuffle_partitions(lots.sparkSession)).bit_length()
+    bucketed = lots.toDF("label", "lot").withColumn("bucket", F.shiftright("lot", 64 - bits))
+    buckets = sorted(bucketed.groupBy("bucket", "label").count().collect())
+
+    sizes = Counter()
+    for _, label, rows in buckets:
+        sizes[label] += rows
+    still_wanted, last_bucket = held_out_sizes(sizes, test_size), {}
+    for bucket, label, rows in buckets:
+        if label in last_bucket:
+            continue
+        if rows < still_wanted[label]:
+            still_wanted[label] -= rows
+        else:
+            last_bucket[label] = bucket
+
+    cuts = (
+        bucketed.where(F.col("bucket") == looked_up("label", last_bucket))
+        .withColumn("nth", F.row_number().over(Window.partitionBy("label").orderBy("lot")))
+        .where(F.col("nth") == looked_up("label", still_wanted))
     )
-    held_out = F.lit(False)
-    for value, cut in cuts:
-        held_out |= (F.col(label) == value) & (key <= cut)
-    return held_out
+    return dict(cuts.select("label", "lot").collect())
 
 
 def stratified_split(
-    rows: DataFrame, label: str, keys: Sequence[str], test_size: float = TEST_SIZE, seed: int = SEED
+    rows: DataFrame,
+    label: str,
+    keys: Sequence[str],
+    test_size: float = TEST_SIZE,
+    seed: int = SEED,
+    grouped: bool = False,
 ) -> DataFrame:
     """Add ``is_test`` to rows that ``keys`` identify, keeping the class ratio exactly.
 
-    The rows are read several times but never sorted as a whole, so pass a stored table.
+    With ``grouped``, several rows of a class may share their keys; they then count once and stay
+    together. The rows are read three times, so pass a stored table.
     """
-    return rows.withColumn("is_test", _is_held_out(rows, label, keys, test_size, seed))
-
-
-def grouped_split(
-    rows: DataFrame, label: str, keys: Sequence[str], test_size: float = TEST_SIZE, seed: int = SEED
-) -> DataFrame:
-    """Like :func:`stratified_split`, but rows that share ``keys`` count once and stay together."""
-    groups = rows.select(label, *keys).distinct()
-    return rows.withColumn("is_test", _is_held_out(groups, label, keys, test_size, seed))
+    lot = _lot(keys, seed)
+    lots = rows.select(label, lot)
+    highest = _highest_held_out(lots.distinct() if grouped else lots, test_size)
+    return rows.withColumn("is_test", (lot <= looked_up(label, highest)).eqNullSafe(True))
 
 
 def with_folds(rows: DataFrame, keys: Sequence[str], folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1. Rows that share ``keys`` stay together, and groups are dealt evenly."""
     groups = rows.select(*keys).distinct()
-    return rows.withColumns(tile_numbers(groups, {"fold": _shuffled(keys, seed)}, keys, folds))
+    return rows.withColumns(tile_numbers(groups, {"fold": _lot(keys, seed)}, keys, folds))
 
 
-def balanced_class_weights(classes: DataFrame, label: str) -> DataFrame:
-    """Given each class's ``train_rows``, the ``weight`` that makes all classes count the same."""
-    present = classes.where("train_rows > 0")
-    weight = total_of("train_rows") / (total_of(F.lit(1)) * F.col("train_rows"))
-    return present.select(label, "train_rows", weight.alias("weight"))
+def balancing_weights(sizes: ClassSizes) -> dict[Hashable, float]:
+    """The weight of a row of each class that makes all classes count the same."""
+    return {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
 
 
-def weighted_classes(train: DataFrame, label: str) -> list[Row]:
-    """The :func:`balanced_class_weights` of a set of training rows, collected: one per class."""
-    sizes = train.groupBy(label).agg(F.count("*").alias("train_rows"))
-    return balanced_class_weights(sizes, label).collect()
+def balanced_class_weights(rows: DataFrame, label: str, test_size: float = TEST_SIZE) -> DataFrame:
+    """Each class's ``train_rows`` after a stratified split, and its :func:`balancing_weights`."""
+    sizes = class_sizes(rows, label)
+    train = Counter(sizes) - Counter(held_out_sizes(sizes, test_size))
+    classes = [(value, train[value], weight) for value, weight in balancing_weights(train).items()]
+    schema = f"{label} {dict(rows.dtypes)[label]}, train_rows bigint, weight double"
+    return literal_frame(rows.sparkSession, sorted(classes), schema)

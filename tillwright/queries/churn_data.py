@@ -161,7 +161,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_level_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random fifth of the people held out, so that nobody is on both sides."""
     rows = stored_features(spark, data_dir).select(*ROW_KEY, LABEL)
-    return splits.grouped_split(rows, LABEL, [PERSON])
+    return splits.stratified_split(rows, LABEL, [PERSON], grouped=True)
 
 
 BALANCED_CLASS_WEIGHTS_SQL = f"""
@@ -184,8 +184,7 @@ SELECT *, avg(train_rows) OVER () / train_rows AS weight FROM classes WHERE trai
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training weights that let the rare returners count as much as the churners."""
-    quotas = splits.class_quotas(open_features(spark, data_dir), LABEL)
-    return splits.balanced_class_weights(quotas, LABEL)
+    return splits.balanced_class_weights(open_features(spark, data_dir), LABEL)
 
 
 def _rank_sum_auc(feature: str) -> str:

@@ -19,6 +19,11 @@ _SQL_DEFAULTS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session shares a shuffle among."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Make the settings that neither the user nor the cluster has made, and return their keys."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

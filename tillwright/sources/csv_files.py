@@ -89,6 +89,16 @@ def read_csv_table(
     return reader.csv(path).select(*map(_typed, declared))
 
 
+def _as_written(frame: DataFrame) -> DataFrame:
+    """Give times the layout of the shop's own exports, so that they can be loaded again."""
+    if len(frame.columns) == 1:
+        # Spark drops a record that is a lone null, but writes a lone empty text as "".
+        (only,) = map(quoted, frame.columns)
+        return frame.selectExpr(f"coalesce(string({only}), '') AS {only}")
+    times = [name for name, data_type in frame.dtypes if data_type == "timestamp_ntz"]
+    return frame.withColumns({name: F.col(quoted(name)).cast("string") for name in times})
+
+
 def export_csv(frame: DataFrame, folder: str, name: str, single_file: bool = False) -> str:
     """Write ``frame`` as headered CSV parts in ``<folder>/<name>`` and return that path.
 
@@ -106,10 +116,7 @@ def export_csv(frame: DataFrame, folder: str, name: str, single_file: bool = Fal
     if target.is_file() or target.count("*") > target.count("{part-*.csv*,_*,.*}"):
         raise FileExistsError(f"{target} is not an earlier export, so it will not be replaced")
 
-    # As text, times have the layout of the shop's own exports and can be loaded again.
-    times = [column for column, data_type in frame.dtypes if data_type == "timestamp_ntz"]
-    rows = frame.withColumns({column: F.col(quoted(column)).cast("string") for column in times})
-    parts = rows.coalesce(1) if single_file else rows
+    parts = _as_written(frame.coalesce(1) if single_file else frame)
     with root.draft() as draft:
         parts.write.options(**_DIALECT, lineSep="\n").csv(str(draft))
         if target.exists():
