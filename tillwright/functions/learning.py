@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The seed of every split and fit.
 SEED = 42
 
 # Rows are spread over this many partitions, unless that makes the partitions too small or large.

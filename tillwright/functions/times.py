@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The one layout in which the shop's exports write times: YYYY-MM-DD HH:MM:SS, from year 1 on.
 TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+# The English names of the months, and of the days from Monday on.
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",

@@ -21,12 +21,15 @@ from tillwright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The forest's size.
 TREES = 100
 MAX_DEPTH = 6
 # Each split tries two features: the square root of eight, rounded down.
 FEATURES_PER_SPLIT = "2"
 # Within these bounds, trees get enough bins to tell every category code from its neighbours.
 MIN_BINS, MAX_BINS = 32, 128
+
+# A row is predicted to churn if its score lies above this.
 DECISION_THRESHOLD = 0.5
 
 # Weights on this grid add up without rounding error, so the trees do not depend on the order in

@@ -14,6 +14,7 @@ from tillwright.operators.sales import PERSON
 SCORE = "churn_probability"
 PREDICTION = "churn_prediction"
 
+# What the reports call each value of the label.
 CLASS_NAMES = {0: "Returned", 1: "Churned"}
 
 # The four outcomes by (actual, predicted) class. Churned is the positive class.

@@ -18,6 +18,7 @@ from tillwright.functions.learning import SEED
 from tillwright.functions.ranking import tile_numbers
 from tillwright.session import shuffle_partitions
 
+# The share of rows that is held out.
 TEST_SIZE = 0.2
 
 ClassSizes = Mapping[Hashable, int]

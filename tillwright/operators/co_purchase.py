@@ -22,6 +22,7 @@ from tillwright.operators.components import connected_components
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import Tables
 
+# The number of shared products from which their links are counted instead of listed.
 LARGE_SET = 256
 
 _SET = ["order_id", "other_order_id"]

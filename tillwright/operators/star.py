@@ -7,11 +7,17 @@ from tillwright.functions.times import calendar_fields
 from tillwright.operators import cleaning
 from tillwright.sources.tables import LazyTables, Tables
 
+# The raw tables that the star is built from.
 STAR_SOURCES = (
-    "raw_customers", "raw_order_items", "raw_orders", "raw_products", "raw_sellers",
+    "raw_customers",
+    "raw_order_items",
+    "raw_orders",
+    "raw_products",
+    "raw_sellers",
     "raw_translations",
 )
 
+# The star's tables and their columns, as reports and users' SQL know them.
 STAR_COLUMNS = {
     "dim_customers": ("customer_id", "unique_customer_id", "zip_code", "city", "state"),
     "dim_products": (

@@ -88,13 +88,13 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 
     An order takes all its values from its newest update, so copies and late, older updates change
     nothing, and neither does the way the feed is cut into batches. The calendar and the monthly
-    report, where stored, are brought in line in the same step.
+    report, where stored, are brought in line in the same step; the customer extract is not.
     """
-    changes = materialize(_order_changes(warehouse, updates), "order-changes")
-    if changes.isEmpty():
-        return
-    stored = warehouse.tables()
     with warehouse.update() as update:
+        changes = materialize(_order_changes(warehouse, updates), "order-changes")
+        if changes.isEmpty():
+            return
+        stored = warehouse.tables()
         new_rows = with_order_month(changes.drop("counted_on"))
         orders = update.upsert("fact_orders", new_rows, ["order_id"])
         if "dim_date" in stored:
@@ -147,19 +147,14 @@ def merge_customer_summary(warehouse: Warehouse, new_sales: Tables, batch_name:
     Earlier orders are not read. A batch whose name has been merged before is skipped.
     """
     batch = Batch(f"{CUSTOMER_EXTRACT}/{batch_name}")
-    if warehouse.holds(batch):
-        return
-    additions = dashboard.customer_summary(new_sales)
-    merged = combined_with_stored(
-        warehouse,
-        CUSTOMER_EXTRACT,
-        materialize(additions, "customer-additions"),
-        dashboard.CUSTOMER_KEY,
-        dashboard.CUSTOMER_FIGURES,
-    )
-    rows = merged.select("*", retention.customer_type(), F.lit(batch_name).alias("batch"))
+    key, figures = dashboard.CUSTOMER_KEY, dashboard.CUSTOMER_FIGURES
     with warehouse.update(batch) as update:
-        update.upsert(CUSTOMER_EXTRACT, rows, dashboard.CUSTOMER_KEY)
+        if warehouse.holds(batch):
+            return
+        additions = materialize(dashboard.customer_summary(new_sales), "customer-additions")
+        merged = combined_with_stored(warehouse, CUSTOMER_EXTRACT, additions, key, figures)
+        rows = merged.select("*", retention.customer_type(), F.lit(batch_name).alias("batch"))
+        update.upsert(CUSTOMER_EXTRACT, rows, key)
 
 
 def tracked_customers(warehouse: Warehouse, batch_name: str) -> DataFrame:

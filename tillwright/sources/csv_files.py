@@ -1,5 +1,6 @@
 """Headered UTF-8 CSV in and out, without splitting or altering a record."""
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from tillwright.functions.frames import quoted
 from tillwright.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 # Field texts that mean "no value", as spreadsheets and pandas write and read them.
 MISSING_VALUE_TEXTS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -38,15 +41,22 @@ def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     return names, "\n"
 
 
-def _worth_splitting(spark: SparkSession, path: str, split_above_bytes: int) -> bool:
-    """Whether some file is too large for one task and no record spans lines."""
-    if Location(spark, path).size() <= split_above_bytes:
-        return False
-    files = spark.read.format("binaryFile").load(path)
-    if files.where(F.col("length") > split_above_bytes).isEmpty():
+def _has_outsized_file(spark: SparkSession, path: str, split_above_bytes: int) -> bool:
+    """Whether some file is both large and more than one core's share of all the files."""
+    total = Location(spark, path).size()
+    if total <= split_above_bytes:
         return False
+    limit = max(split_above_bytes, total // spark.sparkContext.defaultParallelism)
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
+
+
+def _is_splittable(spark: SparkSession, path: str) -> bool:
+    """Whether every record ends on its own line, as it does if no line leaves a quote open."""
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    splittable = spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    if not splittable:
+        log.warning("Values in %s hold line breaks: smaller files would be read faster", path)
+    return splittable
 
 
 def _typed(field: StructField) -> Column:
@@ -72,8 +82,8 @@ def read_csv_table(
     texts, and values that do not fit their type, become null. A declared column that the header
     lacks raises ``ValueError``.
 
-    Quoted values may hold line breaks. Spark reads such a file in one piece, so files larger than
-    ``split_above_bytes`` are checked first and shared among tasks if they have none.
+    Quoted values may hold line breaks. Spark then reads each file in one piece. If a file larger
+    than ``split_above_bytes`` would hold up the job, it is checked and, if it has none, split.
     """
     path = str(path)
     header, line_ending = _read_header(spark, path)
@@ -84,7 +94,7 @@ def read_csv_table(
         raise ValueError(f"The header of {path} lacks the columns {', '.join(absent)}")
 
     reader = spark.read.schema(as_text).options(**_DIALECT, enforceSchema=False)
-    if not _worth_splitting(spark, path, split_above_bytes):
+    if not (_has_outsized_file(spark, path, split_above_bytes) and _is_splittable(spark, path)):
         reader = reader.options(multiLine=True, lineSep=line_ending)
     return reader.csv(path).select(*map(_typed, declared))
 
