@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings that have to be made before the session starts.
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,9 +21,14 @@ _SQL_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session shares a shuffle among."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
@@ -37,4 +44,6 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     builder = SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()
     set_defaults(spark, _SQL_DEFAULTS)
+    if is_local(spark):
+        set_defaults(spark, {_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
     return spark
