@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.session import build_session
 from tillwright.sources.raw import RAW_COLUMNS
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -23,7 +26,7 @@ def local_session(folder: Path, more: dict[str, str] | None = None) -> SparkSess
         {
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.driver.memory": "6g",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
@@ -104,6 +107,13 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """The plan has no Python code, no cross join, and no broadcast that ignores the size limit."""
+    with settings(frame.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(frame.select("*"))
+    assert not re.findall("Python|Pandas|Arrow|Cartesian|NestedLoop|Broadcast", plan)
+
+
 def partitions(spark: SparkSession, count: int):
     """Keep this many partitions after each shuffle in a block, however few rows there are."""
     return settings(

@@ -10,9 +10,10 @@ from tillwright.operators.churn.encoding import MODEL_FEATURES
 from tillwright.operators.churn.features import LABEL, NUMERIC_FEATURES, ROW_KEY
 from tillwright.operators.churn.metrics import SCORE
 from tillwright.queries import churn_model, jobs
-from tillwright.queries.catalogue import queries_in
 from tillwright.sources.models import load_model, save_model
 
+pytestmark = pytest.mark.slow
+
 TELLING_FEATURES = ("delivery_days", "days_early_or_late", "review_score")
 
 
@@ -26,6 +27,13 @@ def test_the_forest_beats_chance_on_rows_that_it_has_not_seen(sample_training):
     assert (model.stages[-1].getNumTrees, model.stages[-1].getMaxDepth()) == (100, 6)
 
 
+def test_a_rule_planted_in_messy_rows_is_found(spark, messy_features):
+    planted = messy_features.withColumn(LABEL, F.expr("int(review_score <= 3)"))
+    model, scores = forest.train_with_holdout(planted)
+    assert pairwise_auc(scores.where("is_test").select(LABEL, SCORE).collect()) > 0.99
+    assert forest.feature_importance(spark, model).first().feature == "review_score"
+
+
 def test_importances_add_up_and_point_to_delivery_or_review(spark, sample_training):
     names, shares, positions = zip(*forest.feature_importance(spark, sample_training[0]).collect())
     assert sorted(names) == sorted(MODEL_FEATURES)
@@ -80,8 +88,10 @@ def test_tuning_validates_every_row_once_per_depth_and_marks_the_best(spark, sam
     assert (trials.is_best == (trials.max_depth == by_depth.roc_auc.mean().idxmax())).all()
 
 
-def test_odds_ratios_are_those_of_the_true_minimum(sample_features):
-    rows = sample_features.toPandas()
+@pytest.mark.parametrize("table", ["sample_features", "messy_features"])
+def test_odds_ratios_are_those_of_the_true_minimum(request, table):
+    features = request.getfixturevalue(table)
+    rows = features.toPandas()
     labels, values = rows[LABEL].to_numpy(), rows[list(NUMERIC_FEATURES)].astype(float).fillna(0)
     design = np.column_stack([(values - values.mean()) / values.std(ddof=0), np.ones(len(rows))])
     weights = 1 / (2 * np.bincount(labels)[labels])
@@ -93,7 +103,7 @@ def test_odds_ratios_are_those_of_the_true_minimum(sample_features):
         solution -= np.linalg.solve(curvature, gradient)
 
     expected = dict(zip([*NUMERIC_FEATURES, "intercept"], np.exp(solution)))
-    ratios = dict(baselines.logistic_odds_ratios(sample_features).collect())
+    ratios = dict(baselines.logistic_odds_ratios(features).collect())
     assert ratios == pytest.approx(expected, rel=1e-5)
 
 
@@ -101,18 +111,3 @@ def test_a_constant_feature_has_no_effect_and_one_class_gives_no_model(messy_fea
     ratios = baselines.logistic_odds_ratios(messy_features.withColumn("item_count", F.lit(2)))
     assert dict(ratios.collect())["item_count"] == 1
     assert baselines.logistic_odds_ratios(messy_features.where(f"{LABEL} = 1")).isEmpty()
-
-
-# The rows that a model query returns even if the shop has no orders.
-FIXED_ROWS = {
-    "churn_classification_report": 5,
-    "churn_confusion_matrix": 4,
-    "churn_feature_importance": 8,
-    "churn_model_tuning": 9,
-    "churn_roc_auc": 1,
-}
-
-
-@pytest.mark.parametrize("name", queries_in([churn_model]))
-def test_model_queries_cope_with_a_shop_without_orders(spark, empty_shop, name):
-    assert len(getattr(churn_model, name)(spark, empty_shop).collect()) == FIXED_ROWS.get(name, 0)

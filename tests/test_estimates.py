@@ -77,8 +77,12 @@ def test_threshold_scores_follow_the_quartiles_and_treat_equals_alike(spark, any
             assert (smaller[~above] < quartile * len(values) / 4 + slack).all()
 
 
-def test_clusters_are_tight_ordered_by_spend_and_repeatable(spark, sample_shop):
-    result = segments.rfm_clusters(spark, sample_shop)
+@pytest.mark.parametrize("name", ["sample_shop", "messy_shop"])
+def test_clusters_are_tight_ordered_by_spend_and_repeatable(spark, request, name):
+    shop = request.getfixturevalue(name)
+    result = segments.rfm_clusters(spark, shop)
+    dated = sql_rows(shop, f"FROM ({segments.RFM_BASE_SQL}) WHERE recency_days IS NOT NULL")
+    assert_same_rows(result.drop("cluster"), dated)
     people = result.toPandas()
     points = np.column_stack([people.recency_days, np.log(people[["frequency", "monetary"]])])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -89,7 +93,7 @@ def test_clusters_are_tight_ordered_by_spend_and_repeatable(spark, sample_shop):
     assert ((points - means[people.cluster - 1]) ** 2).sum() <= 0.55 * (points**2).sum()
     assert people.groupby("cluster").monetary.mean().is_monotonic_increasing
     with partitions(spark, 3):
-        assert_same_rows(segments.rfm_clusters(spark, sample_shop), result)
+        assert_same_rows(segments.rfm_clusters(spark, shop), result)
 
 
 @pytest.mark.parametrize(

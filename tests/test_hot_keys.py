@@ -18,7 +18,13 @@ import pytest
 from tests import shops, support
 from tillwright.functions.concurrency import for_each
 from tillwright.queries.catalogue import QUERIES
+from tillwright.queries.inputs import open_star
 from tillwright.sources.raw import read_raw_parquet
+from tillwright.sources.warehouse import Warehouse
+from tillwright.streaming import lines, orders, reviews
+from tillwright.streaming.runner import read_feed
+
+pytestmark = pytest.mark.slow
 
 ROWS = 24_000
 HOT_ROWS = ROWS // 3
@@ -56,6 +62,15 @@ CHECKED = (
     "top_products_per_category",
 )
 
+# Each stream's table, its job, and whether that needs the star.
+STREAMS = {
+    "buyers": ("raw_orders", orders.track_buyers, True),
+    "lines": ("raw_order_items", lines.ingest_lines, True),
+    "order_states": ("raw_order_updates", orders.track_order_states, False),
+    "revenue": ("raw_order_items", lines.track_monthly_revenue, True),
+    "reviews": ("raw_reviews", reviews.audit_reviews, False),
+}
+
 
 def lopsided_tables() -> dict[str, list[tuple]]:
     """A shop in which every referring column has the value ``0`` in a third of its rows."""
@@ -94,13 +109,19 @@ def run_with_event_log(folder: Path) -> None:
 
     def run(name: str) -> None:
         spark.sparkContext.setLocalProperty("query", name)
+        if name in STREAMS:
+            table, start, needs_star = STREAMS[name]
+            feed = read_feed(spark.newSession(), f"{shop}/{table}.parquet", table)
+            at_rest = [open_star(spark, shop)] if needs_star else []
+            start(feed, Warehouse(spark, f"{shop}/{name}"), *at_rest).awaitTermination()
+            return
         if name == "careless":
             result = read_raw_parquet(spark, shop, "raw_order_items").repartition(16, "order_id")
         else:
             result = QUERIES[name](spark, shop)
         result.write.format("noop").mode("append").save()
 
-    for_each(spark, [*CHECKED, "careless"], run, threads=4)
+    for_each(spark, [*STREAMS, *CHECKED, "careless"], run, threads=4)
     spark.stop()
 
 
@@ -134,6 +155,6 @@ def test_the_check_notices_a_careless_shuffle(swamped_stages):
     assert swamped_stages["careless"]
 
 
-@pytest.mark.parametrize("name", CHECKED)
+@pytest.mark.parametrize("name", [*CHECKED, *STREAMS])
 def test_no_task_is_swamped(swamped_stages, name):
     assert swamped_stages[name] == []

@@ -4,30 +4,16 @@ import re
 
 import pytest
 
-from tests.support import executed_plan, settings
-from tillwright.queries import (
-    churn_data,
-    dashboard,
-    fulfilment,
-    modelling,
-    products,
-    quality,
-    retention,
-    revenue,
-    segments,
-)
-from tillwright.queries.catalogue import queries_in
-
-REPORTS = queries_in(
-    [churn_data, dashboard, fulfilment, modelling, products, quality, retention, revenue, segments]
-)
-
-
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_plan_has_python_code_a_cross_join_or_a_forced_broadcast(spark, tiny_shop, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = executed_plan(REPORTS[name](spark, tiny_shop))
-    assert not re.findall("Python|Pandas|Arrow|Cartesian|NestedLoop|Broadcast", plan)
+from tests.support import assert_scalable_plan, executed_plan, settings
+from tillwright.queries import churn_data, products, retention, revenue, segments
+from tillwright.queries.catalogue import queries_in, statement_of
+
+REPORTS = queries_in([churn_data, products, retention, revenue, segments])
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if not statement_of(name)])
+def test_reports_that_sql_cannot_state_have_scalable_plans_too(spark, tiny_shop, name):
+    assert_scalable_plan(REPORTS[name](spark, tiny_shop))
 
 
 def test_scans_read_only_the_columns_and_rows_that_a_report_needs(spark, tiny_shop):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable_plan
 from tillwright.queries.catalogue import QUERIES, statement_of
 
 SORTED_REPORTS = {
@@ -18,3 +18,4 @@ SORTED_REPORTS = {
 def test_query_matches_its_statement(spark, any_shop, name):
     result = QUERIES[name](spark, any_shop)
     assert_matches_sql(result, any_shop, statement_of(name), ordered=name in SORTED_REPORTS)
+    assert_scalable_plan(result)

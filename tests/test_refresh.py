@@ -7,6 +7,8 @@ from tests.support import assert_same_rows, read_export
 from tillwright.plans import churn, exports, intake, load, refresh
 from tillwright.sources.models import load_model
 
+pytestmark = pytest.mark.slow
+
 TINY_OUTPUTS = {
     "audit": {"audit_raw": 9},
     "load": {

@@ -16,6 +16,8 @@ from tillwright.sources.raw import read_raw_parquet
 from tillwright.streaming import lines, orders, reviews
 from tillwright.streaming.runner import read_feed, start_stream
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def star(spark, messy_shop):

@@ -81,43 +81,43 @@ def _star(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 
 @_command("audit", "raw", "output", optional=["file"])
-def _audit(spark, args):
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count missing cells and repeated rows in the raw exports."""
     return intake.run_audit(spark, args.raw, args.output, dict(args.file))
 
 
 @_command("clean", "raw", optional=["file"])
-def _clean(spark, args):
+def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the raw exports as a dry run, and show the shape of each result."""
     return intake.table_shapes(intake.clean_tables(spark, args.raw, dict(args.file)))
 
 
 @_command("load", "raw", "warehouse", optional=["broken-keys", "file"])
-def _load(spark, args):
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the raw exports and replace the stored star."""
     return load.run_load(spark, args.raw, args.warehouse, args.broken_keys, dict(args.file))
 
 
 @_command("reports", "warehouse", "output", optional=["sql-dir"])
-def _reports(spark, args):
+def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the SQL reports against the stored star and export them."""
     return exports.run_reports(spark, args.warehouse, args.output, args.sql_dir)
 
 
 @_command("extracts", "warehouse", "output")
-def _extracts(spark, args):
+def _extracts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the order, category and customer tables for the dashboard."""
     return exports.run_extracts(spark, args.warehouse, args.output)
 
 
 @_command("train", "warehouse", "reviews", "model", "output")
-def _train(spark, args):
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, evaluate and save the churn model, and export everyone's score."""
     return churn.run_churn_model(spark, args.warehouse, args.reviews, args.model, args.output)
 
 
 @_command("score", "warehouse", "reviews", "model", "output", "after")
-def _score(spark, args):
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score new buyers with the saved churn model."""
     features = churn.read_features(spark, args.warehouse, args.reviews)
     return churn.score_new_buyers(features, args.after, args.model, args.output)
@@ -132,7 +132,7 @@ def _score(spark, args):
     "run-id",
     optional=["until", "sql-dir", "file"],
 )
-def _refresh(spark, args):
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run audit, load, reports, extracts and training in order; safe to restart."""
     paths = refresh.RefreshPaths(
         args.raw, args.warehouse, args.model, args.output, args.sql_dir, dict(args.file)
@@ -141,7 +141,7 @@ def _refresh(spark, args):
 
 
 @_command("sql", "warehouse", "sql-file", "output", optional=["reviews"])
-def _sql(spark, args):
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run your own SQL file against the warehouse's tables and `reviews`, and export the result."""
     tables = Warehouse(spark, args.warehouse).tables()
     if args.reviews:
@@ -150,7 +150,7 @@ def _sql(spark, args):
 
 
 @_command("query", "name", "data", optional=["output"])
-def _query(spark, args):
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a built-in query straight on raw Parquet tables; show it, or export it."""
     result = QUERIES[args.name](spark, args.data)
     if not args.output:
@@ -160,7 +160,7 @@ def _query(spark, args):
 
 
 @_command("store-reports", "warehouse")
-def _store_reports(spark, args):
+def _store_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the monthly report and the customer extract, for the merges to keep current."""
     warehouse = Warehouse(spark, args.warehouse)
     incremental.store_monthly_revenue(warehouse)
@@ -168,14 +168,14 @@ def _store_reports(spark, args):
 
 
 @_command("merge-orders", "warehouse", "feed")
-def _merge_orders(spark, args):
+def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge order updates into the order fact, the calendar and the stored monthly report."""
     updates = spark.read.schema(RAW_SCHEMAS["raw_order_updates"]).parquet(args.feed)
     incremental.merge_order_updates(Warehouse(spark, args.warehouse), updates)
 
 
 @_command("merge-customers", "warehouse", "feed", "batch")
-def _merge_customers(spark, args):
+def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add raw orders that it has not counted yet to the stored customer extract."""
     batch = fact_orders(spark.read.schema(RAW_SCHEMAS["raw_orders"]).parquet(args.feed))
     new_sales = sales.narrowed_to(_star(spark, args), batch)
@@ -183,7 +183,7 @@ def _merge_customers(spark, args):
 
 
 @_command("compact", "warehouse")
-def _compact(spark, args):
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite tables that merges and streams have added to; list the folders no longer in use."""
     warehouse = Warehouse(spark, args.warehouse)
     with warehouse.update() as update:
@@ -192,44 +192,46 @@ def _compact(spark, args):
     print(*warehouse.superseded_folders(), sep="\n")
 
 
-def _follow(spark, args, table: str, start: Callable, *at_rest: object) -> None:
+def _follow(
+    spark: SparkSession, args: argparse.Namespace, table: str, start: Callable, *at_rest: object
+) -> None:
     feed, warehouse = read_feed(spark, args.feed, table), Warehouse(spark, args.warehouse)
     start(feed, *at_rest, warehouse, interval=args.interval).awaitTermination()
 
 
 @_command("stream-order-states", "feed", "warehouse", optional=["interval"])
-def _stream_order_states(spark, args):
+def _stream_order_states(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep each order's current status from arriving order updates."""
     _follow(spark, args, "raw_order_updates", orders.track_order_states)
 
 
 @_command("stream-buyers", "feed", "warehouse", optional=["interval"])
-def _stream_buyers(spark, args):
+def _stream_buyers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep each person's order count and buyer type from arriving orders."""
     _follow(spark, args, "raw_orders", orders.track_buyers)
 
 
 @_command("stream-scores", "feed", "warehouse", "reviews", "model", optional=["interval"])
-def _stream_scores(spark, args):
+def _stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score arriving orders with the saved churn model."""
     at_rest = read_reviews(spark, args.reviews), load_model(spark, args.model)
     _follow(spark, args, "raw_orders", orders.score_orders, *at_rest)
 
 
 @_command("stream-lines", "feed", "warehouse", optional=["interval"])
-def _stream_lines(spark, args):
+def _stream_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append arriving order lines to the line fact, and set unsound ones aside."""
     _follow(spark, args, "raw_order_items", lines.ingest_lines)
 
 
 @_command("stream-revenue", "feed", "warehouse", optional=["interval"])
-def _stream_revenue(spark, args):
+def _stream_revenue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep monthly revenue from arriving order lines."""
     _follow(spark, args, "raw_order_items", lines.track_monthly_revenue)
 
 
 @_command("stream-reviews", "feed", "warehouse", optional=["interval"])
-def _stream_reviews(spark, args):
+def _stream_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a daily audit of arriving reviews."""
     _follow(spark, args, "raw_reviews", reviews.audit_reviews)
 
