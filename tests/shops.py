@@ -38,10 +38,11 @@ def write_parquet(tables: RawRows, folder: Path) -> str:
 
 
 def deliver(folder: Path, table: str, rows: Sequence[tuple]) -> None:
-    """Add a Parquet file to a folder that a stream watches."""
+    """Add a Parquet file to a folder that a stream watches. It appears when it is complete."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(table, rows), folder / f"delivery-{number}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"delivery-{number}.parquet")
 
 
 def write_csv(tables: RawRows, folder: Path) -> str:

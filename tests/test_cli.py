@@ -50,6 +50,38 @@ def test_a_warehouse_is_loaded_kept_current_and_queried(raw_dir, warehouse, tmp_
     assert rows_of(record.values() for record in records) == [("u4", "2", "52.00")]
 
 
+@pytest.mark.slow
+def test_the_stages_and_streams_run_one_by_one(raw_dir, warehouse, tmp_path):
+    stored = {"warehouse": warehouse.root}
+    exported = {**stored, "output": tmp_path / "output"}
+    scoring = {"reviews": f"{raw_dir}/raw_reviews.csv", "model": tmp_path / "model"}
+    run("clean", raw=raw_dir)
+    run("refresh", raw=raw_dir, model=scoring["model"], run_id="first", until="load", **exported)
+    run("reports", **exported)
+    run("extracts", **exported)
+    run("train", **exported, **scoring)
+    run("score", after="2018-02-01", **exported, **scoring)
+    sizes = {"monthly_revenue": 2, "orders_master": 7, "churn_scores": 4, "new_buyer_scores": 1}
+    assert {name: len(read_export(tmp_path / "output" / name)) for name in sizes} == sizes
+
+    update = 1, datetime(2018, 4, 1), "o8", "c8", "delivered"
+    for table, rows in (shops.TINY_TABLES | {"raw_order_updates": [update]}).items():
+        shops.deliver(tmp_path / table, table, rows)
+    run("stream-order-states", feed=tmp_path / "raw_order_updates", **stored)
+    run("stream-buyers", feed=tmp_path / "raw_orders", **stored)
+    run("stream-scores", feed=tmp_path / "raw_orders", **stored, **scoring)
+    run("stream-revenue", feed=tmp_path / "raw_order_items", **stored)
+    run("stream-reviews", feed=tmp_path / "raw_reviews", **stored)
+    sizes = {
+        "order_states": 1,
+        "buyers": 5,
+        "order_churn_scores": 7,
+        "running_monthly_revenue": 2,
+        "daily_review_audit": 1,
+    }
+    assert {name: warehouse.read(name).count() for name in sizes} == sizes
+
+
 def test_a_refused_load_ends_with_its_reason(tmp_path, warehouse):
     raw_dir = shops.write_csv(shops.TINY_TABLES | {"raw_sellers": []}, tmp_path / "raw")
     with pytest.raises(SystemExit, match="foreign key seller_id"):
@@ -63,10 +95,10 @@ def test_the_audit_takes_in_further_files(spark, raw_dir, tmp_path):
     assert list(coupons.values()) == ["coupons", "2", "2", "2", "50.00", "1"]
 
 
-def test_a_query_is_shown_or_exported(spark, tiny_shop, tmp_path, capsys):
-    run("query", name="customer_retention", data=tiny_shop)
+def test_a_query_runs_on_csv_and_on_parquet(spark, raw_dir, tiny_shop, tmp_path, capsys):
+    run("query", name="customer_retention", raw=raw_dir)
     assert "One-time buyer" in capsys.readouterr().out
-    run("query", name="customer_retention", data=tiny_shop, output=tmp_path)
+    run("query", name="customer_retention", raw=tiny_shop, output=tmp_path)
     assert len(read_export(tmp_path / "customer_retention")) == 3
 
 

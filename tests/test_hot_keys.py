@@ -19,7 +19,7 @@ from tests import shops, support
 from tillwright.functions.concurrency import for_each
 from tillwright.queries.catalogue import QUERIES
 from tillwright.queries.inputs import open_star
-from tillwright.sources.raw import read_raw_parquet
+from tillwright.sources.raw import read_raw_table
 from tillwright.sources.warehouse import Warehouse
 from tillwright.streaming import lines, orders, reviews
 from tillwright.streaming.runner import read_feed
@@ -116,7 +116,7 @@ def run_with_event_log(folder: Path) -> None:
             start(feed, Warehouse(spark, f"{shop}/{name}"), *at_rest).awaitTermination()
             return
         if name == "careless":
-            result = read_raw_parquet(spark, shop, "raw_order_items").repartition(16, "order_id")
+            result = read_raw_table(spark, shop, "raw_order_items").repartition(16, "order_id")
         else:
             result = QUERIES[name](spark, shop)
         result.write.format("noop").mode("append").save()

@@ -11,7 +11,7 @@ from tillwright.operators import dashboard, sales
 from tillwright.plans import incremental, load
 from tillwright.queries.inputs import open_star
 from tillwright.queries.jobs import FACT_ORDERS_UPSERT_SQL
-from tillwright.sources.raw import RAW_SCHEMAS, read_raw_parquet
+from tillwright.sources.raw import RAW_SCHEMAS, read_raw_table
 from tillwright.sources.tables import replacing
 
 
@@ -32,7 +32,7 @@ def merge(spark, tiny_shop, warehouse):
 def test_late_and_repeated_batches_end_in_the_newest_state(spark, messy_shop, warehouse):
     with warehouse.update() as update:
         load.stage_tables(update, open_star(spark, messy_shop), ["fact_orders"])
-    feed = read_raw_parquet(spark, messy_shop, "raw_order_updates")
+    feed = read_raw_table(spark, messy_shop, "raw_order_updates")
     for day in (2, 3, 1, 2):
         incremental.merge_order_updates(warehouse, feed.where(f"day(updated_at) = {day}"))
     orders = incremental.tracked_orders(warehouse).drop("updated_at")

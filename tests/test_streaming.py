@@ -12,7 +12,7 @@ from tillwright.operators.churn import features, forest
 from tillwright.plans import load
 from tillwright.queries.inputs import open_reviews, open_star
 from tillwright.queries.sql_terms import valid_time
-from tillwright.sources.raw import read_raw_parquet
+from tillwright.sources.raw import read_raw_table
 from tillwright.streaming import lines, orders, reviews
 from tillwright.streaming.runner import read_feed, start_stream
 
@@ -68,11 +68,34 @@ def test_a_batch_that_fails_half_way_is_redone_whole(spark, tmp_path, warehouse)
     assert [table.count() for table in warehouse.tables().values()] == [2, 2]
 
 
+def test_running_streams_share_a_warehouse_and_show_each_delivery(
+    spark, tmp_path, tiny_shop, warehouse
+):
+    load.write_star(open_star(spark, tiny_shop), warehouse)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    queries = [
+        start(read_feed(spark, str(feed), "raw_order_items"), warehouse, interval="1 second")
+        for start in (lines.ingest_lines, lines.track_monthly_revenue)
+    ]
+    try:
+        for deliveries in (1, 2):
+            shops.deliver(feed, "raw_order_items", [shops.line("o9", "p1", "5.00")])
+            for query in queries:
+                query.processAllAvailable()
+            month = warehouse.read(lines.RUNNING_REVENUE).first()
+            assert (month.total_orders, month.total_revenue) == (1, 5 * deliveries)
+            assert warehouse.read(lines.LINE_FACT).count() == 10 + deliveries
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_order_states_are_those_of_the_newest_updates(spark, messy_shop, warehouse, replay):
     replay("raw_order_updates", lambda feed: orders.track_order_states(feed, warehouse))
     history = Window.partitionBy("order_id").orderBy("updated_at", "update_id")
     expected = (
-        read_raw_parquet(spark, messy_shop, "raw_order_updates")
+        read_raw_table(spark, messy_shop, "raw_order_updates")
         .distinct()
         .withColumn("update_count", F.row_number().over(history))
         .withColumn("next", F.lead("update_id").over(history))

@@ -1,13 +1,14 @@
 """Publishing tables together, and keeping scratch tables in the shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, settings
 from tillwright.functions.frames import literal_frame
-from tillwright.sources.scratch import materialize, materialized
+from tillwright.sources.scratch import materialize, materialized, scratch_folder
 from tillwright.sources.warehouse import Batch, Warehouse, WriteConflictError
 
 
@@ -84,6 +85,12 @@ def test_a_table_keeps_the_keys_that_it_was_upserted_on(warehouse, rows):
         update.append("t", rows(("a", 3)))
 
 
+def test_added_rows_must_have_the_tables_columns_and_types(warehouse, rows):
+    with pytest.raises(ValueError, match="lack its columns.*value"), warehouse.update() as update:
+        update.replace("t", rows(("a", 1)))
+        update.append("t", rows(("b", 2)).withColumn("value", F.lit("two")))
+
+
 def test_a_filter_skips_partitions_even_after_a_row_has_moved_between_them(warehouse, rows):
     with warehouse.update() as update:
         update.replace("t", rows(("a", 1), ("b", 1), ("c", 2), ("d", None)), partition_by=["value"])
@@ -107,3 +114,9 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
         kept = materialize(spark.range(3), "kept")
     assert all(Path.from_uri(file).is_relative_to(tmp_path) for file in kept.inputFiles())
     assert "Range" not in executed_plan(kept)
+
+
+def test_a_cluster_gets_no_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")

@@ -37,16 +37,15 @@ def _repeatable(metavar: str, purpose: str) -> dict[str, object]:
 
 
 _OPTIONS = {
-    "raw": {"help": "folder of raw CSV exports"},
-    "data": {"help": "folder of raw Parquet tables"},
+    "raw": {"help": "folder of raw exports, as CSV or Parquet"},
     "warehouse": {"help": "warehouse folder"},
     "output": {"help": "folder for CSV exports"},
     "model": {"help": "folder of the saved churn model"},
-    "reviews": {"help": "CSV export of reviews"},
+    "reviews": {"help": "export of reviews, as CSV or Parquet"},
     "feed": {"help": "folder of Parquet files with new raw rows"},
     "sql-dir": {"help": "folder of SQL reports with a reports.json (default: the standard four)"},
     "sql-file": {"help": "file with one Spark SQL query"},
-    "file": _repeatable("TABLE=NAME", "read a table from another file than TABLE.csv"),
+    "file": _repeatable("TABLE=NAME", "read a table from a file of another name"),
     "conf": _repeatable("KEY=VALUE", "a Spark setting"),
     "broken-keys": {
         "choices": list(load.LOAD_POLICIES),
@@ -149,10 +148,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return exports.export_sql_file(spark, tables, args.sql_file, args.output)
 
 
-@_command("query", "name", "data", optional=["output"])
+@_command("query", "name", "raw", optional=["output"])
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    """Run a built-in query straight on raw Parquet tables; show it, or export it."""
-    result = QUERIES[args.name](spark, args.data)
+    """Run a built-in query straight on the raw exports; show it, or export it."""
+    result = QUERIES[args.name](spark, args.raw)
     if not args.output:
         return result
     export_csv(result, args.output, args.name)

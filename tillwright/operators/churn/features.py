@@ -81,7 +81,7 @@ def order_features(orders: DataFrame, star: Tables, reviews: DataFrame) -> DataF
     Lines of unknown products or sellers do not count, and orders with a missing or negative
     delivery time drop out.
     """
-    lines = sales.with_seller_state(sales.with_category(star["fact_order_items"], star), star)
+    lines = sales.with_category(sales.with_seller_state(star["fact_order_items"], star), star)
     baskets = sales.line_totals(lines, *TEXT_FEATURES).selectExpr(
         "order_id",
         "revenue AS total_price",

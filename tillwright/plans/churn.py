@@ -29,20 +29,20 @@ SCORE_COLUMNS = (
 )
 
 
-def read_features(spark: SparkSession, warehouse_dir: str, reviews_csv: str) -> DataFrame:
-    """The churn features of the stored star and a CSV of reviews, as a scratch table."""
+def read_features(spark: SparkSession, warehouse_dir: str, reviews_path: str) -> DataFrame:
+    """The churn features of the stored star and an export of reviews, as a scratch table."""
     star = read_star(Warehouse(spark, warehouse_dir))
-    return materialize(churn_features(star, read_reviews(spark, reviews_csv)), "churn-features")
+    return materialize(churn_features(star, read_reviews(spark, reviews_path)), "churn-features")
 
 
 def run_churn_model(
-    spark: SparkSession, warehouse_dir: str, reviews_csv: str, model_dir: str, output_dir: str
+    spark: SparkSession, warehouse_dir: str, reviews_path: str, model_dir: str, output_dir: str
 ) -> DataFrame:
     """Train the forest, save it, and export its evaluation and a score for every feature row.
 
     The evaluation uses the held-out rows only. Returns the scores, with ``is_test`` marking those.
     """
-    features = read_features(spark, warehouse_dir, reviews_csv)
+    features = read_features(spark, warehouse_dir, reviews_path)
     log.info("Training on %d feature rows, %s%% of them churned", *churn_rate(features).first())
     model, scored = forest.train_with_holdout(features)
     save_model(spark, model, model_dir)

@@ -1,4 +1,4 @@
-"""First looks at a delivery of raw CSV exports, before anything is loaded."""
+"""First looks at a delivery of raw exports, before anything is loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -163,6 +163,6 @@ def run_load(
     broken_keys: str = "report",
     files: FileNames | None = None,
 ) -> DataFrame:
-    """Clean the raw CSV exports and replace the stored star, under one of the ``LOAD_POLICIES``."""
+    """Clean the raw exports and replace the stored star, under one of the ``LOAD_POLICIES``."""
     star = build_star(load_raw_tables(spark, raw_dir, files))
     return LOAD_POLICIES[broken_keys](star, Warehouse(spark, warehouse_dir))

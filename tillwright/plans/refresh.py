@@ -11,7 +11,7 @@ from tillwright.operators.audit import table_row_counts
 from tillwright.plans import churn, exports, intake, load
 from tillwright.sources.csv_files import read_csv_table
 from tillwright.sources.files import Location
-from tillwright.sources.raw import FileNames, csv_path
+from tillwright.sources.raw import FileNames, raw_path
 from tillwright.sources.tables import Tables
 from tillwright.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def _run_stage(spark: SparkSession, stage: str, paths: RefreshPaths) -> None:
         case "extracts":
             exports.run_extracts(spark, warehouse, output)
         case "model":
-            reviews = csv_path(paths.raw_dir, "raw_reviews", paths.files)
+            reviews = raw_path(spark, paths.raw_dir, "raw_reviews", paths.files)
             churn.run_churn_model(spark, warehouse, reviews, paths.model_dir, output)
 
 

@@ -1,4 +1,4 @@
-"""Ready-to-run queries over a folder that holds the raw tables as Parquet.
+"""Ready-to-run queries over a folder of raw exports.
 
 Every query is a function of ``(spark, data_dir)`` that wires operators to the tables, and reports
 money as doubles. Beside most of them stands a constant, ``<NAME>_SQL``, that states the same

@@ -7,7 +7,7 @@ from tillwright.operators import dashboard, retention
 from tillwright.queries.inputs import open_star
 from tillwright.queries.modelling import WITH_STAR
 from tillwright.queries.sql_terms import rounded
-from tillwright.sources.raw import read_raw_parquet
+from tillwright.sources.raw import read_raw_table
 
 _MASTER_LINES = f"""
 {WITH_STAR},
@@ -119,7 +119,7 @@ GROUP BY ALL
 
 def revenue_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue for each customer zip code, with its median position."""
-    geolocation = read_raw_parquet(spark, data_dir, "raw_geolocation")
+    geolocation = read_raw_table(spark, data_dir, "raw_geolocation")
     return decimals_as_doubles(dashboard.revenue_by_zip(open_star(spark, data_dir), geolocation))
 
 

@@ -8,7 +8,7 @@ from tillwright.queries.churn_data import FIRST_ORDERS_SQL, ORDER_REVIEW_SCORES_
 from tillwright.queries.inputs import open_reviews, open_star
 from tillwright.queries.modelling import CLEAN_ORDERS_SQL, WITH_STAR
 from tillwright.queries.sql_terms import rounded
-from tillwright.sources.raw import read_raw_parquet
+from tillwright.sources.raw import read_raw_table
 
 SELLER_SCORECARD_SQL = f"""
 {WITH_STAR},
@@ -80,5 +80,5 @@ GROUP BY 1, 2
 
 def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's orders are approved, shipped and delivered, and how fast."""
-    orders = read_raw_parquet(spark, data_dir, "raw_orders")
+    orders = read_raw_table(spark, data_dir, "raw_orders")
     return decimals_as_doubles(fulfilment.fulfilment_funnel(orders))

@@ -1,22 +1,22 @@
-"""How the queries open a folder of raw Parquet tables."""
+"""How the queries open a folder of raw exports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators.churn.features import churn_features
 from tillwright.operators.star import build_star
-from tillwright.sources.raw import load_raw_parquet, read_raw_parquet
+from tillwright.sources.raw import load_raw_tables, read_raw_table
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import Tables
 
 
 def open_star(spark: SparkSession, data_dir: str) -> Tables:
     """The star schema as lazy plans over the raw tables."""
-    return build_star(load_raw_parquet(spark, data_dir))
+    return build_star(load_raw_tables(spark, data_dir))
 
 
 def open_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews, which are not part of the star."""
-    return read_raw_parquet(spark, data_dir, "raw_reviews")
+    return read_raw_table(spark, data_dir, "raw_reviews")
 
 
 def open_features(spark: SparkSession, data_dir: str) -> DataFrame:

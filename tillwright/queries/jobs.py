@@ -1,4 +1,4 @@
-"""Batch jobs, run from raw Parquet tables in a scratch folder. Each returns what it stored.
+"""Batch jobs, run from the raw exports into a scratch folder. Each returns what it stored.
 
 They show what a job would do to a real warehouse, without touching one.
 """
@@ -16,7 +16,7 @@ from tillwright.plans import churn, exports, incremental, load
 from tillwright.queries import dashboard, products, retention, revenue, segments
 from tillwright.queries.inputs import open_reviews, open_star, stored_features
 from tillwright.queries.modelling import FACT_ORDERS_SQL, WITH_STAR
-from tillwright.sources.raw import read_raw_parquet
+from tillwright.sources.raw import read_raw_table
 from tillwright.sources.scratch import scratch_folder
 from tillwright.sources.tables import replacing
 from tillwright.sources.warehouse import Warehouse
@@ -199,7 +199,7 @@ FROM ({_after_updates(FACT_ORDERS_SQL)}) facts JOIN ({_UPDATED_ORDERS}) USING (o
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the stored order fact: its first week, then all that follows."""
     warehouse = _warehouse_of_facts(spark, data_dir, "fact_orders")
-    feed = read_raw_parquet(spark, data_dir, "raw_order_updates")
+    feed = read_raw_table(spark, data_dir, "raw_order_updates")
     in_first_week = F.col("updated_at") < feed.agg(F.date_add(F.min("updated_at"), 7)).scalar()
     for batch in (feed.where(in_first_week), feed.where(~in_first_week)):
         incremental.merge_order_updates(warehouse, batch)
@@ -217,7 +217,7 @@ def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate those months of the stored monthly report that the change feed touches."""
     warehouse = _warehouse_of_facts(spark, data_dir, "fact_orders", "fact_order_items")
     incremental.store_monthly_revenue(warehouse)
-    feed = read_raw_parquet(spark, data_dir, "raw_order_updates")
+    feed = read_raw_table(spark, data_dir, "raw_order_updates")
     incremental.merge_order_updates(warehouse, feed)
     return decimals_as_doubles(warehouse.read(load.MONTHLY_REPORT).orderBy("year", "month"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.operators import cleaning
 from tillwright.queries.inputs import open_star
 from tillwright.queries.sql_terms import standard_code, standard_name, valid_time, zero_if_missing
-from tillwright.sources.raw import load_raw_parquet, read_raw_parquet
+from tillwright.sources.raw import load_raw_tables, read_raw_table
 
 CLEAN_ORDERS_SQL = f"""
 SELECT order_id, customer_id, order_status,
@@ -17,7 +17,7 @@ FROM raw_orders
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders, with parsed times and a delivered flag."""
-    return cleaning.clean_orders(read_raw_parquet(spark, data_dir, "raw_orders"))
+    return cleaning.clean_orders(read_raw_table(spark, data_dir, "raw_orders"))
 
 
 CLEAN_ORDER_ITEMS_SQL = f"""
@@ -29,7 +29,7 @@ WHERE price > 0
 
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that have a positive price, with a parsed shipping deadline."""
-    return cleaning.clean_order_items(read_raw_parquet(spark, data_dir, "raw_order_items"))
+    return cleaning.clean_order_items(read_raw_table(spark, data_dir, "raw_order_items"))
 
 
 CLEAN_CUSTOMERS_SQL = f"""
@@ -41,7 +41,7 @@ FROM raw_customers
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts, with readable column names and a standard city and state."""
-    return cleaning.clean_customers(read_raw_parquet(spark, data_dir, "raw_customers"))
+    return cleaning.clean_customers(read_raw_table(spark, data_dir, "raw_customers"))
 
 
 CLEAN_SELLERS_SQL = f"""
@@ -53,7 +53,7 @@ FROM raw_sellers
 
 def clean_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sellers, with a standard city and state."""
-    return cleaning.clean_sellers(read_raw_parquet(spark, data_dir, "raw_sellers"))
+    return cleaning.clean_sellers(read_raw_table(spark, data_dir, "raw_sellers"))
 
 
 CLEAN_PRODUCTS_SQL = f"""
@@ -67,7 +67,7 @@ FROM raw_products LEFT JOIN raw_translations t USING (product_category_name)
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products, with an English category and 0 for missing measures."""
-    raw = load_raw_parquet(spark, data_dir)
+    raw = load_raw_tables(spark, data_dir)
     return cleaning.clean_products(raw["raw_products"], raw["raw_translations"])
 
 

@@ -11,7 +11,7 @@ from tillwright.operators.star import PRIMARY_KEYS, STAR_COLUMNS, build_star
 from tillwright.queries.inputs import open_star
 from tillwright.queries.modelling import CLEAN_ORDERS_SQL, WITH_STAR
 from tillwright.queries.sql_terms import rounded, valid_time
-from tillwright.sources.raw import EXPORTED_TABLES, RAW_COLUMNS, load_raw_parquet, read_raw_parquet
+from tillwright.sources.raw import EXPORTED_TABLES, RAW_COLUMNS, load_raw_tables, read_raw_table
 from tillwright.sources.tables import replacing
 
 
@@ -43,7 +43,7 @@ AUDIT_TABLES_SQL = _stacked(map(_table_audit, EXPORTED_TABLES))
 
 def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, missing cells and repeated rows of each raw table."""
-    return decimals_as_doubles(audit.audit_tables(load_raw_parquet(spark, data_dir)))
+    return decimals_as_doubles(audit.audit_tables(load_raw_tables(spark, data_dir)))
 
 
 NULL_PROFILE_SQL = f"SELECT * EXCLUDE (duplicates) FROM ({AUDIT_TABLES_SQL})"
@@ -51,7 +51,7 @@ NULL_PROFILE_SQL = f"SELECT * EXCLUDE (duplicates) FROM ({AUDIT_TABLES_SQL})"
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and missing cells of each raw table: the part of the audit without a shuffle."""
-    raw = load_raw_parquet(spark, data_dir)
+    raw = load_raw_tables(spark, data_dir)
     profiles = {name: audit.null_profile(table) for name, table in raw.items()}
     return decimals_as_doubles(union_labelled(profiles, "table"))
 
@@ -61,7 +61,7 @@ DUPLICATE_COUNT_SQL = f'SELECT "table", duplicates FROM ({AUDIT_TABLES_SQL})'
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table repeat an earlier row."""
-    raw = load_raw_parquet(spark, data_dir)
+    raw = load_raw_tables(spark, data_dir)
     return union_labelled({name: audit.duplicate_count(raw[name]) for name in raw}, "table")
 
 
@@ -78,7 +78,7 @@ HAVING count(*) > 1
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated rows of the geolocation table, which has most of them."""
-    return audit.duplicate_rows(read_raw_parquet(spark, data_dir, "raw_geolocation"))
+    return audit.duplicate_rows(read_raw_table(spark, data_dir, "raw_geolocation"))
 
 
 COLUMN_NULL_PROFILE_SQL = _stacked(
@@ -95,7 +95,7 @@ COLUMN_NULL_PROFILE_SQL = _stacked(
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing cells in every column of the raw tables."""
-    return decimals_as_doubles(audit.column_null_profile(load_raw_parquet(spark, data_dir)))
+    return decimals_as_doubles(audit.column_null_profile(load_raw_tables(spark, data_dir)))
 
 
 TABLE_ROW_COUNTS_SQL = WITH_STAR + _stacked(
@@ -134,7 +134,7 @@ PRIMARY_KEY_VIOLATIONS_SQL = WITH_STAR + _stacked(
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null or repeated keys in the star, and in the raw lines, payments and reviews."""
-    raw = load_raw_parquet(spark, data_dir)
+    raw = load_raw_tables(spark, data_dir)
     tables = replacing(build_star(raw), **{name: raw[name] for name in keys.NATURAL_KEYS})
     return keys.primary_key_violations(tables, PRIMARY_KEYS | keys.NATURAL_KEYS)
 
@@ -199,7 +199,7 @@ CLEANING_LOSS_REPORT_SQL = _stacked(
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning drops, nulls or fills, counted by column."""
-    return audit.cleaning_loss_report(load_raw_parquet(spark, data_dir))
+    return audit.cleaning_loss_report(load_raw_tables(spark, data_dir))
 
 
 ORDER_TIMELINE_ANOMALIES_SQL = f"""
@@ -223,7 +223,7 @@ UNION ALL
 
 def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose times are missing or out of sequence."""
-    return audit.order_timeline_anomalies(read_raw_parquet(spark, data_dir, "raw_orders"))
+    return audit.order_timeline_anomalies(read_raw_table(spark, data_dir, "raw_orders"))
 
 
 REVENUE_RECONCILIATION_SQL = f"""
@@ -282,5 +282,5 @@ HAVING paid <> billed
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments differ from price plus freight."""
-    raw = load_raw_parquet(spark, data_dir)
+    raw = load_raw_tables(spark, data_dir)
     return reconciliation.payment_reconciliation(build_star(raw), raw["raw_payments"])

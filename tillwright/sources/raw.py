@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.sources.csv_files import read_csv_table
+from tillwright.sources.files import Location
 from tillwright.sources.tables import LazyTables, Tables
 
 
@@ -87,33 +88,37 @@ EXPORTED_TABLES = tuple(name for name in RAW_SCHEMAS if name != "raw_order_updat
 FileNames = Mapping[str, str]
 
 
-def csv_path(folder: str, table: str, files: FileNames | None = None) -> str:
-    """Where a table's CSV lies: ``<table>.csv``, unless ``files`` names another file or folder."""
-    return f"{folder}/{(files or {}).get(table, f'{table}.csv')}"
+def raw_path(spark: SparkSession, folder: str, table: str, files: FileNames | None = None) -> str:
+    """Where a table lies: under its name in ``files``, or else as ``.parquet`` or ``.csv``."""
+    if files and table in files:
+        return f"{folder}/{files[table]}"
+    parquet = f"{folder}/{table}.parquet"
+    return parquet if Location(spark, parquet).exists() else f"{folder}/{table}.csv"
 
 
-def load_raw_tables(spark: SparkSession, folder: str, files: FileNames | None = None) -> Tables:
-    """Open a folder of CSV exports as typed tables.
+def _read(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    if path.endswith(".parquet"):
+        return spark.read.load(path, "parquet", schema)
+    return read_csv_table(spark, path, schema)
 
-    ``files`` maps table names to file or folder names. It may also add tables that have no
-    declared schema; those are read as text, which is enough to audit them.
-    """
-    return LazyTables(
-        [*EXPORTED_TABLES, *(files or ())],
-        lambda name: read_csv_table(spark, csv_path(folder, name, files), RAW_SCHEMAS.get(name)),
-    )
 
+def read_raw_table(
+    spark: SparkSession, folder: str, table: str, files: FileNames | None = None
+) -> DataFrame:
+    """Open one export in a folder, with its declared schema."""
+    return _read(spark, raw_path(spark, folder, table, files), RAW_SCHEMAS.get(table))
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """Open a CSV export of reviews. They stay outside the star; only models and SQL use them."""
-    return read_csv_table(spark, path, RAW_SCHEMAS["raw_reviews"])
 
+def load_raw_tables(spark: SparkSession, folder: str, files: FileNames | None = None) -> Tables:
+    """Open a folder of CSV or Parquet exports as typed tables.
 
-def read_raw_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Open ``<table>.parquet``. The declared schema spares Spark a job to infer one."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+    ``files`` maps table names to file or folder names. It may also add tables that have no
+    declared schema; from CSV those are read as text, which is enough to audit them.
+    """
+    names = [*EXPORTED_TABLES, *(files or ())]
+    return LazyTables(names, lambda name: read_raw_table(spark, folder, name, files))
 
 
-def load_raw_parquet(spark: SparkSession, folder: str) -> Tables:
-    """Open a folder that holds the exports as Parquet."""
-    return LazyTables(EXPORTED_TABLES, lambda name: read_raw_parquet(spark, folder, name))
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Open an export of reviews. They stay outside the star; only models and SQL use them."""
+    return _read(spark, path, RAW_SCHEMAS["raw_reviews"])

@@ -184,6 +184,10 @@ class Update:
             return self.replace(name, rows)
         if old.increments and old.keys != list(keys):
             raise ValueError(f"Table {name} has been added to on keys {old.keys}, not {list(keys)}")
+        stored = StructType.fromJson(old.schema)
+        columns = {(column.name, column.dataType.simpleString()) for column in stored}
+        if lacking := columns - set(rows.dtypes):
+            raise ValueError(f"The rows for table {name} lack its columns {sorted(lacking)}")
         entry = replace(
             old,
             schema=rows.schema.jsonValue(),
