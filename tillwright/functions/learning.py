@@ -13,6 +13,9 @@ SEED = 42
 _USUAL_PARTITIONS = 8
 _FEWEST_ROWS, _MOST_ROWS = 4_000, 250_000
 
+# Every partition reports its statistics in every pass, so beyond this many they grow instead.
+_MOST_PARTITIONS = 20_000
+
 
 def repeatable_layout(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Partition and sort rows by their identifying ``keys``, in a way that the data alone fixes.
@@ -21,7 +24,7 @@ def repeatable_layout(rows: DataFrame, keys: Sequence[str], row_count: int) -> D
     not depend on how the input's files are cut, on the cluster's size, or on retried tasks.
     """
     rows_each = min(max(math.ceil(row_count / _USUAL_PARTITIONS), _FEWEST_ROWS), _MOST_ROWS)
-    partitions = math.ceil(row_count / rows_each)
+    partitions = min(math.ceil(row_count / rows_each), _MOST_PARTITIONS)
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 

@@ -105,7 +105,7 @@ def churn_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
 def train_with_holdout(features: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Train on four fifths of a stored feature table; return the model and scores for all rows.
 
-    ``is_test`` marks the rows that the forest has not seen. Only they are fit to judge it.
+    ``is_test`` marks the rows that the forest has not seen. Evaluate it on those only.
     """
     rows = splits.stratified_split(features, LABEL, ROW_KEY)
     model = train_churn_model(rows.where("NOT is_test"), fit_encoder(features))

@@ -21,6 +21,9 @@ from tillwright.session import shuffle_partitions
 # The share of rows that is held out.
 TEST_SIZE = 0.2
 
+# Bounds the bucket counts that a split collects, however large the cluster.
+_MOST_BUCKET_BITS = 16
+
 ClassSizes = Mapping[Hashable, int]
 
 
@@ -58,7 +61,7 @@ def _highest_held_out(lots: DataFrame, test_size: float) -> dict[Hashable, int]:
     for each shuffle partition. Counting those shows in which bucket the quota fills, and only
     that one is sorted.
     """
-    bits = (4 * shuffle_partitions(lots.sparkSession)).bit_length()
+    bits = min((4 * shuffle_partitions(lots.sparkSession)).bit_length(), _MOST_BUCKET_BITS)
     bucketed = lots.toDF("label", "lot").withColumn("bucket", F.shiftright("lot", 64 - bits))
     buckets = sorted(bucketed.groupBy("bucket", "label").count().collect())
 

@@ -68,6 +68,7 @@ def _two_steps(holdings: DataFrame, starts: Column, size: str, end: str, via: st
 
 
 def _links_traced_from_products(holdings: DataFrame) -> DataFrame:
+    """The links whose busiest corner is a product: it reaches its partner through two orders."""
     paths = _two_steps(holdings, F.expr("demand >= basket"), "demand", "product_id", via="order_id")
     return paths.groupBy("product_id", "other_product_id").count().where("count > 1").drop("count")
 
@@ -82,6 +83,7 @@ def _sets_traced_from_orders(holdings: DataFrame) -> DataFrame:
 
 
 def _links_within(small_sets: DataFrame) -> DataFrame:
+    """The links in shared sets of bounded size. Each pair is a true link, not a candidate."""
     partners = small_sets.select(*_SET, F.col("product_id").alias("other_product_id"))
     links = small_sets.join(partners, _SET).where("product_id > other_product_id")
     return links.select("product_id", "other_product_id")

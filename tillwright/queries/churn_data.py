@@ -43,7 +43,7 @@ GROUP BY unique_customer_id, first_order_date
 
 
 def churn_horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn within 180 days of the first order; people too new to judge have no label."""
+    """Churn within 180 days of the first order; people too new to tell have no label."""
     return features.churn_horizon_labels(open_star(spark, data_dir))
 
 

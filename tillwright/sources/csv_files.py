@@ -28,8 +28,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file up to this size is never worth sharing among tasks.
 SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
 
+# Where an output folder keeps the exports that newer ones have replaced.
 REPLACED_EXPORTS = "_replaced"
 
 
