@@ -71,9 +71,9 @@ def _shared_out(nodes: DataFrame, path: tuple[str, ...]) -> DataFrame:
     siblings = Window.partitionBy("parent_budget", *path[:-1])
     order = siblings.orderBy(F.col("supply") / F.col("weight"), path[-1])
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    from_here = F.sum("weight").over(siblings) - F.sum("weight").over(so_far) + F.col("weight")
     left = F.col("parent_budget") - F.sum("supply").over(so_far) + F.col("supply")
-    runs_out = F.col("supply") * F.sum("weight").over(from_here) <= left * F.col("weight")
+    runs_out = F.col("supply") * from_here <= left * F.col("weight")
     nodes = nodes.withColumn("runs_out", runs_out)
     open_weight = F.when(~F.col("runs_out"), F.col("weight"))
     used_up = F.sum(F.when(F.col("runs_out"), F.col("supply")).otherwise(0)).over(siblings)
