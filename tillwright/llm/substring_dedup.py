@@ -9,7 +9,7 @@ the same anchor at the same shift.
 2. Extend each of them to the left and right, in every way that makes a full window of it.
 3. The extensions that still agree are the repeated windows.
 
-All occurrences of an anchor are extended together and compared by 128-bit fingerprints, never pair
+All occurrences of an anchor are extended together and compared by 96-bit fingerprints, never pair
 by pair, so a passage in a million documents costs a million times one passage.
 """
 
@@ -80,7 +80,7 @@ def _extensions(
         halves = (window_hashes(hashes, window, base)[chosen] for base in (GOLDEN, MIX_2))
         found.append((origin + words.starts[chosen], *halves))
     offsets, high, low = map(np.concatenate, zip(*found))
-    return search.requests(block, offsets, high=high, low=low)
+    return search.requests(block, offsets, high=high, low=low.astype(np.uint32))
 
 
 def _cut(window: int, block: Block, repeats: Records) -> dict:
@@ -120,8 +120,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     corpus = Corpus(docs)
     words = corpus.bytes / _BYTES_PER_WORD
     density = len(DIFFERENCE_COVERS[period]) / period
-    by_anchor = RepeatSearch(shard_count(spark, words * density), ["anchor"])
-    by_window = RepeatSearch(shard_count(spark, words), ["high", "low"])
+    by_anchor = RepeatSearch(shard_count(spark, words * density), {"anchor": "u8"})
+    by_window = RepeatSearch(shard_count(spark, words), {"high": "u8", "low": "u4"})
     with Steps() as steps:
         anchors = corpus.map(partial(_anchors, by_anchor, window, period), by_anchor.schema)
         shared = by_anchor.replies(anchors).through(steps.store, "shared-anchors")

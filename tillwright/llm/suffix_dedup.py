@@ -204,7 +204,7 @@ def remove_repeated_bytes(
     anchor_length, *longer = sorted({math.ceil(length * share) for share in _ANCHOR_SHARES})
     corpus = Corpus(docs, "doc_id")
     shards = shard_count(docs.sparkSession, 2 * corpus.bytes / (length - anchor_length + 2))
-    search = RepeatSearch(shards, ["anchor"], anchor="u8", strings="u2", first="?")
+    search = RepeatSearch(shards, {"anchor": "u8"}, anchor="u8", strings="u2", first="?")
     anchors = corpus.map(partial(_anchors, search, length, anchor_length), search.schema)
     shared = search.replies(anchors).through(stored, "shared-anchors")
     with Steps() as steps:

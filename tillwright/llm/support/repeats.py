@@ -1,6 +1,6 @@
 """Finding the places of a corpus whose fingerprints occur at another place too."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +17,20 @@ def _taken(records: Records, rows: np.ndarray) -> Records:
 
 
 class RepeatSearch:
-    """A search by fingerprints of one or more 64-bit ``keys``, shared among ``shards`` tasks.
+    """A search for repeated fingerprints, shared among ``shards`` tasks.
+
+    ``keys`` has the NumPy types of a fingerprint's parts; the first must be a 64-bit hash. Every
+    place with a repeated fingerprint is sent back to its block, with the ``returned`` fields.
 
-    Every place with a repeated fingerprint is sent back to its block, with the ``returned`` fields.
     A fingerprint may stand at a third of all places: each block sends it to its shard only once,
     and a shard keeps one record per fingerprint while the others stream through.
     """
 
-    def __init__(self, shards: int, keys: Sequence[str], **returned: str):
+    def __init__(self, shards: int, keys: Mapping[str, str], **returned: str):
         self._shards = shards
-        self._keys = keys
+        self._keys = list(keys)
         self._replies = Parcels(place="u4", **returned)
-        fields = dict.fromkeys(keys, "u8") | self._replies.types
+        fields = dict(keys) | self._replies.types
         self._requests = Parcels(block="i8", repeated="?", **fields)
         self.schema = self._requests.schema
 
