@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.frames import as_rows, record
 from tillwright.functions.joins import join_skewed
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import iterate
 
 
 def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
@@ -54,9 +54,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(*edges.columns).alias("child"), F.least(*edges.columns).alias("parent")
     )
     stars = oriented.where("child > parent")
-    while True:
-        stars = materialize(_small_star(_large_star(stars)), "components")
-        if _all_stars(stars):
-            break
+    stars = iterate(stars, lambda last: _small_star(_large_star(last)), _all_stars, "components")
     roots = stars.selectExpr("parent AS child", "parent").distinct()
     return stars.unionByName(roots).toDF("node", "component")

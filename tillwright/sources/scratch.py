@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,24 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return _written_to(scratch_folder(frame.sparkSession, label), frame)
 
 
+def iterate(
+    frame: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_done: Callable[[DataFrame], bool],
+    label: str,
+) -> DataFrame:
+    """Apply ``step`` until ``is_done``, storing each result and removing the one before it."""
+    previous = None
+    while True:
+        folder = scratch_folder(frame.sparkSession, label)
+        frame = _written_to(folder, step(frame))
+        if previous:
+            previous.remove()
+        if is_done(frame):
+            return frame
+        previous = folder
+
+
 @contextmanager
 def materialized(frame: DataFrame, label: str) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, for streams, whose application never ends."""
