@@ -1,6 +1,7 @@
 """CSV in and out. The awkward texts and broken files here are made up for the tests."""
 
 import csv
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -74,14 +75,44 @@ def test_a_header_without_a_declared_column_is_refused(spark, tmp_path):
         read_csv_table(spark, path, "a int, b int, c int")
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('one "line"', True), ("two\nlines", False)])
-def test_a_large_file_is_split_only_if_no_record_spans_lines(spark, tmp_path, text, is_split):
-    rows = [(number, text) for number in range(2000)]
-    path = write_file(tmp_path / "large.csv", [("id", "text"), *rows], "\r\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
-        table = read_csv_table(spark, path, "id int, text string", split_above_bytes=5000)
-        assert (table.select(F.spark_partition_id()).distinct().count() > 1) == is_split
-        assert_same_rows(table, rows)
+@pytest.mark.parametrize("texts", [["plain"], [*AWKWARD_TEXTS[:-1], "many\n\n" * 3000]])
+def test_a_file_with_mixed_endings_is_split_and_reads_as_in_python(spark, tmp_path, texts):
+    draw, path = random.Random(1), tmp_path / "large.csv"
+    rows = [(draw.choice(texts), number, draw.choice(texts)) for number in range(300)]
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        for row in [("first", "number", "last"), *rows]:
+            csv.writer(file, lineterminator=draw.choice(["\n", "\r\n"])).writerow(row)
+    with open(path, newline="", encoding="utf-8") as file:
+        _, *expected = csv.reader(file)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": path.stat().st_size // 40}):
+        table = read_csv_table(spark, path)
+        assert table.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(table, expected)
+    assert_same_rows(read_csv_table(spark, path), expected)
+
+
+def test_each_file_of_a_folder_has_its_own_header_and_endings(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b'a,b\r\n1,5" disk\r\n\r\na,b\n')
+    (tmp_path / "two of 2.csv").write_bytes(b'\nb,b,a\n"x\r\ny",,2')
+    table = read_csv_table(spark, tmp_path, "a string, b string")
+    assert_same_rows(table, [("1", '5" disk'), ("a", "b"), ("2", "x\r\ny")])
+    assert read_csv_table(spark, tmp_path / "two of 2.csv").columns == ["b", "b_1", "a"]
+
+
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        ('2,"never closed', "open_quote"),
+        ("2,x,y", "surplus_field"),
+        ("2", "missing_field"),
+        ('2,"closed" early', "bad_quoting"),
+        ("2,lone\rreturn", "bad_quoting"),
+    ],
+)
+def test_a_broken_record_stops_even_a_count(spark, tmp_path, record, fault):
+    (tmp_path / "broken.csv").write_bytes(f"a,b\n1,x\n{record}\n3,z\n".encode())
+    with pytest.raises(SparkRuntimeException, match=f"{fault} in .*broken.csv:3"):
+        read_csv_table(spark, tmp_path).count()
 
 
 def test_exports_hold_plain_dates_times_and_amounts(spark, tmp_path):

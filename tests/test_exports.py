@@ -51,3 +51,21 @@ def test_a_folder_of_own_reports_runs_only_if_all_are_sound(spark, tiny_shop, wa
         run("states", "typo")
     assert not (tmp_path / "out").exists()
     assert_same_rows(run("states"), [("states", 2, 1, None)])
+
+
+def test_any_result_of_a_sql_file_is_exported_and_read_back(spark, tiny_shop, tmp_path):
+    (tmp_path / "top(10).sql").write_text(
+        """
+        SELECT *, array(seller_id, 'é"') AS list, 'N/A' AS title, '' AS `a.b`, NULL AS gap,
+               named_struct('n', 1) AS nested, X'0AFF' AS bytes, 1e8D + 0.25 AS large, 'x\\r\\ny'
+        FROM fact_orders o JOIN fact_order_items i ON o.order_id = i.order_id
+        WHERE o.order_id = 'o2'
+        """
+    )
+    star = open_star(spark, tiny_shop)
+    result = exports.export_sql_file(spark, star, f"{tmp_path}/top(10).sql", tmp_path)
+    facts = (star[name].where("order_id = 'o2'") for name in ("fact_orders", "fact_order_items"))
+    added = '["s1","é\\""]', "N/A", "", None, '{"n":1}', "0AFF", 100000000.25, "x\r\ny"
+    assert_same_rows(result, [(*(cell for fact in facts for cell in fact.first()), *added)])
+    (record,) = read_export(tmp_path / "top_10")
+    assert (record["order_id_1"], record["large"]) == ("o2", "100000000.25")

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping
+from enum import Enum
 from importlib import resources
 from pathlib import PurePosixPath
 
@@ -12,14 +13,27 @@ from tillwright.functions.arithmetic import sum_or_zero
 from tillwright.functions.concurrency import for_each
 from tillwright.functions.frames import union_labelled
 from tillwright.operators import categories, dashboard
-from tillwright.plans.load import read_star
-from tillwright.sources.csv_files import export_csv, read_csv_table
+from tillwright.plans.load import read_star, star_within
+from tillwright.sources.csv_files import export_and_read, export_csv, export_name
 from tillwright.sources.files import Location
+from tillwright.sources.raw import read_reviews
 from tillwright.sources.sql_files import run_sql_file
 from tillwright.sources.tables import Tables, register_tables
 from tillwright.sources.warehouse import Warehouse
 
 MANIFEST = "reports.json"
+REVIEWS = "reviews"
+
+
+class Bundled(Enum):
+    """The folders of reports that come with the library."""
+
+    STANDARD = "sql"
+    REVIEWS = "sql/reviews"
+
+
+# A path, a bundled folder, or None for the standard reports.
+SqlFolder = str | Bundled | None
 
 # Each dashboard extract, and the column whose sum shows that the export is complete.
 EXTRACTS = {
@@ -29,56 +43,76 @@ EXTRACTS = {
 }
 
 
-def _export_all(
-    spark: SparkSession, results: Mapping[str, tuple[DataFrame, str | None]], output_dir: str
-) -> Tables:
-    """Export named results, each given with its control column, and describe them as read back."""
+def _export_all(spark: SparkSession, results: Tables, output_dir: str) -> Tables:
+    return for_each(spark, results, lambda name: export_and_read(results[name], output_dir, name))
+
+
+def _described(written: Tables, controls: Mapping[str, str | None], label: str) -> DataFrame:
+    """Each export's rows and columns, and the sum of its control column."""
 
-    def export(name: str) -> DataFrame:
-        result, control = results[name]
-        written = read_csv_table(spark, export_csv(result, output_dir, name))
+    def figures(export: DataFrame, control: str | None) -> DataFrame:
         total = sum_or_zero(F.col(control).cast("decimal(28,2)")) if control else F.lit(None)
-        return written.agg(
+        return export.agg(
             F.count("*").alias("row_count"),
-            F.lit(len(written.columns)).alias("column_count"),
+            F.lit(len(export.columns)).alias("column_count"),
             total.alias("control_total"),
         )
 
-    return for_each(spark, results, export)
+    return union_labelled({name: figures(written[name], controls[name]) for name in written}, label)
 
 
-def _read_report_file(spark: SparkSession, sql_dir: str | None, file: str) -> str:
-    if sql_dir is None:
-        return (resources.files(__package__) / "sql" / file).read_text(encoding="utf-8")
-    return (Location(spark, sql_dir) / file).read_text()
+def _read_report_file(spark: SparkSession, sql_dir: SqlFolder, file: str) -> str:
+    folder = sql_dir or Bundled.STANDARD
+    if isinstance(folder, Bundled):
+        return (resources.files(__package__) / folder.value / file).read_text(encoding="utf-8")
+    return (Location(spark, folder) / file).read_text()
 
 
-def read_manifest(spark: SparkSession, sql_dir: str | None = None) -> dict[str, dict[str, str]]:
+def read_manifest(spark: SparkSession, sql_dir: SqlFolder = None) -> dict[str, dict[str, str]]:
     """A SQL folder's reports by name, each with its ``file`` and maybe a ``control_column``."""
     return json.loads(_read_report_file(spark, sql_dir, MANIFEST))
 
 
+def export_reports(
+    spark: SparkSession, warehouse_dir: str, output_dir: str, sql_dir: SqlFolder = None
+) -> Tables:
+    """Run the SQL reports in a folder's ``reports.json``, export them, and read them back.
+
+    They see the stored star and, if :func:`store_reviews` has run, ``reviews``. Without ``sql_dir``
+    the four standard reports run. All are parsed before any export is replaced.
+    """
+    stored = Warehouse(spark, warehouse_dir).tables()
+    register_tables(star_within(stored))
+    if REVIEWS in stored:
+        register_tables({REVIEWS: stored[REVIEWS]})
+    results = {
+        name: spark.sql(_read_report_file(spark, sql_dir, entry["file"]))
+        for name, entry in read_manifest(spark, sql_dir).items()
+    }
+    return _export_all(spark, results, output_dir)
+
+
 def run_reports(
-    spark: SparkSession, warehouse_dir: str, output_dir: str, sql_dir: str | None = None
+    spark: SparkSession, warehouse_dir: str, output_dir: str, sql_dir: SqlFolder = None
 ) -> DataFrame:
-    """Run the SQL reports in a folder's ``reports.json`` against the stored star, and export them.
+    """:func:`export_reports`, returning each export's rows, columns and control total."""
+    manifest = read_manifest(spark, sql_dir)
+    controls = {name: entry.get("control_column") for name, entry in manifest.items()}
+    return _described(export_reports(spark, warehouse_dir, output_dir, sql_dir), controls, "report")
 
-    Without ``sql_dir`` the four standard reports run. All are parsed before any export is
-    replaced. Returns each export's rows, columns and control total.
-    """
-    register_tables(read_star(Warehouse(spark, warehouse_dir)))
-    results = {}
-    for name, entry in read_manifest(spark, sql_dir).items():
-        statement = _read_report_file(spark, sql_dir, entry["file"])
-        results[name] = spark.sql(statement), entry.get("control_column")
-    return union_labelled(_export_all(spark, results, output_dir), "report")
+
+def store_reviews(spark: SparkSession, reviews_path: str, warehouse_dir: str) -> None:
+    """Replace the warehouse's ``reviews`` with an export of them. The star stays as it is."""
+    with Warehouse(spark, warehouse_dir).update() as update:
+        update.replace(REVIEWS, read_reviews(spark, reviews_path))
 
 
 def run_extracts(spark: SparkSession, warehouse_dir: str, output_dir: str) -> DataFrame:
     """Export the dashboard's three extracts; return each one's rows, columns and control total."""
     star = read_star(Warehouse(spark, warehouse_dir))
-    results = {name: (extract(star), control) for name, (extract, control) in EXTRACTS.items()}
-    return union_labelled(_export_all(spark, results, output_dir), "extract")
+    results = {name: extract(star) for name, (extract, _) in EXTRACTS.items()}
+    controls = {name: control for name, (_, control) in EXTRACTS.items()}
+    return _described(_export_all(spark, results, output_dir), controls, "extract")
 
 
 def export_sql_file(
@@ -86,9 +120,9 @@ def export_sql_file(
 ) -> DataFrame:
     """Run any Spark SQL file against ``tables``, export the result and return it as read back.
 
-    The export is named after the file.
+    The export is named after the file. Repeated column names are numbered, and lists, maps and
+    structs are written as JSON.
     """
     register_tables(tables)
-    result = run_sql_file(spark, sql_file)
-    path = export_csv(result, output_dir, PurePosixPath(sql_file).stem)
-    return read_csv_table(spark, path, result.schema)
+    name = export_name(PurePosixPath(sql_file).stem)
+    return export_and_read(run_sql_file(spark, sql_file), output_dir, name)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.frames import union_labelled
 from tillwright.operators import audit, cleaning, star
-from tillwright.sources.csv_files import export_csv, read_csv_table
-from tillwright.sources.raw import FileNames, load_raw_tables
+from tillwright.sources.csv_files import export_and_read
+from tillwright.sources.raw import FileNames, load_raw_tables, load_whole_tables
 from tillwright.sources.tables import Tables, open_together
 
 AUDIT_EXPORT = "audit_raw"
@@ -15,10 +15,12 @@ AUDIT_EXPORT = "audit_raw"
 def run_audit(
     spark: SparkSession, raw_dir: str, output_dir: str, files: FileNames | None = None
 ) -> DataFrame:
-    """Audit every export for missing cells and repeated rows; export and return the audit."""
-    report = audit.audit_tables(open_together(spark, load_raw_tables(spark, raw_dir, files)))
-    path = export_csv(report.orderBy("table"), output_dir, AUDIT_EXPORT)
-    return read_csv_table(spark, path, report.schema)
+    """Audit every export for missing cells and repeated rows; export and return the audit.
+
+    All columns of a file count, and a value that does not fit its declared type is still a value.
+    """
+    report = audit.audit_tables(open_together(spark, load_whole_tables(spark, raw_dir, files)))
+    return export_and_read(report.orderBy("table"), output_dir, AUDIT_EXPORT)
 
 
 def clean_tables(spark: SparkSession, raw_dir: str, files: FileNames | None = None) -> Tables:

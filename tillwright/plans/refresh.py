@@ -9,7 +9,7 @@ from tillwright.functions.concurrency import for_each
 from tillwright.functions.frames import union_labelled
 from tillwright.operators.audit import table_row_counts
 from tillwright.plans import churn, exports, intake, load
-from tillwright.sources.csv_files import read_csv_table
+from tillwright.sources.csv_files import read_export
 from tillwright.sources.files import Location
 from tillwright.sources.raw import FileNames, raw_path
 from tillwright.sources.tables import Tables
@@ -60,7 +60,7 @@ def _outputs(spark: SparkSession, stage: str, paths: RefreshPaths) -> Tables:
         "extracts": exports.EXTRACTS,
         "model": [churn.SCORES_EXPORT],
     }[stage]
-    return for_each(spark, names, lambda name: read_csv_table(spark, f"{paths.output_dir}/{name}"))
+    return for_each(spark, names, lambda name: read_export(spark, f"{paths.output_dir}/{name}"))
 
 
 def run_refresh(

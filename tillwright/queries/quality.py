@@ -11,7 +11,13 @@ from tillwright.operators.star import PRIMARY_KEYS, STAR_COLUMNS, build_star
 from tillwright.queries.inputs import open_star
 from tillwright.queries.modelling import CLEAN_ORDERS_SQL, WITH_STAR
 from tillwright.queries.sql_terms import rounded, valid_time
-from tillwright.sources.raw import EXPORTED_TABLES, RAW_COLUMNS, load_raw_tables, read_raw_table
+from tillwright.sources.raw import (
+    EXPORTED_TABLES,
+    RAW_COLUMNS,
+    load_raw_tables,
+    load_whole_tables,
+    read_raw_table,
+)
 from tillwright.sources.tables import replacing
 
 
@@ -43,7 +49,7 @@ AUDIT_TABLES_SQL = _stacked(map(_table_audit, EXPORTED_TABLES))
 
 def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, missing cells and repeated rows of each raw table."""
-    return decimals_as_doubles(audit.audit_tables(load_raw_tables(spark, data_dir)))
+    return decimals_as_doubles(audit.audit_tables(load_whole_tables(spark, data_dir)))
 
 
 NULL_PROFILE_SQL = f"SELECT * EXCLUDE (duplicates) FROM ({AUDIT_TABLES_SQL})"
@@ -51,7 +57,7 @@ NULL_PROFILE_SQL = f"SELECT * EXCLUDE (duplicates) FROM ({AUDIT_TABLES_SQL})"
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and missing cells of each raw table: the part of the audit without a shuffle."""
-    raw = load_raw_tables(spark, data_dir)
+    raw = load_whole_tables(spark, data_dir)
     profiles = {name: audit.null_profile(table) for name, table in raw.items()}
     return decimals_as_doubles(union_labelled(profiles, "table"))
 
@@ -61,7 +67,7 @@ DUPLICATE_COUNT_SQL = f'SELECT "table", duplicates FROM ({AUDIT_TABLES_SQL})'
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table repeat an earlier row."""
-    raw = load_raw_tables(spark, data_dir)
+    raw = load_whole_tables(spark, data_dir)
     return union_labelled({name: audit.duplicate_count(raw[name]) for name in raw}, "table")
 
 
@@ -95,7 +101,7 @@ COLUMN_NULL_PROFILE_SQL = _stacked(
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing cells in every column of the raw tables."""
-    return decimals_as_doubles(audit.column_null_profile(load_raw_tables(spark, data_dir)))
+    return decimals_as_doubles(audit.column_null_profile(load_whole_tables(spark, data_dir)))
 
 
 TABLE_ROW_COUNTS_SQL = WITH_STAR + _stacked(

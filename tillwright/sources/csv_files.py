@@ -1,17 +1,18 @@
-"""Headered UTF-8 CSV in and out, without splitting or altering a record."""
+"""Headered UTF-8 CSV in and out, without splitting, losing or altering a record."""
 
-import logging
 import re
+from collections.abc import Sequence
+from itertools import count
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
-from tillwright.functions.frames import quoted
+from tillwright.functions.joins import join_skewed
+from tillwright.sources.csv_records import CsvRecords
 from tillwright.sources.files import Location
 
-log = logging.getLogger(__name__)
-
 # Field texts that mean "no value", as spreadsheets and pandas write and read them.
 MISSING_VALUE_TEXTS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -26,96 +27,132 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# A file up to this size is never worth sharing among tasks.
-SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
-
 # Where an output folder keeps the exports that newer ones have replaced.
 REPLACED_EXPORTS = "_replaced"
 
+_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
+_PLAIN_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names in file order, and the line ending that follows them."""
-    names = spark.read.options(**_DIALECT, lineSep="\n").csv(path).columns
-    if names and names[-1].endswith("\r"):
-        return [*names[:-1], names[-1].removesuffix("\r")], "\r\n"
-    return names, "\n"
 
+def unique_names(names: Sequence[str]) -> list[str]:
+    """Number the repeats of a column name, whatever their case: ``id``, ``id_1``, ``id_2``."""
+    reserved, unique = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in unique or not name:
+            numbered = (f"{name}_{number}" for number in count(1))
+            name = next(new for new in numbered if new.lower() not in reserved | unique.keys())
+        unique[name.lower()] = name
+    return list(unique.values())
 
-def _has_outsized_file(spark: SparkSession, path: str, split_above_bytes: int) -> bool:
-    """Whether some file is both large and more than one core's share of all the files."""
-    total = Location(spark, path).size()
-    if total <= split_above_bytes:
-        return False
-    limit = max(split_above_bytes, total // spark.sparkContext.defaultParallelism)
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
 
+def is_missing(text: Column) -> Column:
+    return text.isin(*MISSING_VALUE_TEXTS)
 
-def _is_splittable(spark: SparkSession, path: str) -> bool:
-    """Whether every record ends on its own line, as it does if no line leaves a quote open."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    splittable = spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    if not splittable:
-        log.warning("Values in %s hold line breaks: smaller files would be read faster", path)
-    return splittable
 
-
-def _typed(field: StructField) -> Column:
-    """A text column as its declared type; null if it is missing or does not fit."""
-    column = quoted(field.name)
-    if isinstance(field.dataType, IntegralType):
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    """A field as its declared type; null if it is missing or does not fit."""
+    if isinstance(data_type, T.IntegralType):
         # Tools that keep integers with gaps as floats export 5 as "5.0".
-        text = f"regexp_replace({column}, '[.]0*$', '')"
-    else:
-        text = f"if({column} IN {MISSING_VALUE_TEXTS}, NULL, {column})"
-    return F.expr(f"try_cast({text} AS {field.dataType.simpleString()}) AS {column}")
+        return F.regexp_replace(text, "[.]0*$", "").try_cast(data_type)
+    return F.when(~is_missing(text), text).try_cast(data_type)
+
+
+def bound_by_name(records: DataFrame, headers: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each record's ``file``, and its fields as a ``row`` of the schema, by that file's header."""
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in schema.names))
+    placed = join_skewed(records, headers.select("file", places.alias("places")), ["file"])
+    cells = (
+        _typed(F.get("fields", F.col("places")[index]), field.dataType).alias(field.name)
+        for index, field in enumerate(schema)
+    )
+    return placed.select("file", F.struct(*cells).alias("row"))
 
 
 def read_csv_table(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, binding columns by name.
+    """Read a CSV file, or a folder of files, binding columns by the names in each file's header.
 
     The result has the columns of ``schema``, or all columns as text without one. Missing-value
-    texts, and values that do not fit their type, become null. A declared column that the header
-    lacks raises ``ValueError``.
+    texts, and values that do not fit their type, become null. Line endings may be mixed, quoted
+    values may hold line breaks, and a large file is shared among tasks all the same.
 
-    Quoted values may hold line breaks. Spark then reads each file in one piece. If a file larger
-    than ``split_above_bytes`` would hold up the job, it is checked and, if it has none, split.
+    A header that lacks a column raises ``ValueError``. A record with broken quoting or the wrong
+    number of fields fails the job that reads it, with its file and line.
     """
-    path = str(path)
-    header, line_ending = _read_header(spark, path)
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema or as_text
-    absent = [name for name in declared.names if name not in header]
-    if absent:
-        raise ValueError(f"The header of {path} lacks the columns {', '.join(absent)}")
-
-    reader = spark.read.schema(as_text).options(**_DIALECT, enforceSchema=False)
-    if not (_has_outsized_file(spark, path, split_above_bytes) and _is_splittable(spark, path)):
-        reader = reader.options(multiLine=True, lineSep=line_ending)
-    return reader.csv(path).select(*map(_typed, declared))
+    files = CsvRecords(spark, path)
+    headers = sorted(header or [] for (header,) in files.headers.drop("file").distinct().collect())
+    if schema is None:
+        names = dict.fromkeys(name for header in headers for name in unique_names(header))
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = F.col("header")
+    for header in headers or [[]]:
+        if not header:
+            raise ValueError(f"{path} lacks a readable header")
+        if absent := [name for name in declared.names if name not in unique_names(header)]:
+            raise ValueError(f"The header of {path} lacks the columns {', '.join(absent)}")
+        if unique_names(header) != header:
+            renamed = F.when(F.col("header") == F.lit(header), F.lit(unique_names(header)))
+            named = renamed.otherwise(named)
+    refusal = F.raise_error(F.format_string("Broken CSV: %s in %s:%d", "fault", "file", "line"))
+    # As a generator, the check also runs for a count, which reads no column.
+    checked = F.explode(F.array(F.when(F.isnull("fault"), F.col("fields")).otherwise(refusal)))
+    sound = files.records.select("file", checked.alias("fields"))
+    return bound_by_name(sound, files.headers.withColumn("header", named), declared).select("row.*")
+
+
+def _by_position(frame: DataFrame) -> DataFrame:
+    return frame.toDF(*map(str, range(len(frame.columns))))
+
+
+def exportable(frame: DataFrame) -> DataFrame:
+    """Any result in a form that CSV can hold: unique names, nested values as JSON, bytes as hex."""
+
+    def flat(field: T.StructField) -> Column:
+        if isinstance(field.dataType, _NESTED_TYPES):
+            return F.to_json(field.name, {"ignoreNullFields": "false"})
+        if isinstance(field.dataType, T.BinaryType):
+            return F.hex(field.name)
+        column = F.col(field.name)
+        return column if isinstance(field.dataType, _PLAIN_TYPES) else column.cast("string")
+
+    numbered = _by_position(frame)
+    return numbered.select(*map(flat, numbered.schema)).toDF(*unique_names(frame.columns))
 
 
 def _as_written(frame: DataFrame) -> DataFrame:
-    """Give times the layout of the shop's own exports, so that they can be loaded again."""
-    if len(frame.columns) == 1:
-        # Spark drops a record that is a lone null, but writes a lone empty text as "".
-        (only,) = map(quoted, frame.columns)
-        return frame.selectExpr(f"coalesce(string({only}), '') AS {only}")
-    times = [name for name, data_type in frame.dtypes if data_type == "timestamp_ntz"]
-    return frame.withColumns({name: F.col(quoted(name)).cast("string") for name in times})
+    """Give times the layout of the shop's own exports, and large amounts no exponent."""
+
+    def written(name: str, data_type: str) -> Column:
+        column = F.col(name)
+        if data_type == "double":
+            digits = column.try_cast("decimal(38,10)").cast("string")
+            plain = F.when(F.abs(column) >= 1e7, F.regexp_replace(digits, r"(\.\d+?)0*$", "$1"))
+            column = F.coalesce(plain, column.cast("string"))
+        if len(frame.columns) == 1:
+            # Spark drops a record that is a lone null, but writes a lone empty text as "".
+            return F.coalesce(column.cast("string"), F.lit(""))
+        return column.cast("string") if data_type == "timestamp_ntz" else column
+
+    numbered = _by_position(frame)
+    return numbered.select(*(written(*typed) for typed in numbered.dtypes)).toDF(*frame.columns)
+
+
+def export_name(label: str) -> str:
+    """A name that :func:`export_csv` accepts, as close to ``label`` as may be."""
+    return re.sub(r"[^\w .-]+", "_", label).strip("_ .-") or "result"
 
 
 def export_csv(frame: DataFrame, folder: str, name: str, single_file: bool = False) -> str:
     """Write ``frame`` as headered CSV parts in ``<folder>/<name>`` and return that path.
 
-    The parts' names keep the frame's sort order. Nulls are empty fields. ``single_file`` passes
-    all rows through one task and suits small reports only.
+    Columns are made :func:`exportable`. The parts' names keep the frame's sort order. Nulls are
+    empty fields. ``single_file`` passes all rows through one task and suits small reports only.
 
     The export takes its name only when it is complete, so a failed one leaves the earlier export
     in place. That is then kept in ``<folder>/_replaced``. A path that holds anything but an export
@@ -128,10 +165,31 @@ def export_csv(frame: DataFrame, folder: str, name: str, single_file: bool = Fal
     if target.is_file() or target.count("*") > target.count("{part-*.csv*,_*,.*}"):
         raise FileExistsError(f"{target} is not an earlier export, so it will not be replaced")
 
-    parts = _as_written(frame.coalesce(1) if single_file else frame)
+    parts = _as_written(exportable(frame.coalesce(1) if single_file else frame))
     with root.draft() as draft:
-        parts.write.options(**_DIALECT, lineSep="\n").csv(str(draft))
+        parts.write.options(**_DIALECT).csv(str(draft))
         if target.exists():
             target.rename_to((root / REPLACED_EXPORTS).new_folder(name) / name)
         draft.rename_to(target)
     return str(target)
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read back what :func:`export_csv` wrote, with its ``schema`` or else as text.
+
+    Texts such as ``N/A`` and the empty text stay what they are. Only in an export with a single
+    text column, which has no way to write it, does null come back as the empty text.
+    """
+    # No text equals this, so only a field without any characters or quotes is read as null.
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
+    if schema is None:
+        return reader.csv(str(path))
+    texts = reader.csv(str(path), ", ".join(f"`{place}` string" for place in range(len(schema))))
+    cells = (texts[place].try_cast(field.dataType) for place, field in enumerate(schema))
+    return texts.select(*cells).toDF(*schema.names)
+
+
+def export_and_read(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Export a result, and return it as a reader of the export will find it."""
+    path = export_csv(frame, folder, name)
+    return read_export(frame.sparkSession, path, exportable(frame).schema)

@@ -113,12 +113,18 @@ def load_raw_tables(spark: SparkSession, folder: str, files: FileNames | None =
     """Open a folder of CSV or Parquet exports as typed tables.
 
     ``files`` maps table names to file or folder names. It may also add tables that have no
-    declared schema; from CSV those are read as text, which is enough to audit them.
+    declared schema; from CSV those are read as text.
     """
     names = [*EXPORTED_TABLES, *(files or ())]
     return LazyTables(names, lambda name: read_raw_table(spark, folder, name, files))
 
 
+def load_whole_tables(spark: SparkSession, folder: str, files: FileNames | None = None) -> Tables:
+    """The same tables as their files hold them, for an audit: all columns, and CSV as text."""
+    names = [*EXPORTED_TABLES, *(files or ())]
+    return LazyTables(names, lambda name: _read(spark, raw_path(spark, folder, name, files), None))
+
+
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Open an export of reviews. They stay outside the star; only models and SQL use them."""
     return _read(spark, path, RAW_SCHEMAS["raw_reviews"])
