@@ -34,6 +34,12 @@ def test_a_rule_planted_in_messy_rows_is_found(spark, messy_features):
     assert forest.feature_importance(spark, model).first().feature == "review_score"
 
 
+@pytest.mark.parametrize("categories", [10, 300])
+def test_the_bins_do_not_depend_on_the_number_of_categories(sample_features, categories):
+    rows = sample_features.withColumn("category", F.expr(f"hex(crc32(order_id) % {categories})"))
+    assert forest.train_churn_model(rows, max_depth=1).stages[-1].getMaxBins() == forest.MAX_BINS
+
+
 def test_importances_add_up_and_point_to_delivery_or_review(spark, sample_training):
     names, shares, positions = zip(*forest.feature_importance(spark, sample_training[0]).collect())
     assert sorted(names) == sorted(MODEL_FEATURES)

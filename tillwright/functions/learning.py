@@ -11,19 +11,23 @@ SEED = 42
 
 # Rows are spread over this many partitions, unless that makes the partitions too small or large.
 _USUAL_PARTITIONS = 8
-_FEWEST_ROWS, _MOST_ROWS = 4_000, 250_000
+_FEWEST_ROWS = 4_000
+ROWS_PER_PARTITION = 50_000
 
 # Every partition reports its statistics in every pass, so beyond this many they grow instead.
 _MOST_PARTITIONS = 20_000
 
 
-def repeatable_layout(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+def repeatable_layout(
+    rows: DataFrame, keys: Sequence[str], row_count: int, most_rows: int = ROWS_PER_PARTITION
+) -> DataFrame:
     """Partition and sort rows by their identifying ``keys``, in a way that the data alone fixes.
 
     MLlib draws random numbers per partition and in row order. With this layout a seeded fit does
     not depend on how the input's files are cut, on the cluster's size, or on retried tasks.
+    A partition gets up to about ``most_rows``; lower it to share a fit among more tasks.
     """
-    rows_each = min(max(math.ceil(row_count / _USUAL_PARTITIONS), _FEWEST_ROWS), _MOST_ROWS)
+    rows_each = min(max(math.ceil(row_count / _USUAL_PARTITIONS), _FEWEST_ROWS), most_rows)
     partitions = min(math.ceil(row_count / rows_each), _MOST_PARTITIONS)
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillwright.functions.arithmetic import total_of
 from tillwright.functions.concurrency import for_each
 from tillwright.functions.frames import cached, literal_frame, looked_up, union_labelled
-from tillwright.functions.learning import SEED, repeatable_layout
+from tillwright.functions.learning import ROWS_PER_PARTITION, SEED, repeatable_layout
 from tillwright.operators.churn import metrics, splits
-from tillwright.operators.churn.encoding import MODEL_FEATURES, fit_encoder, most_codes
+from tillwright.operators.churn.encoding import MODEL_FEATURES, fit_encoder
 from tillwright.operators.churn.features import LABEL, ROW_KEY
 from tillwright.operators.sales import PERSON
 from tillwright.sources.scratch import materialize
@@ -26,8 +26,8 @@ TREES = 100
 MAX_DEPTH = 6
 # Each split tries two features: the square root of eight, rounded down.
 FEATURES_PER_SPLIT = "2"
-# Within these bounds, trees get enough bins to tell every category code from its neighbours.
-MIN_BINS, MAX_BINS = 32, 128
+# Trees split each feature, category codes included, at the borders of this many quantile bins.
+MAX_BINS = 128
 
 # A row is predicted to churn if its score lies above this.
 DECISION_THRESHOLD = 0.5
@@ -43,13 +43,16 @@ _TRAINING_ORDER = ("review_score", "item_count", "days_early_or_late", "delivery
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _examples(train: DataFrame, sizes: splits.ClassSizes, encoder: PipelineModel) -> DataFrame:
+def _examples(
+    train: DataFrame, sizes: splits.ClassSizes, encoder: PipelineModel, rows_per_partition: int
+) -> DataFrame:
     """The label, weight and feature vector of each training row, in a repeatable order."""
     weights = {
         label: round(weight / _WEIGHT_STEP) * _WEIGHT_STEP
         for label, weight in splits.balancing_weights(sizes).items()
     }
-    rows = encoder.transform(repeatable_layout(train, _TRAINING_ORDER, sum(sizes.values())))
+    laid_out = repeatable_layout(train, _TRAINING_ORDER, sum(sizes.values()), rows_per_partition)
+    rows = encoder.transform(laid_out)
     return rows.select(LABEL, looked_up(LABEL, weights).alias("weight"), "features")
 
 
@@ -62,16 +65,23 @@ def _neutral_examples(spark: SparkSession) -> DataFrame:
 
 
 def _train_forests(
-    train: DataFrame, encoder: PipelineModel, depths: Sequence[int]
+    train: DataFrame,
+    encoder: PipelineModel,
+    depths: Sequence[int],
+    max_bins: int = MAX_BINS,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> dict[int, PipelineModel]:
     """One forest for each depth, all from one preparation of the training rows."""
     sizes = splits.class_sizes(train, LABEL)
-    examples = _examples(train, sizes, encoder) if sizes else _neutral_examples(train.sparkSession)
+    if sizes:
+        examples = _examples(train, sizes, encoder, rows_per_partition)
+    else:
+        examples = _neutral_examples(train.sparkSession)
     classifier = RandomForestClassifier(
         labelCol=LABEL,
         weightCol="weight",
         numTrees=TREES,
-        maxBins=min(max(most_codes(encoder), MIN_BINS), MAX_BINS),
+        maxBins=max_bins,
         featureSubsetStrategy=FEATURES_PER_SPLIT,
         bootstrap=bool(sizes),
         seed=SEED,
@@ -83,15 +93,23 @@ def _train_forests(
 
 
 def train_churn_model(
-    train: DataFrame, encoder: PipelineModel | None = None, max_depth: int = MAX_DEPTH
+    train: DataFrame,
+    encoder: PipelineModel | None = None,
+    max_depth: int = MAX_DEPTH,
+    max_bins: int = MAX_BINS,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> PipelineModel:
     """Fit a class-balanced random forest to feature rows, and return it behind its encoder.
 
     Without an ``encoder``, the category codes are learned from these rows. The same rows always
     give the same forest. Because the classes weigh the same, its probabilities rank people by
     risk but are not calibrated to the observed churn rate.
+
+    ``max_bins`` says how finely features are split, whatever the data; with more categories than
+    that, neighbouring codes share a bin. ``rows_per_partition`` bounds the rows of a training task.
     """
-    return _train_forests(train, encoder or fit_encoder(train), [max_depth])[max_depth]
+    encoder = encoder or fit_encoder(train)
+    return _train_forests(train, encoder, [max_depth], max_bins, rows_per_partition)[max_depth]
 
 
 def churn_scores(model: PipelineModel, features: DataFrame) -> DataFrame:

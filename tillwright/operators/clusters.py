@@ -9,27 +9,9 @@ from tillwright.functions.concurrency import for_each
 from tillwright.functions.frames import cached, record
 from tillwright.functions.learning import SEED, repeatable_layout, standard_scores
 from tillwright.operators import rfm
-from tillwright.sources.scratch import materialize
+from tillwright.sources.scratch import materialize, materialized
 from tillwright.sources.tables import Tables
 
-# How finely people are pooled before k-means sees them, in cells per standard deviation.
-CELLS_PER_UNIT = 32
-
-
-def _weighted_points(people: DataFrame, point: list[Column], k: int) -> DataFrame:
-    """Everyone, pooled into one ``point`` with a ``weight`` for each cell of a fine grid.
-
-    The grid does not grow with the people, so the many passes of k-means stay cheap.
-    """
-
-    def pooled(cell: list[Column]) -> DataFrame:
-        middle = F.array(*((F.min(value) + F.max(value)) / 2 for value in point))
-        cells = people.groupBy(*cell).agg(middle.alias("point"), F.count("*").alias("weight"))
-        return materialize(cells.select("point", "weight"), "rfm-cells")
-
-    coarse = pooled([F.floor(value * CELLS_PER_UNIT) for value in point])
-    return coarse if coarse.count() >= k else pooled(point)
-
 
 def _best_centres(points: DataFrame, k: int, restarts: int) -> list[list[float]]:
     """Centres of the tightest of several k-means fits; one alone can end in a poor optimum."""
@@ -63,7 +45,8 @@ def rfm_clusters(star: Tables, k: int = 4, restarts: int = 3) -> DataFrame:
     """Put everyone with a known recency in one of ``k`` groups, numbered by rising mean spend.
 
     Frequency and spend have long tails, so k-means sees their logarithms. All three measures are
-    scaled to the same spread. Each person then joins the centre nearest to their own point.
+    scaled to the same spread. The fit sees everyone's exact point, with equal points merged into a
+    weight, and each person then joins the nearest centre.
     """
     people = materialize(rfm.rfm_base(star).where(F.isnotnull("recency_days")), "rfm")
     if people.isEmpty():
@@ -72,7 +55,9 @@ def rfm_clusters(star: Tables, k: int = 4, restarts: int = 3) -> DataFrame:
     measures = {"r": F.col("recency_days"), "f": F.log("frequency"), "m": F.log("monetary")}
     scaled = people.withColumns(standard_scores(people, measures))
     point = [F.col(name) for name in measures]
-    centres = _best_centres(_weighted_points(scaled, point, k), k, restarts)
+    points = scaled.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("weight"))
+    with materialized(points, "rfm-points") as distinct_points:
+        centres = _best_centres(distinct_points, k, restarts)
 
     placed = scaled.withColumn("centre", _nearest(point, centres))
     spend = placed.groupBy("centre").agg(F.avg("monetary").alias("mean")).collect()
