@@ -1,4 +1,4 @@
-"""Product groups and connected components against brute force."""
+"""Product groups, offers and connected components against brute force."""
 
 import random
 from collections import Counter, defaultdict
@@ -8,8 +8,9 @@ import pytest
 
 from tests import shops
 from tests.support import assert_same_rows, sql_rows
-from tillwright.operators.co_purchase import LARGE_SET, co_purchase_groups
+from tillwright.operators.co_purchase import co_purchase_groups
 from tillwright.operators.components import connected_components
+from tillwright.operators.offers import win_back_offers
 from tillwright.queries import products
 from tillwright.queries.inputs import open_star
 
@@ -48,10 +49,32 @@ def test_groups_equal_those_from_listing_every_pair(spark, any_shop):
     assert_same_rows(groups, groups_by_listing_pairs(holdings))
 
 
-@pytest.mark.parametrize("large_set", [2, 5, LARGE_SET])
-def test_bulk_orders_and_best_sellers_lose_no_link(spark, tmp_path, large_set):
-    draw = random.Random(11)
-    baskets = [
+def holdings_of(baskets) -> list[tuple[str, str]]:
+    return [(f"o{n}", f"p{item}") for n, basket in enumerate(baskets) for item in basket]
+
+
+def shop_of(baskets, folder) -> str:
+    """A shop in which each basket is the only order of a buyer."""
+    numbers, holdings = range(len(baskets)), holdings_of(baskets)
+    tables = {
+        "raw_customers": [(f"c{n}", f"u{n}") for n in numbers],
+        "raw_orders": [shops.order(f"o{n}", f"c{n}", None) for n in numbers],
+        "raw_order_items": [shops.line(*holding, "1.00") for holding in holdings],
+        "raw_products": list({(product,) for _, product in holdings}),
+    }
+    return shops.write_parquet(tables, folder)
+
+
+def restocking(draw: random.Random) -> list:
+    return [draw.sample(range(260), 240) for _ in range(200)]
+
+
+def best_seller(draw: random.Random) -> list:
+    return [{draw.randrange(900) * (n % 3 > 0), *draw.sample(range(900), 2)} for n in range(6000)]
+
+
+def bulk_orders(draw: random.Random) -> list:
+    return [
         range(400),
         range(100, 450),
         range(350, 500, 2),
@@ -59,13 +82,38 @@ def test_bulk_orders_and_best_sellers_lose_no_link(spark, tmp_path, large_set):
         *([0, *draw.sample(range(380, 700), draw.randrange(6))] for _ in range(150)),
         *([800 + step, 801 + step] for step in range(20) for _ in range(2)),
     ]
-    holdings = [(f"o{n}", f"p{item}") for n, basket in enumerate(baskets) for item in basket]
-    tables = {
-        "raw_orders": [shops.order(f"o{n}", None, None) for n in range(len(baskets))],
-        "raw_order_items": [shops.line(*holding, "1.00") for holding in holdings],
-    }
-    star = open_star(spark, shops.write_parquet(tables, tmp_path))
-    assert_same_rows(co_purchase_groups(star, large_set), groups_by_listing_pairs(holdings))
+
+
+@pytest.mark.parametrize("pattern", [bulk_orders, restocking, best_seller])
+def test_bulk_orders_and_best_sellers_lose_no_link(spark, tmp_path, pattern):
+    baskets = pattern(random.Random(11))
+    groups = co_purchase_groups(open_star(spark, shop_of(baskets, tmp_path)))
+    assert_same_rows(groups, groups_by_listing_pairs(holdings_of(baskets)))
+
+
+def test_the_pairs_of_huge_orders_are_never_listed(spark, tmp_path):
+    twins, resold = range(100_000), range(100_000, 140_000)
+    baskets = [twins, twins, resold, *([item, item + 1] for item in resold[::2])]
+    groups = co_purchase_groups(open_star(spark, shop_of(baskets, tmp_path)))
+    sizes = groups.groupBy("group_size", "linked_products").count()
+    assert_same_rows(sizes, [(100_000, 99_999, 100_000), (2, 1, 40_000)])
+
+
+def test_offers_equal_those_from_counting_every_pair(spark, tmp_path):
+    baskets = bulk_orders(random.Random(3))
+    named = [{f"p{item}" for item in basket} for basket in baskets]
+    affinity = defaultdict(Counter)
+    for basket in named:
+        for product in basket:
+            affinity[product].update(basket)
+    expected = []
+    for n, basket in enumerate(named):
+        ways = ((-count, offer, own) for own in basket for offer, count in affinity[own].items())
+        best = {}
+        for minus_count, offer, own in sorted(way for way in ways if way[1] not in basket):
+            best.setdefault(offer, (f"u{n}", len(best) + 1, offer, -minus_count, own))
+        expected += list(best.values())[:3]
+    assert_same_rows(win_back_offers(open_star(spark, shop_of(baskets, tmp_path))), expected)
 
 
 def test_components_span_long_chains_in_any_order(spark):

@@ -1,151 +1,58 @@
 """Groups of products that are repeatedly bought together.
 
-Two products are linked if two orders hold both. Listing the pairs in each order would find the
-links, but one bulk order of a million products has half a trillion pairs. Instead:
-
-* A link is a four-cycle in the graph of orders and products. Each cycle is traced from its
-  busiest corner only (Chiba and Nishizeki, "Arboricity and Subgraph Listing Algorithms", 1985).
-  A bulk order or a best-seller then costs in proportion to its size, not to its square.
-* Tracing from an order yields sets of products that two orders share. All products in such a set
-  are linked, so a large set is kept as it is, and its links are counted rather than listed.
-
-Nothing is capped or sampled: the size from which a set counts as large changes only the cost.
+Two products are linked if two orders hold both. Products that lie in exactly the same orders have
+the same links, so one of them stands for its whole *kind*, and links are counted from the kinds'
+sizes instead of being listed. Two bulk orders that share a million products make one kind.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.frames import as_rows, record, roll_up
 from tillwright.functions.joins import join_skewed
-from tillwright.operators import sales
+from tillwright.operators import baskets
 from tillwright.operators.components import connected_components
 from tillwright.sources.scratch import materialize
 from tillwright.sources.tables import Tables
 
-# The number of shared products from which their links are counted instead of listed.
-LARGE_SET = 256
-
-_SET = ["order_id", "other_order_id"]
-
-
-def _fingerprint(*columns: str) -> Column:
-    """A 128-bit aggregate that identifies a set of distinct values without gathering them."""
-    halves = {half: F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in ("high", "low")}
-    return record(**halves)
-
-
-def _holdings(star: Tables) -> DataFrame:
-    """Each order's products, with the order's ``basket`` size and the product's ``demand``.
-
-    Rows that cannot add a link are left out: single-product orders, products sold once, and
-    copies of a basket beyond the second.
-    """
-    lines = star["fact_order_items"].where("order_id IS NOT NULL AND product_id IS NOT NULL")
-    held = lines.select("order_id", "product_id").distinct()
-    copy_number = F.row_number().over(Window.partitionBy("contents").orderBy("order_id"))
-    baskets = (
-        held.groupBy("order_id")
-        .agg(F.count("*").alias("basket"), _fingerprint("product_id").alias("contents"))
-        .where("basket > 1")
-        .join(sales.delivered_orders(star), "order_id")
-        .withColumn("copy", copy_number)
-        .where("copy <= 2")
-        .select("order_id", "basket")
-    )
-    demand = held.groupBy("product_id").agg(F.count("*").alias("demand")).where("demand > 1")
-    return join_skewed(join_skewed(held, baskets, ["order_id"]), demand, ["product_id"])
-
-
-def _two_steps(holdings: DataFrame, starts: Column, size: str, end: str, via: str) -> DataFrame:
-    """Paths from the ``end`` of each starting holding, through ``via``, to a less busy ``end``."""
-    others = holdings.selectExpr(via, f"{end} AS other_{end}", f"{size} AS other_size")
-    return (
-        holdings.where(starts)
-        .join(others, via)
-        .where(f"({size}, {end}) > (other_size, other_{end})")
-        .select(end, f"other_{end}", via)
-    )
-
+_FINGERPRINT = ("high", "low")
 
-def _links_traced_from_products(holdings: DataFrame) -> DataFrame:
-    """The links whose busiest corner is a product: it reaches its partner through two orders."""
-    paths = _two_steps(holdings, F.expr("demand >= basket"), "demand", "product_id", via="order_id")
-    return paths.groupBy("product_id", "other_product_id").count().where("count > 1").drop("count")
 
+def _kinds(holdings: DataFrame) -> DataFrame:
+    """Each product in several orders, with the smallest product of its ``kind`` and their number.
 
-def _sets_traced_from_orders(holdings: DataFrame) -> DataFrame:
-    """The products that two orders share, with the ``size`` and ``smallest`` of each such set."""
-    paths = _two_steps(holdings, F.expr("basket > demand"), "basket", "order_id", via="product_id")
-    sets = paths.groupBy(*_SET).agg(
-        F.count("*").alias("size"), F.min("product_id").alias("smallest")
-    )
-    return join_skewed(paths, sets.where("size > 1"), _SET)
-
-
-def _links_within(small_sets: DataFrame) -> DataFrame:
-    """The links in shared sets of bounded size. Each pair is a true link, not a candidate."""
-    partners = small_sets.select(*_SET, F.col("product_id").alias("other_product_id"))
-    links = small_sets.join(partners, _SET).where("product_id > other_product_id")
-    return links.select("product_id", "other_product_id")
-
-
-def _both_directions(links: DataFrame) -> DataFrame:
-    one, other = F.col("product_id"), F.col("other_product_id")
-    directions = [(one, other), (other, one)]
-    return links.select(
-        as_rows(record(product_id=start, other_product_id=end) for start, end in directions)
-    ).distinct()
-
-
-def _count_listed(links: DataFrame) -> DataFrame:
-    return links.groupBy("product_id").agg(F.count("*").alias("linked_products"))
-
-
-def _count_with_large_sets(links: DataFrame, large_sets: DataFrame) -> DataFrame:
-    """Count each product's partners in the large sets, and its listed links outside them.
-
-    Products that lie in the same large sets are of one ``kind`` and have the same partners there,
-    so it is enough to know which kinds meet and how many products each has.
+    A set of orders is identified by a 128-bit hash, so it is never gathered.
     """
-    kinds = large_sets.groupBy("product_id").agg(_fingerprint(*_SET).alias("kind"))
-    members = large_sets.join(kinds, "product_id").groupBy(*_SET, "kind").count()
-    meetings = (
-        members.drop("count")
-        .join(members.withColumnRenamed("kind", "other_kind"), _SET)
-        .select("kind", "other_kind", "count")
-        .distinct()
-    )
-    partners = meetings.groupBy("kind").agg((F.sum("count") - 1).alias("linked_products"))
-    inside = join_skewed(kinds, partners, ["kind"]).drop("kind")
-    other_kinds = kinds.toDF("other_product_id", "other_kind")
-    outside = (
-        join_skewed(links, kinds, ["product_id"], "left")
-        .transform(join_skewed, other_kinds, ["other_product_id"], "left")
-        .join(meetings, ["kind", "other_kind"], "left_anti")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in _FINGERPRINT)
+    products = holdings.groupBy("product_id").agg(*halves, F.count("*").alias("orders"))
+    products = products.where("orders > 1")
+    kinds = products.groupBy(*_FINGERPRINT).agg(
+        F.min("product_id").alias("kind"), F.count("*").alias("kind_size")
     )
-    counts = inside.unionByName(_count_listed(outside))
-    return roll_up(counts, ["product_id"], {"linked_products": F.sum})
+    return join_skewed(products, kinds, _FINGERPRINT).select("product_id", "kind", "kind_size")
 
 
-def co_purchase_groups(star: Tables, large_set: int = LARGE_SET) -> DataFrame:
+def co_purchase_groups(star: Tables) -> DataFrame:
     """Each linked product with its group, the group's size and its own number of links.
 
     A group is all products that chains of links connect, and is named after its smallest product.
     """
-    holdings = materialize(_holdings(star), "holdings")
-    sets = materialize(_sets_traced_from_orders(holdings), "shared-products")
-    is_large = F.col("size") >= large_set
-    listed = _links_traced_from_products(holdings).unionByName(_links_within(sets.where(~is_large)))
-    links = materialize(_both_directions(listed), "links")
-
-    large_sets = sets.where(is_large)
-    edges = links.where("product_id > other_product_id")
-    if large_sets.isEmpty():
-        link_counts = _count_listed(links)
-    else:
-        link_counts = _count_with_large_sets(links, large_sets)
-        edges = edges.union(large_sets.select("product_id", "smallest"))
-
-    members = connected_components(edges).toDF("product_id", "group_id")
+    held = baskets.delivered_holdings(star)
+    mixed_orders = held.groupBy("order_id").count().where("count > 1").select("order_id")
+    held = materialize(join_skewed(held, mixed_orders, ["order_id"], "left_semi"), "baskets")
+    products = materialize(_kinds(held), "kinds")
+    kinds = products.where("product_id = kind").select("product_id", "kind_size")
+    holdings = baskets.with_largest_order(join_skewed(held, kinds, ["product_id"], "left_semi"))
+    links = materialize(baskets.affinities(holdings).where("shared_orders > 1"), "links")
+
+    partners = join_skewed(links, kinds.toDF("partner", "size"), ["partner"])
+    outside = partners.groupBy("product_id").sum("size").toDF("kind", "outside")
+    groups = connected_components(links.select("product_id", "partner")).toDF("kind", "group_id")
+    members = join_skewed(products, outside.join(groups, "kind"), ["kind"], "left").selectExpr(
+        "product_id",
+        "coalesce(group_id, kind) AS group_id",
+        "kind_size - 1 + coalesce(outside, 0) AS linked_products",
+    )
+    members = materialize(members.where("linked_products > 0"), "linked-products")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return join_skewed(members, sizes, ["group_id"]).join(link_counts, "product_id")
+    sized = join_skewed(members, sizes, ["group_id"])
+    return sized.select("product_id", "group_id", "group_size", "linked_products")

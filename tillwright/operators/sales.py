@@ -5,7 +5,8 @@ Revenue is the price of the lines of delivered orders, without freight. A *perso
 
 One order may hold a large share of the lines, and one account or person a large share of the
 orders. Lines are therefore totalled before they meet orders, and orders before they meet
-accounts. Each total shares its shuffle with the join that follows, so this costs no extra one.
+accounts. A total per order or account shares its shuffle with the join that follows. One that is
+split further, such as by category, costs a shuffle of its own.
 
 Where single rows have to meet a dimension, nothing is forced: every dimension but the calendar
 grows with the shop. Spark broadcasts one while its size is under the session's limit. Beyond that
