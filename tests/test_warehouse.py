@@ -1,5 +1,6 @@
 """Publishing tables together, and keeping scratch tables in the shared folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -78,6 +79,32 @@ def test_folding_and_compacting_change_no_row_and_forget_no_batch(spark, tmp_pat
     assert "Join" not in executed_plan(warehouse.read("latest"))
 
 
+def test_many_upserts_need_no_more_scans_or_joins_than_two(spark, warehouse, rows):
+    def operators() -> list[str]:
+        wanted = warehouse.read("t", matching=rows(("a", 0)).select("key"))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            return re.findall("FileScan|Join", executed_plan(wanted))
+
+    plans = {}
+    for number in range(33):
+        with warehouse.update() as update:
+            update.upsert("t", rows(("a", number)), ["key"])
+        if number in (2, 32):
+            plans[number] = operators()
+    assert plans[32] == plans[2]
+    assert_same_rows(warehouse.read("t"), [("a", 32)])
+
+
+def test_a_fold_leaves_earlier_folds_alone(spark, tmp_path, rows):
+    warehouse, files = Warehouse(spark, str(tmp_path), max_increments=1), []
+    for number in range(5):
+        with warehouse.update() as update:
+            update.upsert("t", rows(("a", number), (f"k{number}", 0)), ["key"])
+        files.append(set(warehouse.read("t").inputFiles()))
+    assert files[2] < files[4] and len(files[4]) == 3
+    assert_same_rows(warehouse.read("t"), [("a", 4), *((f"k{number}", 0) for number in range(5))])
+
+
 def test_a_table_keeps_the_keys_that_it_was_upserted_on(warehouse, rows):
     with pytest.raises(ValueError, match="on keys"), warehouse.update() as update:
         update.replace("t", rows(("a", 1)))

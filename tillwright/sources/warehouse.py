@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions.frames import union_labelled
 from tillwright.functions.joins import join_null_safe, rows_matching
 from tillwright.sources.files import Location, OwnFolder, Versions
 from tillwright.sources.tables import LazyTables, Tables
@@ -48,7 +47,7 @@ class StoredTable:
     """A table's entry in the manifest: the folder of its last full write, and those added since.
 
     With ``keys``, rows in later folders replace earlier rows of the same key. ``batches`` holds
-    the last number applied from each source.
+    the last number applied from each source. The first ``folds`` increments each stand for many.
     """
 
     schema: dict
@@ -57,10 +56,11 @@ class StoredTable:
     partition_by: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    folds: int = 0
 
 
 class Warehouse:
-    """A folder of named tables. More than ``max_increments`` of a table are folded into one."""
+    """A folder of named tables. More than ``max_increments`` new increments become one."""
 
     def __init__(self, spark: SparkSession, root: str, max_increments: int = 32):
         self.spark = spark
@@ -107,21 +107,26 @@ class Warehouse:
         return [f"{self.data}/{name}" for name in self.data.names() if name not in in_use]
 
     def scan(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of a manifest entry."""
+        """The rows of a manifest entry. The plan is the same however many increments it has."""
 
         def rows_in(*folders: str) -> DataFrame:
             reader = self.spark.read.schema(StructType.fromJson(table.schema))
             rows = reader.parquet(*(f"{self.data}/{folder}" for folder in folders))
+            # Increments hold their files directly, and their names end in something unique.
+            folder = F.regexp_extract("_metadata.file_path", r"-(\w+)/[^/]*$", 1)
+            order = F.lit([name.rpartition("-")[2] for name in folders])
+            rows = rows.withColumn("_write", F.array_position(order, folder))
             return rows if matching is None else rows_matching(rows, matching, matching.columns)
 
-        base = rows_in(table.base)
-        if not table.increments:
-            return base
-        added = rows_in(*table.increments)
-        if not table.keys:
-            return base.unionByName(added)
-        untouched = join_null_safe(base, added, table.keys, "left_anti")
-        return untouched.unionByName(_latest(list(map(rows_in, table.increments)), table.keys))
+        rows = rows_in(table.base)
+        if table.increments:
+            added = rows_in(*table.increments)
+            if table.keys:
+                rows = join_null_safe(rows, added.select(table.keys), table.keys, "left_anti")
+            if table.keys and len(table.increments) > 1:
+                added = _latest(added, table.keys)
+            rows = rows.unionByName(added)
+        return rows.drop("_write")
 
     def _current(self) -> tuple[int, dict[str, StoredTable]]:
         version = self._manifests.current()
@@ -141,13 +146,10 @@ class Warehouse:
             self._manifests.at(version + 1).create_text(json.dumps(manifest))
 
 
-def _latest(writes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """For each key, its row from the last of the writes that has one."""
-    if len(writes) == 1:
-        return writes[0]
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, its row from the last ``_write`` that has one."""
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_write")))
-    numbered = union_labelled(dict(enumerate(writes)), "_write").withColumn("_age", age)
-    return numbered.where("_age = 1").drop("_write", "_age")
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 class Update:
@@ -195,10 +197,12 @@ class Update:
             keys=list(keys),
             batches=old.batches | self._applied,
         )
-        if len(entry.increments) > self._warehouse.max_increments:
-            oldest, *newer = entry.increments
+        if len(entry.increments) - entry.folds > self._warehouse.max_increments:
+            # Earlier folds are left alone, so no row is rewritten twice before a compaction.
+            oldest, *newer = entry.increments[entry.folds :]
             folded = self._warehouse.scan(replace(entry, base=oldest, increments=newer))
-            entry = replace(entry, increments=[self._write(name, folded.hint("rebalance"))])
+            folds = [*entry.increments[: entry.folds], self._write(name, folded.hint("rebalance"))]
+            entry = replace(entry, increments=folds, folds=len(folds))
         return self._enter(name, entry)
 
     def compact(self, name: str) -> DataFrame:
