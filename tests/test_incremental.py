@@ -1,6 +1,6 @@
 """Merging changes gives what a rebuild gives, however the changes are cut into batches."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -8,7 +8,7 @@ import pytest
 from tests import shops
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 from tillwright.operators import dashboard, sales
-from tillwright.plans import incremental, load
+from tillwright.plans import incremental, load, order_history
 from tillwright.queries.inputs import open_star
 from tillwright.queries.jobs import FACT_ORDERS_UPSERT_SQL
 from tillwright.sources.raw import RAW_SCHEMAS, read_raw_table
@@ -53,6 +53,37 @@ def test_months_are_removed_added_and_otherwise_left_alone(merge, warehouse):
     assert rows_of(warehouse.read("dim_date").select("date"))[-1] == (date(2018, 4, 2),)
 
 
+def test_previous_revenue_does_not_depend_on_the_batches(merge, warehouse):
+    merge(*(shops.order(f"o{n}", f"c{n}", None) for n in (3, 6, 7)))
+    merge(shops.order("o2", "c2", "2018-02-15 10:00:00"))
+    merge(shops.order("o4", "c4", None))
+    report = warehouse.read(load.MONTHLY_REPORT).select("total_revenue", "previous_revenue")
+    assert_same_rows(report, [(Decimal(65), Decimal(90)), (Decimal(20), Decimal(110))])
+
+
+def test_a_late_update_takes_its_place_inside_a_stored_period(spark, tiny_shop, warehouse):
+    def at(minutes: int) -> datetime:
+        return datetime(2018, 4, 1) + timedelta(minutes=minutes)
+
+    first = [(1, 10, "canceled"), (2, 70, "canceled"), (4, 200, None), (5, 200, "shipped")]
+    late = [(3, 20, "on_hold"), (3, 20, "on_hold"), (6, 300, "shipped")]
+    order_history.start_history(warehouse, read_raw_table(spark, tiny_shop, "raw_orders"))
+    for batch in (first, late, first):
+        rows = [(n, at(time), *shops.order("o8", "c8", None, status=to)) for n, time, to in batch]
+        feed = spark.createDataFrame(rows, RAW_SCHEMAS["raw_order_updates"])
+        order_history.merge_into_history(warehouse, feed)
+    history = warehouse.read(order_history.ORDER_HISTORY)
+    expected = [
+        ("o8", 1, "canceled", None, None, at(20), False),
+        ("o8", 2, "on_hold", 3, at(20), at(70), False),
+        ("o8", 3, "canceled", 2, at(70), at(200), False),
+        ("o8", 4, None, 4, at(200), at(200), False),
+        ("o8", 5, "shipped", 5, at(200), None, True),
+        ("o9", 1, "delivered", None, None, None, True),
+    ]
+    assert_same_rows(history.where("order_id >= 'o8'"), expected)
+
+
 def test_a_stop_during_a_merge_leaves_every_table_as_it_was(merge, warehouse, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -16,6 +16,7 @@ from tillwright.plans.load import (
     CUSTOMER_EXTRACT,
     MONTHLY_REPORT,
     ORDER_MONTH,
+    STARTING_REVENUE,
     read_star,
     with_order_month,
 )
@@ -73,12 +74,13 @@ def _restated_months(stored: Tables, changes: DataFrame) -> DataFrame:
     touched = changes.select(F.explode(dates).alias("date")).select(month_start("date")).dropna()
     months = [month for (month,) in touched.distinct().collect()]
 
-    report = stored[MONTHLY_REPORT].withColumn("previous_revenue", F.col("total_revenue"))
+    report = stored[MONTHLY_REPORT]
     if not months:
         return report
     orders = stored["fact_orders"].where(F.col(ORDER_MONTH).isin(months))
+    starting = stored.get(STARTING_REVENUE, report)
     redone = revenue.monthly_revenue(sales.narrowed_to(stored, orders)).join(
-        report.select("year", "month", "previous_revenue"), ["year", "month"], "left"
+        starting.select("year", "month", "previous_revenue"), ["year", "month"], "left"
     )
     return report.where(~F.make_date("year", "month", F.lit(1)).isin(months)).unionByName(redone)
 
@@ -108,11 +110,13 @@ def merge_order_updates(warehouse: Warehouse, updates: DataFrame) -> None:
 def store_monthly_revenue(warehouse: Warehouse) -> None:
     """Store the monthly report of the stored star, for :func:`merge_order_updates` to restate.
 
-    ``previous_revenue`` will hold each month's revenue before the latest restatement.
+    ``previous_revenue`` keeps each month's revenue as of now, until the report is stored again.
     """
     report = revenue.monthly_revenue(read_star(warehouse))
     with warehouse.update() as update:
-        update.replace(MONTHLY_REPORT, report.selectExpr("*", "total_revenue AS previous_revenue"))
+        report = report.selectExpr("*", "total_revenue AS previous_revenue")
+        written = update.replace(MONTHLY_REPORT, report)
+        update.replace(STARTING_REVENUE, written.select("year", "month", "previous_revenue"))
 
 
 def combined_with_stored(

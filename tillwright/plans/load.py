@@ -30,6 +30,9 @@ QUARANTINES = {fact: f"quarantined_{fact}" for fact in FOREIGN_KEYS}
 MONTHLY_REPORT = "monthly_revenue"
 CUSTOMER_EXTRACT = "customer_summary"
 
+# Each month's revenue as it was when the monthly report was stored.
+STARTING_REVENUE = "monthly_revenue_as_stored"
+
 _ENTITY_DIMENSIONS = ("dim_customers", "dim_products", "dim_sellers")
 
 
@@ -79,7 +82,7 @@ def stage_tables(update: Update, star: Tables, names: Iterable[str]) -> dict[str
             return update.replace(name, with_order_month(star[name]), partition_by=[ORDER_MONTH])
         return update.replace(name, star[name])
 
-    update.forget(*QUARANTINES.values(), MONTHLY_REPORT, CUSTOMER_EXTRACT)
+    update.forget(*QUARANTINES.values(), MONTHLY_REPORT, STARTING_REVENUE, CUSTOMER_EXTRACT)
     return for_each(update.spark, names, stage)
 
 
