@@ -7,6 +7,8 @@ import pytest
 from tests import shops
 from tests.support import read_export, rows_of
 from tillwright import cli
+from tillwright.plans import review_intake
+from tillwright.sources.raw import RAW_COLUMNS
 
 
 def run(command: str, **options: object) -> None:
@@ -95,6 +97,64 @@ def test_the_audit_takes_in_further_files(spark, raw_dir, tmp_path):
     assert list(coupons.values()) == ["coupons", "2", "2", "2", "50.00", "1"]
 
 
+def test_the_audit_sees_every_column_and_value(spark, raw_dir, tmp_path):
+    header = "order_id,payment_sequential,payment_type,payment_installments,payment_value,note"
+    payments = f"{header}\no1,1,card,1,abc,x\no1,1,card,1,def,x\n"
+    (tmp_path / "raw" / "raw_payments.csv").write_text(payments)
+    run("audit", raw=raw_dir, output=tmp_path)
+    audits = [list(record.values()) for record in read_export(tmp_path / "audit_raw")]
+    assert ["raw_payments", "2", "6", "0", "0.00", "0"] in audits
+
+
+def test_large_totals_are_exported_without_an_exponent(spark, tmp_path):
+    tables = shops.TINY_TABLES | {"raw_order_items": [shops.line("o1", "p1", "43210987.11")]}
+    raw_dir = shops.write_parquet(tables, tmp_path / "raw")
+    run("query", name="executive_kpis", raw=raw_dir, output=tmp_path)
+    assert read_export(tmp_path / "executive_kpis")[0]["total_revenue"] == "43210987.11"
+
+
+def test_an_intake_stores_sound_files_once_and_lists_the_others(warehouse, tmp_path):
+    # Made-up reviews, some of them deliberately broken.
+    header = ",".join(RAW_COLUMNS["raw_reviews"])
+    files = {
+        "sound a+b": f'{header},more\r\nr,o,one,NA,"a\r\nb",,,x\nr,o,one,,"a\r\nb",,,x\r\n',
+        "bare": f"{header}\n",
+        "wide": f"{header}\nr,o,5,,,,\nr,o,5,,,,,x\n",
+        "cut": f'{header}\nr,o,5,,,,\nr,o,5,,"never\nclosed',
+        "other": "a,b\n1,2\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / f"{name}.csv").write_bytes(text.encode())
+    for _ in range(2):
+        run("intake", input=tmp_path / "in", warehouse=warehouse.root)
+    refusals = [("cut", "open_quote"), ("other", "missing_column"), ("wide", "surplus_field")]
+    expected = [
+        ("sound a+b", "loaded", 8, 6, 1, 2, 0, 12),
+        ("bare", "loaded", 7, 0, 0, 0, 0, 0),
+        *((*refusal, None, None, None, 0, 0, 0) for refusal in refusals),
+    ]
+    assert rows_of(review_intake.intake_report(warehouse)) == rows_of(expected)
+    assert rows_of(warehouse.read(review_intake.REFUSED_FILES).drop("file")) == refusals
+
+
+def test_reviews_offers_forecasts_and_history(spark, tiny_shop, raw_dir, warehouse, tmp_path):
+    exported = {"warehouse": warehouse.root, "output": tmp_path}
+    run("load", raw=tiny_shop, warehouse=warehouse.root)
+    run("review-reports", reviews=f"{raw_dir}/raw_reviews.csv", **exported)
+    first, *_ = rows_of(record.values() for record in read_export(tmp_path / "reviewed_purchases"))
+    assert first == ("r1", "o1", "5", "o1", "N/A", "", "50.00", '["Toys","Trail Running"]')
+    run("offers", **exported)
+    offers = rows_of(record.values() for record in read_export(tmp_path / "win_back_offers"))
+    assert offers == [("u3", "1", "p2", "1", "p1"), ("u4", "1", "p1", "1", "p2")]
+    run("forecast", model=tmp_path / "model", cutoff="2018-01-31", **exported)
+    (check,) = read_export(tmp_path / "customer_value_check")
+    assert (check["buyers"], check["actual_revenue"]) == ("2", "40.00")
+    shops.deliver(tmp_path / "feed", "raw_order_updates", [(1, datetime(2018, 4, 1), "o8")])
+    run("history", warehouse=warehouse.root, feed=tmp_path / "feed", raw=tiny_shop)
+    assert warehouse.read("order_history").count() == 10
+
+
 def test_a_query_runs_on_csv_and_on_parquet(spark, raw_dir, tiny_shop, tmp_path, capsys):
     run("query", name="customer_retention", raw=raw_dir)
     assert "One-time buyer" in capsys.readouterr().out

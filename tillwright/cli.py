@@ -9,12 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.operators import sales
 from tillwright.operators.star import fact_orders
-from tillwright.plans import churn, exports, incremental, intake, load, refresh
+from tillwright.plans import (
+    churn,
+    exports,
+    incremental,
+    intake,
+    load,
+    marketing,
+    order_history,
+    refresh,
+    review_intake,
+)
 from tillwright.queries.catalogue import QUERIES
 from tillwright.session import build_session
 from tillwright.sources.csv_files import export_csv
 from tillwright.sources.models import load_model
-from tillwright.sources.raw import RAW_SCHEMAS, read_reviews
+from tillwright.sources.raw import RAW_SCHEMAS, read_raw_table, read_reviews
 from tillwright.sources.tables import Tables, replacing
 from tillwright.sources.warehouse import Warehouse
 from tillwright.streaming import lines, orders, reviews
@@ -40,10 +50,10 @@ _OPTIONS = {
     "raw": {"help": "folder of raw exports, as CSV or Parquet"},
     "warehouse": {"help": "warehouse folder"},
     "output": {"help": "folder for CSV exports"},
-    "model": {"help": "folder of the saved churn model"},
+    "model": {"help": "folder of the saved model"},
     "reviews": {"help": "export of reviews, as CSV or Parquet"},
     "feed": {"help": "folder of Parquet files with new raw rows"},
-    "sql-dir": {"help": "folder of SQL reports with a reports.json (default: the standard four)"},
+    "sql-dir": {"help": "folder of SQL reports with a reports.json (default: the bundled ones)"},
     "sql-file": {"help": "file with one Spark SQL query"},
     "file": _repeatable("TABLE=NAME", "read a table from a file of another name"),
     "conf": _repeatable("KEY=VALUE", "a Spark setting"),
@@ -55,6 +65,11 @@ _OPTIONS = {
     "run-id": {"help": "names this refresh; give the same id again to resume it"},
     "until": {"choices": refresh.STAGES, "default": refresh.STAGES[-1], "help": "the last stage"},
     "after": {"type": date.fromisoformat, "help": "score people who first bought after this date"},
+    "cutoff": {
+        "type": date.fromisoformat,
+        "help": "forecast from this date (default: 180 days before the last purchase)",
+    },
+    "input": {"help": "folder of CSV exports of reviews"},
     "batch": {"help": "names this batch, so that it is merged only once"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -103,6 +118,32 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return exports.run_reports(spark, args.warehouse, args.output, args.sql_dir)
 
 
+@_command("review-reports", "warehouse", "reviews", "output", optional=["sql-dir"])
+def _review_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store reviews beside the star, and export each with what was bought, or your own reports."""
+    exports.store_reviews(spark, args.reviews, args.warehouse)
+    sql_dir = args.sql_dir or exports.Bundled.REVIEWS
+    return exports.run_reports(spark, args.warehouse, args.output, sql_dir)
+
+
+@_command("intake", "input", "warehouse")
+def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Audit and store each sound CSV file of reviews in a folder, and refuse each broken one."""
+    return review_intake.run_review_intake(spark, args.input, args.warehouse)
+
+
+@_command("forecast", "warehouse", "model", "output", optional=["cutoff"])
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast each buyer's chance of returning and their spend in the next 180 days."""
+    return marketing.run_value_forecast(spark, args.warehouse, args.model, args.output, args.cutoff)
+
+
+@_command("offers", "warehouse", "output")
+def _offers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export three product offers for every one-time buyer."""
+    return marketing.run_win_back_offers(spark, args.warehouse, args.output)
+
+
 @_command("extracts", "warehouse", "output")
 def _extracts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the order, category and customer tables for the dashboard."""
@@ -173,6 +214,17 @@ def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     incremental.merge_order_updates(Warehouse(spark, args.warehouse), updates)
 
 
+@_command("history", "warehouse", "feed", optional=["raw"])
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge order updates into the history of statuses; with --raw, start it anew first."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.raw:
+        order_history.start_history(warehouse, read_raw_table(spark, args.raw, "raw_orders"))
+    updates = spark.read.schema(RAW_SCHEMAS["raw_order_updates"]).parquet(args.feed)
+    order_history.merge_into_history(warehouse, updates)
+    return warehouse.read(order_history.ORDER_HISTORY)
+
+
 @_command("merge-customers", "warehouse", "feed", "batch")
 def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add raw orders that it has not counted yet to the stored customer extract."""

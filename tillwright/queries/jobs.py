@@ -12,8 +12,8 @@ from tillwright.functions.frames import decimals_as_doubles
 from tillwright.operators import sales
 from tillwright.operators.audit import table_row_counts
 from tillwright.operators.star import STAR_COLUMNS
-from tillwright.plans import churn, exports, incremental, load
-from tillwright.queries import dashboard, products, retention, revenue, segments
+from tillwright.plans import churn, exports, incremental, load, marketing, order_history
+from tillwright.queries import churn_data, dashboard, products, retention, revenue, segments
 from tillwright.queries.inputs import open_reviews, open_star, stored_features
 from tillwright.queries.modelling import FACT_ORDERS_SQL, WITH_STAR
 from tillwright.sources.raw import read_raw_table
@@ -43,6 +43,11 @@ def _output_folder(spark: SparkSession) -> str:
     return str(scratch_folder(spark, "exports"))
 
 
+def _first_week_and_rest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    in_first_week = F.col("updated_at") < feed.agg(F.date_add(F.min("updated_at"), 7)).scalar()
+    return feed.where(in_first_week), feed.where(~in_first_week)
+
+
 def _has_parent(column: str, parent: str) -> str:
     return f"({column} IS NULL OR {column} IN (SELECT {column} FROM {parent}))"
 
@@ -200,8 +205,7 @@ def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the stored order fact: its first week, then all that follows."""
     warehouse = _warehouse_of_facts(spark, data_dir, "fact_orders")
     feed = read_raw_table(spark, data_dir, "raw_order_updates")
-    in_first_week = F.col("updated_at") < feed.agg(F.date_add(F.min("updated_at"), 7)).scalar()
-    for batch in (feed.where(in_first_week), feed.where(~in_first_week)):
+    for batch in _first_week_and_rest(feed):
         incremental.merge_order_updates(warehouse, batch)
     return incremental.tracked_orders(warehouse).drop("updated_at")
 
@@ -255,3 +259,68 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, days: int = 180) ->
     cutoff = sales.days_before_latest(features, days)
     churn.train_on_earlier_buyers(features, cutoff, model_dir)
     return churn.score_new_buyers(features, cutoff, model_dir, _output_folder(spark))
+
+
+def customer_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each buyer's return and spend in the last 180 days from the orders before them."""
+    warehouse_dir, model_dir = _loaded_warehouse(spark, data_dir), scratch_folder(spark, "model")
+    return decimals_as_doubles(
+        marketing.run_value_forecast(spark, warehouse_dir, str(model_dir), _output_folder(spark))
+    )
+
+
+WIN_BACK_OFFERS_JOB_SQL = f"""
+{WITH_STAR},
+held AS (SELECT DISTINCT order_id, product_id FROM sold SEMI JOIN dim_products USING (product_id)),
+affinity AS (
+    SELECT one.product_id, other.product_id AS partner, count(*) AS shared_orders
+    FROM held one JOIN held other USING (order_id)
+    GROUP BY ALL
+),
+candidates AS (
+    SELECT DISTINCT ON (unique_customer_id, partner)
+           unique_customer_id, partner, shared_orders, product_id AS because_of
+    FROM ({churn_data.FIRST_ORDERS_SQL}) JOIN held USING (order_id) JOIN affinity USING (product_id)
+    ANTI JOIN (SELECT order_id, product_id AS partner FROM held) USING (order_id, partner)
+    WHERE churned = 1
+    ORDER BY shared_orders DESC, because_of
+)
+SELECT unique_customer_id, (row_number() OVER best)::INT AS "position", partner AS product_id,
+       shared_orders, because_of
+FROM candidates
+WINDOW best AS (PARTITION BY unique_customer_id ORDER BY shared_orders DESC, partner)
+QUALIFY "position" <= 3
+"""
+
+
+def win_back_offers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export three products for each one-time buyer, from what others bought with theirs."""
+    warehouse_dir = _loaded_warehouse(spark, data_dir)
+    return marketing.run_win_back_offers(spark, warehouse_dir, _output_folder(spark))
+
+
+ORDER_HISTORY_JOB_SQL = """
+WITH versions AS (
+    SELECT order_id, order_status, update_id, updated_at FROM raw_order_updates
+    UNION SELECT order_id, order_status, NULL, NULL FROM raw_orders
+),
+changes AS (
+    FROM versions
+    WINDOW life AS (PARTITION BY order_id ORDER BY updated_at NULLS FIRST, update_id)
+    QUALIFY row_number() OVER life = 1 OR order_status IS DISTINCT FROM lag(order_status) OVER life
+)
+SELECT order_id, (row_number() OVER life)::INT AS period_number, order_status, update_id,
+       updated_at AS valid_from, lead(updated_at) OVER life AS valid_to,
+       valid_to IS NULL AS is_current
+FROM changes
+WINDOW life AS (PARTITION BY order_id ORDER BY updated_at NULLS FIRST, update_id)
+"""
+
+
+def order_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every status that each order has had. The feed's first week is merged last, as if late."""
+    warehouse, feed = _new_warehouse(spark), read_raw_table(spark, data_dir, "raw_order_updates")
+    order_history.start_history(warehouse, read_raw_table(spark, data_dir, "raw_orders"))
+    for batch in reversed(_first_week_and_rest(feed)):
+        order_history.merge_into_history(warehouse, batch)
+    return warehouse.read(order_history.ORDER_HISTORY)
