@@ -41,22 +41,38 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _beside_equal(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Sort the values, and keep those that have the ``key`` of a neighbour."""
+
+    def kept(ordered: Column) -> Column:
+        def repeats(value: Column, index: Column) -> Column:
+            before, after = (key(F.get(ordered, index + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
+
+        return F.filter(ordered, repeats)
+
+    return _bound(F.sort_array(values), kept)
+
+
 def _repeated_starts(words: Column) -> Column:
-    """In ascending order, the first words of the three-word windows that occur more than once."""
+    """In ascending order, the first words of the three-word windows that occur more than once.
+
+    Numbers sort much faster than texts, so only windows whose hashes repeat are compared as text.
+    """
 
-    def window(start: Column) -> Column:
-        gram = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        # The hash spares the sort most comparisons of text.
-        return F.struct(F.hash(gram).alias("hash"), gram.alias("gram"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    def beside_equal(windows: Column) -> Column:
-        def repeats(this: Column, index: Column) -> Column:
-            return this.gram.isin(F.get(windows, index - 1).gram, F.get(windows, index + 1).gram)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(windows, repeats).start)
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    return _bound(F.sort_array(F.transform(starts, window)), beside_equal)
+    windows = F.transform(F.slice(words, 1, F.size(words) - 2), lambda _, start: hashed(start))
+    likely = _beside_equal(windows, lambda packed: F.shiftright(packed, 32))
+    return F.sort_array(_beside_equal(F.transform(likely, spelled), lambda one: one.text).start)
 
 
 def _repeat_words(words: Column) -> Column:
