@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import SYLLABLES, by_id, documents, edited, prose, words_of
+from tillwright.llm.__main__ import main
 from tillwright.llm.support.steps import stored
 
 
@@ -43,3 +44,8 @@ def test_planted_faults_go_at_their_stages_and_clean_documents_stay(spark, tmp_p
     assert sum(row.tokens_taken for row in mixture) == len(words_of(" ".join(texts.values())))
     for row in mixture:
         assert words_of(row.text) == words_of(texts[row.doc_id])[: row.tokens_taken]
+
+
+def test_the_command_line_writes_a_query(spark, corpus_dir, sample_texts, tmp_path):
+    main(["quality_verdicts", "--tables", corpus_dir, "--output", f"{tmp_path}/verdicts"])
+    assert by_id(spark.read.parquet(f"{tmp_path}/verdicts")).keys() == sample_texts.keys()
