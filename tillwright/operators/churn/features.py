@@ -43,8 +43,10 @@ def first_orders(star: Tables, *keep: str) -> DataFrame:
     earliest = F.struct(
         F.isnull("purchase_timestamp").alias("undated"), "purchase_timestamp", "order_id", *keep
     )
-    orders = sales.delivered_orders(star).withColumns({"first": earliest, "total_orders": F.lit(1)})
-    people = sales.roll_up_by_customer(orders, star, {"first": F.min, "total_orders": F.sum})
+    # Most accounts have one order, so a minimum per account would save nothing before this join.
+    people = sales.with_customer(sales.delivered_orders(star), star).groupBy(PERSON).agg(
+        F.min(earliest).alias("first"), F.count("*").alias("total_orders")
+    )
     return people.select(
         PERSON,
         "first.order_id",

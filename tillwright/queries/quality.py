@@ -18,7 +18,11 @@ from tillwright.sources.raw import (
     load_whole_tables,
     read_raw_table,
 )
-from tillwright.sources.tables import replacing
+from tillwright.sources.tables import Tables, open_together, replacing
+
+
+def _whole_tables(spark: SparkSession, data_dir: str) -> Tables:
+    return open_together(spark, load_whole_tables(spark, data_dir))
 
 
 def _stacked(statements: Iterable[str]) -> str:
@@ -49,7 +53,7 @@ AUDIT_TABLES_SQL = _stacked(map(_table_audit, EXPORTED_TABLES))
 
 def audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, missing cells and repeated rows of each raw table."""
-    return decimals_as_doubles(audit.audit_tables(load_whole_tables(spark, data_dir)))
+    return decimals_as_doubles(audit.audit_tables(_whole_tables(spark, data_dir)))
 
 
 NULL_PROFILE_SQL = f"SELECT * EXCLUDE (duplicates) FROM ({AUDIT_TABLES_SQL})"
@@ -57,7 +61,7 @@ NULL_PROFILE_SQL = f"SELECT * EXCLUDE (duplicates) FROM ({AUDIT_TABLES_SQL})"
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and missing cells of each raw table: the part of the audit without a shuffle."""
-    raw = load_whole_tables(spark, data_dir)
+    raw = _whole_tables(spark, data_dir)
     profiles = {name: audit.null_profile(table) for name, table in raw.items()}
     return decimals_as_doubles(union_labelled(profiles, "table"))
 
@@ -67,7 +71,7 @@ DUPLICATE_COUNT_SQL = f'SELECT "table", duplicates FROM ({AUDIT_TABLES_SQL})'
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table repeat an earlier row."""
-    raw = load_whole_tables(spark, data_dir)
+    raw = _whole_tables(spark, data_dir)
     return union_labelled({name: audit.duplicate_count(raw[name]) for name in raw}, "table")
 
 
@@ -101,7 +105,7 @@ COLUMN_NULL_PROFILE_SQL = _stacked(
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing cells in every column of the raw tables."""
-    return decimals_as_doubles(audit.column_null_profile(load_whole_tables(spark, data_dir)))
+    return decimals_as_doubles(audit.column_null_profile(_whole_tables(spark, data_dir)))
 
 
 TABLE_ROW_COUNTS_SQL = WITH_STAR + _stacked(

@@ -40,7 +40,7 @@ def replacing(tables: Tables, **replacements: DataFrame) -> Tables:
 
 
 def open_together(spark: SparkSession, tables: Tables, names: Iterable[str] = ()) -> Tables:
-    """Open the named tables, or all, side by side: it takes a job to read a CSV header."""
+    """Open the named tables, or all, side by side: it takes a job to learn the columns."""
     return for_each(spark, names or tables, lambda name: tables[name])
 
 
