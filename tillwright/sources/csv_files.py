@@ -1,7 +1,7 @@
 """Headered UTF-8 CSV in and out, without splitting, losing or altering a record."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import count
 from uuid import uuid4
 
@@ -49,6 +49,10 @@ def unique_names(names: Sequence[str]) -> list[str]:
     return list(unique.values())
 
 
+def _text_schema(names: Iterable[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
 def is_missing(text: Column) -> Column:
     return text.isin(*MISSING_VALUE_TEXTS)
 
@@ -88,7 +92,7 @@ def read_csv_table(
     headers = sorted(header or [] for (header,) in files.headers.drop("file").distinct().collect())
     if schema is None:
         names = dict.fromkeys(name for header in headers for name in unique_names(header))
-        schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        schema = _text_schema(names)
     declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = F.col("header")
     for header in headers or [[]]:
@@ -184,7 +188,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType | None = No
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
     if schema is None:
         return reader.csv(str(path))
-    texts = reader.csv(str(path), ", ".join(f"`{place}` string" for place in range(len(schema))))
+    texts = _by_position(reader.csv(str(path), _text_schema(schema.names)))
     cells = (texts[place].try_cast(field.dataType) for place, field in enumerate(schema))
     return texts.select(*cells).toDF(*schema.names)
 

@@ -77,7 +77,7 @@ def _splits(lines: DataFrame) -> DataFrame:
         *("file", "split", "shift", "turns"),
         (F.sum("turns").over(so_far) - F.col("turns")).alias("turns_before"),
         F.min(line).over(whole_file).alias("header_line"),
-        F.ltrim(F.min_by("text", line).over(whole_file), F.lit("﻿")).alias("text"),
+        F.ltrim(F.min_by("text", line).over(whole_file), F.lit("\ufeff")).alias("text"),
     )
     return _with_fields(splits).drop("text").withColumnRenamed("fields", "header")
 
@@ -90,7 +90,7 @@ def _joined_up(lines: DataFrame) -> DataFrame:
     members = materialize(spans.select("file", "pair", F.explode("all").alias("line")), "csv-spans")
     marked = lines.join(members, ["file", "line"], "left")
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text"))).text, "\n")
-    merged = marked.where("pair IS NOT NULL").groupBy("file", "header", "header_line", "pair")
+    merged = marked.where("pair IS NOT NULL").groupBy("file", "width", "header_line", "pair")
     merged = merged.agg(F.min("line").alias("line"), text.alias("text"))
     return marked.where("pair IS NULL").select(merged.columns).unionByName(merged)
 
@@ -107,13 +107,14 @@ class CsvRecords:
     def __init__(self, spark: SparkSession, path: str):
         lines = materialize(_lines(spark, str(path)), "csv-lines")
         splits = materialize(_splits(lines), "csv-splits")
-        lines = join_skewed(lines, splits, ["file", "split"])
+        widths = splits.withColumn("width", F.array_size("header")).drop("header")
+        lines = join_skewed(lines, widths, ["file", "split"])
         lines = lines.withColumn("line", F.col("id") + F.col("shift"))
         whole = lines if splits.where("turns > 0").isEmpty() else _joined_up(lines)
-        fields, width = F.col("fields"), F.size("header")
+        fields, width = F.col("fields"), F.col("width")
         fault = (
             F.when(fields.isNull() & F.col("text").rlike(_ENDS_IN_QUOTES), "open_quote")
-            .when(fields.isNull() | F.isnull("header"), "bad_quoting")
+            .when(fields.isNull() | width.isNull(), "bad_quoting")
             .when(F.size(fields) > width, "surplus_field")
             .when(F.size(fields) < width, "missing_field")
         )
