@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, documents, edited, prose, words_of
 from tillwright.llm import queries
-from tillwright.llm.alignment import banded_distance
+from tillwright.llm.alignment import Sequences, banded_distances
 from tillwright.llm.near_dedup import OrderMinHash, drop_near_duplicates, near_duplicate_classes
 
 
@@ -42,16 +42,22 @@ def classes_of(frame) -> dict[int, int]:
     return {doc_id: row.class_id for doc_id, row in by_id(frame).items()}
 
 
-sequences = st.lists(st.integers(0, 2), max_size=14)
+def packed(sequences: list[list[int]]) -> Sequences:
+    symbols = np.array([symbol for sequence in sequences for symbol in sequence], np.int64)
+    return Sequences(symbols, np.cumsum([0, *map(len, sequences)]))
+
+
+short = st.lists(st.integers(0, 2), max_size=14)
 
 
 @settings(max_examples=1000, deadline=None)
-@given(sequences, sequences, st.integers(0, 15), st.sampled_from([0, 300]))
-def test_the_band_finds_the_true_distance(left, right, limit, shared):
-    left, right = (side[:3] + [0] * shared + side[3:] for side in (left, right))
-    distance = edit_distance(left, right)
-    found = banded_distance(np.array(left), np.array(right), limit)
-    assert found == (distance if distance <= limit else None)
+@given(st.lists(st.tuples(short, short, st.integers(0, 15)), max_size=4), st.sampled_from([0, 99]))
+def test_the_band_finds_the_true_distances(cases, shared):
+    lefts, rights = ([one[at][:3] + [0] * shared + one[at][3:] for one in cases] for at in (0, 1))
+    limits = np.array([limit for *_, limit in cases])
+    distances = np.array([*map(edit_distance, lefts, rights)])
+    found = banded_distances(packed(lefts), packed(rights), limits)
+    assert found.tolist() == np.where(distances <= limits, distances, -1).tolist()
 
 
 def test_copies_chains_and_lookalikes(spark):

@@ -1,55 +1,76 @@
-"""Edit distance inside a band of diagonals.
+"""Edit distances inside a band of diagonals, for many pairs of sequences at once.
 
 See Ukkonen, "Algorithms for Approximate String Matching" (1985).
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-# The most symbols that one vectorised comparison looks at.
-_MOST_CELLS = 1 << 20
+# The most symbols that one vectorised comparison looks ahead at.
+_MOST_CELLS = 1 << 18
+
+_UNREACHED = -(1 << 40)
+
+
+class Sequences(NamedTuple):
+    """Sequence ``i`` is ``symbols[bounds[i] : bounds[i + 1]]``."""
+
+    symbols: np.ndarray
+    bounds: np.ndarray
 
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self.bounds)
 
-def banded_distance(left: np.ndarray, right: np.ndarray, limit: int) -> int | None:
-    """The edit distance of two sequences, or None if it is above ``limit``.
 
-    After ``d`` edits an alignment lies within ``d`` diagonals of the main one, and it must stay
-    within ``limit - d`` of the diagonal on which both sequences end. Only that band is explored,
-    and only the furthest row that each of its diagonals has reached is remembered.
+def banded_distances(left: Sequences, right: Sequences, limits: np.ndarray) -> np.ndarray:
+    """The edit distance of each pair of sequences, or -1 if it is above the pair's limit.
+
+    After ``d`` edits an alignment lies within ``d`` diagonals of the main one. The band therefore
+    starts as that one diagonal and widens with each edit, and only the furthest row that each of
+    its diagonals has reached is remembered. A pair leaves as soon as it is decided.
     """
-    goal = len(right) - len(left)
-    if abs(goal) > limit:
-        return None
-    if not len(left) or not len(right):
-        return abs(goal)
-    diagonals = np.arange(-limit - 1, limit + 2)
-    last_rows = np.minimum(len(left), len(right) - diagonals)
-    middle = limit + 1
-    reached = np.full(len(diagonals), -2 * middle)
-    reached[middle] = -1
-    for edits in range(limit + 1):
-        low = middle + max(-edits, -len(left), goal - (limit - edits))
-        high = middle + min(edits, len(right), goal + (limit - edits)) + 1
-        replaced_or_deleted = np.maximum(reached[low:high], reached[low + 1 : high + 1]) + 1
-        rows = np.maximum(replaced_or_deleted, reached[low - 1 : high - 1])
-        reached[low:high] = _slid(left, right, rows, diagonals[low:high], last_rows[low:high])
-        if reached[middle + goal] == len(left):
-            return edits
-    return None
-
-
-def _slid(
-    left: np.ndarray, right: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, last: np.ndarray
+    distances = np.full(len(limits), -1)
+    heights, widths = left.lengths, right.lengths
+    goals = widths - heights
+    pairs = np.flatnonzero(abs(goals) <= limits)
+    rows, edits = np.zeros((len(pairs), 1), np.int64), 0
+    while len(pairs):
+        diagonals = np.arange(-edits, edits + 1)
+        last_rows = np.minimum(heights[pairs, None], widths[pairs, None] - diagonals)
+        rows = np.minimum(rows, last_rows)
+        starts = left.bounds[pairs, None] + rows, right.bounds[pairs, None] + rows + diagonals
+        rows += _matching(left.symbols, right.symbols, *starts, last_rows - rows)
+        at_goal = rows[np.arange(len(pairs)), (goals[pairs] + edits).clip(0, 2 * edits)]
+        arrived = (abs(goals[pairs]) <= edits) & (at_goal == heights[pairs])
+        distances[pairs[arrived]] = edits
+        going_on = ~arrived & (limits[pairs] > edits)
+        pairs, edits = pairs[going_on], edits + 1
+        band = np.full((len(pairs), 2 * edits + 3), _UNREACHED)
+        band[:, 2:-2] = rows[going_on]
+        rows = np.maximum(np.maximum(band[:, 1:-1], band[:, 2:]) + 1, band[:, :-2])
+    return distances
+
+
+def _matching(
+    left: np.ndarray, right: np.ndarray, at_left: np.ndarray, at_right: np.ndarray, most: np.ndarray
 ) -> np.ndarray:
-    """Move down each diagonal while the symbols match, in ever longer steps."""
-    equal = left.take(rows, mode="clip") == right.take(rows + diagonals, mode="clip")
-    moving, step = np.flatnonzero(equal & (rows < last)), 128
+    """How many symbols, up to ``most``, are equal from each pair of positions on."""
+
+    def equal(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        return left.take(lefts, mode="clip") == right.take(rights, mode="clip")
+
+    at_left, at_right, room = at_left.ravel(), at_right.ravel(), most.ravel()
+    matched = np.zeros(len(room), np.int64)
+    moving, step = np.flatnonzero(room), 8
+    moving = moving[equal(at_left[moving], at_right[moving])]
     while len(moving):
         step = max(1, min(step, _MOST_CELLS // len(moving)))
-        ahead = rows[moving, None] + np.arange(step + 1)
-        across = ahead + diagonals[moving, None]
-        equal = left.take(ahead, mode="clip") == right.take(across, mode="clip")
-        equal[:, step] = False
-        matched = equal.argmin(axis=1)
-        rows[moving] += matched
-        moving, step = moving[(matched == step) & (rows[moving] < last[moving])], 8 * step
-    return np.minimum(rows, last)
+        ahead = matched[moving, None] + np.arange(step + 1)
+        same = equal(at_left[moving, None] + ahead, at_right[moving, None] + ahead)
+        same[:, step] = False
+        gained = same.argmin(axis=1)
+        matched[moving] += gained
+        moving, step = moving[(gained == step) & (matched[moving] < room[moving])], 4 * step
+    return np.minimum(matched, room).reshape(most.shape)

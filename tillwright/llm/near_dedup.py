@@ -9,8 +9,8 @@ Texts that share a sketch form a bucket. They are linked if an alignment of thei
 and a class is a connected component of the links. Only pairs that could still change a class are
 aligned:
 
-1. Each text is aligned with the one that leads most of its buckets. That settles a group of
-   copies with one alignment per member.
+1. Each text is aligned with the few that lead most of its buckets. That settles a group of copies
+   with a few alignments per member.
 2. A crowded bucket, which a common passage causes, is split by its members' further sketches.
 3. In each bucket that still spans several classes, the leading texts are aligned with the members
    of other classes and then leave it. This repeats until no such bucket is left.
@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.joins import join_skewed, rows_matching
-from tillwright.llm.alignment import banded_distance
+from tillwright.llm.alignment import Sequences, banded_distances
 from tillwright.llm.support.arrays import bounds_of, changes, mix, spread, window_hashes
 from tillwright.llm.support.columns import Carried, text_digest
-from tillwright.llm.support.parcels import Batches
+from tillwright.llm.support.parcels import RECORDS_PER_SHARD, Batches
 from tillwright.llm.support.steps import Steps, stored
 from tillwright.llm.support.texts import Texts, binary_array, bytes_of, regrouped
 from tillwright.operators.components import connected_components
+from tillwright.sources.scratch import materialized
 
 # Words are counted in this many hash bins, up to 255 each, to rule out pairs without their texts.
 _BINS = 256
@@ -39,6 +40,11 @@ _BINS = 256
 # The most hash values that are held at once while a text is sketched.
 _MOST_CELLS = 1 << 18
 
+# Trying a few leaders at first, instead of one, joins up a large group of copies in one pass.
+_FIRST_TRIES = 3
+
+_PAIRS = "left long, right long"
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -141,22 +147,51 @@ def _may_be_similar(method: OrderMinHash, batches: Batches) -> Batches:
         yield pairs.select(["left", "right"]).filter(possible)
 
 
-def _word_sequences(column: pa.ChunkedArray) -> list[np.ndarray]:
-    sequences = []
+def _word_sequences(column: pa.ChunkedArray) -> Sequences:
+    hashes, counts = [], []
     for _, texts in Texts.of(column).pieces():
         words = texts.words()
-        sequences += np.split(texts.lower_cased().hashes(words), words.bounds[1:-1])
-    return sequences
+        hashes.append(texts.lower_cased().hashes(words))
+        counts.append(words.counts)
+    return Sequences(np.concatenate(hashes), bounds_of(np.concatenate(counts)))
 
 
 def _aligned(method: OrderMinHash, batches: Batches) -> Batches:
-    def is_similar(left: np.ndarray, right: np.ndarray) -> bool:
-        limit = int(method.most_edits(max(len(left), len(right))))
-        return banded_distance(left, right, limit) is not None
-
     for pairs in regrouped(batches, "left_text"):
-        sides = (_word_sequences(pairs[f"{side}_text"]) for side in ("left", "right"))
-        yield from pairs.select(["left", "right"]).filter([*map(is_similar, *sides)]).to_batches()
+        left, right = (_word_sequences(pairs[f"{side}_text"]) for side in ("left", "right"))
+        limits = method.most_edits(np.maximum(left.lengths, right.lengths))
+        similar = banded_distances(left, right, limits) >= 0
+        yield from pairs.select(["left", "right"]).filter(similar).to_batches()
+
+
+def _as_stars(ends: np.ndarray) -> pa.RecordBatch:
+    """Links that connect the same nodes, each straight to the smallest node that it reaches."""
+    nodes, ends = np.unique(ends, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return pa.record_batch({"left": nodes, "right": nodes[roots]})
+
+
+def _shortened(batches: Batches) -> Batches:
+    held, size = [], 0
+    for links in batches:
+        held.append([column.to_numpy() for column in links.columns])
+        size += len(links)
+        if size >= RECORDS_PER_SHARD:
+            yield _as_stars(np.hstack(held))
+            held, size = [], 0
+    if held:
+        yield _as_stars(np.hstack(held))
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """Each linked node's component. Tasks first shorten the chains they see, which saves passes."""
+    stars = links.hint("rebalance").mapInArrow(_shortened, _PAIRS)
+    with materialized(stars, "links") as shortened:
+        return connected_components(shortened)
 
 
 def _with_both_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
@@ -166,15 +201,11 @@ def _with_both_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataF
     return pairs
 
 
-def _links(
-    steps: Steps, method: OrderMinHash, pairs: DataFrame, nodes: DataFrame, texts: DataFrame
-) -> DataFrame:
+def _links(steps: Steps, method: OrderMinHash, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs of nodes that an alignment confirms."""
-    schema = "left long, right long"
     profiled = _with_both_sides(pairs, nodes, "n_words", "histogram")
-    possible = steps.store(profiled.mapInArrow(partial(_may_be_similar, method), schema), "pairs")
-    links = _with_both_sides(possible, texts, "text").mapInArrow(partial(_aligned, method), schema)
-    return steps.store(links, "links")
+    possible = steps.store(profiled.mapInArrow(partial(_may_be_similar, method), _PAIRS), "pairs")
+    return _with_both_sides(possible, nodes, "text").mapInArrow(partial(_aligned, method), _PAIRS)
 
 
 def _distinct_texts(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -197,23 +228,21 @@ def _shared_sketches(nodes: DataFrame) -> DataFrame:
 
 
 def _likeliest_pairs(shared: DataFrame) -> DataFrame:
-    """Pair each node with the leader of most of its buckets."""
+    """Pair each node with the leaders of most of its buckets."""
     votes = shared.where("node != leader").groupBy("node", "leader", "leader_rank").count()
-    likeliest = F.max_by("leader", F.struct("count", -F.col("leader_rank")))
-    return votes.groupBy("node").agg(likeliest).toDF("left", "right")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "leader_rank"))
+    likeliest = votes.withColumn("place", place).where(F.col("place") <= _FIRST_TRIES)
+    return likeliest.selectExpr("node AS left", "leader AS right")
 
 
-def _split_buckets(shared: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+def _split_buckets(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """Put each shared sketch in the bucket of its shortest continuation that is not crowded.
 
     A sketch is continued by the ones after it, to 1, 2, 4 and finally all of the text's sketches.
     """
     widths = sorted({min(1 << step, method.sketches) for step in range(method.sketches)})
-    indexes = shared.groupBy("node").agg(F.collect_list("index").alias("indexes"))
-    ring = F.concat("sketches", "sketches").alias("ring")
-    entries = indexes.join(nodes.select("node", "rank", ring), "node").select(
-        "node", "rank", "ring", F.explode("indexes").alias("index")
-    )
+    rings = nodes.withColumn("ring", F.concat("sketches", "sketches"))
+    entries = rings.select("node", "rank", "ring", F.explode("indexes").alias("index"))
     keys = F.array(*(F.xxhash64(F.slice("ring", F.col("index") + 1, width)) for width in widths))
     entries = entries.select("node", "rank", "index", F.posexplode(keys).alias("level", "bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max("level").alias("last"))
@@ -233,10 +262,12 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that span several classes."""
+    """The members of the buckets that span several classes, with each bucket's ``size``."""
     labelled = _with_component(members.select("bucket", "node", "rank"), components)
-    spans = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open"))
-    return join_skewed(labelled, spans.where("open").select("bucket"), ["bucket"], "left_semi")
+    spans = labelled.groupBy("bucket").agg(
+        F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("open")
+    )
+    return join_skewed(labelled, spans.where("open").drop("open"), ["bucket"])
 
 
 def _leading(members: DataFrame, count: int) -> DataFrame:
@@ -256,19 +287,19 @@ def _components(steps: Steps, texts: DataFrame, method: OrderMinHash) -> DataFra
     """The ``component`` of each distinct ``digest``."""
     nodes = steps.store(_distinct_texts(texts, method), "sketches")
     shared = steps.store(_shared_sketches(nodes), "shared-sketches")
-    involved = rows_matching(nodes.select("node", "digest"), shared, ["node"])
-    texts = texts.dropDuplicates(["digest"]).join(involved, "digest").drop("digest")
-    confirm = partial(_links, steps, method, nodes=nodes, texts=steps.store(texts, "texts"))
-    components = connected_components(confirm(_likeliest_pairs(shared)))
-    members = steps.store(_split_buckets(shared, nodes, method), "buckets")
-    while not members.isEmpty():
+    indexes = shared.groupBy("node").agg(F.collect_list("index").alias("indexes"))
+    involved = texts.dropDuplicates(["digest"]).join(nodes.join(indexes, "node"), "digest")
+    involved = steps.store(involved.drop("digest"), "texts")
+    components = _connected(_links(steps, method, _likeliest_pairs(shared), involved))
+    members = steps.store(_split_buckets(involved, method), "buckets")
+    while True:
         members = steps.store(_unsettled(members, components), "buckets")
         leaders = _leading(members, method.crowd)
-        links = confirm(_pairs_across_classes(members, leaders))
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
+        links = _links(steps, method, _pairs_across_classes(members, leaders), involved)
+        components = _connected(components.union(links))
+        if members.where(F.col("size") > method.crowd).isEmpty():
+            return _with_component(nodes.select("node", "digest"), components).drop("node")
         members = steps.store(members.join(leaders, ["bucket", "node"], "left_anti"), "buckets")
-    return _with_component(nodes.select("node", "digest"), components).drop("node")
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
