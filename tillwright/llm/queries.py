@@ -26,13 +26,13 @@ URL_RULES = (
 
 # The sources of each curated domain. All other sources belong to the web.
 DOMAINS = {
-    "reference": ("src1", "src2", "src3"),
+    "books": ("src1", "src2", "src3"),
     "news": ("src4", "src5", "src6", "src7", "src8"),
 }
 
 MIXTURE = Mixture(
     weights={
-        "domain": {"web": 50, "news": 30, "reference": 20},
+        "domain": {"web": 50, "news": 30, "books": 20},
         "lang": {"en": 45, "de": 20, "fr": 20, "es": 15},
     },
     max_epochs=2,

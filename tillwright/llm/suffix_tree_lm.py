@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.frames import union_labelled
-from tillwright.llm.support.arrays import MIX_1, bounds_of, mix, shard_of
+from tillwright.llm.support.arrays import MIX_1, bounds_of, changes, mix, shard_of
 from tillwright.llm.support.blocks import Block, Corpus, Replies
 from tillwright.llm.support.parcels import Batches, Parcels, Records, deliver, runs_of, shard_count
 from tillwright.llm.support.steps import Steps, stored
@@ -40,6 +40,8 @@ from tillwright.llm.support.texts import Texts, regrouped
 _END, _ROOT_KEY = MIX_1, 0
 
 _TRANSITIONS = Parcels(token="u8", node="u4", count="u4")
+
+# An entry of the model has its count as ``value``. A question has the asking block there instead.
 _COUNTS = Parcels(key="u8", value="i8", part="u4")
 _ANSWERS = Parcels(count="i8", part="u4", shard="u4")
 
@@ -306,7 +308,8 @@ def _table_parcels(shards: int, batches: Batches) -> Batches:
 def _questions(tree: Broadcast, shards: int, block: Block) -> pa.RecordBatch:
     """Ask once for every count that a block needs, in the order of the keys."""
     _, keys = _needed(tree.value.index, _Tokens.of(block.texts))
-    keys, _ = np.unique(keys, return_counts=True)
+    keys.sort()
+    keys = keys[changes(keys)]
     return _COUNTS.pack(shard_of(keys, shards), key=keys, value=block.number, part=block.start)
 
 
