@@ -46,6 +46,7 @@ CHECKED = (
     "co_purchase_groups",
     "cohort_revenue",
     "customer_summary_merge",
+    "customer_value_job",
     "dashboard_cube",
     "delivery_by_route",
     "feature_roc_auc",
@@ -60,6 +61,7 @@ CHECKED = (
     "star_load_quarantine",
     "stratified_split",
     "top_products_per_category",
+    "win_back_offers_job",
 )
 
 # Each stream's table, its job, and whether that needs the star.

@@ -19,11 +19,12 @@ from tillwright.sources.tables import Tables
 _PRODUCTS_PER_BLOCK = 128
 
 
-def delivered_holdings(star: Tables) -> DataFrame:
-    """Each ``product_id`` of each delivered ``order_id``, once."""
-    lines = star["fact_order_items"].select("order_id", "product_id").dropna()
-    orders = sales.delivered_orders(star).select("order_id")
-    return join_skewed(lines.distinct(), orders, ["order_id"], "left_semi")
+def delivered_holdings(star: Tables, fewest_products: int = 1) -> DataFrame:
+    """Each ``product_id``, once, of each delivered ``order_id`` that has enough products."""
+    held = star["fact_order_items"].select("order_id", "product_id").dropna().distinct()
+    large_enough = held.groupBy("order_id").count().where(F.col("count") >= fewest_products)
+    orders = large_enough.join(sales.delivered_orders(star), "order_id").select("order_id")
+    return join_skewed(held, orders, ["order_id"], "left_semi")
 
 
 def with_largest_order(holdings: DataFrame) -> DataFrame:

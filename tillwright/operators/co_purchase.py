@@ -36,9 +36,7 @@ def co_purchase_groups(star: Tables) -> DataFrame:
 
     A group is all products that chains of links connect, and is named after its smallest product.
     """
-    held = baskets.delivered_holdings(star)
-    mixed_orders = held.groupBy("order_id").count().where("count > 1").select("order_id")
-    held = materialize(join_skewed(held, mixed_orders, ["order_id"], "left_semi"), "baskets")
+    held = materialize(baskets.delivered_holdings(star, fewest_products=2), "baskets")
     products = materialize(_kinds(held), "kinds")
     kinds = products.where("product_id = kind").select("product_id", "kind_size")
     holdings = baskets.with_largest_order(join_skewed(held, kinds, ["product_id"], "left_semi"))

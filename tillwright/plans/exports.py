@@ -14,7 +14,7 @@ from tillwright.functions.concurrency import for_each
 from tillwright.functions.frames import union_labelled
 from tillwright.operators import categories, dashboard
 from tillwright.plans.load import read_star, star_within
-from tillwright.sources.csv_files import export_and_read, export_csv, export_name
+from tillwright.sources.csv_files import export_and_read, export_name
 from tillwright.sources.files import Location
 from tillwright.sources.raw import read_reviews
 from tillwright.sources.sql_files import run_sql_file
