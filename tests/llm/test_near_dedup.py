@@ -32,6 +32,8 @@ def plain_classes(texts: dict[int, str | None]) -> dict[int, int]:
         most = max(len(words[a]), len(words[b])) // 5
         if abs(len(words[a]) - len(words[b])) > most or len(distinct[a] - distinct[b]) > most:
             continue
+        if 2 * len(distinct[a] & distinct[b]) < max(len(distinct[a]), len(distinct[b])):
+            continue
         if classes[a] != classes[b] and edit_distance(words[a], words[b]) <= most:
             low, high = sorted([classes[a], classes[b]])
             classes = {i: low if label == high else label for i, label in classes.items()}
@@ -71,9 +73,10 @@ def test_copies_chains_and_lookalikes(spark):
     at_the_limit, beyond = words[:80] + ["x"] * 20, ["y"] * 21 + words[21:]
     variants = [" ".join(one) for one in (words, at_the_limit, beyond, words[50:] + words[:50])]
     texts = [*variants, *originals, *copies, *chain, originals[-1], originals[-2].upper(), "a", "b"]
+    texts[4:4] = [prose(chance, 50) + " buy now" * 200 for _ in range(2)]
     found = classes_of(near_duplicate_classes(documents(spark, texts)))
     assert found == plain_classes(dict(enumerate(texts)))
-    assert [found[doc_id] for doc_id in range(4)] == [0, 0, 2, 3]
+    assert [found[doc_id] for doc_id in range(6)] == [0, 0, 2, 3, 4, 5]
 
 
 @pytest.mark.parametrize("crowd", [2, 16])
@@ -88,6 +91,15 @@ def test_crowded_buckets_lose_no_link(spark, crowd):
     assert classes_of(found) == plain_classes(dict(enumerate(texts)))
 
 
+def test_texts_that_share_nothing_but_a_long_passage_are_linked(spark):
+    chance = random.Random(3)
+    passage = prose(chance, 100)
+    texts = [f"{passage} {prose(chance, chance.randrange(10, 60))}" for _ in range(150)]
+    found = classes_of(near_duplicate_classes(documents(spark, texts)))
+    assert found == plain_classes(dict(enumerate(texts)))
+    assert 1 < len(set(found.values())) < len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     texts = ["a b c", "a b c", "a b c", "d e", "d e", None, "", " \n"]
     docs = documents(spark, texts, [None, 4, 4, None, None, 7, 8, 9])

@@ -11,13 +11,17 @@ aligned:
 
 1. Each text is aligned with the few that lead most of its buckets. That settles a group of copies
    with a few alignments per member.
-2. A crowded bucket, which a common passage causes, is split by its members' further sketches.
-3. In each bucket that still spans several classes, the leading texts are aligned with the members
-   of other classes and then leave it. This repeats until no such bucket is left.
+2. A sketch that a crowd shares, as a common passage causes, says little. Its bucket is split by the
+   members' further sketches, as in an LSH forest, until each part fits one task.
+3. In each bucket that still spans several classes, lengths and word counts rule out the partners
+   that cannot be close enough. That loses no link, and only the remaining pairs are aligned.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +38,9 @@ from tillwright.llm.support.texts import Texts, binary_array, bytes_of, regroupe
 from tillwright.operators.components import connected_components
 from tillwright.sources.scratch import materialized
 
-# Words are counted in this many hash bins, up to 255 each, to rule out pairs without their texts.
-_BINS = 256
+# To rule out pairs without their texts, words are counted in this many hash bins, up to 255 each,
+# and marked in a bitmap of this many bits.
+_BINS, _MARKS = 256, 512
 
 # The most hash values that are held at once while a text is sketched.
 _MOST_CELLS = 1 << 18
@@ -43,6 +48,10 @@ _MOST_CELLS = 1 << 18
 # Trying a few leaders at first, instead of one, joins up a large group of copies in one pass.
 _FIRST_TRIES = 3
 
+_BAG = np.dtype(
+    [("words", "i4"), ("distinct", "i4"), ("counts", "u1", _BINS), ("marks", "u8", _MARKS // 64)]
+)
+_PROFILE = ["n_words", "bag", "sketches"]
 _PAIRS = "left long, right long"
 
 
@@ -50,17 +59,21 @@ _PAIRS = "left long, right long"
 class OrderMinHash:
     """What counts as a near duplicate, and how hard to look for it.
 
-    Two texts are linked if ``1 - edits / words of the longer`` is at least ``similarity``. A pair
-    whose shingles have the Jaccard index ``J`` and the same order shares one of the ``sketches``
-    with probability ``1 - (1 - J ** minima) ** sketches``. A bucket with more than ``crowd`` texts
-    is split.
+    Two texts are linked if ``1 - edits / words of the longer`` is at least ``similarity``, and each
+    has at least ``shared_vocabulary`` of its distinct words in common with the other. The second
+    test keeps apart unrelated texts that are padded with the same few words over and over.
+
+    A pair whose shingles have the Jaccard index ``J`` and the same order shares one of the
+    ``sketches`` with probability ``1 - (1 - J ** minima) ** sketches``. Where more than ``crowd``
+    texts have that sketch, the pair must also share the further ones that split their bucket.
     """
 
     similarity: float = 0.8
+    shared_vocabulary: float = 0.5
     shingle_words: int = 5
     minima: int = 2
     sketches: int = 64
-    crowd: int = 16
+    crowd: int = 500
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -106,61 +119,121 @@ def _ordered_minima(shingles: np.ndarray, multipliers: np.ndarray, minima: int)
     return shingles[picked]
 
 
+def _sketches(words: Sequences, method: OrderMinHash) -> pa.ListArray:
+    sketches = np.arange(method.sketches, dtype=np.uint64)
+    multipliers = mix(mix(np.array([method.seed])) + sketches).astype(np.uint32) | np.uint32(1)
+    by_text = _labelled_shingles(words.symbols, words.lengths, method.shingle_words)
+    minima = np.array([_ordered_minima(one, multipliers, method.minima) for one in by_text])
+    for rank in range(method.minima):
+        sketches = mix(sketches) ^ minima[:, :, rank]
+    bounds = np.arange(len(minima) + 1, dtype=np.int32) * method.sketches
+    return pa.ListArray.from_arrays(bounds, sketches.ravel().view(np.int64))
+
+
+def _vocabularies(words: Sequences) -> np.ndarray:
+    """The distinct words of each text, sorted: its number, then 40 bits of the word's hash."""
+    owners = np.repeat(np.arange(len(words.lengths)), words.lengths)
+    entries = np.sort(owners << 40 | (words.symbols >> 24).view(np.int64))
+    return entries[changes(entries)]
+
+
+def _sizes(vocabularies: np.ndarray, texts: int) -> np.ndarray:
+    return np.bincount(vocabularies >> 40, minlength=texts)
+
+
+def _bags(words: Sequences) -> pa.BinaryArray:
+    bags = np.zeros(len(words.lengths), _BAG)
+    owners = np.repeat(np.arange(len(bags)), words.lengths)
+
+    def counted(bins: int) -> np.ndarray:
+        cells = owners * bins + (words.symbols % bins).view(np.int64)
+        return np.bincount(cells, minlength=len(bags) * bins).reshape(-1, bins)
+
+    bags["words"], bags["distinct"] = words.lengths, _sizes(_vocabularies(words), len(bags))
+    bags["counts"] = counted(_BINS).clip(0, 255)
+    bags["marks"] = np.packbits(counted(_MARKS) > 0, axis=1).view(np.uint64)
+    return binary_array(bags, np.arange(len(bags) + 1))
+
+
+def _words_by_piece(column: pa.ChunkedArray) -> Iterator[Sequences]:
+    for _, texts in Texts.of(column).pieces():
+        words = texts.words()
+        yield Sequences(texts.lower_cased().hashes(words), words.bounds)
+
+
 def _profiles(method: OrderMinHash, batches: Batches) -> Batches:
-    """Each text's digest, number of words, word histogram and sketches."""
-    multipliers = mix(mix(np.array([method.seed])) + np.arange(method.sketches, dtype=np.uint64))
-    multipliers = multipliers.astype(np.uint32) | np.uint32(1)
     for rows in regrouped(batches, "text"):
-        lengths, histograms, samples = [], [], []
-        for _, texts in Texts.of(rows["text"]).pieces():
-            words = texts.words()
-            hashes, counts = texts.lower_cased().hashes(words), words.counts
-            bins = np.repeat(np.arange(len(counts)) * _BINS, counts) + (hashes % _BINS).view("i8")
-            lengths.append(counts)
-            histogram = np.bincount(bins, minlength=len(counts) * _BINS)
-            histograms.append(histogram.clip(0, 255).astype(np.uint8))
-            by_text = _labelled_shingles(hashes, counts, method.shingle_words)
-            minima = np.array([_ordered_minima(one, multipliers, method.minima) for one in by_text])
-            sketches = np.arange(method.sketches, dtype=np.uint64)
-            for rank in range(method.minima):
-                sketches = mix(sketches) ^ minima[:, :, rank]
-            samples.append(sketches.ravel().view(np.int64))
-        each = np.arange(len(rows) + 1, dtype=np.int32)
-        columns = {
-            "digest": rows["digest"],
-            "n_words": np.concatenate(lengths),
-            "histogram": binary_array(np.concatenate(histograms), each * _BINS),
-            "sketches": pa.ListArray.from_arrays(each * method.sketches, np.concatenate(samples)),
-        }
-        yield from pa.table(columns).to_batches()
-
-
-def _may_be_similar(method: OrderMinHash, batches: Batches) -> Batches:
-    """Drop the pairs whose lengths or word counts alone take too many edits. None is lost so."""
+        profiles = pa.concat_tables(
+            pa.table([words.lengths, _bags(words), _sketches(words, method)], _PROFILE)
+            for words in _words_by_piece(rows["text"])
+        )
+        yield from profiles.append_column("digest", rows["digest"]).combine_chunks().to_batches()
+
+
+def _may_match(left: np.ndarray, right: np.ndarray, method: OrderMinHash) -> np.ndarray:
+    """False for the pairs of bags that have too many unmatched words to be linked."""
+    most_edits = method.most_edits(np.maximum(left["words"], right["words"]))
+    possible = abs(left["words"] - right["words"]) <= most_edits
+    larger = np.maximum(left["counts"], right["counts"])
+    for one, other in ((left, right), (right, left)):
+        possible &= (larger - one["counts"]).sum(axis=1, dtype=np.uint16) <= most_edits
+        own = np.bitwise_count(one["marks"] & ~other["marks"]).sum(axis=1, dtype=np.int64)
+        possible &= one["distinct"] - own >= method.shared_vocabulary * one["distinct"]
+    return possible
+
+
+def _possible_pairs(method: OrderMinHash, batches: Batches) -> Batches:
     for pairs in batches:
-        lengths = [pairs[f"{side}_n_words"].to_numpy() for side in ("left", "right")]
-        left, right = (bytes_of(pairs[f"{side}_histogram"]) for side in ("left", "right"))
-        surplus = (left.astype(np.int16) - right).reshape(-1, _BINS)
-        unmatched = np.maximum(surplus.clip(0).sum(axis=1), (-surplus).clip(0).sum(axis=1))
-        fewest_edits = np.maximum(unmatched, abs(np.subtract(*lengths)))
-        possible = fewest_edits <= method.most_edits(np.maximum(*lengths))
-        yield pairs.select(["left", "right"]).filter(possible)
+        left, right = (bytes_of(pairs[side]).view(_BAG) for side in ("left_bag", "right_bag"))
+        yield pairs.select(["left", "right"]).filter(_may_match(left, right, method))
+
+
+def _whole_buckets(batches: Batches) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by bucket, so that no bucket is cut."""
+    held = []
+    for batch in filter(len, batches):
+        last = np.flatnonzero(changes(batch["bucket"].to_numpy()))[-1]
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _possible_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
+    """Sweep each bucket of several classes in order of length, while lengths are close enough."""
+    for members in _whole_buckets(batches):
+        buckets, nodes, classes = (members[n].to_numpy() for n in ("bucket", "node", "component"))
+        bags, found = bytes_of(members["bag"]).view(_BAG), []
+        longer = np.flatnonzero(np.isin(buckets, buckets[changes(classes) & ~changes(buckets)]))
+        for gap in count(1):
+            longer = longer[longer >= gap]
+            lengths, shorter = bags["words"][longer], longer - gap
+            in_reach = lengths - bags["words"][shorter] <= method.most_edits(lengths)
+            longer = longer[in_reach & (buckets[longer] == buckets[shorter])]
+            tried = longer[classes[longer] != classes[longer - gap]]
+            tried = tried[_may_match(bags.take(tried), bags.take(tried - gap), method)]
+            found.append([nodes[tried], nodes[tried - gap]])
+            if not len(longer):
+                break
+        yield pa.record_batch(list(np.hstack(found)), ["left", "right"])
 
 
 def _word_sequences(column: pa.ChunkedArray) -> Sequences:
-    hashes, counts = [], []
-    for _, texts in Texts.of(column).pieces():
-        words = texts.words()
-        hashes.append(texts.lower_cased().hashes(words))
-        counts.append(words.counts)
-    return Sequences(np.concatenate(hashes), bounds_of(np.concatenate(counts)))
+    symbols, lengths = zip(*((words.symbols, words.lengths) for words in _words_by_piece(column)))
+    return Sequences(np.concatenate(symbols), bounds_of(np.concatenate(lengths)))
 
 
 def _aligned(method: OrderMinHash, batches: Batches) -> Batches:
     for pairs in regrouped(batches, "left_text"):
-        left, right = (_word_sequences(pairs[f"{side}_text"]) for side in ("left", "right"))
+        left, right = (_word_sequences(pairs[side]) for side in ("left_text", "right_text"))
         limits = method.most_edits(np.maximum(left.lengths, right.lengths))
         similar = banded_distances(left, right, limits) >= 0
+        vocabularies = _vocabularies(left), _vocabularies(right)
+        shared = _sizes(np.intersect1d(*vocabularies, assume_unique=True), len(pairs))
+        for vocabulary in vocabularies:
+            similar &= shared >= method.shared_vocabulary * _sizes(vocabulary, len(pairs))
         yield from pairs.select(["left", "right"]).filter(similar).to_batches()
 
 
@@ -201,16 +274,14 @@ def _with_both_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataF
     return pairs
 
 
-def _links(steps: Steps, method: OrderMinHash, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs of nodes that an alignment confirms."""
-    profiled = _with_both_sides(pairs, nodes, "n_words", "histogram")
-    possible = steps.store(profiled.mapInArrow(partial(_may_be_similar, method), _PAIRS), "pairs")
-    return _with_both_sides(possible, nodes, "text").mapInArrow(partial(_aligned, method), _PAIRS)
+    return _with_both_sides(pairs, nodes, "text").mapInArrow(partial(_aligned, method), _PAIRS)
 
 
 def _distinct_texts(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """One node per distinct text. A lower ``rank`` leads: the shorter text, then by hash."""
-    schema = "digest binary, n_words long, histogram binary, sketches array<long>"
+    schema = "n_words long, bag binary, sketches array<long>, digest binary"
     profiles = texts.mapInArrow(partial(_profiles, method), schema).dropDuplicates(["digest"])
     rank = F.shiftleft("n_words", 32) + F.shiftrightunsigned(F.xxhash64("digest"), 32)
     return profiles.withColumns({"node": F.monotonically_increasing_id(), "rank": rank})
@@ -227,30 +298,33 @@ def _shared_sketches(nodes: DataFrame) -> DataFrame:
     return join_skewed(entries.drop("rank"), buckets.where("size > 1"), ["bucket"]).drop("bucket")
 
 
-def _likeliest_pairs(shared: DataFrame) -> DataFrame:
-    """Pair each node with the leaders of most of its buckets."""
+def _likeliest_pairs(shared: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Pair each node with the leaders of most of its buckets, where they may match."""
     votes = shared.where("node != leader").groupBy("node", "leader", "leader_rank").count()
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "leader_rank"))
     likeliest = votes.withColumn("place", place).where(F.col("place") <= _FIRST_TRIES)
-    return likeliest.selectExpr("node AS left", "leader AS right")
+    pairs = likeliest.selectExpr("node AS left", "leader AS right")
+    profiled = _with_both_sides(pairs, nodes, "bag")
+    return profiled.mapInArrow(partial(_possible_pairs, method), _PAIRS)
 
 
 def _split_buckets(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """Put each shared sketch in the bucket of its shortest continuation that is not crowded.
 
     A sketch is continued by the ones after it, to 1, 2, 4 and finally all of the text's sketches.
+    A crowd that agrees in all of them is only kept if it is not one class already.
     """
     widths = sorted({min(1 << step, method.sketches) for step in range(method.sketches)})
     rings = nodes.withColumn("ring", F.concat("sketches", "sketches"))
-    entries = rings.select("node", "rank", "ring", F.explode("indexes").alias("index"))
+    entries = rings.select("node", "component", "ring", F.explode("indexes").alias("index"))
     keys = F.array(*(F.xxhash64(F.slice("ring", F.col("index") + 1, width)) for width in widths))
-    entries = entries.select("node", "rank", "index", F.posexplode(keys).alias("level", "bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max("level").alias("last"))
-    usable = (F.col("size") <= method.crowd) | (F.col("last") == len(widths) - 1)
-    buckets = sizes.where((F.col("size") > 1) & usable).select("bucket")
+    entries = entries.select("*", F.posexplode(keys).alias("level", "bucket")).drop("ring")
+    unsettled = (F.max("level") == len(widths) - 1) & (F.min("component") < F.max("component"))
+    usable = (F.count("*").between(2, method.crowd) | unsettled).alias("usable")
+    buckets = entries.groupBy("bucket").agg(usable).where("usable")
     return (
         join_skewed(entries, buckets, ["bucket"], "left_semi")
-        .groupBy("node", "rank", "index")
+        .groupBy("node", "index")
         .agg(F.min_by("bucket", "level").alias("bucket"))
         .drop("index")
     )
@@ -261,26 +335,12 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that span several classes, with each bucket's ``size``."""
-    labelled = _with_component(members.select("bucket", "node", "rank"), components)
-    spans = labelled.groupBy("bucket").agg(
-        F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("open")
-    )
-    return join_skewed(labelled, spans.where("open").drop("open"), ["bucket"])
-
-
-def _leading(members: DataFrame, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("rank", "node"))
-    return members.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
-def _pairs_across_classes(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    order = F.struct("rank", "node")
-    led = leaders.select("bucket", order.alias("lead"), F.col("component").alias("led"))
-    pairs = join_skewed(members, led, ["bucket"])
-    pairs = pairs.where((F.col("component") != F.col("led")) & (order > F.col("lead")))
-    return pairs.select("node", "lead.node").toDF("left", "right").distinct()
+def _pairs_across_classes(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The pairs from different classes that share a bucket and may match."""
+    profiles = nodes.select("node", "component", "rank", "bag")
+    members = _split_buckets(nodes, method).join(profiles, "node")
+    by_length = members.repartition("bucket").sortWithinPartitions("bucket", "rank")
+    return by_length.mapInArrow(partial(_possible_in_buckets, method), _PAIRS).distinct()
 
 
 def _components(steps: Steps, texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -290,16 +350,12 @@ def _components(steps: Steps, texts: DataFrame, method: OrderMinHash) -> DataFra
     indexes = shared.groupBy("node").agg(F.collect_list("index").alias("indexes"))
     involved = texts.dropDuplicates(["digest"]).join(nodes.join(indexes, "node"), "digest")
     involved = steps.store(involved.drop("digest"), "texts")
-    components = _connected(_links(steps, method, _likeliest_pairs(shared), involved))
-    members = steps.store(_split_buckets(involved, method), "buckets")
-    while True:
-        members = steps.store(_unsettled(members, components), "buckets")
-        leaders = _leading(members, method.crowd)
-        links = _links(steps, method, _pairs_across_classes(members, leaders), involved)
-        components = _connected(components.union(links))
-        if members.where(F.col("size") > method.crowd).isEmpty():
-            return _with_component(nodes.select("node", "digest"), components).drop("node")
-        members = steps.store(members.join(leaders, ["bucket", "node"], "left_anti"), "buckets")
+    pairs = steps.store(_likeliest_pairs(shared, involved, method), "pairs")
+    components = _connected(_links(pairs, involved, method))
+    labelled = steps.store(_with_component(involved.drop("text"), components), "labelled")
+    pairs = steps.store(_pairs_across_classes(labelled, method), "pairs")
+    components = _connected(components.union(_links(pairs, involved, method)))
+    return _with_component(nodes.select("node", "digest"), components).drop("node")
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
