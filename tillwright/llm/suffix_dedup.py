@@ -86,6 +86,7 @@ def _stretches_of(texts: Texts, length: int, anchor_length: int) -> Records:
 
 
 def _anchors(search: RepeatSearch, length: int, anchor_length: int, block: Block) -> pa.RecordBatch:
+    """Ask about each stretch. A reply has its anchor and the fields of ``_RUNS``."""
     found = _stretches_of(block.texts, length, anchor_length)
     return search.requests(
         block,
@@ -112,6 +113,9 @@ def _with_bytes(
 
 
 def _shared_stretches(length: int, block: Block, shared: Records) -> pa.Table:
+    """A block's shared stretches in text order, in which their overlaps compress to nothing."""
+    order = np.argsort(shared["place"])
+    shared = {name: values[order] for name, values in shared.items()}
     texts, places = block.texts, shared["place"].astype(np.int64)
     owners = texts.owners(places)
     ids = block.rows["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
@@ -209,6 +213,8 @@ def remove_repeated_bytes(
     shared = search.replies(anchors).through(stored, "shared-anchors")
     with Steps() as steps:
         stretches = corpus.with_replies(shared, partial(_shared_stretches, length), _STRETCHES)
+        # A step of its own, so that the shuffles of the texts and of the stretches never coexist.
+        stretches = steps.store(stretches, "shared-stretches")
         stretches = _in_small_groups(steps, stretches, length, longer, shard_bytes // 2)
         arrays = (stretches.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
         addressed = stretches.select(F.pmod("anchor", arrays).alias("address"), "bytes", *_ORIGIN)
