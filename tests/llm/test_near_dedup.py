@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,8 @@ from hypothesis import strategies as st
 from tests.llm.corpora import by_id, documents, edited, prose, words_of
 from tillwright.llm import queries
 from tillwright.llm.alignment import Sequences, banded_distances
-from tillwright.llm.near_dedup import OrderMinHash, drop_near_duplicates, near_duplicate_classes
+from tillwright.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from tillwright.llm.order_minhash import OrderMinHash, profiles
 
 
 def edit_distance(left: list, right: list) -> int:
@@ -62,6 +64,16 @@ def test_the_band_finds_the_true_distances(cases, shared):
     assert found.tolist() == np.where(distances <= limits, distances, -1).tolist()
 
 
+def test_sketches_notice_order_and_repetition_that_leave_the_set_of_shingles_alone():
+    chance = random.Random(4)
+    first, second = prose(chance, 2000), prose(chance, 2000)
+    text = f"{first} {second}"
+    texts = pa.chunked_array([[text, text.upper(), f"{second} {first}", f"{text} {text}"]])
+    sketches = np.array(profiles(texts, OrderMinHash(sketches=2000))["sketches"].to_pylist())
+    # Two minima keep their order half of the time, and both lie in the first copy a quarter of it.
+    assert (sketches == sketches[0]).mean(axis=1) == pytest.approx([1, 1, 0.5, 0.25], abs=0.04)
+
+
 def test_copies_chains_and_lookalikes(spark):
     chance = random.Random(1)
     originals = [prose(chance, chance.randint(30, 300)) for _ in range(30)]

@@ -1,10 +1,5 @@
 """Near-duplicate detection with Order MinHash, verified by banded alignment.
 
-See Marçais et al., "Locality-sensitive hashing for the edit distance" (2019). Each shingle of a
-text is labelled with how often it has occurred before. A sketch picks the few labelled shingles
-with the lowest hashes and lists them in text order, so two texts share it only if they have these
-shingles equally often and in the same order.
-
 Texts that share a sketch form a bucket. They are linked if an alignment of their words confirms it,
 and a class is a connected component of the links. Only pairs that could still change a class are
 aligned:
@@ -18,7 +13,6 @@ aligned:
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
@@ -28,163 +22,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.joins import join_skewed
-from tillwright.llm.alignment import Sequences, banded_distances
-from tillwright.llm.support.arrays import bounds_of, changes, mix, spread, window_hashes
+from tillwright.llm.order_minhash import (
+    BAG,
+    PROFILE_FIELDS,
+    OrderMinHash,
+    confirmed,
+    may_match,
+    profiles,
+)
+from tillwright.llm.support.arrays import changes
 from tillwright.llm.support.columns import Carried, text_digest
 from tillwright.llm.support.parcels import RECORDS_PER_SHARD, Batches
 from tillwright.llm.support.steps import Steps, stored
-from tillwright.llm.support.texts import Texts, binary_array, bytes_of, regrouped
+from tillwright.llm.support.texts import bytes_of, regrouped
 from tillwright.operators.components import connected_components
 from tillwright.sources.scratch import materialized
 
-# To rule out pairs without their texts, words are counted in this many hash bins, up to 255 each,
-# and marked in a bitmap of this many bits.
-_BINS, _MARKS = 256, 512
-
-# The most hash values that are held at once while a text is sketched.
-_MOST_CELLS = 1 << 18
-
 # Trying a few leaders at first, instead of one, joins up a large group of copies in one pass.
 _FIRST_TRIES = 3
 
-_BAG = np.dtype(
-    [("words", "i4"), ("distinct", "i4"), ("counts", "u1", _BINS), ("marks", "u8", _MARKS // 64)]
-)
-_PROFILE = ["n_words", "bag", "sketches"]
 _PAIRS = "left long, right long"
 
 
-@dataclass(frozen=True)
-class OrderMinHash:
-    """What counts as a near duplicate, and how hard to look for it.
-
-    Two texts are linked if ``1 - edits / words of the longer`` is at least ``similarity``, and each
-    has at least ``shared_vocabulary`` of its distinct words in common with the other. The second
-    test keeps apart unrelated texts that are padded with the same few words over and over.
-
-    A pair whose shingles have the Jaccard index ``J`` and the same order shares one of the
-    ``sketches`` with probability ``1 - (1 - J ** minima) ** sketches``. Where more than ``crowd``
-    texts have that sketch, the pair must also share the further ones that split their bucket.
-    """
-
-    similarity: float = 0.8
-    shared_vocabulary: float = 0.5
-    shingle_words: int = 5
-    minima: int = 2
-    sketches: int = 64
-    crowd: int = 500
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        if not 0 < self.similarity <= 1:
-            raise ValueError("similarity must be above 0 and at most 1")
-        if self.shingle_words < 2 or min(self.minima, self.sketches, self.crowd) < 1:
-            raise ValueError("a shingle needs two words, and all counts must be positive")
-
-    def most_edits(self, longer: np.ndarray | int) -> np.ndarray:
-        return np.floor((1 - self.similarity) * longer + 1e-9).astype(np.int64)
-
-
-def _labelled_shingles(words: np.ndarray, counts: np.ndarray, width: int) -> list[np.ndarray]:
-    """Each text's shingle hashes, made distinct by their occurrence numbers.
-
-    Blanks stand before and after a text, so that every word is in equally many shingles.
-    """
-    sizes = counts + width - 1
-    bounds = bounds_of(sizes)
-    padded = np.zeros(bounds[-1] + width - 1, np.uint64)
-    padded[spread(bounds[:-1] + width - 1, counts)] = words
-    shingles = window_hashes(padded, width)
-    in_text = shingles + np.repeat(mix(bounds[:-1]), sizes)
-    ordered = np.sort(in_text)
-    repeats = np.flatnonzero(np.isin(in_text >> 48, ordered[~changes(ordered)] >> 48, kind="table"))
-    repeats = repeats[np.argsort(in_text[repeats], kind="stable")]
-    firsts = np.flatnonzero(changes(in_text[repeats]))
-    shingles[repeats] += spread(0, np.diff(firsts, append=len(repeats))).astype(np.uint64)
-    return np.split(mix(shingles), bounds[1:-1])
-
-
-def _ordered_minima(shingles: np.ndarray, multipliers: np.ndarray, minima: int) -> np.ndarray:
-    """For each multiplier, the shingles that it hashes lowest, in the order of the text."""
-    short = shingles.astype(np.uint32) | np.uint32(1)
-    picked = np.empty((len(multipliers), minima), np.int64)
-    together = max(1, _MOST_CELLS // len(short))
-    for first in range(0, len(multipliers), together):
-        values = multipliers[first : first + together, None] * short
-        for rank in range(minima):
-            picked[first : first + together, rank] = lowest = values.argmin(axis=1)
-            values[np.arange(len(values)), lowest] = 0xFFFFFFFF
-    picked.sort(axis=1)
-    return shingles[picked]
-
-
-def _sketches(words: Sequences, method: OrderMinHash) -> pa.ListArray:
-    sketches = np.arange(method.sketches, dtype=np.uint64)
-    multipliers = mix(mix(np.array([method.seed])) + sketches).astype(np.uint32) | np.uint32(1)
-    by_text = _labelled_shingles(words.symbols, words.lengths, method.shingle_words)
-    minima = np.array([_ordered_minima(one, multipliers, method.minima) for one in by_text])
-    for rank in range(method.minima):
-        sketches = mix(sketches) ^ minima[:, :, rank]
-    bounds = np.arange(len(minima) + 1, dtype=np.int32) * method.sketches
-    return pa.ListArray.from_arrays(bounds, sketches.ravel().view(np.int64))
-
-
-def _vocabularies(words: Sequences) -> np.ndarray:
-    """The distinct words of each text, sorted: its number, then 40 bits of the word's hash."""
-    owners = np.repeat(np.arange(len(words.lengths)), words.lengths)
-    entries = np.sort(owners << 40 | (words.symbols >> 24).view(np.int64))
-    return entries[changes(entries)]
-
-
-def _sizes(vocabularies: np.ndarray, texts: int) -> np.ndarray:
-    return np.bincount(vocabularies >> 40, minlength=texts)
-
-
-def _bags(words: Sequences) -> pa.BinaryArray:
-    bags = np.zeros(len(words.lengths), _BAG)
-    owners = np.repeat(np.arange(len(bags)), words.lengths)
-
-    def counted(bins: int) -> np.ndarray:
-        cells = owners * bins + (words.symbols % bins).view(np.int64)
-        return np.bincount(cells, minlength=len(bags) * bins).reshape(-1, bins)
-
-    bags["words"], bags["distinct"] = words.lengths, _sizes(_vocabularies(words), len(bags))
-    bags["counts"] = counted(_BINS).clip(0, 255)
-    bags["marks"] = np.packbits(counted(_MARKS) > 0, axis=1).view(np.uint64)
-    return binary_array(bags, np.arange(len(bags) + 1))
-
-
-def _words_by_piece(column: pa.ChunkedArray) -> Iterator[Sequences]:
-    for _, texts in Texts.of(column).pieces():
-        words = texts.words()
-        yield Sequences(texts.lower_cased().hashes(words), words.bounds)
-
-
-def _profiles(method: OrderMinHash, batches: Batches) -> Batches:
+def _profiled(method: OrderMinHash, batches: Batches) -> Batches:
     for rows in regrouped(batches, "text"):
-        profiles = pa.concat_tables(
-            pa.table([words.lengths, _bags(words), _sketches(words, method)], _PROFILE)
-            for words in _words_by_piece(rows["text"])
-        )
-        yield from profiles.append_column("digest", rows["digest"]).combine_chunks().to_batches()
-
-
-def _may_match(left: np.ndarray, right: np.ndarray, method: OrderMinHash) -> np.ndarray:
-    """False for the pairs of bags that have too many unmatched words to be linked."""
-    most_edits = method.most_edits(np.maximum(left["words"], right["words"]))
-    possible = abs(left["words"] - right["words"]) <= most_edits
-    larger = np.maximum(left["counts"], right["counts"])
-    for one, other in ((left, right), (right, left)):
-        possible &= (larger - one["counts"]).sum(axis=1, dtype=np.uint16) <= most_edits
-        own = np.bitwise_count(one["marks"] & ~other["marks"]).sum(axis=1, dtype=np.int64)
-        possible &= one["distinct"] - own >= method.shared_vocabulary * one["distinct"]
-    return possible
+        found = profiles(rows["text"], method)
+        yield from found.append_column("digest", rows["digest"]).to_batches()
 
 
 def _possible_pairs(method: OrderMinHash, batches: Batches) -> Batches:
     for pairs in batches:
-        left, right = (bytes_of(pairs[side]).view(_BAG) for side in ("left_bag", "right_bag"))
-        yield pairs.select(["left", "right"]).filter(_may_match(left, right, method))
+        left, right = (bytes_of(pairs[side]).view(BAG) for side in ("left_bag", "right_bag"))
+        yield pairs.select(["left", "right"]).filter(may_match(left, right, method))
 
 
 def _whole_buckets(batches: Batches) -> Iterator[pa.Table]:
@@ -204,7 +73,7 @@ def _possible_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
     """Sweep each bucket of several classes in order of length, while lengths are close enough."""
     for members in _whole_buckets(batches):
         buckets, nodes, classes = (members[n].to_numpy() for n in ("bucket", "node", "component"))
-        bags, found = bytes_of(members["bag"]).view(_BAG), []
+        bags, found = bytes_of(members["bag"]).view(BAG), []
         longer = np.flatnonzero(np.isin(buckets, buckets[changes(classes) & ~changes(buckets)]))
         for gap in count(1):
             longer = longer[longer >= gap]
@@ -212,28 +81,17 @@ def _possible_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
             in_reach = lengths - bags["words"][shorter] <= method.most_edits(lengths)
             longer = longer[in_reach & (buckets[longer] == buckets[shorter])]
             tried = longer[classes[longer] != classes[longer - gap]]
-            tried = tried[_may_match(bags.take(tried), bags.take(tried - gap), method)]
+            tried = tried[may_match(bags.take(tried), bags.take(tried - gap), method)]
             found.append([nodes[tried], nodes[tried - gap]])
             if not len(longer):
                 break
         yield pa.record_batch(list(np.hstack(found)), ["left", "right"])
 
 
-def _word_sequences(column: pa.ChunkedArray) -> Sequences:
-    symbols, lengths = zip(*((words.symbols, words.lengths) for words in _words_by_piece(column)))
-    return Sequences(np.concatenate(symbols), bounds_of(np.concatenate(lengths)))
-
-
 def _aligned(method: OrderMinHash, batches: Batches) -> Batches:
     for pairs in regrouped(batches, "left_text"):
-        left, right = (_word_sequences(pairs[side]) for side in ("left_text", "right_text"))
-        limits = method.most_edits(np.maximum(left.lengths, right.lengths))
-        similar = banded_distances(left, right, limits) >= 0
-        vocabularies = _vocabularies(left), _vocabularies(right)
-        shared = _sizes(np.intersect1d(*vocabularies, assume_unique=True), len(pairs))
-        for vocabulary in vocabularies:
-            similar &= shared >= method.shared_vocabulary * _sizes(vocabulary, len(pairs))
-        yield from pairs.select(["left", "right"]).filter(similar).to_batches()
+        linked = confirmed(pairs["left_text"], pairs["right_text"], method)
+        yield from pairs.select(["left", "right"]).filter(linked).to_batches()
 
 
 def _as_stars(ends: np.ndarray) -> pa.RecordBatch:
@@ -280,10 +138,10 @@ def _links(pairs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFram
 
 def _distinct_texts(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """One node per distinct text. A lower ``rank`` leads: the shorter text, then by hash."""
-    schema = "n_words long, bag binary, sketches array<long>, digest binary"
-    profiles = texts.mapInArrow(partial(_profiles, method), schema).dropDuplicates(["digest"])
+    schema = f"{PROFILE_FIELDS}, digest binary"
+    nodes = texts.mapInArrow(partial(_profiled, method), schema).dropDuplicates(["digest"])
     rank = F.shiftleft("n_words", 32) + F.shiftrightunsigned(F.xxhash64("digest"), 32)
-    return profiles.withColumns({"node": F.monotonically_increasing_id(), "rank": rank})
+    return nodes.withColumns({"node": F.monotonically_increasing_id(), "rank": rank})
 
 
 def _shared_sketches(nodes: DataFrame) -> DataFrame:
@@ -336,8 +194,8 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _pairs_across_classes(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs from different classes that share a bucket and may match."""
-    profiles = nodes.select("node", "component", "rank", "bag")
-    members = _split_buckets(nodes, method).join(profiles, "node")
+    bags = nodes.select("node", "component", "rank", "bag")
+    members = _split_buckets(nodes, method).join(bags, "node")
     by_length = members.repartition("bucket").sortWithinPartitions("bucket", "rank")
     return by_length.mapInArrow(partial(_possible_in_buckets, method), _PAIRS).distinct()
 
