@@ -117,9 +117,9 @@ def _shortened(batches: Batches) -> Batches:
         yield _as_stars(np.hstack(held))
 
 
-def _connected(links: DataFrame) -> DataFrame:
+def _connected(links: DataFrame, most_links: int) -> DataFrame:
     """Each linked node's component. Tasks first shorten the chains they see, which saves passes."""
-    stars = links.hint("rebalance").mapInArrow(_shortened, _PAIRS)
+    stars = links.repartition(most_links // RECORDS_PER_SHARD + 1).mapInArrow(_shortened, _PAIRS)
     with materialized(stars, "links") as shortened:
         return connected_components(shortened)
 
@@ -208,10 +208,12 @@ def _components(steps: Steps, texts: DataFrame, method: OrderMinHash) -> DataFra
     involved = texts.dropDuplicates(["digest"]).join(nodes.join(indexes, "node"), "digest")
     involved = steps.store(involved.drop("digest"), "texts")
     pairs = steps.store(_likeliest_pairs(shared, involved, method), "pairs")
-    components = _connected(_links(pairs, involved, method))
+    tried = pairs.count()
+    components = _connected(_links(pairs, involved, method), tried)
     labelled = steps.store(_with_component(involved.drop("text"), components), "labelled")
     pairs = steps.store(_pairs_across_classes(labelled, method), "pairs")
-    components = _connected(components.union(_links(pairs, involved, method)))
+    links = components.where("node != component").union(_links(pairs, involved, method))
+    components = _connected(links, tried + pairs.count())
     return _with_component(nodes.select("node", "digest"), components).drop("node")
 
 
