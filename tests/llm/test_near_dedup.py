@@ -112,6 +112,17 @@ def test_texts_that_share_nothing_but_a_long_passage_are_linked(spark):
     assert 1 < len(set(found.values())) < len(texts)
 
 
+def test_a_crowd_is_joined_up_though_its_leaders_match_nobody(spark):
+    chance = random.Random(5)
+    thirds = [prose(chance, 70) for _ in range(3)]
+    excerpts = [" ".join(two) for two in combinations(thirds, 2)]
+    texts = [*excerpts, *(" ".join([*thirds, prose(chance, 30)]) for _ in range(12))]
+    # Every shared sketch counts as crowded, and the shorter excerpts lead nearly all of them.
+    found = classes_of(near_duplicate_classes(documents(spark, texts), OrderMinHash(crowd=1)))
+    assert found == plain_classes(dict(enumerate(texts)))
+    assert set(found.values()) == {0, 1, 2, 3}
+
+
 def test_one_row_of_each_class_stays(spark):
     texts = ["a b c", "a b c", "a b c", "d e", "d e", None, "", " \n"]
     docs = documents(spark, texts, [None, 4, 4, None, None, 7, 8, 9])

@@ -7,7 +7,8 @@ aligned:
 1. Each text is aligned with the few that lead most of its buckets. That settles a group of copies
    with a few alignments per member.
 2. A sketch that a crowd shares, as a common passage causes, says little. Its bucket is split by the
-   members' further sketches, as in an LSH forest, until each part fits one task.
+   members' further sketches, as in an LSH forest, until each part fits one task. As that may part
+   close texts, the members are also filed under their rarest shingles; see :mod:`.crowds`.
 3. In each bucket that still spans several classes, lengths and word counts rule out the partners
    that cannot be close enough. That loses no link, and only the remaining pairs are aligned.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.joins import join_skewed
+from tillwright.llm.crowds import by_rare_shingles, crowd_members, in_tiles
 from tillwright.llm.order_minhash import (
     BAG,
     PROFILE_FIELDS,
@@ -73,7 +75,7 @@ def _possible_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
     """Sweep each bucket of several classes in order of length, while lengths are close enough."""
     for members in _whole_buckets(batches):
         buckets, nodes, classes = (members[n].to_numpy() for n in ("bucket", "node", "component"))
-        bags, found = bytes_of(members["bag"]).view(BAG), []
+        sides, bags, found = members["side"].to_numpy(), bytes_of(members["bag"]).view(BAG), []
         longer = np.flatnonzero(np.isin(buckets, buckets[changes(classes) & ~changes(buckets)]))
         for gap in count(1):
             longer = longer[longer >= gap]
@@ -81,6 +83,7 @@ def _possible_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
             in_reach = lengths - bags["words"][shorter] <= method.most_edits(lengths)
             longer = longer[in_reach & (buckets[longer] == buckets[shorter])]
             tried = longer[classes[longer] != classes[longer - gap]]
+            tried = tried[sides[tried] != sides[tried - gap]]
             tried = tried[may_match(bags.take(tried), bags.take(tried - gap), method)]
             found.append([nodes[tried], nodes[tried - gap]])
             if not len(longer):
@@ -169,15 +172,13 @@ def _split_buckets(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     """Put each shared sketch in the bucket of its shortest continuation that is not crowded.
 
     A sketch is continued by the ones after it, to 1, 2, 4 and finally all of the text's sketches.
-    A crowd that agrees in all of them is only kept if it is not one class already.
     """
     widths = sorted({min(1 << step, method.sketches) for step in range(method.sketches)})
     rings = nodes.withColumn("ring", F.concat("sketches", "sketches"))
     entries = rings.select("node", "component", "ring", F.explode("indexes").alias("index"))
     keys = F.array(*(F.xxhash64(F.slice("ring", F.col("index") + 1, width)) for width in widths))
     entries = entries.select("*", F.posexplode(keys).alias("level", "bucket")).drop("ring")
-    unsettled = (F.max("level") == len(widths) - 1) & (F.min("component") < F.max("component"))
-    usable = (F.count("*").between(2, method.crowd) | unsettled).alias("usable")
+    usable = F.count("*").between(2, method.crowd).alias("usable")
     buckets = entries.groupBy("bucket").agg(usable).where("usable")
     return (
         join_skewed(entries, buckets, ["bucket"], "left_semi")
@@ -192,10 +193,22 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _pairs_across_classes(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs from different classes that share a bucket and may match."""
+def _crowd_tiles(
+    steps: Steps, nodes: DataFrame, texts: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """Tiles that hold every close pair of the texts that have a crowded sketch."""
+    shared = F.transform("indexes", lambda index: F.col("sketches")[index])
+    entries = nodes.select("node", "component", F.explode(shared).alias("bucket"))
+    members = crowd_members(entries, method.crowd).join(texts.select("node", "text"), "node")
+    filed = by_rare_shingles(steps.store(members, "crowds"), method)
+    return in_tiles(steps.store(filed, "rare-shingles"), method.crowd)
+
+
+def _pairs_across_classes(nodes: DataFrame, tiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The pairs from different classes that share a bucket or a tile and may match."""
     bags = nodes.select("node", "component", "rank", "bag")
-    members = _split_buckets(nodes, method).join(bags, "node")
+    buckets = _split_buckets(nodes, method).withColumn("side", F.col("node"))
+    members = buckets.unionByName(tiles).join(bags, "node")
     by_length = members.repartition("bucket").sortWithinPartitions("bucket", "rank")
     return by_length.mapInArrow(partial(_possible_in_buckets, method), _PAIRS).distinct()
 
@@ -211,7 +224,8 @@ def _components(steps: Steps, texts: DataFrame, method: OrderMinHash) -> DataFra
     tried = pairs.count()
     components = _connected(_links(pairs, involved, method), tried)
     labelled = steps.store(_with_component(involved.drop("text"), components), "labelled")
-    pairs = steps.store(_pairs_across_classes(labelled, method), "pairs")
+    tiles = _crowd_tiles(steps, labelled, involved, method)
+    pairs = steps.store(_pairs_across_classes(labelled, tiles, method), "pairs")
     links = components.where("node != component").union(_links(pairs, involved, method))
     components = _connected(links, tried + pairs.count())
     return _with_component(nodes.select("node", "digest"), components).drop("node")

@@ -40,7 +40,8 @@ class OrderMinHash:
 
     A pair whose shingles have the Jaccard index ``J`` and the same order shares one of the
     ``sketches`` with probability ``1 - (1 - J ** minima) ** sketches``. Where more than ``crowd``
-    texts have that sketch, the pair must also share the further ones that split their bucket.
+    texts have that sketch, the pair is still certain to be tried if each shares ``similarity`` of
+    its shingles with the other, and else if it has the further sketches that split their bucket.
     """
 
     similarity: float = 0.8
@@ -147,6 +148,17 @@ def profiles(texts: pa.ChunkedArray, method: OrderMinHash) -> pa.Table:
     return pa.concat_tables(map(profile, _words_by_piece(texts))).combine_chunks()
 
 
+def shingle_lists(texts: pa.ChunkedArray, method: OrderMinHash) -> pa.ListArray:
+    """All the labelled shingles of each text."""
+    by_text = [
+        shingles
+        for words in _words_by_piece(texts)
+        for shingles in _labelled_shingles(words.symbols, words.lengths, method.shingle_words)
+    ]
+    bounds = bounds_of(np.array([len(shingles) for shingles in by_text])).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, np.concatenate(by_text).view(np.int64))
+
+
 def may_match(left: np.ndarray, right: np.ndarray, method: OrderMinHash) -> np.ndarray:
     """False for the pairs of bags that have too many unmatched words to be linked."""
     most_edits = method.most_edits(np.maximum(left["words"], right["words"]))
