@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import shops
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, executed_plan, sql_rows
 from tillwright.operators import retention, revenue, sales
 from tillwright.operators.churn import features, forest
 from tillwright.plans import load
@@ -150,6 +150,19 @@ def test_an_order_counts_once_though_its_lines_arrive_apart(star, warehouse, rep
     assert_same_rows(months, revenue.monthly_revenue(star).select(months.columns))
 
 
+def test_counted_orders_are_looked_up_in_their_own_months_only(spark, warehouse):
+    schema = "period int, order_id string"
+    for stored in [(202301, "o1"), (202302, "o2"), (202303, "o3")]:
+        with warehouse.update() as update:
+            update.append(lines.COUNTED_ORDERS, spark.createDataFrame([stored], schema))
+    arrived = spark.createDataFrame([(202302, "o2"), (202302, "o4")], schema)
+    counted = lines.counted_before(warehouse, arrived)
+    scans = [line for line in executed_plan(counted).splitlines() if "FileScan" in line]
+    assert scans and all("EqualTo(period,202302)" in scan for scan in scans)
+    assert_same_rows(counted, [("o2",)])
+    assert lines.counted_before(warehouse, arrived.limit(0)).isEmpty()
+
+
 def test_repeated_reviews_are_found_across_batches(messy_shop, warehouse, replay):
     replay("raw_reviews", lambda feed: reviews.audit_reviews(feed, warehouse))
     expected = sql_rows(

@@ -59,13 +59,27 @@ def ingest_outcomes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def counted_before(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """The ids of those ``orders`` that earlier batches have counted in the same ``period``.
+
+    The periods, of which the calendar has few, are pushed into the scan. Parquet's statistics then
+    skip what was stored for other months, so a batch does not read the whole history.
+    """
+    wanted = orders.select("period", "order_id")
+    if COUNTED_ORDERS not in warehouse.tables():
+        return wanted.drop("period").limit(0)
+    periods = orders.agg(F.collect_set("period")).first()[0]
+    counted = warehouse.read(COUNTED_ORDERS, matching=wanted)
+    return counted.where(F.col("period").isin(periods)).drop("period")
+
+
 def track_monthly_revenue(
     lines: DataFrame, warehouse: Warehouse, star: Tables | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``running_monthly_revenue``: orders, lines, revenue and freight for each month.
 
     An order's lines may arrive in different batches, so the ids of the orders counted so far are
-    kept in a second table and published in the same step.
+    kept by month in a second table and published in the same step.
     """
     figures = {
         "total_orders": F.count_if(F.isnull("counted")),
@@ -76,22 +90,22 @@ def track_monthly_revenue(
 
     def write(batch: DataFrame, update: Update) -> None:
         delivered = sales.delivered_orders(star or read_star(warehouse), dated=True)
-        ids = batch.select("order_id")
-        started = COUNTED_ORDERS in warehouse.tables()
-        counted = warehouse.read(COUNTED_ORDERS, matching=ids) if started else ids.limit(0)
-        orders = (
+        arrived = (
             sales.line_totals(fact_order_items(batch))
             .join(delivered.select("order_id", *year_and_month()), "order_id")
-            .join(counted.withColumn("counted", F.lit(True)), "order_id", "left")
+            .withColumn("period", F.col("year") * 100 + F.col("month"))
         )
-        with cached(orders):
+        with cached(arrived):
+            counted = counted_before(warehouse, arrived).withColumn("counted", F.lit(True))
+            orders = arrived.join(counted, "order_id", "left")
             additions = orders.groupBy(*_MONTH).agg(
                 *(figure.alias(name) for name, figure in figures.items())
             )
             months = combined_with_stored(
                 warehouse, RUNNING_REVENUE, additions, _MONTH, dict.fromkeys(figures, F.sum)
             )
-            update.append(COUNTED_ORDERS, orders.where("counted IS NULL").select("order_id"))
+            new = orders.where("counted IS NULL").select("period", "order_id")
+            update.append(COUNTED_ORDERS, new.sortWithinPartitions("period"))
             update.upsert(RUNNING_REVENUE, months.drop("was_stored"), _MONTH)
 
     return start_stream(lines, warehouse, RUNNING_REVENUE, write, interval)
