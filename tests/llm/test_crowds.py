@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tillwright.llm.crowds import by_rare_shingles, crowd_members, in_tiles
-from tillwright.llm.order_minhash import OrderMinHash, shingle_lists
+from tillwright.llm.order_minhash import OrderMinHash, shingles_by_text
 
 ENTRIES = "node long, component long, bucket long"
 
@@ -28,13 +28,13 @@ def test_only_large_buckets_of_several_classes_are_crowds(spark):
     assert sorted(row.node for row in crowd_members(entries, 3).collect()) == [7, 8, 9, 10]
 
 
-def test_texts_meet_if_they_share_enough_shingles_and_a_passage_alone_files_none(spark):
+def test_texts_meet_if_they_share_enough_shingles_but_not_through_a_passage_alone(spark):
     chance, method = random.Random(1), OrderMinHash()
     passage = prose(chance, 150)
     unrelated = [f"{passage} {prose(chance, 80)}" for _ in range(20)]
     framed = [f"{prose(chance, n % 9)} {passage} {prose(chance, n)}" for n in range(90)]
     texts = [*unrelated, *framed, *(edited(chance, text, 8) for text in framed), *ODD_TEXTS]
-    shingles = [set(one) for one in shingle_lists(pa.chunked_array([texts]), method).to_pylist()]
+    shingles = [set(one) for one in shingles_by_text(pa.chunked_array([texts]), method)]
     close = {
         (a, b)
         for a, b in combinations(range(len(texts)), 2)
@@ -44,7 +44,8 @@ def test_texts_meet_if_they_share_enough_shingles_and_a_passage_alone_files_none
     buckets = by_bucket(by_rare_shingles(nodes, method))
     met = {(a.node, b.node) for members in buckets for a, b in combinations(members, 2)}
     assert len(close) > 100 and close <= met
-    assert min(row.node for members in buckets for row in members) >= len(unrelated)
+    filed = {row.bucket for members in buckets for row in members if row.node < len(unrelated)}
+    assert filed and filed.isdisjoint(set.intersection(*shingles[: len(unrelated)]))
 
 
 def test_tiles_are_small_and_hold_each_pair_of_different_classes_once(spark):

@@ -2,56 +2,76 @@
 
 A sketch that a common passage causes cannot tell which texts are alike, so its texts are filtered
 on all their shingles (Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006). If two
-texts share ``n`` shingles, the rarest of these is not among the ``n - 1`` commonest of either. So a
-text is filed under its other shingles only, and one with enough words of its own under none.
+texts share ``n`` shingles, the first of these in some fixed order is not among the last ``n - 1``
+of either, and a text need only be filed under its other shingles. That holds for any order. With
+the common shingles last, a text that has enough words of its own meets nobody through the passage.
 
 Every function here works on *entries*: a ``node``, its ``component`` so far, and a ``bucket``.
 """
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.joins import join_skewed
-from tillwright.llm.order_minhash import OrderMinHash, shingle_lists
+from tillwright.llm.order_minhash import OrderMinHash, shingles_by_text
 from tillwright.llm.support.parcels import Batches
 from tillwright.llm.support.texts import regrouped
 
-
-def _unsettled(entries: DataFrame) -> DataFrame:
-    """The ``size`` of each bucket that spans several classes."""
-    mixed = (F.min("component") < F.max("component")).alias("mixed")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), mixed)
-    return buckets.where("mixed").drop("mixed")
+# Shingles are ordered by a hashed table of this many bytes, whatever the corpus.
+_CELLS = 1 << 22
 
 
 def crowd_members(entries: DataFrame, crowd: int) -> DataFrame:
     """The nodes in any bucket of several classes and more than ``crowd`` members."""
-    crowded = _unsettled(entries).where(F.col("size") > crowd)
+    is_crowded = (F.count("*") > crowd) & (F.min("component") < F.max("component"))
+    crowded = entries.groupBy("bucket").agg(is_crowded.alias("crowded")).where("crowded")
     return join_skewed(entries, crowded, ["bucket"], "left_semi").drop("bucket").distinct()
 
 
-def _shingled(method: OrderMinHash, batches: Batches) -> Batches:
+def _repeats(method: OrderMinHash, batches: Batches) -> Batches:
+    for rows in regrouped(batches, "text"):
+        shingles = np.concatenate(shingles_by_text(rows["text"], method))
+        shingles, counts = np.unique(shingles, return_counts=True)
+        yield pa.record_batch({"cell": shingles[counts > 1] % _CELLS, "count": counts[counts > 1]})
+
+
+def _commonness(texts: DataFrame, method: OrderMinHash) -> np.ndarray:
+    """Per cell, the logarithm of how often its shingles repeat within the blocks of the texts."""
+    repeats = texts.select("text").mapInArrow(partial(_repeats, method), "cell long, count long")
+    cells = repeats.groupBy("cell").agg(F.ceil(F.log2(F.sum("count"))).alias("level")).toArrow()
+    levels = np.zeros(_CELLS, np.uint8)
+    levels[cells["cell"].to_numpy()] = cells["level"].to_numpy()
+    return levels
+
+
+def _filed(method: OrderMinHash, commonness: Broadcast, batches: Batches) -> Batches:
+    def rarest(shingles: np.ndarray) -> np.ndarray:
+        needed = math.ceil(len(shingles) * method.similarity - 1e-9)
+        order = np.lexsort((shingles, commonness.value[shingles % _CELLS]))
+        return shingles[order[: len(shingles) - needed + 1]]
+
     for rows in regrouped(batches, "text"):
-        shingles = shingle_lists(rows["text"], method)
-        yield from rows.drop_columns("text").append_column("shingles", shingles).to_batches()
+        chosen = [rarest(shingles) for shingles in shingles_by_text(rows["text"], method)]
+        owners = np.repeat(np.arange(len(rows)), [len(shingles) for shingles in chosen])
+        entries = rows.select(["node", "component"]).take(owners)
+        yield from entries.append_column("bucket", pa.array(np.concatenate(chosen))).to_batches()
 
 
 def by_rare_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Entries in which two classes' texts meet if each shares ``similarity`` of its shingles.
+    """Entries in which two texts meet if each shares ``similarity`` of its shingles with the other.
 
     That includes every pair whose shingles have a Jaccard index of ``similarity`` or more.
     """
-    shingled = texts.select("node", "component", "text").mapInArrow(
-        partial(_shingled, method), "node long, component long, shingles array<long>"
+    commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, method))
+    return texts.select("node", "component", "text").mapInArrow(
+        partial(_filed, method, commonness), "node long, component long, bucket long"
     )
-    needed = F.ceil(F.size("shingles") * method.similarity - 1e-9).alias("needed")
-    entries = shingled.select("*", needed).withColumn("bucket", F.explode("shingles"))
-    entries = entries.drop("shingles")
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "bucket"))
-    ranked = join_skewed(entries, _unsettled(entries), ["bucket"]).withColumn("place", place)
-    return ranked.where("place >= needed").select("node", "component", "bucket")
 
 
 def in_tiles(entries: DataFrame, crowd: int) -> DataFrame:

@@ -148,15 +148,13 @@ def profiles(texts: pa.ChunkedArray, method: OrderMinHash) -> pa.Table:
     return pa.concat_tables(map(profile, _words_by_piece(texts))).combine_chunks()
 
 
-def shingle_lists(texts: pa.ChunkedArray, method: OrderMinHash) -> pa.ListArray:
+def shingles_by_text(texts: pa.ChunkedArray, method: OrderMinHash) -> list[np.ndarray]:
     """All the labelled shingles of each text."""
-    by_text = [
-        shingles
+    return [
+        shingles.view(np.int64)
         for words in _words_by_piece(texts)
         for shingles in _labelled_shingles(words.symbols, words.lengths, method.shingle_words)
     ]
-    bounds = bounds_of(np.array([len(shingles) for shingles in by_text])).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, np.concatenate(by_text).view(np.int64))
 
 
 def may_match(left: np.ndarray, right: np.ndarray, method: OrderMinHash) -> np.ndarray:
