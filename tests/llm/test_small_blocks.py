@@ -4,6 +4,7 @@ Blocks hold a few documents, tasks read parts of blocks, and every shard gets it
 chunks. A third of the documents are copies of one text.
 """
 
+import math
 import random
 
 import pytest
@@ -41,8 +42,9 @@ def test_repeated_windows(docs):
 
 
 def test_language_model_scores(docs):
-    plain, model = PlainTree(TEXTS, min_share=0.004), fit_suffix_tree(docs, min_share=0.004)
-    assert len(model.nodes) == len(plain.retained) > 1
+    least = math.ceil(0.004 * sum(len(words_of(text)) + 1 for text in TEXTS))
+    plain, model = PlainTree(TEXTS, min_count=least), fit_suffix_tree(docs, min_count=least)
+    assert model.nodes.count() == len(plain.retained) > 1
     found = by_id(score_texts(docs, model))
     for doc_id, text in enumerate(TEXTS):
         assert measures(found[doc_id]) == pytest.approx(plain.scores(text), rel=1e-12)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, remainder, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, patchwork, remainder, words_of
 from tillwright.llm import queries
 from tillwright.llm.suffix_tree_lm import fit_suffix_tree, score_texts
 
@@ -21,7 +21,7 @@ def steps(text: str | None, depth: int):
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth=3, min_share=2e-5, min_count=20, penalty=3.0):
+    def __init__(self, texts, max_depth=3, min_count=20, penalty=3.0):
         self.depth, self.next = max_depth, defaultdict(Counter)
         for text in texts:
             for token, contexts in steps(text, max_depth):
@@ -31,7 +31,7 @@ class PlainTree:
         self.retained = {()}
         for context, seen in self.next.items():
             total = self.total[context]
-            common = total >= max(min_share * self.total[()], min_count)
+            common = total >= min_count
             if common and len(seen) < total and self.divergence(context) > penalty * len(seen):
                 self.retained |= {context[cut:] for cut in range(len(context))}
 
@@ -69,12 +69,32 @@ def test_only_contexts_that_tell_something_are_retained(spark):
     training = [chain(chance, 200) for _ in range(40)] + ODD_TEXTS
     model, plain = fit_suffix_tree(documents(spark, training)), PlainTree(training)
     assert (b"a", b"b") in plain.retained and (b"d", b"a", b"b") not in plain.retained
-    assert sorted(model.nodes["depth"]) == sorted(map(len, plain.retained))
+    assert sorted(row.depth for row in model.nodes.collect()) == sorted(map(len, plain.retained))
     texts = [chain(chance, 50), "A B c", "a b unseen", *ODD_TEXTS]
     for doc_id, row in by_id(score_texts(documents(spark, texts), model)).items():
         assert measures(row) == pytest.approx(plain.scores(texts[doc_id]), rel=1e-12)
 
 
+def test_a_context_needs_no_more_occurrences_in_a_large_corpus(spark):
+    # Made up for the test: two million tokens of filler around phrases at and below the limit.
+    training = ["x " * 10_000] * 200 + ["a b c d"] * 20 + ["e b c f"] * 20 + ["g b c h"] * 19
+    model, plain = fit_suffix_tree(documents(spark, training)), PlainTree(training)
+    assert (b"a", b"b", b"c") in plain.retained and (b"g", b"b", b"c") not in plain.retained
+    texts = ["a b c d", "a b c f", "e b c f", "g b c h", "x x"]
+    for doc_id, row in by_id(score_texts(documents(spark, texts), model)).items():
+        assert measures(row) == pytest.approx(plain.scores(texts[doc_id]), rel=1e-12)
+    assert model.nodes.count() == len(plain.retained)
+
+
+def test_a_deep_tree_may_draw_on_every_context(spark):
+    texts, settings = patchwork(2, 60), {"max_depth": 4, "min_count": 1, "penalty": 0.5}
+    docs, plain = documents(spark, texts), PlainTree(texts, **settings)
+    model = fit_suffix_tree(docs, **settings)
+    assert sorted(row.depth for row in model.nodes.collect()) == sorted(map(len, plain.retained))
+    for doc_id, row in by_id(score_texts(docs, model)).items():
+        assert measures(row) == pytest.approx(plain.scores(texts[doc_id]), rel=1e-12)
+
+
 def test_an_untrained_model_is_sure_of_the_unknown_token(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.train_tokens == 0

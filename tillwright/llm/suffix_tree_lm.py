@@ -3,9 +3,8 @@
 See Ron, Singer and Tishby, "The Power of Amnesia" (1996). Tokens are the words of a text, with A to
 Z in lower case, and one end mark, which is also the context of a text's first word.
 
-- **Candidates** are the contexts that precede at least a given share of all tokens. That share
-  bounds their number, so the tree's shape is broadcast. Its next-token counts grow with the corpus
-  and stay in a table.
+- **Candidates** are all contexts that occur at least ``min_count`` times. The tree grows with the
+  corpus, so its nodes and its next-token counts stay in tables and are looked up in shards.
 - **The divergence test** retains a context ``s`` if ``N(s) * KL(P(.|s) || P(.|parent))`` exceeds
   ``penalty`` for each distinct follower. The parent is ``s`` without its oldest token. The
   ancestors of a retained context stay too.
@@ -14,24 +13,25 @@ Z in lower case, and one end mark, which is also the context of a text's first w
   every token's count and to that of a single unknown token.
 - **Scoring** predicts each token from the longest retained suffix of what precedes it.
 
-Tokens and contexts are told apart by 64-bit hashes.
+A *gram* is a run of tokens, and both ``N(s)`` and ``c(s, w)`` are counts of grams. Grams are told
+apart and dealt to shards by 64-bit hashes, so no task gathers all that follows a common word.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.frames import union_labelled
-from tillwright.llm.support.arrays import MIX_1, bounds_of, changes, mix, shard_of
+from tillwright.functions.joins import join_skewed
+from tillwright.llm.support.arrays import MIX_1, bounds_of, mix, shard_of
 from tillwright.llm.support.blocks import Block, Corpus, Replies
 from tillwright.llm.support.parcels import Batches, Parcels, Records, deliver, runs_of, shard_count
 from tillwright.llm.support.steps import Steps, stored
@@ -39,28 +39,32 @@ from tillwright.llm.support.texts import Texts, regrouped
 
 _END, _ROOT_KEY = MIX_1, 0
 
-_TRANSITIONS = Parcels(token="u8", node="u4", count="u4")
+# A question comes from a ``part`` of a block: its first place, then 32 bits of the place after it.
+_GRAMS = Parcels(key="u8", count="u4")
+_QUESTIONS = f"{_GRAMS.schema}, block long, part long"
+_ENTRIES = Parcels(key="u8", count="i8", followers="i8")
 
-# An entry of the model has its count as ``value``. A question has the asking block there instead.
-_COUNTS = Parcels(key="u8", value="i8", part="u4")
-_ANSWERS = Parcels(count="i8", part="u4", shard="u4")
+# A reply is one ``_Header`` and two numbers for each gram that was asked about, compressed.
+_REPLIES = Parcels(header="i8", data="u1")
+
+_FINDINGS = (
+    "key long, length long, count long, context long, parent long, followers long, evidence double"
+)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree.
+    """A fitted tree, learnt from ``train_tokens`` tokens of which ``vocabulary`` are distinct.
 
-    ``nodes`` is indexed by context hash, the root first and parents before children, and has each
-    node's ``parent`` position, ``depth``, ``count`` and number of distinct ``followers``.
-    ``counts`` has a ``count`` for the ``key`` of each (context, token) that has a say in a score.
+    ``nodes`` has the ``key``, ``depth``, ``count`` and number of distinct ``followers`` of each
+    retained context, the root included. ``counts`` has the ``key``, ``length`` and ``count`` of
+    each (context, token) that has a say in a score.
     """
 
-    nodes: pd.DataFrame
+    nodes: DataFrame
     counts: DataFrame
-
-    @property
-    def train_tokens(self) -> int:
-        return int(self.nodes["count"].iloc[0])
+    train_tokens: int
+    vocabulary: int
 
 
 class _Tokens(NamedTuple):
@@ -76,282 +80,250 @@ class _Tokens(NamedTuple):
             counts.append(words.counts + 1)
         return cls(np.concatenate(hashes), bounds_of(np.concatenate(counts)))
 
-    def deepened(self, at: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-        """Add an older token to the contexts of the tokens ``at``, unless a text starts there."""
-        if depth > 1:
-            going_on = self.hashes[at - depth + 1] != _END
-            at, keys = at[going_on], keys[going_on]
-        return at, _joined(keys, self.hashes[at - depth])
-
-    def paths(self, nodes: pd.Index) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level from the root: the tokens whose context is in the tree, and its node."""
-        at, depth = np.arange(len(self.hashes)), 0
-        found = np.zeros(len(at), np.int64)
-        while len(at):
-            yield at, found
-            depth += 1
-            at, keys = self.deepened(at, nodes.to_numpy()[found], depth)
-            found = nodes.get_indexer(keys)
-            at, found = at[found > 0], found[found > 0]
-
-
-def _joined(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(keys) ^ tokens
-
-
-def _token_blocks(batches: Batches) -> Iterator[_Tokens]:
-    return (_Tokens.of(Texts.of(rows["text"])) for rows in regrouped(batches, "text"))
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys, their total counts, and the index among them of each given key."""
-    inverse, distinct = pd.factorize(keys)
-    return distinct, np.bincount(inverse, counts, len(distinct)).astype(np.int64), inverse
-
-
-def _locally_common(max_depth: int, share: float, batches: Batches) -> Batches:
-    for tokens in _token_blocks(batches):
-        total = len(tokens.hashes)
-        at, keys = np.arange(total), np.full(total, _ROOT_KEY, np.uint64)
-        yield pa.record_batch({"key": [_ROOT_KEY], "count": [total]})
-        for depth in range(1, max_depth + 1):
-            at, keys = tokens.deepened(at, keys, depth)
-            distinct, counts = np.unique(keys.view(np.int64), return_counts=True)
-            common = counts > share * total
-            yield pa.record_batch({"key": distinct[common], "count": counts[common]})
-
-
-def _context_counts(shortlist: Broadcast, batches: Batches) -> Batches:
-    nodes = shortlist.value
-    keys = nodes.to_numpy().view(np.int64)
-    counts, depths, parents = np.zeros((3, len(nodes)), np.int64)
-    for tokens in _token_blocks(batches):
-        above = np.zeros(len(tokens.hashes), np.int64)
-        for depth, (at, found) in enumerate(tokens.paths(nodes)):
-            counts += np.bincount(found, minlength=len(nodes))
-            depths[found], parents[found], above[at] = depth, above[at], found
-    seen = pa.record_batch({"key": keys, "parent": keys[parents], "depth": depths, "count": counts})
-    yield seen.filter(counts > 0)
-
-
-def _candidates(
-    steps: Steps, texts: DataFrame, max_depth: int, min_share: float, min_count: int
-) -> pd.DataFrame:
-    """The contexts that precede ``min_share`` and ``min_count`` of the tokens, exactly counted.
-
-    Blocks report only contexts above half that share. This undercounts by less than the other
-    half, so the shortlist misses none and holds at most ``2 / min_share`` contexts per depth.
-    """
-    context = texts.sparkSession.sparkContext
-    count_common = partial(_locally_common, max_depth, min_share / 2)
-    reports = texts.mapInArrow(count_common, "key long, count long")
-    common = steps.store(reports.groupBy("key").agg(F.sum("count").alias("count")), "contexts")
-    is_root = F.col("key") == _ROOT_KEY
-    total = common.where(is_root).agg(F.sum("count")).first()[0] or 0
-    listed = common.where(~is_root & (F.col("count") >= min_share / 2 * total)).toArrow()["key"]
-    shortlist = pd.Index(np.append(_ROOT_KEY, listed.to_numpy()).view(np.uint64))
-    counted = texts.mapInArrow(
-        partial(_context_counts, context.broadcast(shortlist)),
-        "key long, parent long, depth long, count long",
-    )
-    exact = counted.where(~is_root).groupBy("key", "parent", "depth").agg(F.sum("count").alias("n"))
-    found = exact.where(F.col("n") >= max(min_share * total, min_count)).toArrow()
-    root = [_ROOT_KEY, _ROOT_KEY, 0, total]
-    rows = np.vstack([root, np.column_stack([column.to_numpy() for column in found.columns])])
-    keys, parents, depths, counts = rows[np.lexsort([rows[:, 0], rows[:, 2]])].T.copy()
-    index = pd.Index(keys.view(np.uint64))
-    parents = index.get_indexer(parents.view(np.uint64))
-    return pd.DataFrame({"parent": parents, "depth": depths, "count": counts}, index)
-
-
-def _token_nodes(nodes: pd.DataFrame, tokens: np.ndarray) -> np.ndarray:
-    """The node whose context is just this token, or -1. Its count is also the token's."""
-    return nodes.index.get_indexer(_joined(np.array([_ROOT_KEY]), tokens))
-
-
-def _transitions(tree: Broadcast, shards: int, batches: Batches) -> Batches:
-    """Count each block's tokens under their longest candidate context.
-
-    All contexts of a rare token go to one shard. Those of a common token are split by the token
-    before it, which still keeps every context together with its ancestors below the root.
+    def grams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From length 1 up: whether a gram within one text ends at each token, and its key."""
+        exists, keys = np.ones(len(self.hashes), bool), self.hashes
+        yield exists, keys
+        after_word = np.roll(self.hashes != _END, 1)
+        while True:
+            keys = mix(np.roll(keys, 1)) ^ self.hashes
+            yield exists, keys
+            exists = np.roll(exists, 1) & after_word
+
+
+class _Header(NamedTuple):
+    """The question that a reply is to, the bytes of each of its numbers, and those of its data."""
+
+    length: int
+    part: int
+    shard: int
+    grams: int
+    width: int
+    size: int
+
+
+class _Level(NamedTuple):
+    """For each token, the gram of one length that ends there, and the two numbers replied."""
+
+    exists: np.ndarray
+    keys: np.ndarray
+    numbers: np.ndarray
+
+
+def _questions(length: int, shards: int, block: Block) -> pa.RecordBatch:
+    """Ask once about each of a block's grams of this length, saying how often it occurs there."""
+    exists, keys = next(islice(_Tokens.of(block.texts).grams(), length - 1, None))
+    keys, counts = np.unique(keys[exists], return_counts=True)
+    parcels = _GRAMS.pack(shard_of(keys, shards), key=keys, count=counts)
+    part = block.start << 32 | block.start + len(block.texts.data)
+    for name, value in {"block": block.number, "part": part}.items():
+        parcels = parcels.append_column(name, pa.array(np.full(len(parcels), value, np.int64)))
+    return parcels
+
+
+def _replies(length: int, asked: pa.Table, numbers: np.ndarray) -> pa.RecordBatch:
+    """Send two rows of numbers, one column per gram, back to the blocks that asked."""
+    sizes = pc.binary_length(asked["key"]).to_numpy() // 8
+    senders = zip(asked["part"].to_pylist(), asked["address"].to_pylist(), sizes)
+    headers, data = [], []
+    for sender, own in zip(senders, np.split(numbers, np.cumsum(sizes)[:-1], axis=1)):
+        narrow = own.astype(np.min_scalar_type(own.max()))
+        data.append(pa.compress(narrow.tobytes(), "zstd", asbytes=True))
+        header = _Header(length, *sender, narrow.itemsize, len(data[-1]))
+        headers.append(np.array(header, np.int64).tobytes())
+    return pa.record_batch({"address": asked["block"].to_numpy(), "header": headers, "data": data})
+
+
+def _numbers(header: _Header, data: np.ndarray) -> np.ndarray:
+    plain = pa.decompress(data, 2 * header.grams * header.width, "zstd")
+    return np.frombuffer(plain, f"u{header.width}").reshape(2, -1)
+
+
+def _levels(texts: Texts, tokens: _Tokens, replies: Records, longest: int) -> Iterator[_Level]:
+    """Match a block's grams of each length with its parts' replies, which are in key order."""
+    headers = [_Header(*row) for row in replies["header"].reshape(-1, 6).tolist()]
+    data = dict(zip(headers, np.split(replies["data"], np.cumsum([one.size for one in headers]))))
+    for length, (exists, keys) in enumerate(islice(tokens.grams(), longest), 1):
+        numbers = np.zeros((2, len(keys)), np.int64)
+        received = sorted(header for header in headers if header.length == length)
+        for part, own in groupby(received, lambda header: header.part):
+            first, stop = tokens.bounds[texts.owners(np.array([part >> 32, part & 0xFFFFFFFF]))]
+            at = first + np.flatnonzero(exists[first:stop])
+            replied = np.hstack([_numbers(header, data[header]) for header in own])
+            numbers[:, at] = replied.take(np.unique(keys[at], return_inverse=True)[1], axis=1)
+        yield _Level(exists, keys, numbers)
+
+
+def _one_of_each(keys: np.ndarray) -> np.ndarray:
+    """A mask that is true at the first occurrence of each key."""
+    return ~pd.Index(keys).duplicated()
+
+
+def _totals(length: int, parcels: Batches) -> Batches:
+    """Reply with each gram's total count, and tell just one of the askers that it owns the gram."""
+    asked = pa.Table.from_batches(parcels)
+    grams = _GRAMS.unpack(asked)
+    codes = pd.factorize(grams["key"])[0]
+    counts = np.bincount(codes, grams["count"]).astype(np.int64)[codes]
+    # Codes are given out in order of first occurrence.
+    owns = np.diff(np.maximum.accumulate(codes), prepend=-1)
+    yield _replies(length, asked, np.stack([counts, owns]))
+
+
+def _finding_rows(**columns: np.ndarray) -> pa.RecordBatch:
+    size, rows = len(columns["key"]), {}
+    for name, kind in map(str.split, _FINDINGS.split(",")):
+        kind = np.int64 if kind == "long" else np.float64
+        absent = pa.nulls(size, pa.from_numpy_dtype(kind))
+        rows[name] = columns[name].astype(kind) if name in columns else absent
+    return pa.record_batch(rows)
+
+
+def _findings(max_depth: int, min_count: int, block: Block, totals: Records) -> pa.Table:
+    """The grams that a block owns and the tree may need, each with its context and its parent.
+
+    Rows without a length hold the block's share of a candidate's sums for the divergence test.
     """
-    nodes = tree.value
-    parents, branches = nodes["parent"].to_numpy(), np.arange(len(nodes))
-    for _ in range(nodes["depth"].max()):
-        branches = np.where(parents[branches] > 0, parents[branches], branches)
-    for tokens in _token_blocks(batches):
-        states = np.zeros(len(tokens.hashes), np.int64)
-        for at, found in tokens.paths(nodes.index):
-            states[at] = found
-        codes, vocabulary = pd.factorize(tokens.hashes, sort=True)
-        pairs, counts = np.unique(codes << 32 | states, return_counts=True)
-        codes, states = pairs >> 32, pairs & 0xFFFFFFFF
-        common = _token_nodes(nodes, vocabulary) > 0
-        routes = vocabulary[codes] ^ mix(branches)[states] * common[codes]
-        addresses = shard_of(routes, shards)
-        yield _TRANSITIONS.pack(addresses, token=vocabulary[codes], node=states, count=counts)
-
-
-def _distinct_transitions(parcels: Batches) -> tuple[np.ndarray, ...]:
-    """Add up a shard's records as they arrive: its tokens, (token, node) pairs and their counts."""
-    vocabulary, pairs, counts = np.empty(0, np.uint64), *np.empty((2, 0), np.int64)
-    for chunk in regrouped(parcels, "token"):
-        records = _TRANSITIONS.unpack(chunk)
-        known = len(vocabulary)
-        codes, vocabulary = pd.factorize(np.concatenate([vocabulary, records["token"]]))
-        pairs, counts, _ = _summed(
-            np.concatenate([pairs, codes[known:] << 32 | records["node"]]),
-            np.concatenate([counts, records["count"]]),
-        )
-    return vocabulary, pairs, counts
-
-
-def _level_counts(tree: Broadcast, parcels: Batches) -> Batches:
-    """Roll one shard's counts up the tree. Rows without a key hold sums for the divergence test."""
-    nodes = tree.value
-    keys, size = nodes.index.to_numpy(), len(nodes)
-    parents, depths, totals = (nodes[name].to_numpy() for name in ("parent", "depth", "count"))
-    vocabulary, pairs, counts = _distinct_transitions(parcels)
-    own_nodes = _token_nodes(nodes, vocabulary)
-    followers, evidence = np.zeros(size, np.int64), np.zeros(size)
-    below = below_counts = np.empty(0, np.int64)
-    for depth in range(depths.max(), -1, -1):
-        here = depths[pairs & 0xFFFFFFFF] == depth
-        lifted = below >> 32 << 32 | parents[below & 0xFFFFFFFF]
-        level, level_counts, inverse = _summed(
-            np.concatenate([lifted, pairs[here]]), np.concatenate([below_counts, counts[here]])
+    tokens, rows = _Tokens.of(block.texts), []
+    shorter_keys = shorter_counts = np.full(len(tokens.hashes), _ROOT_KEY, np.uint64)
+    for length, level in enumerate(_levels(block.texts, tokens, totals, max_depth + 1), 1):
+        counts, owns = level.numbers[0], level.numbers[1] > 0
+        repeated = np.flatnonzero(owns & (counts > 1))
+        owns[repeated] = _one_of_each(level.keys[repeated])
+        if length == 1:
+            listed = np.flatnonzero(owns)
+        else:
+            at = np.flatnonzero(level.exists & np.roll(shorter_counts >= min_count, 1))
+            codes, contexts = pd.factorize(shorter_keys[at - 1], sort=True)
+            evidence = np.bincount(codes, np.log(counts[at] / shorter_counts[at]))
+            followers = np.bincount(codes, owns[at])
+            rows.append(_finding_rows(key=contexts, followers=followers, evidence=evidence))
+            # A count of one is smoothed away. In order of their contexts, the rest compress well.
+            used = owns[at] & (counts[at] > 1)
+            listed = at[used][np.argsort(codes[used])]
+        is_candidate = (counts[listed] >= min_count) & (length <= max_depth)
+        rows.append(
+            _finding_rows(
+                key=level.keys[listed],
+                length=np.full(len(listed), length),
+                count=counts[listed],
+                context=shorter_keys[listed - 1],
+                parent=np.where(is_candidate, shorter_keys[listed], _ROOT_KEY),
+            )
         )
-        codes, states = level >> 32, level & 0xFFFFFFFF
-        # At the root a shard sees only a part of a common token's count, but the tree knows it.
-        split = (own_nodes[codes] > 0) & (depth == 0)
-        above = np.where(split, totals[own_nodes[codes]], level_counts)[inverse[: len(below)]]
-        gains = below_counts * np.log(below_counts / above)
-        evidence += np.bincount(below & 0xFFFFFFFF, gains, size)
-        followers += np.bincount(states[~split], minlength=size)
-        used = level_counts > (depth > 0)
-        entries = _joined(keys[states[used]], vocabulary[codes[used]]).view(np.int64)
-        yield _level_rows(states[used], entries, level_counts[used], np.zeros(len(entries)))
-        below, below_counts = level, level_counts
-    seen = np.flatnonzero(followers)
-    yield _level_rows(seen, pa.nulls(len(seen), pa.int64()), followers[seen], evidence[seen])
-
-
-def _level_rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["node", "key", "count", "evidence"])
-
-
-def _retained(nodes: pd.DataFrame, evidence: np.ndarray, penalty: float) -> np.ndarray:
-    """Whether each node passes the divergence test or has a descendant that does."""
-    parents, counts = nodes["parent"].to_numpy(), np.maximum(nodes["count"].to_numpy(), 1)
-    followers = nodes["followers"].to_numpy()
-    divergence = evidence - counts * np.log(counts / counts[parents])
+        shorter_keys, shorter_counts = level.keys, counts
+    return pa.Table.from_batches(rows)
+
+
+def _tested(findings: DataFrame, total: int, min_count: int, penalty: float) -> DataFrame:
+    """Every candidate, and whether it ``passes`` the divergence test."""
+    sums = findings.where("length IS NULL").groupBy("key")
+    sums = sums.agg(*(F.sum(name).alias(name) for name in ("followers", "evidence")))
+    count, followers = F.col("count"), F.col("followers")
+    common = findings.where(count >= min_count)
+    nodes = common.selectExpr("key", "parent", "length AS depth", "count").join(sums, "key")
+    parents = common.selectExpr("key AS parent", "count AS above")
+    deeper = join_skewed(nodes.where("depth > 1"), parents, ["parent"])
+    nodes = deeper.unionByName(nodes.where("depth = 1").withColumn("above", F.lit(total)))
+    divergence = F.col("evidence") - count * F.log(count / F.col("above"))
     # A context whose followers all differ would be smoothed into its parent anyway.
-    retained = (divergence > penalty * followers) & (followers < counts)
-    for _ in range(nodes["depth"].max()):
-        retained[parents[retained]] = True
-    retained[0] = True
-    return retained
+    passes = (divergence > penalty * followers) & (followers < count)
+    return nodes.withColumn("passes", passes).drop("evidence", "above")
+
+
+def _retained(candidates: DataFrame, max_depth: int) -> DataFrame:
+    """The candidates that pass the divergence test or have a descendant that does."""
+    retained = passing = candidates.where("passes")
+    for _ in range(max_depth - 1):
+        parents = retained.selectExpr("parent AS key").distinct()
+        ancestors = candidates.where("NOT passes").join(parents, "key", "left_semi")
+        retained = passing.unionByName(ancestors)
+    return retained.select("key", "depth", "count", "followers")
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_share: float = 2e-5,
-    min_count: int = 20,
-    penalty: float = 3.0,
+    docs: DataFrame, max_depth: int = 3, min_count: int = 20, penalty: float = 3.0
 ) -> SuffixTreeModel:
     """Learn a tree of contexts of up to ``max_depth`` tokens from every ``text`` of ``docs``.
 
-    All counts are exact and cover all rows; a repeated row counts each time. The tree has at most
-    ``max_depth / min_share`` contexts, each seen at least ``min_count`` times. A null text counts
-    as empty and gives only an end mark. An empty table gives a model to which every token is the
-    one unknown token.
+    All counts are exact and cover all rows; a repeated row counts each time. Every context seen at
+    least ``min_count`` times is tested, however large the corpus. A null text counts as empty and
+    gives only an end mark. An empty table gives a model to which every token is the one unknown
+    token.
     """
-    spark, texts = docs.sparkSession, docs.select("text")
+    spark = docs.sparkSession
     with Steps() as steps:
-        nodes = _candidates(steps, texts, max_depth, min_share, min_count)
-        tree = spark.sparkContext.broadcast(nodes)
-        send = partial(_transitions, tree, shard_count(spark, nodes["count"].iloc[0] / 2))
-        levels = deliver(
-            texts.mapInArrow(send, _TRANSITIONS.schema),
-            partial(_level_counts, tree),
-            "node long, key long, count long, evidence double",
-        )
-        levels = steps.store(levels, "next-tokens")
-        sums = levels.where("key IS NULL").groupBy("node").sum("count", "evidence").toArrow()
-        seen, *found = (column.to_numpy() for column in sums.columns)
-        followers, evidence = (np.bincount(seen, values, len(nodes)) for values in found)
-        # The shards leave the common tokens out of the root's followers, as each is in several.
-        followers[0] += (nodes["depth"] == 1).sum()
-        nodes = nodes.assign(followers=followers.astype(np.int64))
-        retained = _retained(nodes, evidence, penalty)
-        kept = F.broadcast(spark.createDataFrame(pa.table({"node": np.flatnonzero(retained)})))
-        counts = levels.where("key IS NOT NULL").join(kept, "node").select("key", "count")
-        positions = np.cumsum(retained) - 1
-        nodes = nodes.assign(parent=positions[nodes["parent"]])[retained]
-        return SuffixTreeModel(nodes, stored(counts, "suffix-tree"))
-
-
-def _needed(nodes: pd.Index, tokens: _Tokens) -> tuple[list, np.ndarray]:
-    """The tokens' paths down the tree, and the key of the count that each step needs."""
-    paths = list(tokens.paths(nodes))
-    keys = [_joined(nodes.to_numpy()[found], tokens.hashes[at]) for at, found in paths]
-    return paths, np.concatenate(keys)
+        with Steps() as counting:
+            corpus, totals = Corpus(docs.select("text"), store=counting.store), []
+            shards = shard_count(spark, corpus.bytes / 10)
+            # One length at a time, so that only its shuffle is on disk.
+            for length in range(max_depth + 1, 0, -1):
+                questions = corpus.map(partial(_questions, length, shards), _QUESTIONS)
+                counted = deliver(questions, partial(_totals, length), _REPLIES.schema)
+                totals.append(counting.store(counted, "gram-totals"))
+            replies = Replies(_REPLIES, reduce(DataFrame.union, totals))
+            find = partial(_findings, max_depth, min_count)
+            findings = steps.store(corpus.with_replies(replies, find, _FINDINGS), "grams")
+        words = findings.where("length = 1")
+        total, vocabulary = (n or 0 for n in words.agg(F.sum("count"), F.count("*")).first())
+        candidates = steps.store(_tested(findings, total, min_count, penalty), "contexts")
+        root = spark.range(1).select(*map(F.lit, (_ROOT_KEY, 0, total, vocabulary)))
+        nodes = stored(_retained(candidates, max_depth).union(root), "suffix-tree")
+        contexts = nodes.selectExpr("key AS context")
+        used = join_skewed(findings.where("length > 1"), contexts, ["context"], "left_semi")
+        counts = words.unionByName(used).select("key", "length", "count")
+        return SuffixTreeModel(nodes, stored(counts, "next-tokens"), total, vocabulary)
 
 
 def _table_parcels(shards: int, batches: Batches) -> Batches:
     for rows in batches:
-        keys = rows["key"].to_numpy().view(np.uint64)
-        yield _COUNTS.pack(shard_of(keys, shards), key=keys, value=rows["count"].to_numpy(), part=0)
-
-
-def _questions(tree: Broadcast, shards: int, block: Block) -> pa.RecordBatch:
-    """Ask once for every count that a block needs, in the order of the keys."""
-    _, keys = _needed(tree.value.index, _Tokens.of(block.texts))
-    keys.sort()
-    keys = keys[changes(keys)]
-    return _COUNTS.pack(shard_of(keys, shards), key=keys, value=block.number, part=block.start)
+        fields = {name: rows[name].to_numpy() for name in _ENTRIES.types}
+        yield _ENTRIES.pack(shard_of(fields["key"].view(np.uint64), shards), **fields)
 
 
-def _answers(shards: int, parcels: Batches) -> Batches:
-    """Load one shard of the counts, then answer its questions as they stream through."""
-    keys, counts = pd.Index([], np.uint64), np.zeros(1, np.int64)
+def _answers(length: int, parcels: Batches) -> Batches:
+    """Load one shard of the model, then reply with counts and followers as questions stream by."""
+    keys, numbers = pd.Index([], np.uint64), np.zeros((2, 1), np.int64)
     for is_question, rows in runs_of(parcels, "is_question"):
         if not is_question:
-            table = _COUNTS.unpack(pa.Table.from_batches(rows))
-            distinct, totals, _ = _summed(table["key"], table["value"])
-            keys, counts = pd.Index(distinct), np.append(totals, 0)
+            # A gram may come twice, with the same count: as a node and as a next-token count.
+            table = _ENTRIES.unpack(pa.Table.from_batches(rows))
+            codes, distinct = pd.factorize(table["key"])
+            keys, numbers = pd.Index(distinct), np.zeros((2, len(distinct) + 1), np.int64)
+            numbers[0, codes] = table["count"]
+            np.maximum.at(numbers[1], codes, table["followers"])
             continue
-        for asked in map(_COUNTS.unpack, regrouped(rows, "key")):
-            found, shard = counts[keys.get_indexer(asked["key"])], shard_of(asked["key"], shards)
-            yield _ANSWERS.pack(asked["value"], count=found, part=asked["part"], shard=shard)
-
-
-def _part_scores(nodes: pd.DataFrame, texts: Texts, answers: np.ndarray) -> list[np.ndarray]:
-    tokens = _Tokens.of(texts)
-    paths, keys = _needed(nodes.index, tokens)
-    counts = answers[pd.factorize(keys, sort=True)[0]]
-    known, *deeper = np.split(counts, np.cumsum([len(at) for at, _ in paths])[:-1])
-    totals, followers = nodes["count"].to_numpy(), nodes["followers"].to_numpy()
-    chances = (known + 1) / (totals[0] + followers[0] + 1)
+        for asked in regrouped(rows, "key"):
+            found = keys.get_indexer(_GRAMS.unpack(asked)["key"])
+            yield _replies(length, asked, numbers.take(found, axis=1))
+
+
+def _looked_up(corpus: Corpus, entries: DataFrame, length: int, shards: int) -> DataFrame:
+    """What the model's entries say about the corpus's grams of one length."""
+    entries = entries.where(F.col("length") == length).drop("length")
+    table = entries.mapInArrow(partial(_table_parcels, shards), _ENTRIES.schema)
+    questions = corpus.map(partial(_questions, length, shards), _QUESTIONS)
+    parcels = table.unionByName(questions, allowMissingColumns=True)
+    parcels = parcels.withColumn("is_question", F.isnotnull("block").cast("int"))
+    return deliver(parcels, partial(_answers, length), _REPLIES.schema, "is_question")
+
+
+def _scores(longest: int, root_mass: int, block: Block, answers: Records) -> dict:
+    """Refine each token's chance from the root down. Only retained contexts have followers."""
+    tokens = _Tokens.of(block.texts)
+    levels = _levels(block.texts, tokens, answers, longest)
+    shorter = next(levels)
+    known = shorter.numbers[0]
+    chances = (known + 1) / root_mass
     base = np.log10(chances)
-    for (at, found), seen in zip(paths[1:], deeper):
-        chances[at] = (np.maximum(seen - 1, 0) + followers[found] * chances[at]) / totals[found]
+    for level in levels:
+        at = np.flatnonzero(level.exists & np.roll(shorter.numbers[1] > 0, 1))
+        (totals, followers), seen = shorter.numbers[:, at - 1], level.numbers[0, at]
+        chances[at] = (np.maximum(seen - 1, 0) + followers * chances[at]) / totals
+        shorter = level
     terms = ((known > 0).astype(np.int64), base, np.log10(chances))
-    return [np.diff(tokens.bounds), *(np.add.reduceat(term, tokens.bounds[:-1]) for term in terms)]
-
-
-def _scores(tree: Broadcast, block: Block, answers: Records) -> dict:
-    """Score each part of the block that asked its own questions, with the answers in key order."""
-    order = np.lexsort([answers["shard"], answers["part"]])
-    starts, sizes = np.unique(answers["part"], return_counts=True)
-    rows = pairwise([*block.texts.owners(starts), len(block.rows)])
-    parts = [
-        _part_scores(tree.value, block.texts.rows(*part), counts)
-        for part, counts in zip(rows, np.split(answers["count"][order], np.cumsum(sizes)[:-1]))
-    ]
-    names = ("n_tokens", "n_known", "base_score", "score")
-    return dict(zip(names, map(np.concatenate, zip(*parts))))
+    sums = [np.diff(tokens.bounds), *(np.add.reduceat(term, tokens.bounds[:-1]) for term in terms)]
+    return dict(zip(("n_tokens", "n_known", "base_score", "score"), sums))
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -362,15 +334,16 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     so equal texts get equal scores. A text of any length is scored whole, and an empty table gives
     an empty result.
     """
-    spark, corpus = docs.sparkSession, Corpus(docs)
-    tree = spark.sparkContext.broadcast(model.nodes)
-    shards = shard_count(spark, max(model.counts.count(), corpus.bytes / 10))
-    table = model.counts.mapInArrow(partial(_table_parcels, shards), _COUNTS.schema)
-    questions = corpus.map(partial(_questions, tree, shards), _COUNTS.schema)
-    parcels = union_labelled({0: table, 1: questions}, "is_question")
-    answers = deliver(parcels, partial(_answers, shards), _ANSWERS.schema, "is_question")
+    corpus, nodes = Corpus(docs), model.nodes.withColumnRenamed("depth", "length")
+    entries = nodes.unionByName(model.counts.withColumn("followers", F.lit(0)))
+    longest = nodes.agg(F.max("length")).first()[0] + 1
+    shards = shard_count(docs.sparkSession, max(entries.count(), corpus.bytes / 10))
+    answers = [
+        stored(_looked_up(corpus, entries, length, shards), "token-counts")
+        for length in range(longest, 0, -1)
+    ]
     return corpus.with_results(
-        Replies(_ANSWERS, stored(answers, "token-counts")),
-        partial(_scores, tree),
+        Replies(_REPLIES, reduce(DataFrame.union, answers)),
+        partial(_scores, longest, model.train_tokens + model.vocabulary + 1),
         "n_tokens long, n_known long, base_score double, score double",
     )

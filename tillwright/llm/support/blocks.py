@@ -68,11 +68,13 @@ def _with_fields(schema: StructType, fields: str) -> StructType:
 class Corpus:
     """Documents with their addresses, written once so that retried tasks see the same ones."""
 
-    def __init__(self, docs: DataFrame, *used: str):
+    def __init__(
+        self, docs: DataFrame, *used: str, store: Callable[[DataFrame, str], DataFrame] = stored
+    ):
         self._used = ["block", "place", "text", *used]
         self._carried = Carried(docs, "text", *used)
         schema = _with_fields(self._carried.frame.schema, "block long, place long, size long")
-        self._rows = stored(self._carried.frame.mapInArrow(_addressed, schema), "corpus")
+        self._rows = store(self._carried.frame.mapInArrow(_addressed, schema), "corpus")
         self.bytes = self._rows.agg(F.sum("size")).first()[0] or 0
 
     def map(self, work: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
