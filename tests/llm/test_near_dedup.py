@@ -112,6 +112,19 @@ def test_texts_that_share_nothing_but_a_long_passage_are_linked(spark):
     assert 1 < len(set(found.values())) < len(texts)
 
 
+def test_twins_that_share_no_shingle_but_those_of_a_crowded_passage_are_linked(spark):
+    passage, size = prose(random.Random(6), 100), 6 * OrderMinHash().crowd
+
+    # Made up for the test: of their own 41 words, twins share every second and others none.
+    def own(number: int) -> str:
+        return " ".join(f"a{number}x{at} b{number // 2}x{at}" for at in range(20)) + f" c{number}"
+
+    texts = [f"{passage} {own(number)}" for number in range(size)]
+    found = classes_of(near_duplicate_classes(documents(spark, texts)))
+    lost = [number for number in range(size) if found[number] != number - number % 2]
+    assert len(lost) == 0
+
+
 def test_a_crowd_is_joined_up_though_its_leaders_match_nobody(spark):
     chance = random.Random(5)
     thirds = [prose(chance, 70) for _ in range(3)]

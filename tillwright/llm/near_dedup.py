@@ -6,9 +6,9 @@ aligned:
 
 1. Each text is aligned with the few that lead most of its buckets. That settles a group of copies
    with a few alignments per member.
-2. A sketch that a crowd shares, as a common passage causes, says little. Its bucket is split by the
-   members' further sketches, as in an LSH forest, until each part fits one task. As that may part
-   close texts, the members are also filed under their rarest shingles; see :mod:`.crowds`.
+2. A bucket that a crowd shares, as a common passage causes, is cut into tiles that each fit one
+   task and together hold all its pairs from different classes. Its members are also filed under
+   their rarest shingles, where close texts can meet without a common sketch; see :mod:`.crowds`.
 3. In each bucket that still spans several classes, lengths and word counts rule out the partners
    that cannot be close enough. That loses no link, and only the remaining pairs are aligned.
 """
@@ -168,47 +168,23 @@ def _likeliest_pairs(shared: DataFrame, nodes: DataFrame, method: OrderMinHash)
     return profiled.mapInArrow(partial(_possible_pairs, method), _PAIRS)
 
 
-def _split_buckets(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Put each shared sketch in the bucket of its shortest continuation that is not crowded.
-
-    A sketch is continued by the ones after it, to 1, 2, 4 and finally all of the text's sketches.
-    """
-    widths = sorted({min(1 << step, method.sketches) for step in range(method.sketches)})
-    rings = nodes.withColumn("ring", F.concat("sketches", "sketches"))
-    entries = rings.select("node", "component", "ring", F.explode("indexes").alias("index"))
-    keys = F.array(*(F.xxhash64(F.slice("ring", F.col("index") + 1, width)) for width in widths))
-    entries = entries.select("*", F.posexplode(keys).alias("level", "bucket")).drop("ring")
-    usable = F.count("*").between(2, method.crowd).alias("usable")
-    buckets = entries.groupBy("bucket").agg(usable).where("usable")
-    return (
-        join_skewed(entries, buckets, ["bucket"], "left_semi")
-        .groupBy("node", "index")
-        .agg(F.min_by("bucket", "level").alias("bucket"))
-        .drop("index")
-    )
-
-
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _crowd_tiles(
-    steps: Steps, nodes: DataFrame, texts: DataFrame, method: OrderMinHash
-) -> DataFrame:
-    """Tiles that hold every close pair of the texts that have a crowded sketch."""
+def _tiles(steps: Steps, nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Tiles in which texts of different classes meet if they share a sketch, however crowded."""
     shared = F.transform("indexes", lambda index: F.col("sketches")[index])
     entries = nodes.select("node", "component", F.explode(shared).alias("bucket"))
     members = crowd_members(entries, method.crowd).join(texts.select("node", "text"), "node")
     filed = by_rare_shingles(steps.store(members, "crowds"), method)
-    return in_tiles(steps.store(filed, "rare-shingles"), method.crowd)
+    return in_tiles(entries.unionByName(steps.store(filed, "rare-shingles")), method.crowd)
 
 
 def _pairs_across_classes(nodes: DataFrame, tiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs from different classes that share a bucket or a tile and may match."""
-    bags = nodes.select("node", "component", "rank", "bag")
-    buckets = _split_buckets(nodes, method).withColumn("side", F.col("node"))
-    members = buckets.unionByName(tiles).join(bags, "node")
+    """The pairs from different classes that share a tile and may match."""
+    members = tiles.join(nodes.select("node", "component", "rank", "bag"), "node")
     by_length = members.repartition("bucket").sortWithinPartitions("bucket", "rank")
     return by_length.mapInArrow(partial(_possible_in_buckets, method), _PAIRS).distinct()
 
@@ -224,7 +200,7 @@ def _components(steps: Steps, texts: DataFrame, method: OrderMinHash) -> DataFra
     tried = pairs.count()
     components = _connected(_links(pairs, involved, method), tried)
     labelled = steps.store(_with_component(involved.drop("text"), components), "labelled")
-    tiles = _crowd_tiles(steps, labelled, involved, method)
+    tiles = _tiles(steps, labelled, involved, method)
     pairs = steps.store(_pairs_across_classes(labelled, tiles, method), "pairs")
     links = components.where("node != component").union(_links(pairs, involved, method))
     components = _connected(links, tried + pairs.count())

@@ -39,9 +39,8 @@ class OrderMinHash:
     test keeps apart unrelated texts that are padded with the same few words over and over.
 
     A pair whose shingles have the Jaccard index ``J`` and the same order shares one of the
-    ``sketches`` with probability ``1 - (1 - J ** minima) ** sketches``. Where more than ``crowd``
-    texts have that sketch, the pair is still certain to be tried if each shares ``similarity`` of
-    its shingles with the other, and else if it has the further sketches that split their bucket.
+    ``sketches`` with probability ``1 - (1 - J ** minima) ** sketches``. Every pair that shares one
+    is tried. Where more than ``crowd`` texts have that sketch, the work is spread over tasks.
     """
 
     similarity: float = 0.8
