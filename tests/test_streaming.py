@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import shops
-from tests.support import assert_same_rows, executed_plan, sql_rows
+from tests.support import assert_same_rows, executed_plan, settings, sql_rows
 from tillwright.operators import retention, revenue, sales
 from tillwright.operators.churn import features, forest
 from tillwright.plans import load
@@ -176,3 +176,16 @@ def test_repeated_reviews_are_found_across_batches(messy_shop, warehouse, replay
         """,
     )
     assert_same_rows(warehouse.read(reviews.REVIEW_AUDIT), expected)
+
+
+@pytest.mark.parametrize("table", ["fact_order_items", "dim_customers"])
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_tables_at_rest(spark, table):
+    rows = spark.range(30_000).selectExpr(
+        "id", "md5(string(nullif(id, 0))) AS order_id", "hex(nullif(id, 0)) AS customer_id"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        own = sales.narrowed_to({table: rows}, rows.where("id % 3 = 0"))[table]
+        kept = {row.id for row in own.collect()}
+    assert kept >= set(range(0, 30_000, 3)) and len(kept) < 10_050
+    assert "BroadcastHashJoin" in executed_plan(own)
+    assert "SortMergeJoin" not in executed_plan(own)

@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A set of keys is summed up in at most this many words of 64 bits, however large it is.
+_BITMAP_WORDS = 1 << 20
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -34,3 +37,17 @@ def join_skewed(
 def rows_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys occur in ``others``. Either side may have a hot key."""
     return join_skewed(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def rows_possibly_matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose key occurs in ``others``, and some more, for a later join to drop.
+
+    The rows are sifted as they are scanned, through a broadcast bitmap of the hashed keys. Of the
+    rows without a match, about 1.5% get through for each million keys in ``others``.
+    """
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    word = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")

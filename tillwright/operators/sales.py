@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.frames import Combiners, roll_up
-from tillwright.functions.joins import rows_matching
+from tillwright.functions.joins import rows_possibly_matching
 from tillwright.functions.times import days_between
 from tillwright.sources.tables import LazyTables, Tables, replacing
 
@@ -97,12 +97,14 @@ def roll_up_by_customer(
 def narrowed_to(star: Tables, orders: DataFrame) -> Tables:
     """The star of a batch of order facts: those orders with their own lines and accounts.
 
-    When the batch is small, Spark drops the other rows as it scans them and shuffles none.
+    Other lines and accounts are dropped as they are scanned, so a batch does not shuffle the
+    tables at rest, even if it is too large to broadcast. A few stay: join them to the orders.
     """
     links = {"fact_order_items": "order_id", "dim_customers": "customer_id"}
 
     def open_table(name: str) -> DataFrame:
-        return rows_matching(star[name], orders, [links[name]]) if name in links else star[name]
+        table = star[name]
+        return rows_possibly_matching(table, orders, links[name]) if name in links else table
 
     return replacing(LazyTables(star, open_table), fact_orders=orders)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwright.functions.frames import cached
-from tillwright.functions.joins import rows_matching
+from tillwright.functions.joins import rows_possibly_matching
 from tillwright.operators import retention, sales
 from tillwright.operators.churn import features, forest, metrics
 from tillwright.operators.sales import PERSON
@@ -75,7 +75,7 @@ def score_orders(
 
     def write(batch: DataFrame, update: Update) -> None:
         own_star = sales.narrowed_to(star or read_star(warehouse), fact_orders(batch))
-        own_reviews = rows_matching(reviews, batch, ["order_id"])
+        own_reviews = rows_possibly_matching(reviews, batch, "order_id")
         purchases = sales.with_customer(sales.delivered_orders(own_star), own_star)
         rows = features.order_features(purchases, own_star, own_reviews)
         scored = forest.churn_scores(model, rows)
