@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, pairwise_auc, partitions, rows_of
 from tillwright.operators.churn import baselines, forest, metrics
+from tillwright.operators.churn.depths import scores_by_depth
 from tillwright.operators.churn.encoding import MODEL_FEATURES
 from tillwright.operators.churn.features import LABEL, NUMERIC_FEATURES, ROW_KEY
 from tillwright.operators.churn.metrics import SCORE
@@ -94,6 +96,27 @@ def test_tuning_validates_every_row_once_per_depth_and_marks_the_best(spark, sam
     assert (trials.is_best == (trials.max_depth == by_depth.roc_auc.mean().idxmax())).all()
 
 
+def test_tuning_grows_one_forest_per_fold(monkeypatch, messy_features):
+    depths, fit = [], RandomForestClassifier.fit
+
+    def noting(classifier, rows):
+        depths.append(classifier.getMaxDepth())
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noting)
+    assert forest.tune_depth(messy_features, depths=(2, 1), folds=2).count() == 4
+    assert depths == [2, 2]
+
+
+def test_the_top_levels_of_a_forest_score_as_a_forest_of_that_depth_does(sample_features):
+    models = {d: forest.train_churn_model(sample_features, max_depth=d) for d in (3, 6, 9)}
+    scored = scores_by_depth(models[9], sample_features, list(models))
+    found = {row[:-1]: row.scores for row in scored.select(*ROW_KEY, "scores").collect()}
+    for depth, model in models.items():
+        rows = forest.churn_scores(model, sample_features).select(*ROW_KEY, SCORE).collect()
+        assert {key: found[key][depth] for key in found} == {row[:-1]: row[-1] for row in rows}
+
+
 @pytest.mark.parametrize("table", ["sample_features", "messy_features"])
 def test_odds_ratios_are_those_of_the_true_minimum(request, table):
     features = request.getfixturevalue(table)

@@ -14,6 +14,7 @@ from tillwright.functions.concurrency import for_each
 from tillwright.functions.frames import cached, literal_frame, looked_up, union_labelled
 from tillwright.functions.learning import ROWS_PER_PARTITION, SEED, repeatable_layout
 from tillwright.operators.churn import metrics, splits
+from tillwright.operators.churn.depths import scores_by_depth
 from tillwright.operators.churn.encoding import MODEL_FEATURES, fit_encoder
 from tillwright.operators.churn.features import LABEL, ROW_KEY
 from tillwright.operators.sales import PERSON
@@ -64,14 +65,23 @@ def _neutral_examples(spark: SparkSession) -> DataFrame:
     return examples.withColumn("features", blank)
 
 
-def _train_forests(
+def train_churn_model(
     train: DataFrame,
-    encoder: PipelineModel,
-    depths: Sequence[int],
+    encoder: PipelineModel | None = None,
+    max_depth: int = MAX_DEPTH,
     max_bins: int = MAX_BINS,
     rows_per_partition: int = ROWS_PER_PARTITION,
-) -> dict[int, PipelineModel]:
-    """One forest for each depth, all from one preparation of the training rows."""
+) -> PipelineModel:
+    """Fit a class-balanced random forest to feature rows, and return it behind its encoder.
+
+    Without an ``encoder``, the category codes are learned from these rows. The same rows always
+    give the same forest. Because the classes weigh the same, its probabilities rank people by
+    risk but are not calibrated to the observed churn rate.
+
+    ``max_bins`` says how finely features are split, whatever the data; with more categories than
+    that, neighbouring codes share a bin. ``rows_per_partition`` bounds the rows of a training task.
+    """
+    encoder = encoder or fit_encoder(train)
     sizes = splits.class_sizes(train, LABEL)
     if sizes:
         examples = _examples(train, sizes, encoder, rows_per_partition)
@@ -81,35 +91,16 @@ def _train_forests(
         labelCol=LABEL,
         weightCol="weight",
         numTrees=TREES,
+        maxDepth=max_depth,
         maxBins=max_bins,
         featureSubsetStrategy=FEATURES_PER_SPLIT,
         bootstrap=bool(sizes),
         seed=SEED,
     )
     with cached(examples.withMetadata(LABEL, _TWO_CLASSES)) as prepared:
-        forests = {depth: classifier.setMaxDepth(depth).fit(prepared) for depth in depths}
+        forest = classifier.fit(prepared)
     # A copy lacks the training summary, which would drag the session into every scoring task.
-    return {depth: PipelineModel([*encoder.stages, forests[depth].copy()]) for depth in depths}
-
-
-def train_churn_model(
-    train: DataFrame,
-    encoder: PipelineModel | None = None,
-    max_depth: int = MAX_DEPTH,
-    max_bins: int = MAX_BINS,
-    rows_per_partition: int = ROWS_PER_PARTITION,
-) -> PipelineModel:
-    """Fit a class-balanced random forest to feature rows, and return it behind its encoder.
-
-    Without an ``encoder``, the category codes are learned from these rows. The same rows always
-    give the same forest. Because the classes weigh the same, its probabilities rank people by
-    risk but are not calibrated to the observed churn rate.
-
-    ``max_bins`` says how finely features are split, whatever the data; with more categories than
-    that, neighbouring codes share a bin. ``rows_per_partition`` bounds the rows of a training task.
-    """
-    encoder = encoder or fit_encoder(train)
-    return _train_forests(train, encoder, [max_depth], max_bins, rows_per_partition)[max_depth]
+    return PipelineModel([*encoder.stages, forest.copy()])
 
 
 def churn_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -144,13 +135,11 @@ def _out_of_fold_scores(features: DataFrame, depths: Sequence[int], folds: int)
 
     def score(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        scores = {
-            depth: churn_scores(model, rows.where(held_out)).select(LABEL, metrics.SCORE)
-            for depth, model in _train_forests(rows.where(~held_out), encoder, depths).items()
-        }
+        deepest = train_churn_model(rows.where(~held_out), encoder, max(depths))
+        scored = scores_by_depth(deepest, rows.where(held_out), depths).select(LABEL, "scores")
         # Stored one by one, because every task of a union would have to load all its forests.
-        stored = {depth: materialize(scores[depth], "fold-scores") for depth in depths}
-        return union_labelled(stored, "max_depth")
+        stored = materialize(scored, "fold-scores")
+        return stored.select(LABEL, F.explode("scores").alias("max_depth", metrics.SCORE))
 
     return union_labelled(for_each(features.sparkSession, range(1, folds + 1), score), "fold")
 
@@ -159,7 +148,8 @@ def tune_depth(features: DataFrame, depths: Sequence[int] = (3, 6, 9), folds: in
     """Cross-validate the forest's depth on a stored feature table, one row per depth and fold.
 
     Folds are made of whole people, so nobody is both trained on and tested. ``is_best`` marks the
-    depth with the highest mean ROC area, the smaller one on a tie.
+    depth with the highest mean ROC area, the smaller one on a tie. A fold's forests are grown
+    together: the shallower ones are the top levels of the deepest.
     """
     trial = ["max_depth", "fold"]
     areas = metrics.roc_auc(_out_of_fold_scores(features, depths, folds), by=trial)
