@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 
 from tests import shops
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, partitions, sql_rows
+from tillwright.operators.baskets import affinities
 from tillwright.operators.co_purchase import co_purchase_groups
 from tillwright.operators.components import connected_components
 from tillwright.operators.offers import win_back_offers
@@ -116,6 +117,21 @@ def test_offers_equal_those_from_counting_every_pair(spark, tmp_path):
     assert_same_rows(win_back_offers(open_star(spark, shop_of(baskets, tmp_path))), expected)
 
 
+def test_offers_are_worked_out_on_numbers_and_ties_still_go_by_id(spark, tmp_path, monkeypatch):
+    types = set()
+
+    def noting(holdings):
+        types.update(data_type for _, data_type in holdings.dtypes)
+        return affinities(holdings)
+
+    monkeypatch.setattr("tillwright.operators.baskets.affinities", noting)
+    star = open_star(spark, shop_of([[5], range(5, 120)], tmp_path))
+    with partitions(spark, 5):
+        offers = win_back_offers(star).select("position", "product_id", "because_of")
+        assert_same_rows(offers, [(1, "p10", "p5"), (2, "p100", "p5"), (3, "p101", "p5")])
+    assert types == {"bigint"}
+
+
 def test_components_span_long_chains_in_any_order(spark):
     nodes = random.Random(5).sample(range(300), 300)
     chain, hub, ring = nodes[:200], nodes[200:280], nodes[280:]

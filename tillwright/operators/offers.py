@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.joins import join_skewed, rows_matching
-from tillwright.operators import baskets
+from tillwright.functions.joins import join_skewed
+from tillwright.operators import baskets, sales
 from tillwright.operators.churn.features import first_orders
 from tillwright.operators.sales import PERSON
 from tillwright.sources.scratch import materialize
@@ -14,6 +14,11 @@ from tillwright.sources.tables import Tables
 _SALTS = 64
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Numbers pack so tightly in Parquet that millions of rows would pass for a small table."""
+    return rows.hint("merge")
+
+
 def _best_for(requests: DataFrame, lists: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """Join each request to the first ``wanted`` rows of its key's list.
 
@@ -27,19 +32,24 @@ def _best_for(requests: DataFrame, lists: DataFrame, key: str, *order: Column |
     lengths = ranked.groupBy(key).agg(F.max("rank").alias("length"))
     ranks = F.explode(F.sequence(F.lit(1), F.least("wanted", "length")))
     asked = join_skewed(requests, lengths, [key]).withColumn("rank", ranks)
-    return join_skewed(asked, ranked, [key, "rank"])
+    return join_skewed(asked, _never_broadcast(ranked), [key, "rank"])
 
 
-def win_back_offers(star: Tables, offers: int = 3) -> DataFrame:
-    """For each one-time buyer, the products that most orders held together with one they bought.
+def _numbered(ids: DataFrame, label: str) -> DataFrame:
+    """Store one column of distinct ids as ``id``, with a ``number`` that ascends as the rows do."""
+    numbered = ids.toDF("id").withColumn("number", F.monotonically_increasing_id())
+    return _never_broadcast(materialize(numbered, label))
 
-    ``shared_orders`` counts those orders and ``because_of`` names the bought product. Ties go to
-    the smaller id. Only known products in delivered orders count, and none is offered to a person
-    whose order has it.
-    """
-    known = rows_matching(baskets.delivered_holdings(star), star["dim_products"], ["product_id"])
-    holdings = baskets.with_largest_order(known)
-    targets = first_orders(star).where("churned = 1").select(PERSON, "order_id")
+
+def _replaced(rows: DataFrame, column: str, replacements: DataFrame) -> DataFrame:
+    """Replace a column's values by a table of old and new ones. Rows with other values drop out."""
+    joined = join_skewed(rows, replacements.toDF(column, "replacement"), [column])
+    return joined.drop(column).withColumnRenamed("replacement", column)
+
+
+def _best_offers(held: DataFrame, targets: DataFrame, offers: int) -> DataFrame:
+    """The best partners of each ``order_id`` in ``targets``, with the ``source`` of each."""
+    holdings = _never_broadcast(baskets.with_largest_order(held))
     # The buyer's own products may head a list, so the list has to be that much longer.
     bought = join_skewed(holdings, targets, ["order_id"])
     bought = materialize(bought.withColumn("wanted", F.col("basket") + offers), "first-baskets")
@@ -47,23 +57,54 @@ def win_back_offers(star: Tables, offers: int = 3) -> DataFrame:
     best_first = F.desc("shared_orders"), "partner"
     listed = _best_for(bought, baskets.affinities(holdings), "product_id", *best_first)
     # What the affinities leave out shares one order, the largest, and so ranks by its id alone.
-    larger_orders = bought.where("order_id != largest").groupBy(PERSON, "order_id", "largest")
+    larger_orders = bought.where("order_id != largest").groupBy("order_id", "largest")
     unlisted = _best_for(
         larger_orders.agg(F.min("product_id").alias("product_id"), F.max("wanted").alias("wanted")),
         holdings.selectExpr("order_id AS largest", "product_id AS partner", "1L AS shared_orders"),
         "largest",
         "partner",
     )
+    # The buyer's own products join in without a count. Null sorts first, and so rules them out.
     own = bought.selectExpr("order_id", "product_id AS partner")
-    strongest = F.min(F.struct(-F.col("shared_orders"), "product_id", "shared_orders"))
+    way = F.struct((-F.col("shared_orders")).alias("negated"), F.col("product_id").alias("source"))
     candidates = (
         listed.unionByName(unlisted, allowMissingColumns=True)
-        .transform(join_skewed, own, ["order_id", "partner"], "left_anti")
-        .groupBy(PERSON, "partner")
-        .agg(strongest.shared_orders.alias("shared_orders"), strongest.product_id.alias("source"))
+        .unionByName(own, allowMissingColumns=True)
+        .groupBy("order_id", "partner")
+        .agg(F.min(way).alias("best"))
+        .selectExpr("order_id", "partner", "-best.negated AS shared_orders", "best.source")
+        .where("shared_orders IS NOT NULL")
     )
-    position = F.row_number().over(Window.partitionBy(PERSON).orderBy(*best_first))
-    chosen = candidates.withColumn("position", position).where(F.col("position") <= offers)
-    return chosen.selectExpr(
-        PERSON, "position", "partner AS product_id", "shared_orders", "source AS because_of"
+    position = F.row_number().over(Window.partitionBy("order_id").orderBy(*best_first))
+    return candidates.withColumn("position", position).where(F.col("position") <= offers)
+
+
+def win_back_offers(star: Tables, offers: int = 3) -> DataFrame:
+    """For each one-time buyer, the products that most orders held together with one they bought.
+
+    ``shared_orders`` counts those orders and ``because_of`` names the bought product. Ties go to
+    the smaller id. Only known products in delivered orders count, and none is offered to a person
+    whose order has it.
+
+    Ids are long and do not compress, so pairs and candidates carry numbers in their place.
+    Products are numbered in the order of their ids, which leaves every tie as it is.
+    """
+    product_ids = star["dim_products"].select("product_id").dropna().distinct()
+    products = _numbered(product_ids.orderBy("product_id"), "product-numbers")
+    order_ids = sales.delivered_orders(star).select("order_id").dropna().distinct()
+    orders = _numbered(order_ids, "order-numbers")
+    lines = star["fact_order_items"].select("order_id", "product_id").dropna()
+    held = _replaced(_replaced(lines, "order_id", orders), "product_id", products).distinct()
+    held = _never_broadcast(materialize(held, "baskets"))
+    buyers = first_orders(star).where("churned = 1").select("order_id", PERSON)
+    buyers = _never_broadcast(materialize(_replaced(buyers, "order_id", orders), "one-time-buyers"))
+    names = products.select("number", "id")
+    return (
+        _best_offers(held, buyers.select("order_id"), offers)
+        .transform(_replaced, "partner", names)
+        .transform(_replaced, "source", names)
+        .transform(join_skewed, buyers, ["order_id"])
+        .selectExpr(
+            PERSON, "position", "partner AS product_id", "shared_orders", "source AS because_of"
+        )
     )
