@@ -4,6 +4,8 @@ import csv
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -164,3 +166,13 @@ def test_only_exports_are_ever_replaced(spark, tmp_path):
         with pytest.raises(ValueError, match="plain name"):
             export_csv(spark.range(1), tmp_path / "notes", name)
     assert (tmp_path / "notes" / "plan.txt").read_text() == "keep me"
+
+
+def test_the_scratch_copy_of_a_file_of_ids_is_much_smaller_than_the_file(spark, tmp_path):
+    file, draw = tmp_path / "ids.csv", random.Random(1)
+    ids = ([draw.randbytes(16).hex() for _ in range(3)] for _ in range(10_000))
+    file.write_text("\n".join(map(",".join, [["order", "product", "seller"], *ids])))
+    table = read_csv_table(spark, str(file))
+    stored = sum(Path(urlparse(part).path).stat().st_size for part in table.inputFiles())
+    assert table.count() == 10_000
+    assert 0 < stored < 0.7 * file.stat().st_size

@@ -105,7 +105,8 @@ class CsvRecords:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        lines = materialize(_lines(spark, str(path)), "csv-lines")
+        # Lines are mostly ids and digits, which the default codec hardly shrinks.
+        lines = materialize(_lines(spark, str(path)), "csv-lines", compression="zstd")
         splits = materialize(_splits(lines), "csv-splits")
         widths = splits.withColumn("width", F.array_size("header")).drop("header")
         lines = join_skewed(lines, widths, ["file", "split"])

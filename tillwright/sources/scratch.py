@@ -28,18 +28,19 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def _written_to(folder: OwnFolder, frame: DataFrame) -> DataFrame:
-    frame.write.mode("append").parquet(str(folder))
+def _written_to(folder: OwnFolder, frame: DataFrame, compression: str | None = None) -> DataFrame:
+    frame.write.mode("append").parquet(str(folder), compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(str(folder))
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once, into a scratch table, and return a scan of that table.
 
     This cuts the lineage and survives the loss of executors. Unlike an RDD checkpoint it also
     lets later passes read single columns and gives the optimizer the table's true size.
+    ``compression`` names a Parquet codec to use instead of the session's.
     """
-    return _written_to(scratch_folder(frame.sparkSession, label), frame)
+    return _written_to(scratch_folder(frame.sparkSession, label), frame, compression)
 
 
 def iterate(
