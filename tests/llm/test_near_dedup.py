@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, documents, edited, prose, words_of
-from tillwright.llm import queries
+from tillwright.llm import near_dedup, queries
 from tillwright.llm.alignment import Sequences, banded_distances
 from tillwright.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from tillwright.llm.order_minhash import OrderMinHash, profiles
@@ -136,6 +136,54 @@ def test_a_crowd_is_joined_up_though_its_leaders_match_nobody(spark):
     assert set(found.values()) == {0, 1, 2, 3}
 
 
+@pytest.fixture
+def aligned_pairs(monkeypatch) -> list[int]:
+    """How many pairs each pass has sent to be aligned."""
+    counts, links = [], near_dedup._links
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return links(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    return counts
+
+
+def test_a_group_that_its_leaders_miss_is_joined_without_listing_its_pairs(spark, aligned_pairs):
+    chance = random.Random(5)
+    thirds = [prose(chance, 70) for _ in range(3)]
+    excerpts = [" ".join(two) for two in combinations(thirds, 2)]
+    texts = [*excerpts, *(" ".join([*thirds, prose(chance, 30)]) for _ in range(200))]
+    found = classes_of(near_duplicate_classes(documents(spark, texts)))
+    assert found == {number: min(number, 3) for number in range(len(texts))}
+    assert sum(aligned_pairs) < 10 * len(texts)
+
+
+def test_twins_are_linked_though_the_pairs_tried_first_are_not(spark, aligned_pairs):
+    chance = random.Random(7)
+    passages = [prose(chance, 30) for _ in range(6)]
+    # Made up for the test: the same passages in other orders, which only an alignment tells apart.
+    shuffled = [" ".join(chance.sample(passages, 6)) for _ in range(30)]
+    texts = [*shuffled, *(f"{text} {prose(chance, 3)}" for text in shuffled)]
+    found = classes_of(near_duplicate_classes(documents(spark, texts)))
+    assert found == plain_classes(dict(enumerate(texts)))
+    assert len(aligned_pairs) == 3
+
+
+def test_a_pair_is_listed_once_however_many_sketches_it_shares():
+    chance, method = random.Random(8), OrderMinHash()
+    original = prose(chance, 200)
+    texts = pa.chunked_array([[edited(chance, original, 3) for _ in range(30)]])
+    members = pa.Table.from_pylist([
+        {**profile, "node": node, "component": node, "side": node, "bucket": key, "key": key}
+        for node, profile in enumerate(profiles(texts, method).to_pylist())
+        for key in profile["sketches"]
+    ]).sort_by([("bucket", "ascending"), ("n_words", "ascending")])
+    pairs = pa.Table.from_batches(near_dedup._possible_in_buckets(method, members.to_batches(100)))
+    listed = sorted(tuple(sorted(pair.values())) for pair in pairs.to_pylist())
+    assert listed == list(combinations(range(30), 2))
+
+
 def test_one_row_of_each_class_stays(spark):
     texts = ["a b c", "a b c", "a b c", "d e", "d e", None, "", " \n"]
     docs = documents(spark, texts, [None, 4, 4, None, None, 7, 8, 9])

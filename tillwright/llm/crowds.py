@@ -80,7 +80,8 @@ def in_tiles(entries: DataFrame, crowd: int) -> DataFrame:
     Members are dealt into slices of about ``crowd``, and a tile holds two slices, or one against
     itself. The largest class has slices of its own that never meet each other, so a huge group of
     copies beside a few other texts costs only its size. Returns ``node``, the tile as ``bucket``,
-    and ``side``: members of a tile with the same side meet elsewhere, or need not meet.
+    the ``key`` of the bucket that it was cut from, and ``side``: members of a tile with the same
+    side meet elsewhere, or need not meet.
     """
     classes = entries.groupBy("bucket", "component").count()
     buckets = classes.groupBy("bucket").agg(
@@ -96,5 +97,6 @@ def in_tiles(entries: DataFrame, crowd: int) -> DataFrame:
     return members.select("node", "bucket", own.alias("own"), F.explode(met).alias("met")).select(
         "node",
         F.xxhash64("bucket", F.least("own", "met"), F.greatest("own", "met")).alias("bucket"),
+        F.col("bucket").alias("key"),
         F.expr("if(own = met, node, own) AS side"),
     )

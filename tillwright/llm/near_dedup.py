@@ -10,7 +10,10 @@ aligned:
    task and together hold all its pairs from different classes. Its members are also filed under
    their rarest shingles, where close texts can meet without a common sketch; see :mod:`.crowds`.
 3. In each bucket that still spans several classes, lengths and word counts rule out the partners
-   that cannot be close enough. That loses no link, and only the remaining pairs are aligned.
+   that cannot be close enough. Of the remaining pairs, just enough to connect the bucket's classes
+   are aligned: fewer than it has classes.
+4. Where pairs were held back, those that are still in different classes are all aligned, so no link
+   is lost. A pair is listed under the first sketch that it shares, not under each.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.joins import join_skewed
+from tillwright.functions.joins import join_skewed, rows_matching
 from tillwright.llm.crowds import by_rare_shingles, crowd_members, in_tiles
 from tillwright.llm.order_minhash import (
     BAG,
@@ -43,7 +46,11 @@ from tillwright.sources.scratch import materialized
 # Trying a few leaders at first, instead of one, joins up a large group of copies in one pass.
 _FIRST_TRIES = 3
 
+# The sketches of about this many pairs are compared at once.
+_PAIRS_AT_ONCE = 4096
+
 _PAIRS = "left long, right long"
+_TRIALS = f"{_PAIRS}, bucket long, has_more boolean"
 
 
 def _profiled(method: OrderMinHash, batches: Batches) -> Batches:
@@ -71,24 +78,71 @@ def _whole_buckets(batches: Batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _possible_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
-    """Sweep each bucket of several classes in order of length, while lengths are close enough."""
+def _swept(members: pa.Table, method: OrderMinHash) -> np.ndarray:
+    """The row numbers of the pairs from one bucket and different classes that may match.
+
+    Each bucket of several classes is swept in order of length, while lengths are close enough.
+    """
+    buckets, classes, sides = (members[n].to_numpy() for n in ("bucket", "component", "side"))
+    bags, found = bytes_of(members["bag"]).view(BAG), []
+    longer = np.flatnonzero(np.isin(buckets, buckets[changes(classes) & ~changes(buckets)]))
+    for gap in count(1):
+        longer = longer[longer >= gap]
+        lengths, shorter = bags["words"][longer], longer - gap
+        in_reach = lengths - bags["words"][shorter] <= method.most_edits(lengths)
+        longer = longer[in_reach & (buckets[longer] == buckets[shorter])]
+        tried = longer[classes[longer] != classes[longer - gap]]
+        tried = tried[sides[tried] != sides[tried - gap]]
+        tried = tried[may_match(bags.take(tried), bags.take(tried - gap), method)]
+        found.append([tried, tried - gap])
+        if not len(longer):
+            return np.hstack(found)
+
+
+def _roots(ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` numbered nodes, the smallest one that the links connect it to."""
+    roots = np.arange(size)
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _spanning(ends: np.ndarray, size: int) -> np.ndarray:
+    """A mask of links that connect the same nodes as all do, without a cycle (Borůvka, 1926)."""
+    chosen, roots = np.zeros(ends.shape[1], bool), np.arange(size)
+    while len(apart := np.flatnonzero(roots[ends[0]] != roots[ends[1]])):
+        firsts = np.full(size, len(chosen))
+        for end in ends:
+            np.minimum.at(firsts, roots[end[apart]], apart)
+        chosen[firsts[firsts < len(chosen)]] = True
+        roots = _roots(ends[:, chosen], size)
+    return chosen
+
+
+def _trials_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
+    """The fewest pairs that settle each bucket if they are confirmed, and whether it has more."""
     for members in _whole_buckets(batches):
         buckets, nodes, classes = (members[n].to_numpy() for n in ("bucket", "node", "component"))
-        sides, bags, found = members["side"].to_numpy(), bytes_of(members["bag"]).view(BAG), []
-        longer = np.flatnonzero(np.isin(buckets, buckets[changes(classes) & ~changes(buckets)]))
-        for gap in count(1):
-            longer = longer[longer >= gap]
-            lengths, shorter = bags["words"][longer], longer - gap
-            in_reach = lengths - bags["words"][shorter] <= method.most_edits(lengths)
-            longer = longer[in_reach & (buckets[longer] == buckets[shorter])]
-            tried = longer[classes[longer] != classes[longer - gap]]
-            tried = tried[sides[tried] != sides[tried - gap]]
-            tried = tried[may_match(bags.take(tried), bags.take(tried - gap), method)]
-            found.append([nodes[tried], nodes[tried - gap]])
-            if not len(longer):
-                break
-        yield pa.record_batch(list(np.hstack(found)), ["left", "right"])
+        codes = np.cumsum(changes(buckets)) * len(nodes) + np.unique_inverse(classes)[1]
+        pairs = _swept(members, method)
+        chosen = _spanning(np.unique_inverse(codes)[1][pairs], len(nodes))
+        own, held_back = buckets[pairs[0, chosen]], buckets[pairs[0, ~chosen]]
+        columns = [*nodes[pairs[:, chosen]], own, np.isin(own, held_back)]
+        yield pa.record_batch(columns, ["left", "right", "bucket", "has_more"])
+
+
+def _possible_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
+    """The pairs that may match, but for those that the bucket of an earlier sketch has too."""
+    for members in _whole_buckets(batches):
+        nodes, keys = members["node"].to_numpy(), members["key"].to_numpy()
+        sketches = members["sketches"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+        pairs = _swept(members, method)
+        for left, right in np.array_split(pairs, pairs.shape[1] // _PAIRS_AT_ONCE + 1, axis=1):
+            shared = sketches[left] == sketches[right]
+            is_own = ~shared.any(axis=1) | (sketches[left, shared.argmax(axis=1)] == keys[left])
+            yield pa.record_batch({"left": nodes[left[is_own]], "right": nodes[right[is_own]]})
 
 
 def _aligned(method: OrderMinHash, batches: Batches) -> Batches:
@@ -100,12 +154,7 @@ def _aligned(method: OrderMinHash, batches: Batches) -> Batches:
 def _as_stars(ends: np.ndarray) -> pa.RecordBatch:
     """Links that connect the same nodes, each straight to the smallest node that it reaches."""
     nodes, ends = np.unique(ends, return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return pa.record_batch({"left": nodes, "right": nodes[roots]})
+    return pa.record_batch({"left": nodes, "right": nodes[_roots(ends, len(nodes))]})
 
 
 def _shortened(batches: Batches) -> Batches:
@@ -182,11 +231,21 @@ def _tiles(steps: Steps, nodes: DataFrame, texts: DataFrame, method: OrderMinHas
     return in_tiles(entries.unionByName(steps.store(filed, "rare-shingles")), method.crowd)
 
 
-def _pairs_across_classes(nodes: DataFrame, tiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs from different classes that share a tile and may match."""
-    members = tiles.join(nodes.select("node", "component", "rank", "bag"), "node")
-    by_length = members.repartition("bucket").sortWithinPartitions("bucket", "rank")
-    return by_length.mapInArrow(partial(_possible_in_buckets, method), _PAIRS).distinct()
+def _by_length(tiles: DataFrame, nodes: DataFrame, *more: str) -> DataFrame:
+    """The members of each tile together, with their classes and bags, the shortest first."""
+    members = tiles.join(nodes.select("node", "component", "rank", "bag", *more), "node")
+    return members.repartition("bucket").sortWithinPartitions("bucket", "rank")
+
+
+def _merged(
+    components: DataFrame, pairs: DataFrame, nodes: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """The components, joined up by those of the stored pairs that an alignment confirms."""
+    tried = pairs.count()
+    if not tried:
+        return components
+    known = components.where("node != component")
+    return _connected(known.union(_links(pairs, nodes, method)), known.count() + tried)
 
 
 def _components(steps: Steps, texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -197,13 +256,19 @@ def _components(steps: Steps, texts: DataFrame, method: OrderMinHash) -> DataFra
     involved = texts.dropDuplicates(["digest"]).join(nodes.join(indexes, "node"), "digest")
     involved = steps.store(involved.drop("digest"), "texts")
     pairs = steps.store(_likeliest_pairs(shared, involved, method), "pairs")
-    tried = pairs.count()
-    components = _connected(_links(pairs, involved, method), tried)
+    components = _connected(_links(pairs, involved, method), pairs.count())
     labelled = steps.store(_with_component(involved.drop("text"), components), "labelled")
-    tiles = _tiles(steps, labelled, involved, method)
-    pairs = steps.store(_pairs_across_classes(labelled, tiles, method), "pairs")
-    links = components.where("node != component").union(_links(pairs, involved, method))
-    components = _connected(links, tried + pairs.count())
+    tiles = steps.store(_tiles(steps, labelled, involved, method), "tiles")
+    members = _by_length(tiles.drop("key"), labelled)
+    trials = steps.store(members.mapInArrow(partial(_trials_in_buckets, method), _TRIALS), "trials")
+    pairs = steps.store(trials.select("left", "right").distinct(), "pairs")
+    components = _merged(components, pairs, involved, method)
+    if not trials.where("has_more").isEmpty():
+        unsettled = rows_matching(tiles, trials.where("has_more"), ["bucket"])
+        relabelled = _with_component(labelled.drop("component"), components)
+        members = _by_length(unsettled, relabelled, "sketches")
+        pairs = members.mapInArrow(partial(_possible_in_buckets, method), _PAIRS).distinct()
+        components = _merged(components, steps.store(pairs, "pairs"), involved, method)
     return _with_component(nodes.select("node", "digest"), components).drop("node")
 
 
