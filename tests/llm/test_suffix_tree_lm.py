@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, patchwork, remainder, words_of
 from tillwright.llm import queries
 from tillwright.llm.suffix_tree_lm import fit_suffix_tree, score_texts
+from tillwright.llm.support.arrays import ranked
 
 END = ""
 
@@ -111,3 +113,13 @@ def test_the_query_scores_the_sample_and_beats_its_base_on_held_out_texts(
         assert (row.held_out, row.train_tokens) == (remainder(doc_id, 7) == 2, plain.total[()])
         assert measures(row) == pytest.approx(plain.scores(sample_texts[doc_id]), rel=1e-10)
     assert sum(row.score - row.base_score for row in found.values() if row.held_out) > 0
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 1024, 5000])
+@pytest.mark.parametrize("variants", [1, 8])
+def test_grams_are_ranked_exactly_even_if_their_keys_differ_in_the_last_bits_only(size, variants):
+    draw = np.random.default_rng(size)
+    keys = draw.choice(draw.integers(0, 1 << 64, 300, np.uint64), size)
+    keys ^= draw.integers(0, variants, size, np.uint64)
+    for found, expected in zip(ranked(keys), np.unique(keys, return_inverse=True)):
+        assert found.tolist() == expected.tolist()

@@ -31,11 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.joins import join_skewed
-from tillwright.llm.support.arrays import MIX_1, bounds_of, mix, shard_of
+from tillwright.llm.support.arrays import MIX_1, bounds_of, mix, ranked, shard_of
 from tillwright.llm.support.blocks import Block, Corpus, Replies
 from tillwright.llm.support.parcels import Batches, Parcels, Records, deliver, runs_of, shard_count
 from tillwright.llm.support.steps import Steps, stored
-from tillwright.llm.support.texts import Texts, regrouped
+from tillwright.llm.support.texts import PIECE_BYTES, Texts, regrouped
 
 _END, _ROOT_KEY = MIX_1, 0
 
@@ -86,7 +86,10 @@ class _Tokens(NamedTuple):
         yield exists, keys
         after_word = np.roll(self.hashes != _END, 1)
         while True:
-            keys = mix(np.roll(keys, 1)) ^ self.hashes
+            keys, step = np.roll(keys, 1), PIECE_BYTES // keys.itemsize
+            for start in range(0, len(keys), step):
+                piece = slice(start, start + step)
+                np.bitwise_xor(mix(keys[piece]), self.hashes[piece], out=keys[piece])
             yield exists, keys
             exists = np.roll(exists, 1) & after_word
 
@@ -148,9 +151,11 @@ def _levels(texts: Texts, tokens: _Tokens, replies: Records, longest: int) -> It
         received = sorted(header for header in headers if header.length == length)
         for part, own in groupby(received, lambda header: header.part):
             first, stop = tokens.bounds[texts.owners(np.array([part >> 32, part & 0xFFFFFFFF]))]
-            at = first + np.flatnonzero(exists[first:stop])
+            asked = exists[first:stop]
+            _, places = ranked(keys[first:stop][asked])
             replied = np.hstack([_numbers(header, data[header]) for header in own])
-            numbers[:, at] = replied.take(np.unique(keys[at], return_inverse=True)[1], axis=1)
+            for row, values in zip(numbers[:, first:stop], replied):
+                row[asked] = values.take(places)
         yield _Level(exists, keys, numbers)
 
 
@@ -194,7 +199,7 @@ def _findings(max_depth: int, min_count: int, block: Block, totals: Records) ->
             listed = np.flatnonzero(owns)
         else:
             at = np.flatnonzero(level.exists & np.roll(shorter_counts >= min_count, 1))
-            codes, contexts = pd.factorize(shorter_keys[at - 1], sort=True)
+            contexts, codes = ranked(shorter_keys[at - 1])
             evidence = np.bincount(codes, np.log(counts[at] / shorter_counts[at]))
             followers = np.bincount(codes, owns[at])
             rows.append(_finding_rows(key=contexts, followers=followers, evidence=evidence))
@@ -318,7 +323,7 @@ def _scores(longest: int, root_mass: int, block: Block, answers: Records) -> dic
     base = np.log10(chances)
     for level in levels:
         at = np.flatnonzero(level.exists & np.roll(shorter.numbers[1] > 0, 1))
-        (totals, followers), seen = shorter.numbers[:, at - 1], level.numbers[0, at]
+        (totals, followers), seen = shorter.numbers.take(at - 1, axis=1), level.numbers[0].take(at)
         chances[at] = (np.maximum(seen - 1, 0) + followers * chances[at]) / totals
         shorter = level
     terms = ((known > 0).astype(np.int64), base, np.log10(chances))

@@ -44,6 +44,28 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes in ascending order, and the place of each hash among them.
+
+    Sorting values is several times quicker than sorting indexes, so each index travels in the low
+    bits of its hash. The few hashes that differ only in those bits are put in order afterwards.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    order = packed.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    firsts = np.flatnonzero(changes(ordered))
+    places = np.empty(len(hashes), np.int64)
+    places[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(hashes)))
+    return ordered.take(firsts), places
+
+
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join ranges, sorted by their starts, wherever they overlap or touch."""
     ends = np.maximum.accumulate(ends)
