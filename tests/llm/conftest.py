@@ -1,10 +1,12 @@
-"""The sample corpus."""
+"""The sample corpus, and a count of the work on near duplicates."""
 
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
+from tillwright.llm import near_dedup
+
 
 @pytest.fixture(scope="session")
 def corpus_dir() -> str:
@@ -20,3 +22,17 @@ def sample(corpus_dir):
 @pytest.fixture(scope="session")
 def sample_texts(sample) -> dict[int, str]:
     return {row["doc_id"]: row["text"] for row in sample("documents")}
+
+
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """How many rows each run has dealt into tiles."""
+    counts, in_tiles = [], near_dedup.in_tiles
+
+    def counting(*arguments):
+        tiles = in_tiles(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "in_tiles", counting)
+    return counts

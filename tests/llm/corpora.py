@@ -43,6 +43,16 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def crowd_of_twins(common: str, count: int) -> list[str]:
+    """Texts that start alike. Of their own 41 words, twins share two in three and others none."""
+
+    def own(number: int) -> str:
+        twin = number // 2
+        return " ".join(f"b{twin}x{at}" if at % 3 else f"a{number}x{at}" for at in range(41))
+
+    return [f"{common} {own(number)}" for number in range(count)]
+
+
 def patchwork(seed: int, count: int) -> list[str | None]:
     """Texts that share passages of all lengths at all offsets, then periodic and odd ones."""
     chance = random.Random(seed)

@@ -5,10 +5,18 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
-from tillwright.llm.crowds import by_rare_shingles, crowd_members, in_tiles
-from tillwright.llm.order_minhash import OrderMinHash, shingles_by_text
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
+from tillwright.llm.crowds import (
+    by_rare_shingles,
+    by_rare_words,
+    crowd_members,
+    families_of,
+    in_tiles,
+    without_loners,
+)
+from tillwright.llm.order_minhash import OrderMinHash, confirmed, shingles_by_text
 
 ENTRIES = "node long, component long, bucket long"
 
@@ -48,6 +56,48 @@ def test_texts_meet_if_they_share_enough_shingles_but_not_through_a_passage_alon
     assert filed and filed.isdisjoint(set.intersection(*shingles[: len(unrelated)]))
 
 
+def family_members(spark, texts: list, components: list[int], families: list[int]):
+    lengths = [len(words_of(text)) for text in texts]
+    rows = zip(range(len(texts)), components, families, lengths, texts)
+    schema = "node long, component long, family long, n_words long, text string"
+    return spark.createDataFrame(list(rows), schema).repartition(3)
+
+
+@pytest.mark.parametrize("similarity, vocabulary", [(0.8, 0.5), (0.6, 0), (0.95, 0.9)])
+def test_all_near_copies_of_a_family_meet_under_a_rare_word(spark, similarity, vocabulary):
+    chance, method = random.Random(2), OrderMinHash(similarity, vocabulary)
+    passage, words = prose(chance, 60), [f"w{at}" for at in range(100)]
+    framed = [f"{passage} {prose(chance, n)}" for n in range(0, 80, 2)]
+    padded = [prose(chance, 12) + " buy now" * 40 for _ in range(10)]
+    bases = [*framed, *padded, *(prose(chance, n) for n in range(1, 30))]
+    copies = [edited(chance, text, len(text.split()) // chance.randint(3, 20)) for text in bases]
+    scattered = [word if at % 5 != 2 else f"x{at}" for at, word in enumerate(words)]
+    at_the_limit = [" ".join(one) for one in (words, words[:80], scattered)]
+    texts = [*bases, *copies, *at_the_limit, *ODD_TEXTS]
+    pairs = list(combinations(range(len(texts)), 2))
+    sides = (pa.chunked_array([[texts[at] for at in side]]) for side in zip(*pairs))
+    linked = {pair for pair, is_link in zip(pairs, confirmed(*sides, method)) if is_link}
+    members = family_members(spark, texts, list(range(len(texts))), [0] * len(texts))
+    buckets = by_bucket(by_rare_words(without_loners(members, method), method))
+    met = {(a.node, b.node) for rows in buckets for a, b in combinations(rows, 2)}
+    assert len(linked) > 5 and linked <= met
+
+
+def test_a_text_is_a_loner_unless_another_class_of_its_family_resembles_it(spark):
+    chance = random.Random(3)
+    passage = prose(chance, 20)
+    twins = [text for _ in range(3) for text in [f"{passage} {prose(chance, 100)}"] * 2]
+    members = family_members(spark, twins, [0, 1, 2, 2, 4, 5], [0, 0, 0, 0, 0, 1])
+    assert sorted(row.node for row in without_loners(members, OrderMinHash()).collect()) == [0, 1]
+
+
+def test_the_buckets_of_one_crowd_are_a_family_apart_from_other_crowds(spark):
+    members = {1: [0, 1, 2], 2: [1, 3], 3: [1, 2, 4], 4: [5, 6], 5: [6, 7]}
+    entries = [(node, node, bucket) for bucket, nodes in members.items() for node in nodes]
+    families = families_of(crowd_members(spark.createDataFrame(entries, ENTRIES), 1))
+    assert dict(families.collect()) == {1: 1, 2: 1, 3: 1, 4: 6, 5: 6}
+
+
 def test_tiles_are_small_and_hold_each_pair_of_different_classes_once(spark):
     classes = [0] * 200 + [node // 2 for node in range(200, 260)]
     entries = [(node, component, 7) for node, component in enumerate(classes)]

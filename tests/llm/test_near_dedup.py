@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import by_id, documents, edited, prose, words_of
+from tests.llm.corpora import by_id, crowd_of_twins, documents, edited, prose, words_of
 from tillwright.llm import near_dedup, queries
 from tillwright.llm.alignment import Sequences, banded_distances
 from tillwright.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -170,6 +170,36 @@ def test_twins_are_linked_though_the_pairs_tried_first_are_not(spark, aligned_pa
     assert len(aligned_pairs) == 3
 
 
+@pytest.mark.parametrize(
+    "common", [prose(random.Random(9), 100), "buy now " * 200], ids=["passage", "padding"]
+)
+def test_the_work_on_a_crowd_grows_with_its_size_and_not_its_square(spark, tile_rows, common):
+    for size in (200, 800):
+        docs = documents(spark, crowd_of_twins(common, size))
+        found = classes_of(near_duplicate_classes(docs, OrderMinHash(crowd=20)))
+        assert found == {number: number - number % 2 for number in range(size)}
+    assert tile_rows[1] <= 5 * tile_rows[0]
+
+
+def test_a_group_of_copies_with_many_leaders_is_settled_without_tiles(spark, tile_rows):
+    chance = random.Random(10)
+    original = prose(chance, 150)
+    texts = [edited(chance, original, 8) for _ in range(600)]
+    assert set(classes_of(near_duplicate_classes(documents(spark, texts))).values()) == {0}
+    assert tile_rows == [0]
+
+
+def test_pairs_held_back_in_a_crowd_are_aligned_too(spark, aligned_pairs):
+    chance = random.Random(11)
+    passages = [prose(chance, 30) for _ in range(6)]
+    # Made up for the test: the same passages in other orders, which only an alignment tells apart.
+    shuffled = [" ".join(chance.sample(passages, 6)) for _ in range(60)]
+    texts = [*shuffled, *(f"{text} {prose(chance, 3)}" for text in shuffled)]
+    found = classes_of(near_duplicate_classes(documents(spark, texts), OrderMinHash(crowd=10)))
+    assert found == plain_classes(dict(enumerate(texts)))
+    assert len(aligned_pairs) == 3
+
+
 def test_a_pair_is_listed_once_however_many_sketches_it_shares():
     chance, method = random.Random(8), OrderMinHash()
     original = prose(chance, 200)

@@ -6,10 +6,14 @@ texts share ``n`` shingles, the first of these in some fixed order is not among
 of either, and a text need only be filed under its other shingles. That holds for any order. With
 the common shingles last, a text that has enough words of its own meets nobody through the passage.
 
-Every function here works on *entries*: a ``node``, its ``component`` so far, and a ``bucket``.
+On single words, the same filter keeps every pair that an alignment could confirm. Crowded buckets
+are therefore replaced by those of their members' rarest words, and their pairs are never listed.
+
+The searches take and return *entries*: a ``node``, its ``component`` so far, and a ``bucket``.
 """
 
 import math
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -19,59 +23,131 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.joins import join_skewed
-from tillwright.llm.order_minhash import OrderMinHash, shingles_by_text
+from tillwright.llm.order_minhash import OrderMinHash, shingles_by_text, words_by_text
+from tillwright.llm.shared_keys import Keys, filed_under, shared_counts
+from tillwright.llm.support.arrays import bounds_of, mix
 from tillwright.llm.support.parcels import Batches
 from tillwright.llm.support.texts import regrouped
 
-# Shingles are ordered by a hashed table of this many bytes, whatever the corpus.
+# Shingles and words are ordered by a hashed table of this many bytes, whatever the corpus.
 _CELLS = 1 << 22
 
+# Runs of this many words seldom recur by chance, yet near copies must have many in common.
+_RUN_WORDS = 3
+
 
 def crowd_members(entries: DataFrame, crowd: int) -> DataFrame:
-    """The nodes in any bucket of several classes and more than ``crowd`` members."""
+    """Each node in ``buckets`` of several classes and more than ``crowd`` members, with those."""
     is_crowded = (F.count("*") > crowd) & (F.min("component") < F.max("component"))
     crowded = entries.groupBy("bucket").agg(is_crowded.alias("crowded")).where("crowded")
-    return join_skewed(entries, crowded, ["bucket"], "left_semi").drop("bucket").distinct()
+    members = join_skewed(entries, crowded, ["bucket"], "left_semi")
+    return members.groupBy("node", "component").agg(F.collect_list("bucket").alias("buckets"))
+
+
+def families_of(members: DataFrame) -> DataFrame:
+    """The ``family`` of each of the members' ``buckets``, named after its member with the most.
+
+    The many buckets that one passage causes so come to be searched once, apart from other crowds.
+    """
+    entries = members.selectExpr("node", "size(buckets) AS reach", "explode(buckets) AS bucket")
+    return entries.groupBy("bucket").agg(F.max(F.struct("reach", "node")).node.alias("family"))
+
+
+def _shingles(method: OrderMinHash, rows: pa.Table) -> list[np.ndarray]:
+    return shingles_by_text(rows["text"], method)
+
+
+def _within_family(by_text: list[np.ndarray], rows: pa.Table) -> list[np.ndarray]:
+    salts = mix(rows["family"].to_numpy()).view(np.int64)
+    return [keys ^ salt for keys, salt in zip(by_text, salts)]
+
+
+def _runs(method: OrderMinHash, rows: pa.Table) -> list[np.ndarray]:
+    return _within_family(_shingles(replace(method, shingle_words=_RUN_WORDS), rows), rows)
+
+
+def _words(rows: pa.Table) -> list[np.ndarray]:
+    """Each text's words. Texts without any get a blank, under which they meet each other."""
+    blank = np.zeros(1, np.int64)
+    return _within_family([one if len(one) else blank for one in words_by_text(rows["text"])], rows)
+
+
+def _distinct_words(rows: pa.Table) -> list[np.ndarray]:
+    return [np.unique(words) for words in _words(rows)]
 
 
-def _repeats(method: OrderMinHash, batches: Batches) -> Batches:
+def _repeats(keys: Keys, batches: Batches) -> Batches:
     for rows in regrouped(batches, "text"):
-        shingles = np.concatenate(shingles_by_text(rows["text"], method))
-        shingles, counts = np.unique(shingles, return_counts=True)
-        yield pa.record_batch({"cell": shingles[counts > 1] % _CELLS, "count": counts[counts > 1]})
+        found, counts = np.unique_counts(np.concatenate(keys(rows)))
+        yield pa.record_batch({"cell": found[counts > 1] % _CELLS, "count": counts[counts > 1]})
 
 
-def _commonness(texts: DataFrame, method: OrderMinHash) -> np.ndarray:
-    """Per cell, the logarithm of how often its shingles repeat within the blocks of the texts."""
-    repeats = texts.select("text").mapInArrow(partial(_repeats, method), "cell long, count long")
+def _commonness(texts: DataFrame, keys: Keys) -> Broadcast:
+    """Per cell, the logarithm of how often its keys repeat within the blocks of the texts."""
+    repeats = texts.mapInArrow(partial(_repeats, keys), "cell long, count long")
     cells = repeats.groupBy("cell").agg(F.ceil(F.log2(F.sum("count"))).alias("level")).toArrow()
     levels = np.zeros(_CELLS, np.uint8)
     levels[cells["cell"].to_numpy()] = cells["level"].to_numpy()
-    return levels
+    return texts.sparkSession.sparkContext.broadcast(levels)
 
 
-def _filed(method: OrderMinHash, commonness: Broadcast, batches: Batches) -> Batches:
+def _rarest_first(keys: np.ndarray, commonness: Broadcast) -> np.ndarray:
+    return np.lexsort((keys, commonness.value[keys % _CELLS]))
+
+
+def _rare_shingles(method: OrderMinHash, commonness: Broadcast, rows: pa.Table) -> list[np.ndarray]:
     def rarest(shingles: np.ndarray) -> np.ndarray:
         needed = math.ceil(len(shingles) * method.similarity - 1e-9)
-        order = np.lexsort((shingles, commonness.value[shingles % _CELLS]))
-        return shingles[order[: len(shingles) - needed + 1]]
+        return shingles[_rarest_first(shingles, commonness)[: len(shingles) - needed + 1]]
+
+    return [rarest(shingles) for shingles in _shingles(method, rows)]
 
-    for rows in regrouped(batches, "text"):
-        chosen = [rarest(shingles) for shingles in shingles_by_text(rows["text"], method)]
-        owners = np.repeat(np.arange(len(rows)), [len(shingles) for shingles in chosen])
-        entries = rows.select(["node", "component"]).take(owners)
-        yield from entries.append_column("bucket", pa.array(np.concatenate(chosen))).to_batches()
 
+def _rare_words(method: OrderMinHash, commonness: Broadcast, rows: pa.Table) -> list[np.ndarray]:
+    def rarest(words: np.ndarray) -> np.ndarray:
+        distinct, counts = np.unique_counts(words)
+        order = _rarest_first(distinct, commonness)
+        few_edits = bounds_of(counts[order])[:-1] <= method.most_edits(len(words))
+        enough_left = np.arange(len(order), 0, -1) >= method.shared_vocabulary * len(order)
+        return distinct[order[few_edits & enough_left]]
 
-def by_rare_shingles(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    return [rarest(words) for words in _words(rows)]
+
+
+def by_rare_shingles(
+    texts: DataFrame, method: OrderMinHash, shared_only: bool = False
+) -> DataFrame:
     """Entries in which two texts meet if each shares ``similarity`` of its shingles with the other.
 
-    That includes every pair whose shingles have a Jaccard index of ``similarity`` or more.
+    That includes every pair whose shingles have a Jaccard index of ``similarity`` or more. With
+    ``shared_only``, texts of one class need not meet.
     """
-    commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, method))
-    return texts.select("node", "component", "text").mapInArrow(
-        partial(_filed, method, commonness), "node long, component long, bucket long"
-    )
+    texts = texts.select("node", "component", "text")
+    commonness = _commonness(texts, partial(_shingles, method))
+    return filed_under(texts, partial(_rare_shingles, method, commonness), shared_only)
+
+
+def without_loners(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Drop the texts that are too unlike all other classes of their ``family`` to link to any.
+
+    An edit breaks at most three of a text's runs of three words (Ukkonen, 1992), so a near copy
+    has all its other runs. The texts need their ``n_words``.
+    """
+    member = F.xxhash64("node", "family")
+    runs = shared_counts(texts.withColumn("node", member), partial(_runs, method))
+    counted = texts.join(runs.toDF("member", "n_shared"), member == F.col("member"), "left")
+    needed = F.col("n_words") * (1 - _RUN_WORDS * (1 - method.similarity))
+    return counted.where(F.zeroifnull("n_shared") >= needed).select(texts.columns)
+
+
+def by_rare_words(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Entries in which all near copies from one ``family`` and different classes meet.
+
+    They meet under the rarest word that they share. Each use of a rarer word costs an edit, and
+    the rarer words are missing from the shared vocabulary, so only the first few can be that word.
+    """
+    commonness = _commonness(texts, _distinct_words)
+    return filed_under(texts, partial(_rare_words, method, commonness), shared_only=True)
 
 
 def in_tiles(entries: DataFrame, crowd: int) -> DataFrame:
@@ -79,21 +155,24 @@ def in_tiles(entries: DataFrame, crowd: int) -> DataFrame:
 
     Members are dealt into slices of about ``crowd``, and a tile holds two slices, or one against
     itself. The largest class has slices of its own that never meet each other, so a huge group of
-    copies beside a few other texts costs only its size. Returns ``node``, the tile as ``bucket``,
-    the ``key`` of the bucket that it was cut from, and ``side``: members of a tile with the same
-    side meet elsewhere, or need not meet.
+    copies beside a few other texts costs only its size. A bucket of up to ``crowd`` is one tile.
+    Returns ``node``, the tile as ``bucket``, the ``key`` of the bucket that it was cut from, and
+    ``side``: members of a tile with the same side meet elsewhere, or need not meet.
     """
     classes = entries.groupBy("bucket", "component").count()
+    is_cut = F.sum("count") > crowd
+    set_apart = F.when(is_cut, F.max("count")).otherwise(0)
     buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component")).component.alias("largest"),
-        F.ceil(F.max("count") / crowd).alias("inner_slices"),
-        F.ceil((F.sum("count") - F.max("count")) / crowd).alias("outer_slices"),
+        F.count("*").alias("classes"),
+        F.when(is_cut, F.max(F.struct("count", "component")).component).alias("largest"),
+        F.ceil(set_apart / crowd).alias("inner_slices"),
+        F.ceil((F.sum("count") - set_apart) / crowd).alias("outer_slices"),
     )
     inside, draw = F.col("component") == F.col("largest"), F.xxhash64("node")
     inner, outer = F.col("inner_slices"), F.col("outer_slices")
     own = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     met = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    members = join_skewed(entries, buckets.where(outer > 0), ["bucket"])
+    members = join_skewed(entries, buckets.where("classes > 1"), ["bucket"])
     return members.select("node", "bucket", own.alias("own"), F.explode(met).alias("met")).select(
         "node",
         F.xxhash64("bucket", F.least("own", "met"), F.greatest("own", "met")).alias("bucket"),

@@ -6,14 +6,15 @@ aligned:
 
 1. Each text is aligned with the few that lead most of its buckets. That settles a group of copies
    with a few alignments per member.
-2. A bucket that a crowd shares, as a common passage causes, is cut into tiles that each fit one
-   task and together hold all its pairs from different classes. Its members are also filed under
-   their rarest shingles, where close texts can meet without a common sketch; see :mod:`.crowds`.
+2. The members of a crowded bucket, as a common passage causes, are also filed under their rarest
+   shingles, where close texts can meet without a common sketch. The bucket itself is replaced by
+   those of its members' rarest words, in which all its near copies still meet. What is crowded
+   even then is cut into tiles that each fit one task; see :mod:`.crowds`.
 3. In each bucket that still spans several classes, lengths and word counts rule out the partners
    that cannot be close enough. Of the remaining pairs, just enough to connect the bucket's classes
    are aligned: fewer than it has classes.
-4. Where pairs were held back, those that are still in different classes are all aligned, so no link
-   is lost. A pair is listed under the first sketch that it shares, not under each.
+4. Where one of these failed, the pairs held back that are still in different classes are all
+   aligned, so no link is lost. A pair is listed under the first key that it shares, not under each.
 """
 
 from collections.abc import Iterator
@@ -22,11 +23,18 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.joins import join_skewed, rows_matching
-from tillwright.llm.crowds import by_rare_shingles, crowd_members, in_tiles
+from tillwright.llm.crowds import (
+    by_rare_shingles,
+    by_rare_words,
+    crowd_members,
+    families_of,
+    in_tiles,
+    without_loners,
+)
 from tillwright.llm.order_minhash import (
     BAG,
     PROFILE_FIELDS,
@@ -35,7 +43,7 @@ from tillwright.llm.order_minhash import (
     may_match,
     profiles,
 )
-from tillwright.llm.support.arrays import changes
+from tillwright.llm.support.arrays import bounds_of, changes
 from tillwright.llm.support.columns import Carried, text_digest
 from tillwright.llm.support.parcels import RECORDS_PER_SHARD, Batches
 from tillwright.llm.support.steps import Steps, stored
@@ -46,9 +54,6 @@ from tillwright.sources.scratch import materialized
 # Trying a few leaders at first, instead of one, joins up a large group of copies in one pass.
 _FIRST_TRIES = 3
 
-# The sketches of about this many pairs are compared at once.
-_PAIRS_AT_ONCE = 4096
-
 _PAIRS = "left long, right long"
 _TRIALS = f"{_PAIRS}, bucket long, has_more boolean"
 
@@ -133,16 +138,29 @@ def _trials_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["left", "right", "bucket", "has_more"])
 
 
+def _met_earlier(members: pa.Table, pairs: np.ndarray) -> np.ndarray:
+    """Whether the ``sketches`` of both rows of each pair hold a lower key than their bucket's."""
+    keys, sketches = members["key"].to_numpy(), members["sketches"].combine_chunks()
+    distinct, codes = np.unique(sketches.flatten().to_numpy(), return_inverse=True)
+    sizes = sketches.value_lengths().to_numpy()
+    held = np.sort(np.repeat(np.arange(len(keys)), sizes) * len(distinct) + codes)
+    starts, met = bounds_of(sizes), np.zeros(pairs.shape[1], bool)
+    undecided = np.arange(len(met))
+    for place in range(sizes.max()):
+        left, right = pairs[:, undecided]
+        code = held[starts[left] + place] % len(distinct)
+        wanted, is_lower = right * len(distinct) + code, distinct[code] < keys[left]
+        met[undecided] = is_lower & (held.take(held.searchsorted(wanted), mode="clip") == wanted)
+        undecided = undecided[is_lower & ~met[undecided] & (place + 1 < sizes[left])]
+    return met
+
+
 def _possible_in_buckets(method: OrderMinHash, batches: Batches) -> Batches:
-    """The pairs that may match, but for those that the bucket of an earlier sketch has too."""
+    """The pairs that may match, but for those that the bucket of a lower key is known to have."""
     for members in _whole_buckets(batches):
-        nodes, keys = members["node"].to_numpy(), members["key"].to_numpy()
-        sketches = members["sketches"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
         pairs = _swept(members, method)
-        for left, right in np.array_split(pairs, pairs.shape[1] // _PAIRS_AT_ONCE + 1, axis=1):
-            shared = sketches[left] == sketches[right]
-            is_own = ~shared.any(axis=1) | (sketches[left, shared.argmax(axis=1)] == keys[left])
-            yield pa.record_batch({"left": nodes[left[is_own]], "right": nodes[right[is_own]]})
+        nodes = members["node"].to_numpy()[pairs[:, ~_met_earlier(members, pairs)]]
+        yield pa.record_batch([*nodes], ["left", "right"])
 
 
 def _aligned(method: OrderMinHash, batches: Batches) -> Batches:
@@ -208,11 +226,15 @@ def _shared_sketches(nodes: DataFrame) -> DataFrame:
 
 
 def _likeliest_pairs(shared: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pair each node with the leaders of most of its buckets, where they may match."""
+    """Pair each node with the leaders of most of its buckets, where they may match.
+
+    Each leader also gets its closest follower, lest one that nobody picks leave its group split.
+    """
     votes = shared.where("node != leader").groupBy("node", "leader", "leader_rank").count()
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "leader_rank"))
     likeliest = votes.withColumn("place", place).where(F.col("place") <= _FIRST_TRIES)
-    pairs = likeliest.selectExpr("node AS left", "leader AS right")
+    closest = votes.groupBy("leader").agg(F.max(F.struct("count", "node")).node.alias("node"))
+    pairs = likeliest.select("node", "leader").unionByName(closest).distinct().toDF("left", "right")
     profiled = _with_both_sides(pairs, nodes, "bag")
     return profiled.mapInArrow(partial(_possible_pairs, method), _PAIRS)
 
@@ -222,21 +244,55 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _dispersed(
+    steps: Steps, entries: DataFrame, members: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """Add rare shingles, and replace crowded buckets by finer ones with all their near copies."""
+    filed = steps.store(by_rare_shingles(members, method, shared_only=True), "rare-shingles")
+    crowded = crowd_members(filed, method.crowd)
+    crowded = crowded.unionByName(members.select(crowded.columns)).groupBy("node")
+    crowded = steps.store(crowded.agg(F.expr("flatten(collect_list(buckets)) buckets")), "crowded")
+    families = steps.store(families_of(crowded), "families")
+    kin = join_skewed(crowded.selectExpr("node", "explode(buckets) bucket"), families, ["bucket"])
+    kin = kin.select("node", "family").distinct().join(members.drop("buckets"), "node")
+    # Words are counted within blocks, so a family's texts have to lie together.
+    kept = without_loners(steps.store(kin, "kin"), method).repartitionByRange("family", "node")
+    refiled = steps.store(by_rare_words(steps.store(kept, "linkable"), method), "rare-words")
+    uncrowded = join_skewed(entries.unionByName(filed), families, ["bucket"], "left_anti")
+    return uncrowded.unionByName(refiled)
+
+
 def _tiles(steps: Steps, nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Tiles in which texts of different classes meet if they share a sketch, however crowded."""
+    """Tiles in which near copies of different classes meet if they share any sketch."""
     shared = F.transform("indexes", lambda index: F.col("sketches")[index])
     entries = nodes.select("node", "component", F.explode(shared).alias("bucket"))
-    members = crowd_members(entries, method.crowd).join(texts.select("node", "text"), "node")
-    filed = by_rare_shingles(steps.store(members, "crowds"), method)
-    return in_tiles(entries.unionByName(steps.store(filed, "rare-shingles")), method.crowd)
+    members = crowd_members(entries, method.crowd)
+    members = steps.store(members.join(texts.select("node", "n_words", "text"), "node"), "crowds")
+    if not members.isEmpty():
+        entries = _dispersed(steps, entries, members, method)
+    return in_tiles(entries, method.crowd)
 
 
-def _by_length(tiles: DataFrame, nodes: DataFrame, *more: str) -> DataFrame:
-    """The members of each tile together, with their classes and bags, the shortest first."""
-    members = tiles.join(nodes.select("node", "component", "rank", "bag", *more), "node")
+def _by_length(tiles: DataFrame, nodes: DataFrame, *per_node: Column) -> DataFrame:
+    """The members of each tile together, with their classes and bags, the shortest first.
+
+    ``per_node`` are further columns, aggregated over all tiles of a node.
+    """
+    places = F.collect_list(F.struct(*tiles.drop("node").columns)).alias("places")
+    members = tiles.groupBy("node").agg(places, *per_node)
+    members = members.join(nodes.select("node", "component", "rank", "bag"), "node")
+    members = members.select("*", F.inline("places")).drop("places")
     return members.repartition("bucket").sortWithinPartitions("bucket", "rank")
 
 
+def _failed(trials: DataFrame, components: DataFrame) -> DataFrame:
+    """The buckets of the trials whose two nodes are still in different classes."""
+    for side in ("left", "right"):
+        labelled = _with_component(trials.withColumnRenamed(side, "node"), components)
+        trials = labelled.drop("node").withColumnRenamed("component", side)
+    return trials.where("left != right").select("bucket")
+
+
 def _merged(
     components: DataFrame, pairs: DataFrame, nodes: DataFrame, method: OrderMinHash
 ) -> DataFrame:
@@ -263,10 +319,12 @@ def _components(steps: Steps, texts: DataFrame, method: OrderMinHash) -> DataFra
     trials = steps.store(members.mapInArrow(partial(_trials_in_buckets, method), _TRIALS), "trials")
     pairs = steps.store(trials.select("left", "right").distinct(), "pairs")
     components = _merged(components, pairs, involved, method)
-    if not trials.where("has_more").isEmpty():
-        unsettled = rows_matching(tiles, trials.where("has_more"), ["bucket"])
+    unsettled = steps.store(_failed(trials.where("has_more"), components), "unsettled")
+    if not unsettled.isEmpty():
         relabelled = _with_component(labelled.drop("component"), components)
-        members = _by_length(unsettled, relabelled, "sketches")
+        # A text's lowest keys are enough to recognise most pairs that meet more than once.
+        lowest = F.slice(F.sort_array(F.collect_set("key")), 1, method.sketches).alias("sketches")
+        members = _by_length(rows_matching(tiles, unsettled, ["bucket"]), relabelled, lowest)
         pairs = members.mapInArrow(partial(_possible_in_buckets, method), _PAIRS).distinct()
         components = _merged(components, steps.store(pairs, "pairs"), involved, method)
     return _with_component(nodes.select("node", "digest"), components).drop("node")

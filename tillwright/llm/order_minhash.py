@@ -40,7 +40,7 @@ class OrderMinHash:
 
     A pair whose shingles have the Jaccard index ``J`` and the same order shares one of the
     ``sketches`` with probability ``1 - (1 - J ** minima) ** sketches``. Every pair that shares one
-    is tried. Where more than ``crowd`` texts have that sketch, the work is spread over tasks.
+    is settled. Where more than ``crowd`` texts have that sketch, they meet by their rare words.
     """
 
     similarity: float = 0.8
@@ -156,6 +156,15 @@ def shingles_by_text(texts: pa.ChunkedArray, method: OrderMinHash) -> list[np.nd
     ]
 
 
+def words_by_text(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    """The hashes of all words of each text."""
+    return [
+        hashes.view(np.int64)
+        for words in _words_by_piece(texts)
+        for hashes in np.split(words.symbols, np.cumsum(words.lengths)[:-1])
+    ]
+
+
 def may_match(left: np.ndarray, right: np.ndarray, method: OrderMinHash) -> np.ndarray:
     """False for the pairs of bags that have too many unmatched words to be linked."""
     most_edits = method.most_edits(np.maximum(left["words"], right["words"]))
