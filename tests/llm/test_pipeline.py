@@ -5,8 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import SYLLABLES, by_id, documents, edited, prose, words_of
+from tests.llm.corpora import SYLLABLES, by_id, crowd_of_twins, documents, edited, prose, words_of
 from tillwright.llm.__main__ import main
+from tillwright.llm.order_minhash import OrderMinHash
 from tillwright.llm.support.steps import stored
 
 
@@ -46,6 +47,13 @@ def test_planted_faults_go_at_their_stages_and_clean_documents_stay(spark, tmp_p
         assert words_of(row.text) == words_of(texts[row.doc_id])[: row.tokens_taken]
 
 
+def test_copies_in_a_crowd_go_without_tiling_the_crowd(spark, tmp_path, tile_rows):
+    texts = crowd_of_twins(prose(random.Random(2), 100), 6 * OrderMinHash().crowd)
+    kept = corpus_pipeline.keep_one_of_each_copy(spark, documents(spark, texts), str(tmp_path))
+    assert sorted(by_id(kept)) == list(range(0, len(texts), 2))
+    assert tile_rows[0] < OrderMinHash().sketches * len(texts)
+
+
 def test_the_command_line_writes_a_query(spark, corpus_dir, sample_texts, tmp_path):
     main(["quality_verdicts", "--tables", corpus_dir, "--output", f"{tmp_path}/verdicts"])
     assert by_id(spark.read.parquet(f"{tmp_path}/verdicts")).keys() == sample_texts.keys()
