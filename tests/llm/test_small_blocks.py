@@ -14,6 +14,7 @@ from tests.llm.corpora import by_id, documents, patchwork, prose, words_of
 from tests.llm.test_substring_dedup import kept_words
 from tests.llm.test_suffix_dedup import brute_force, outcomes
 from tests.llm.test_suffix_tree_lm import PlainTree, measures
+from tillwright.llm import grams
 from tillwright.llm.substring_dedup import remove_repeated_windows
 from tillwright.llm.suffix_dedup import remove_repeated_bytes
 from tillwright.llm.suffix_tree_lm import fit_suffix_tree, score_texts
@@ -48,3 +49,13 @@ def test_language_model_scores(docs):
     found = by_id(score_texts(docs, model))
     for doc_id, text in enumerate(TEXTS):
         assert measures(found[doc_id]) == pytest.approx(plain.scores(text), rel=1e-12)
+
+
+def test_language_model_scores_in_halves_and_with_crowded_bitmaps(docs, monkeypatch):
+    monkeypatch.setattr(grams, "HALVED_FROM_TOKENS", 1)
+    monkeypatch.setattr(grams, "BITMAP_WORDS", 2)
+    plain, model = PlainTree(TEXTS, max_depth=2), fit_suffix_tree(docs, max_depth=2)
+    assert model.nodes.count() == len(plain.retained) > 1
+    found = by_id(score_texts(docs, model))
+    for doc_id, text in enumerate(TEXTS):
+        assert measures(found[doc_id]) == pytest.approx(plain.scores(text), rel=1e-12)

@@ -97,6 +97,25 @@ def test_a_deep_tree_may_draw_on_every_context(spark):
         assert measures(row) == pytest.approx(plain.scores(texts[doc_id]), rel=1e-12)
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_grams_after_rare_contexts_are_not_shuffled(spark):
+    # Made up for the test: random words, of which no two often stand together, and one phrase.
+    chance, words = random.Random(3), [f"w{number}" for number in range(1000)]
+    texts = [" ".join(chance.choices(words, k=5000)) for _ in range(60)]
+    docs = documents(spark, texts + ["a b c d", "e b c f"] * 20)
+    before = shuffled_bytes(spark)
+    model = fit_suffix_tree(docs)
+    assert score_texts(docs, model).where("score < 0").count() == 100
+    # Each token has a key of 8 bytes for each of three lengths, in fitting and again in scoring.
+    assert 0 < shuffled_bytes(spark) - before < 0.75 * 48 * model.train_tokens
+    assert model.nodes.where("depth = 3").count() > 0
+
+
 def test_an_untrained_model_is_sure_of_the_unknown_token(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.train_tokens == 0

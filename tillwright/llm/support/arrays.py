@@ -60,10 +60,11 @@ def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if (ordered[1:] < ordered[:-1]).any():
         mended = np.argsort(ordered, kind="stable")
         order, ordered = order.take(mended), ordered.take(mended)
-    firsts = np.flatnonzero(changes(ordered))
-    places = np.empty(len(hashes), np.int64)
-    places[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(hashes)))
-    return ordered.take(firsts), places
+    is_first = changes(ordered)
+    ranks, places = np.cumsum(is_first), np.empty(len(hashes), np.int64)
+    ranks -= 1
+    places[order] = ranks
+    return ordered.compress(is_first), places
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

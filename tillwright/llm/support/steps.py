@@ -23,10 +23,10 @@ def _step_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _written(frame: DataFrame, folder: OwnFolder) -> DataFrame:
+def _written(frame: DataFrame, folder: OwnFolder, **options: int) -> DataFrame:
     spark = frame.sparkSession
     with _step_settings(spark):
-        frame.write.mode("append").option("compression", "zstd").parquet(str(folder))
+        frame.write.mode("append").options(compression="zstd", **options).parquet(str(folder))
     return spark.read.schema(frame.schema).parquet(str(folder))
 
 
@@ -48,6 +48,7 @@ class Steps:
         for folder in self._folders:
             folder.remove()
 
-    def store(self, frame: DataFrame, label: str) -> DataFrame:
+    def store(self, frame: DataFrame, label: str, **options: int) -> DataFrame:
+        """A scan of the frame, written with these options of Spark's Parquet writer."""
         self._folders.append(scratch_folder(frame.sparkSession, label))
-        return _written(frame, self._folders[-1])
+        return _written(frame, self._folders[-1], **options)
